@@ -12,9 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import HOUR_MS, period_number, quotient
+from playmart.functions.dates import HOUR_MS, period_number
 
-BLOCK_MS = HOUR_MS
+
+def time_block(time: str) -> Column:
+    """The block that a time falls in: its hour, which has at most 3.6 million distinct instants."""
+    return period_number(F.col(time), HOUR_MS)
 
 
 def _look_back(
@@ -31,7 +34,7 @@ def _look_back(
     """
     block = Window.partitionBy(*keys, "_block").orderBy(*order)
     history = Window.partitionBy(*keys).orderBy(*order)
-    searched = rows.withColumn("_block", quotient(F.col(time), BLOCK_MS)).select(
+    searched = rows.withColumn("_block", time_block(time)).select(
         *rows.columns, find(block).alias("_found"), F.lead(time).over(block).isNull().alias("_closes")
     )
     inner = searched.where("_found IS NOT NULL").select(*rows.columns, F.col("_found").alias(name))
@@ -53,12 +56,15 @@ def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     return _look_back(rows, keys, time, [F.desc(time)], name, next_time)
 
 
-def with_sequence_number(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add `name`: the row's place among its key's rows in time order, from 1."""
-    blocked = rows.withColumn("_block", quotient(F.col(time), BLOCK_MS))
+def with_sequence_number(rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], name: str) -> DataFrame:
+    """Add `name`: the row's place among its key's rows, from 1, in order of `block` and then of `order`.
+
+    One task numbers a block, and one adds up the sizes of a key's blocks, so choose many blocks of modest size.
+    """
+    blocked = rows.withColumn("_block", block)
     earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block")) - F.col("count")
     starts = blocked.groupBy(*keys, "_block").count().select(*keys, "_block", earlier.alias("_earlier"))
-    within = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(time))
+    within = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
     return blocked.join(starts, [*keys, "_block"]).select(*rows.columns, (F.col("_earlier") + within).alias(name))
 
 

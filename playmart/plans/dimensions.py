@@ -9,7 +9,7 @@ from playmart.functions.dates import MONDAY_TO_FRIDAY, to_instant, to_second
 from playmart.model import SONGS, USERS
 from playmart.operators.frames import filled, project, tally
 from playmart.operators.ranking import best_per_group, most_first
-from playmart.operators.sequences import with_next_time, with_previous, with_sequence_number
+from playmart.operators.sequences import time_block, with_next_time, with_previous, with_sequence_number
 from playmart.plans.events import of_known_users
 from playmart.plans.star import ARTIST_COLUMNS, USER_COLUMNS, calendar_rows
 from playmart.schema import Field, Table
@@ -91,7 +91,7 @@ def level_instants(events: DataFrame) -> DataFrame:
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's unbroken runs of one subscription level, as periods without gaps or overlaps."""
     changes = level_instants(events).where("level IS DISTINCT FROM previous_level").drop("previous_level")
-    numbered = with_sequence_number(materialize(changes), ["user_id"], "ts", "version")
+    numbered = with_sequence_number(materialize(changes), ["user_id"], time_block("ts"), ["ts"], "version")
     return with_next_time(numbered, ["user_id"], "ts", "next_ts").select(
         "user_id",
         F.col("version").cast("int"),

@@ -11,6 +11,9 @@ from playmart.operators.frames import filled, tally
 # The user id that the app logs for everyone who is not signed in.
 GUEST = ""
 
+# Session numbers repeat between users, so it takes both to name a session.
+SESSION = ("user_id", "session_id")
+
 
 def event_date() -> Column:
     """The UTC date of an event's `ts`."""
@@ -33,7 +36,7 @@ def of_known_users(events: DataFrame) -> DataFrame:
 
 
 def in_sessions(events: DataFrame) -> DataFrame:
-    """The events with a time and a session, which is a pair of `user_id` and `session_id`. Guests count."""
+    """The events with a time and a `SESSION`, guests included."""
     return filled(events, "userid", "sessionid", "ts").withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
 
 

@@ -69,22 +69,32 @@ def fact_rows(history: History, match: Collection[str] = TITLE_MATCH) -> DataFra
     return filled(fact_candidates(history, match), *SONGPLAYS.required_columns)
 
 
-def weighted_plays(history: History, *columns: str) -> DataFrame:
+def weighted_plays(history: History, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
     """The plays, narrowed to some columns, where each row stands for `plays` of them.
 
     For jobs that count plays. Catalog rows that agree in the wanted columns are merged before the join, so a
     much-shared title does not multiply its events. Columns are those of `song_events`, else the catalog's.
     """
     events = song_events(filled(history.events, "ts", "userid", "sessionid"))
-    from_event = [name for name in events.columns if name in ("title", "ts", *columns)]
+    from_event = [name for name in events.columns if name in (*match, "ts", *columns)]
     from_catalog = [name for name in columns if name not in from_event]
-    songs = tally(filled(history.catalog, "title", "song_id", "artist_id"), ["title", *from_catalog], "plays")
-    return lookup_join(events.select(*from_event), songs, ["title"]).select(*columns, "plays")
+    songs = tally(filled(history.catalog, *match, "song_id", "artist_id"), [*match, *from_catalog], "plays")
+    return lookup_join(events.select(*from_event), songs, list(match)).select(*columns, "plays")
+
+
+def total_plays() -> Column:
+    """An aggregate over `weighted_plays`: their number."""
+    return F.sum("plays").alias("plays")
+
+
+def paid_plays() -> Column:
+    """An aggregate over `weighted_plays` with `level`: the number at the paid level."""
+    return F.sum(F.when(F.col("level") == "paid", F.col("plays")).otherwise(0)).alias("paid_plays")
 
 
 def seconds_played() -> Column:
     """An aggregate over `weighted_plays` with `duration`: their exact total length, 0 if none is known."""
-    return F.coalesce(F.sum(F.col("duration") * F.col("plays")), F.lit(0)).cast("decimal(19,5)")
+    return F.coalesce(F.sum(F.col("duration") * F.col("plays")), F.lit(0)).cast("decimal(19,5)").alias("seconds")
 
 
 def user_rows(events: DataFrame) -> DataFrame:

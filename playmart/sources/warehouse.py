@@ -110,8 +110,8 @@ class Warehouse:
         """The rows that each table has now; loads published later do not change the answer."""
         return row_counts({table.name: self.read(table, self.partitions(table)) for table in tables}, name)
 
-    def describe(self, tables: Iterable[Table]) -> DataFrame:
-        """One row per data column, as the catalog has it: its place, its type and whether it is required."""
+    def describe(self, tables: Collection[Table]) -> DataFrame:
+        """One row per data column, as the catalog has it: its place, type and rule, and its table's rows."""
         described = []
         for table in tables:
             name = self.qualified(table)
@@ -119,7 +119,7 @@ class Warehouse:
             for number, (column, data_type) in enumerate(self.spark.table(name).drop(LOAD_ID).dtypes, start=1):
                 described.append((table.name, number, column, data_type, column in required))
         schema = "table_name string, column_no int, column_name string, data_type string, required boolean"
-        return literal_rows(self.spark, described, schema)
+        return literal_rows(self.spark, described, schema).join(self.row_counts(tables), "table_name")
 
     def draft_folder(self, table: Table) -> str:
         """A new folder inside the table's own. Readers ignore what is written there until it is published."""

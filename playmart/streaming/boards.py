@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import hour_start
 from playmart.operators.frames import filled
 from playmart.operators.ranking import best_per_group, most_first
-from playmart.plans.star import seconds_played, weighted_plays
+from playmart.plans.star import seconds_played, total_plays, weighted_plays
 from playmart.schema import Field, Table
 from playmart.sources.dataset import History
 from playmart.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ def hourly_plays_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFram
     def add_hours(batch: DataFrame, load_id: str) -> None:
         plays = weighted_plays(History(batch, catalog), "start_time", "level", "duration")
         added = plays.groupBy(hour_start(F.col("start_time")).alias("hour_start"), "level").agg(
-            F.sum("plays").alias("plays"), seconds_played().alias("seconds")
+            total_plays(), seconds_played()
         )
         hours = added.unionByName(warehouse.read(HOURLY_PLAYS)).groupBy("hour_start", "level")
         warehouse.replace(HOURLY_PLAYS, hours.agg(*(F.sum(name).alias(name) for name in ("plays", "seconds"))), load_id)
@@ -59,9 +59,9 @@ def location_board_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFr
 
     def update_board(batch: DataFrame, load_id: str) -> None:
         plays = weighted_plays(History(filled(batch, "location"), catalog), *keys)
-        added = warehouse.append(LOCATION_TITLE_PLAYS, plays.groupBy(*keys).agg(F.sum("plays").alias("plays")), load_id)
+        added = warehouse.append(LOCATION_TITLE_PLAYS, plays.groupBy(*keys).agg(total_plays()), load_id)
         touched = warehouse.read(LOCATION_TITLE_PLAYS).join(added.select(*keys), keys, "semi")
-        challengers = touched.groupBy(*keys).agg(F.sum("plays").alias("plays"))
+        challengers = touched.groupBy(*keys).agg(total_plays())
 
         board = warehouse.read(LOCATION_BOARD)
         contenders = challengers.unionByName(board.drop("location_plays"))
