@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import utc_date, week_start
-from playmart.operators.frames import filled
+from playmart.operators.frames import filled, tally
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.plans.events import listener
-from playmart.plans.star import paid_plays, seconds_played, total_plays, weighted_plays
+from playmart.plans.star import catalog_weights, paid_plays, playable_events, seconds_played, total_plays, weighted_plays
 from playmart.session import materialize
 from playmart.sources.dataset import History
 
@@ -48,7 +48,9 @@ def weekly_chart(history: History, places: int = 10) -> DataFrame:
 def plays_by_decade(history: History) -> DataFrame:
     """Songs on offer, songs played and plays per decade of release. Unknown years form a null decade."""
     catalog = history.catalog.withColumn("decade", F.when(F.col("year") > 0, _tens(F.col("year"))))
-    plays = weighted_plays(history._replace(catalog=catalog), "decade", "song_id")
+    per_title = tally(playable_events(history.events), ["title"], "events")
+    matched = catalog_weights(catalog, "title", "decade", "song_id").join(per_title, "title")
+    plays = matched.selectExpr("decade", "song_id", "plays * events AS plays")
     offered = catalog.select("decade", "song_id", F.lit(0).alias("plays"))
     songs = plays.unionByName(offered).groupBy("decade", "song_id").agg(total_plays())
     decades = materialize(

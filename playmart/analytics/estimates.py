@@ -53,21 +53,24 @@ def audience_rollup(daily: DataFrame) -> DataFrame:
 
 
 def heavy_titles(events: DataFrame, share: float = 0.005) -> DataFrame:
-    """Every title on at least `share` of the song events, and none on under half that, in one pass.
+    """Every title on at least `share` of the song events, and none on under half that.
 
-    A frequent-items sketch of m counters is off by at most 3.5/m of all rows. It is sized to keep that within
-    a quarter of `share`, and the line is drawn midway between the two bounds.
+    A frequent-items sketch of m counters is off by at most 3.5/m of its rows, and may omit a title of twice
+    that. The sketches are sized to keep both within a quarter of `share`, and the line is drawn midway.
     """
-    tracked, most = F.lit(math.ceil(3.5 * 4 / share)), F.lit(math.ceil(2 / share))
-    partial = (
-        filled(events, "song")
-        .select("song", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"))
+    songs = filled(events, "song").select("song")
+    listed, counters = math.ceil(8 / share), math.ceil(3.5 * 8 / share)
+    top = F.call_function("approx_top_k", "song", F.lit(listed), F.lit(counters))
+    return (
+        songs.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", "song", tracked).alias("sketch"), F.count("*").alias("rows"))
+        .agg(top.alias("top"))
+        .select(F.inline("top"))
+        .groupBy(F.col("item").alias("song"))
+        .agg(F.sum("count").alias("events_estimate"))
+        .withColumn("song_events", tally(songs, [], "song_events").scalar())
+        .where(F.col("events_estimate") >= F.col("song_events") * share * 0.75)
     )
-    top = F.call_function("approx_top_k_estimate", F.call_function("approx_top_k_combine", "sketch", tracked), most)
-    titles = partial.agg(top.alias("top"), F.sum("rows").alias("rows")).select(F.inline("top"), "rows")
-    return titles.where(F.col("count") >= F.col("rows") * share * 0.75).toDF("song", "events_estimate", "song_events")
 
 
 def session_quantiles(events: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:

@@ -17,7 +17,7 @@ from playmart.plans.inserts import rejected_rows
 from playmart.plans.reports import REPORT_LOCATION
 from playmart.session import materialize
 from playmart.sources.dataset import SCHEMAS, read_catalog, read_delivery, read_events, read_history, read_table
-from playmart.sources.records import with_texts
+from playmart.sources.records import with_values
 from playmart.sources.warehouse import Warehouse
 
 
@@ -57,7 +57,7 @@ def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that staging refuses for a text over its limit, each with the first such column."""
     checked = {
-        source.name: with_texts(source).select("file_path", "line_no", first_too_long(source.table).alias("column_name"))
+        source.name: with_values(source).select("file_path", "line_no", first_too_long(source.table).alias("column_name"))
         for source in read_delivery(spark, data_dir)
     }
     return filled(labelled("source", checked), "column_name")

@@ -104,7 +104,7 @@ def _counts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Show the top artists of a gender and the top song of a location."""
-    return reports.standard_reports(star.Star.stored(warehouse), options.gender, options.location)
+    return reports.standard_reports(star.StoredStar(warehouse), options.gender, options.location)
 
 
 def _drop(warehouse: Warehouse, options: argparse.Namespace) -> None:

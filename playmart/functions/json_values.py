@@ -1,7 +1,8 @@
 """Strict reading of JSON objects and their values, on top of `from_json`.
 
-Left to itself `from_json` is too forgiving for a load: it ignores whatever follows the first value,
-and it passes fractions through a double, which turns 1.50 into 1.5 and can tip a rounding.
+Left to itself `from_json` is too forgiving for a load: it ignores whatever follows the first value, and it
+passes fractions through a double, which turns 1.50 into 1.5 and can tip a rounding. So the rare value that a
+double may have altered is read a second time, from a copy of the body that has its numbers in quotes.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ _MEMBERS = "map<string,string>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # Group 2 is the next number that follows a colon outside any string; group 1 is the text up to it.
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+-?\d))*+:\s*+)([-+.\deE]++)'
+
+# What `from_json` makes of a fraction, of an exponent, and of -0.
+_REWRITTEN = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)\z'
 
 _JUST_A_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -28,32 +31,34 @@ def is_blank(body: Column) -> Column:
 def object_members(body: Column) -> Column:
     """A map of the top-level members of a JSON text, or null unless it is exactly one object.
 
-    Numbers are put in quotes first, so that they arrive as written. The text is then read as the first
-    item of an array whose second item is the text's own hash, which is found in its place only if
-    nothing else came between the two.
+    The text is read as the first item of an array whose second item is the text's own hash. That is found in
+    its place only if nothing else came between the two.
     """
     seal = F.xxhash64(body).cast("string")
-    quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
-    sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.array(F.from_json(sealed, f"array<{_MEMBERS}>", _STANDARD_JSON))
     return F.transform(parsed, lambda items: F.when(F.get(items, 1)["seal"] == seal, items[0]))[0]
 
 
-def member_text(body: Column, members: Column, key: str) -> Column:
-    """One of `object_members` as text: a string unescaped, any other value as its JSON text."""
-    text = members[key]
-    # A nested value is taken from the original body, where its numbers carry no added quotes.
-    nested = text.startswith("{") | text.startswith("[")
-    return F.when(nested, F.from_json(body, _MEMBERS)[key]).otherwise(text)
+def _as_written(body: Column, key: str) -> Column:
+    return F.from_json(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'), _MEMBERS)[key]
+
+
+def text_value(member: Column, body: Column, key: str) -> Column:
+    """One of `object_members` as text: a string unescaped, a number as written, anything else as JSON."""
+    return F.when(member.rlike(_REWRITTEN), _as_written(body, key)).otherwise(member)
 
 
-def to_number(text: Column, data_type: str) -> Column:
-    """Text as a decimal or integer type; null if it is no number, or none that the type can hold.
+def number_value(member: Column, body: Column, key: str, data_type: str) -> Column:
+    """One of `object_members` as a decimal or integer type; null if it is no number that the type can hold.
 
-    Decimals round half away from zero. Integer types take whole values in any notation, but no fraction.
+    A string that holds just a number counts as one. Decimals round half away from zero. Integer types take
+    whole values in any notation, but no fraction.
     """
-    value = text.try_cast(data_type)
-    if not data_type.startswith("decimal"):
-        precise = text.try_cast("decimal(38,19)")
+    value, written = member.try_cast(data_type), _as_written(body, key)
+    if data_type.startswith("decimal"):
+        value = F.when(value.cast("double") == member.try_cast("double"), value).otherwise(written.try_cast(data_type))
+    else:
+        precise = written.try_cast("decimal(38,19)")
         value = F.coalesce(value, F.when(precise % 1 == 0, precise.try_cast(data_type)))
-    return F.when(text.rlike(_JUST_A_NUMBER), value)
+    return F.when(member.rlike(_JUST_A_NUMBER), value)

@@ -28,15 +28,15 @@ def listener_segments(events: DataFrame, segments: int = 4) -> DataFrame:
     listeners = materialize(
         filled(of_known_users(events), "song").groupBy("user_id").agg(F.count("*").alias("song_events"), shares.alias("profile"))
     )
-    if listeners.isEmpty():
-        return listeners.select("user_id", "song_events", F.lit(0).alias("segment"))
-
     features = array_to_vector(F.col("profile"))
     with scratch_folder(events.sparkSession, "segments") as scratch:
         # Equal profiles are fitted as one weighted point, so that no two centres can start on the same spot.
         profiles = materialize(tally(listeners, ["profile"], "listeners"), scratch).withColumn("features", features)
-        fits = run_together(events.sparkSession, *(partial(_fit, profiles, segments, *start) for start in enumerate(_STARTS)))
-    _, model = max(fits, key=lambda fit: fit[0])
+        segments = min(segments, profiles.count())
+        if segments < 2:
+            return listeners.select("user_id", "song_events", F.lit(0).alias("segment"))
+        attempts = [partial(_fit, profiles, segments, seed, start) for seed, start in enumerate(_STARTS)]
+        _, model = max(run_together(events.sparkSession, *attempts), key=lambda fit: fit[0])
     return model.transform(listeners.withColumn("features", features)).select("user_id", "song_events", "segment")
 
 

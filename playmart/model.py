@@ -119,4 +119,4 @@ STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
 
 # The column that links the fact to each dimension.
-DIMENSION_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+DIMENSION_KEYS = {USERS: "user_id", SONGS: "song_id", ARTISTS: "artist_id", TIME: "start_time"}

@@ -17,6 +17,14 @@ def project(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*columns.values()).toDF(*columns)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are too costly to be computed twice.
+
+    Spark copies a column's expression into every filter on it, but pushes no filter through a generator.
+    """
+    return rows.withColumns(dict(columns)).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """Rows with a value in all the columns. Unlike `dropna`, the test reaches the Parquet scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")

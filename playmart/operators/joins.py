@@ -7,22 +7,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
+from playmart.operators.sizing import fits_broadcast
 
+SALT = "_salt"
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's statistics put the rows within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# Slices land on partitions by hash. They have to be much smaller than a partition for that to even out.
+_SLICES_PER_PARTITION = 16
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that overfill a slice, and the number of `_slices` that each needs.
 
-    A slice is a quarter of an even shuffle partition. Fewer keys than there are slices can overfill one,
-    so the result's size is bounded by the partition count, whatever the data: it is safe to broadcast.
+    Fewer keys than there are slices can overfill one, so the result's size is bounded by the number of shuffle
+    partitions, whatever the data. It is safe to broadcast.
     """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     total = sizes.agg(F.sum("count")).scalar()
     return sizes.select("_key_hash", F.ceil(F.col("count") / total * slices).alias("_slices")).where("_slices > 1")

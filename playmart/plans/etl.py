@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
-from playmart.operators.constraints import LoadRefused, first_missing
+from playmart.operators.constraints import LoadRefused, enforce, first_missing
 from playmart.operators.frames import labelled, row_counts
+from playmart.operators.sizing import across_cores
 from playmart.plans import star
 from playmart.plans.inserts import insert, rejected_rows
 from playmart.plans.reports import standard_reports
@@ -67,14 +68,11 @@ def staged_history(warehouse: Warehouse, loads: Collection[str] | None = None) -
 
 def offered_rows(warehouse: Warehouse, table: Table, history: History, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that a build offers to one star table. The calendar follows the stored fact."""
-    derivations = {
-        SONGPLAYS: lambda: star.fact_candidates(history, rules.match),
-        USERS: lambda: star.user_rows(history.events),
-        SONGS: lambda: star.song_rows(history.catalog),
-        ARTISTS: lambda: star.artist_rows(history.catalog),
-        TIME: lambda: star.time_rows(warehouse.read(SONGPLAYS), rules.weekdays),
-    }
-    return derivations[table]()
+    if table is SONGPLAYS:
+        return star.fact_candidates(history._replace(events=across_cores(history.events)), rules.match)
+    if table is TIME:
+        return star.time_rows(warehouse.read(SONGPLAYS), rules.weekdays)
+    return star.dimension_candidates(history, table)
 
 
 def fill(
@@ -88,7 +86,7 @@ def _stage_table(warehouse: Warehouse, table: Table, source: RawSource | DataFra
     if isinstance(source, RawSource):
         load_source(warehouse, source, load_id, rules.on_error)
     else:
-        warehouse.append(table, source, load_id)
+        warehouse.append(table, enforce(source, table) if rules.strict else source, load_id)
 
 
 def stage(
@@ -162,7 +160,7 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
 def run_summary(warehouse: Warehouse) -> DataFrame:
     """The row counts and both standard reports as one listing of (section, label, detail, total)."""
     counts = warehouse.row_counts(ALL_TABLES).selectExpr("'row_count'", "table_name", "string(NULL)", "row_count")
-    reports = standard_reports(star.Star.stored(warehouse))
+    reports = standard_reports(star.StoredStar(warehouse))
     reports = reports.selectExpr("report", "label", "coalesce(string(year), location)", "reproductions")
     return counts.union(reports).toDF("section", "label", "detail", "total")
 
@@ -189,6 +187,6 @@ def try_strict_build(warehouse: Warehouse, history: History) -> DataFrame:
             F.lit(step_no).alias("step_no"),
             F.count("*").alias("offered_rows"),
             F.count(first_missing(table)).alias("bad_rows"),
-            F.lit("stored" if load_id in warehouse.partitions(table) else unstored).alias("status"),
+            F.lit("stored" if warehouse.has_load(table, load_id) else unstored).alias("status"),
         )
     return labelled("table_name", steps).join(warehouse.row_counts(STAR_TABLES, "stored_rows"), "table_name")

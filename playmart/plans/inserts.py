@@ -36,7 +36,7 @@ def insert(
     load_id = load_id or new_load_id()
     if not table.required_columns and not table.identity:
         return warehouse.append(table, rows.sortWithinPartitions(table.sort_key) if table.sort_key else rows, load_id)
-    if load_id not in warehouse.partitions(table):
+    if not warehouse.has_load(table, load_id):
         folder = warehouse.draft_folder(table)
         if table.identity:
             with scratch_folder(warehouse.spark, "unnumbered") as scratch:

@@ -14,7 +14,7 @@ from playmart.operators.identity import with_file_position
 from playmart.plans import daily, dimensions, etl, incremental, reports, staging, star
 from playmart.plans.events import deduplicated
 from playmart.plans.inserts import insert
-from playmart.plans.star import Star
+from playmart.plans.star import DerivedStar, StoredStar
 from playmart.schema import Table
 from playmart.session import materialize, run_together
 from playmart.sources import layout
@@ -185,12 +185,12 @@ def identity_key_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three pairs of artist and year that female users played most."""
-    return reports.top_artists(Star.derived(read_history(spark, data_dir)))
+    return reports.top_artists(DerivedStar(read_history(spark, data_dir)))
 
 
 def top_song_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title played most at the standard report's location."""
-    return reports.top_songs(Star.derived(read_history(spark, data_dir)))
+    return reports.top_songs(DerivedStar(read_history(spark, data_dir)))
 
 
 def top_artists_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,17 +200,17 @@ def top_artists_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_artists_per_gender_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three artists of every gender and year."""
-    return reports.top_artists_per_gender_year(Star.derived(read_history(spark, data_dir)))
+    return reports.top_artists_per_gender_year(DerivedStar(read_history(spark, data_dir)))
 
 
 def top_songs_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three titles of every location."""
-    return reports.top_songs_per_location(Star.derived(read_history(spark, data_dir)))
+    return reports.top_songs_per_location(DerivedStar(read_history(spark, data_dir)))
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and run both standard reports against it."""
-    return reports.standard_reports(Star.stored(_stored_star(spark, data_dir)))
+    return reports.standard_reports(StoredStar(_stored_star(spark, data_dir)))
 
 
 def wide_plays_export(spark: SparkSession, data_dir: str) -> DataFrame:

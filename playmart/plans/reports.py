@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import calendar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import calendar_parts
+from playmart.functions.dates import calendar_parts, utc_date
+from playmart.model import ARTISTS, SONGS, USERS
 from playmart.operators.frames import filled, labelled, tally
 from playmart.operators.joins import lookup_join, star_join
 from playmart.operators.ranking import most_first, top_per_group
@@ -24,47 +25,51 @@ REPORT_GENDER = "F"
 REPORT_LOCATION = "Atlanta-Sandy Springs-Roswell, GA"
 
 
-def _count_through(counted: DataFrame, dimension: DataFrame, key: str, attribute: str, *others: str) -> DataFrame:
-    """Join counted plays to a dimension on `key`, and count the joined rows per attribute and other columns."""
-    weights = tally(dimension, [key, attribute], "dimension_rows")
-    joined = lookup_join(counted.select(key, *others, "plays"), weights, [key])
-    return joined.groupBy(attribute, *others).agg(F.sum(F.col("plays") * F.col("dimension_rows")).alias("plays"))
+def _count_through(counted: DataFrame, dimension: DataFrame, key: str, attribute: str, *groups: str) -> DataFrame:
+    """Turn plays counted per id into `reproductions` per attribute of the id's dimension rows."""
+    joined = counted.join(tally(dimension, [key, attribute], "dimension_rows"), key)
+    return joined.groupBy(attribute, *groups).agg(F.expr("sum(plays * dimension_rows) AS reproductions"))
 
 
-def _artist_counts(star: Star, users: DataFrame) -> DataFrame:
-    # The year is a function of start_time; computing it spares the fact a shuffle against the calendar.
-    plays = star.songplays.withColumn("year", calendar_parts(F.col("start_time"))["year"])
-    by_id = _count_through(plays, users, "user_id", "gender", "year", "artist_id")
-    by_name = _count_through(by_id, star.artists, "artist_id", "name", "gender", "year")
-    return by_name.withColumnRenamed("plays", "reproductions")
+def _artist_counts(star: Star, of_users: Column) -> DataFrame:
+    genders = tally(star.dimension(USERS).where(of_users), ["user_id", "gender"], "user_rows")
 
+    def with_gender_and_year(plays: DataFrame) -> DataFrame:
+        # The year is a function of start_time; computing it spares the fact a shuffle against the calendar.
+        year = F.year(utc_date(F.col("start_time"))).cast("smallint")
+        joined = lookup_join(plays.drop("level", "location"), genders, ["user_id"])
+        return joined.withColumns({"year": year, "plays": F.col("plays") * F.col("user_rows")})
 
-def _title_counts(star: Star, plays: DataFrame) -> DataFrame:
-    by_id = plays.groupBy("song_id", "location").agg(F.sum("plays").alias("plays"))
-    return _count_through(by_id, star.songs, "song_id", "title", "location").withColumnRenamed("plays", "reproductions")
+    counted = star.count_plays("artist_id", ["gender", "year"], with_gender_and_year)
+    return _count_through(counted, star.dimension(ARTISTS), "artist_id", "name", "gender", "year")
+
+
+def _title_counts(star: Star, at_location: Column) -> DataFrame:
+    counted = star.count_plays("song_id", ["location"], lambda plays: plays.where(at_location))
+    return _count_through(counted, star.dimension(SONGS), "song_id", "title", "location")
 
 
 def top_artists(star: Star, gender: str = REPORT_GENDER, limit: int = 3) -> DataFrame:
     """The pairs of artist name and play year that users of one gender played most, best first."""
-    counts = _artist_counts(star, star.users.where(F.col("gender") == gender)).drop("gender")
+    counts = _artist_counts(star, F.col("gender") == gender).drop("gender")
     return counts.orderBy(*most_first("reproductions", "name", "year")).limit(limit)
 
 
 def top_artists_per_gender_year(star: Star, limit: int = 3) -> DataFrame:
     """The most played artist names for every gender and year."""
-    counts = _artist_counts(star, star.users)
+    counts = _artist_counts(star, F.lit(True))
     return top_per_group(counts, ["gender", "year"], most_first("reproductions", "name"), limit)
 
 
 def top_songs(star: Star, location: str = REPORT_LOCATION, limit: int = 1) -> DataFrame:
     """The titles played most at one listener location, best first. Songs that share a title add up."""
-    counts = _title_counts(star, star.songplays.where(F.col("location") == location))
+    counts = _title_counts(star, F.col("location") == location)
     return counts.orderBy(*most_first("reproductions", "title")).limit(limit)
 
 
 def top_songs_per_location(star: Star, limit: int = 3) -> DataFrame:
     """The most played titles at every known location."""
-    counts = _title_counts(star, filled(star.songplays, "location"))
+    counts = _title_counts(star, F.isnotnull("location"))
     return top_per_group(counts, ["location"], most_first("reproductions", "title"), limit)
 
 

@@ -218,6 +218,15 @@ SELECT start_time, user_id, session_id, song_id, p.artist_id, p.level AS play_le
 FROM songplays p JOIN users u USING (user_id) JOIN artists a USING (artist_id) JOIN songs s USING (song_id)
 JOIN "time" t USING (start_time)"""
 
+# Which bucket or file a row gets is open, so these two state the rest of the layout queries.
+ROWS_PER_HASH_KEY = """
+SELECT 'events_staging' AS table_name, userid AS key_value, count(*) AS row_count FROM app_events GROUP BY userid
+UNION ALL SELECT 'songs_staging', artist_id, count(*) FROM song_catalog GROUP BY artist_id"""
+
+SORT_KEYS = f"""
+WITH {STAR}
+SELECT 'songs' AS table_name, song_id AS sort_key FROM songs UNION ALL SELECT 'artists', artist_id FROM artists"""
+
 INCREMENTAL_STAR_LOAD = f"""
 WITH {EVENT_RECORDS}, {SONG_RECORDS}
 SELECT table_name, old.row_count AS rows_before, rebuilt.row_count - old.row_count AS rows_added,

@@ -67,7 +67,7 @@ def load_source(
     load. A load that the table already has is skipped.
     """
     table, load_id = source.table, load_id or new_load_id()
-    if load_id not in warehouse.partitions(table):
+    if not warehouse.has_load(table, load_id):
         folder = warehouse.draft_folder(table)
         records = _write_by_outcome(source, folder, on_error)
         errors = error_rows(source, records.where("outcome = 'rejected'"))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import TUESDAY_TO_SATURDAY, calendar_parts, to_second
-from playmart.model import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.model import DIMENSION_KEYS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.operators.frames import filled, project, tally
 from playmart.operators.joins import lookup_join
+from playmart.schema import Table
 from playmart.sources.dataset import History
 from playmart.sources.warehouse import Warehouse
 
@@ -35,6 +35,11 @@ ARTIST_COLUMNS = {
 TITLE_MATCH = ("title",)
 FULL_MATCH = ("title", "artist_name", "duration")
 
+# What a report may filter or group plays by, besides the song and the artist.
+_LISTENING = ("start_time", "user_id", "level", "location")
+
+Refinement = Callable[[DataFrame], DataFrame]
+
 
 def song_events(events: DataFrame) -> DataFrame:
     """The events that play a song, under the names that the fact and the catalog use."""
@@ -69,16 +74,26 @@ def fact_rows(history: History, match: Collection[str] = TITLE_MATCH) -> DataFra
     return filled(fact_candidates(history, match), *SONGPLAYS.required_columns)
 
 
+def playable_events(events: DataFrame) -> DataFrame:
+    """The `song_events` that have every value which the fact requires of an event."""
+    return song_events(filled(events, "ts", "userid", "sessionid"))
+
+
+def catalog_weights(catalog: DataFrame, *columns: str) -> DataFrame:
+    """The catalog rows that can make a play, merged on some columns; `plays` says how many each stands for."""
+    return tally(filled(catalog, "title", "song_id", "artist_id"), columns, "plays")
+
+
 def weighted_plays(history: History, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
     """The plays, narrowed to some columns, where each row stands for `plays` of them.
 
     For jobs that count plays. Catalog rows that agree in the wanted columns are merged before the join, so a
     much-shared title does not multiply its events. Columns are those of `song_events`, else the catalog's.
     """
-    events = song_events(filled(history.events, "ts", "userid", "sessionid"))
+    events = playable_events(history.events)
+    # `ts` goes along in any case: it makes the rows differ, which lets the join spread a hot title.
     from_event = [name for name in events.columns if name in (*match, "ts", *columns)]
-    from_catalog = [name for name in columns if name not in from_event]
-    songs = tally(filled(history.catalog, *match, "song_id", "artist_id"), [*match, *from_catalog], "plays")
+    songs = catalog_weights(history.catalog, *match, *(name for name in columns if name not in from_event))
     return lookup_join(events.select(*from_event), songs, list(match)).select(*columns, "plays")
 
 
@@ -112,6 +127,13 @@ def artist_rows(catalog: DataFrame) -> DataFrame:
     return project(catalog, ARTIST_COLUMNS).distinct()
 
 
+def dimension_candidates(history: History, table: Table) -> DataFrame:
+    """The tuples, complete or not, that the history offers to `users`, `songs` or `artists`."""
+    if table is USERS:
+        return user_rows(history.events)
+    return song_rows(history.catalog) if table is SONGS else artist_rows(history.catalog)
+
+
 def calendar_rows(timed: DataFrame, weekdays: Collection[int]) -> DataFrame:
     """Each distinct `start_time` with all its calendar parts."""
     return timed.select("start_time").distinct().withColumns(calendar_parts(F.col("start_time"), weekdays))
@@ -126,28 +148,43 @@ def time_rows(plays: DataFrame, weekdays: Collection[int] = TUESDAY_TO_SATURDAY)
     return calendar_rows(plays, weekdays).select(*TIME.columns)
 
 
-class Star(NamedTuple):
-    """The fact and its dimensions, as reports and audits read them. A fact row stands for `plays` plays."""
-
-    songplays: DataFrame
-    users: DataFrame
-    songs: DataFrame
-    artists: DataFrame
-    time: DataFrame
-
-    @classmethod
-    def stored(cls, warehouse: Warehouse) -> Star:
-        plays = warehouse.read(SONGPLAYS).withColumn("plays", F.lit(1))
-        return cls(plays, *map(warehouse.read, (USERS, SONGS, ARTISTS, TIME)))
-
-    @classmethod
-    def derived(cls, history: History) -> Star:
-        """What a build from the history would store, for asking one question without building it."""
-        plays = weighted_plays(history, "start_time", "user_id", "song_id", "artist_id", "location")
-        return cls(
-            plays,
-            filled(user_rows(history.events), *USERS.required_columns),
-            song_rows(history.catalog),
-            filled(artist_rows(history.catalog), *ARTISTS.required_columns),
-            time_rows(plays),
-        )
+class StoredStar:
+    """The star in a warehouse, as reports and audits read it."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def dimension(self, table: Table) -> DataFrame:
+        return self._warehouse.read(table)
+
+    def plays(self) -> DataFrame:
+        """The fact, with all its keys, where each row stands for `plays` plays."""
+        return self._warehouse.read(SONGPLAYS).withColumn("plays", F.lit(1))
+
+    def count_plays(self, key: str, groups: Sequence[str], refine: Refinement) -> DataFrame:
+        """The `plays` per song or artist `key` and `groups`, after `refine` has filtered or extended them."""
+        return refine(self.plays().select(key, *_LISTENING, "plays")).groupBy(key, *groups).agg(total_plays())
+
+
+class DerivedStar:
+    """What a build from the history would store, for asking one question without building it."""
+
+    def __init__(self, history: History):
+        self._history = history
+
+    def dimension(self, table: Table) -> DataFrame:
+        rows = time_rows(self.plays()) if table is TIME else dimension_candidates(self._history, table)
+        return filled(rows, *table.required_columns)
+
+    def plays(self) -> DataFrame:
+        return weighted_plays(self._history, *DIMENSION_KEYS.values())
+
+    def count_plays(self, key: str, groups: Sequence[str], refine: Refinement) -> DataFrame:
+        """As for a stored star. The events are counted per title first, so only their totals meet the catalog."""
+        events = playable_events(self._history.events).select("title", *_LISTENING, F.lit(1).alias("plays"))
+        per_title = refine(events).groupBy("title", *groups).agg(F.sum("plays").alias("events"))
+        matched = per_title.join(catalog_weights(self._history.catalog, "title", key), "title")
+        return matched.groupBy(key, *groups).agg(F.sum(F.col("events") * F.col("plays")).alias("plays"))
+
+
+Star = StoredStar | DerivedStar

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import is_blank, to_number
+from playmart.functions.json_values import is_blank
 from playmart.functions.text import folders_of
 from playmart.operators.frames import per_column
 from playmart.sources.raw import RawSource
-from playmart.sources.records import with_members, with_texts
+from playmart.sources.records import given, with_members, with_values
 
 
 def folder_inventory(source: RawSource) -> DataFrame:
@@ -50,7 +50,7 @@ def length_violations(source: RawSource) -> DataFrame:
         ]
         for name, limit in source.table.limits.items()
     }
-    return per_column(with_texts(source).select(*(F.length(name).alias(name) for name in measures)), measures)
+    return per_column(with_values(source).select(*(F.length(name).alias(name) for name in measures)), measures)
 
 
 def coercion_failures(source: RawSource) -> DataFrame:
@@ -58,11 +58,11 @@ def coercion_failures(source: RawSource) -> DataFrame:
     measures = {
         field.name: [
             F.lit(field.data_type).alias("data_type"),
-            F.count(field.name).alias("filled_values"),
-            F.count(to_number(F.col(field.name), field.data_type)).alias("converted_values"),
+            F.count(given(field.name)).alias("filled_values"),
+            F.count(field.name).alias("converted_values"),
         ]
         for field in source.table.fields
         if not field.is_text
     }
-    counts = per_column(with_texts(source), measures)
+    counts = per_column(with_values(source), measures)
     return counts.withColumn("bad_values", F.col("filled_values") - F.col("converted_values"))

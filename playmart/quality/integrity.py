@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.model import ARTISTS, DIMENSION_KEYS, SONGPLAYS, USERS
-from playmart.operators.frames import labelled, literal_rows, per_column, union_all
-from playmart.plans.star import Star, artist_rows, fact_candidates, user_rows
+from playmart.model import ARTISTS, DIMENSION_KEYS, SONGPLAYS, SONGS, USERS
+from playmart.operators.frames import labelled, literal_rows, per_column, tally, union_all
+from playmart.plans.star import Star, dimension_candidates, song_events, total_plays
 from playmart.schema import Table
 from playmart.sources.dataset import History
 
 
-def null_counts(rows: DataFrame, table: Table) -> DataFrame:
-    """Per required column of a table, how many of the rows are null in it."""
+def _null_patterns(rows: DataFrame, weight: str) -> DataFrame:
+    """One side of the title match, counted per title and by which of the fact's required values are there."""
+    required = [name for name in SONGPLAYS.required_columns if name in rows.columns]
+    marked = rows.select("title", *(F.when(F.isnotnull(name), True).alias(name) for name in required))
+    return tally(marked, marked.columns, weight)
+
+
+def _null_counts(rows: DataFrame, table: Table, weight: Column) -> DataFrame:
     measures = {
-        name: [F.count("*").alias("checked_rows"), F.count_if(F.isnull(name)).alias("null_rows")]
+        name: [F.sum(weight).alias("checked_rows"), F.sum(F.when(F.isnull(name), weight)).alias("null_rows")]
         for name in table.required_columns
     }
-    return per_column(rows, measures)
+    return per_column(rows, measures).fillna(0)
 
 
 def required_value_audit(history: History) -> DataFrame:
     """Per required star column, how many of the rows that a build would offer lack a value."""
-    offered = {SONGPLAYS: fact_candidates(history), USERS: user_rows(history.events), ARTISTS: artist_rows(history.catalog)}
-    return labelled("table_name", {table.name: null_counts(rows, table) for table, rows in offered.items()})
+    pairs = _null_patterns(song_events(history.events), "events").join(_null_patterns(history.catalog, "songs"), "title")
+    audits = {SONGPLAYS.name: _null_counts(pairs, SONGPLAYS, F.col("events") * F.col("songs"))}
+    for table in (USERS, ARTISTS):
+        audits[table.name] = _null_counts(dimension_candidates(history, table), table, F.lit(1))
+    return labelled("table_name", audits)
 
 
 def _key_text(key: str) -> Column:
@@ -33,33 +44,34 @@ def _key_text(key: str) -> Column:
     return value.cast("string").alias("key_value")
 
 
-def _key_usage(star: Star, dimensions: list[str]) -> DataFrame:
+def _key_usage(star: Star, dimensions: Collection[Table]) -> DataFrame:
     """Per dimension and `key_value`, its `dimension_rows` and the `plays` that refer to it.
 
     One pass over the fact and one aggregation replace a join per dimension.
     """
-    keys = {name: _key_text(DIMENSION_KEYS[name]) for name in dimensions}
-    links = F.array(*(F.struct(F.lit(name).alias("table_name"), key) for name, key in keys.items()))
-    used = star.songplays.select(F.inline(links), F.lit(0).alias("dimension_rows"), "plays")
-    defined = labelled("table_name", {name: getattr(star, name).select(key) for name, key in keys.items()})
+    keys = {table: _key_text(DIMENSION_KEYS[table]) for table in dimensions}
+    links = F.array(*(F.struct(F.lit(table.name).alias("table_name"), key) for table, key in keys.items()))
+    used = star.plays().select(F.inline(links), F.lit(0).alias("dimension_rows"), "plays")
+    defined = labelled("table_name", {table.name: star.dimension(table).select(key) for table, key in keys.items()})
     return (
         used.unionByName(defined.withColumns({"dimension_rows": F.lit(1), "plays": F.lit(0)}))
         .groupBy("table_name", "key_value")
-        .agg(F.sum("dimension_rows").alias("dimension_rows"), F.sum("plays").alias("plays"))
+        .agg(F.sum("dimension_rows").alias("dimension_rows"), total_plays())
     )
 
 
 def key_conflicts(star: Star) -> DataFrame:
     """The ids with several dimension rows, and the plays that a join therefore counts more than once."""
-    return _key_usage(star, ["users", "songs", "artists"]).where("key_value IS NOT NULL AND dimension_rows > 1")
+    return _key_usage(star, (USERS, SONGS, ARTISTS)).where("key_value IS NOT NULL AND dimension_rows > 1")
 
 
 def orphan_audit(star: Star) -> DataFrame:
     """Per dimension, the plays that find no row or several, and the rows that no play refers to."""
-    every_dimension = literal_rows(star.users.sparkSession, [(name,) for name in DIMENSION_KEYS], "table_name string")
+    usage = _key_usage(star, DIMENSION_KEYS)
+    every_dimension = literal_rows(usage.sparkSession, [(table.name,) for table in DIMENSION_KEYS], "table_name string")
     rows, plays = F.col("dimension_rows"), F.col("plays")
     return (
-        union_all([_key_usage(star, list(DIMENSION_KEYS)), every_dimension])
+        union_all([usage, every_dimension])
         .groupBy("table_name")
         .agg(
             F.sum(F.when(rows == 0, plays).otherwise(0)).alias("orphan_plays"),

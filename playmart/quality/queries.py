@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.frames import labelled, union_all
 from playmart.plans.staging import LOAD_ERRORS, error_rows
-from playmart.plans.star import Star
+from playmart.plans.star import DerivedStar
 from playmart.quality import deliveries, integrity, matching
 from playmart.quality.profile import column_profile
 from playmart.sources.dataset import read_delivery, read_history, read_table
@@ -60,12 +60,12 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids with several dimension rows, and their plays."""
-    return integrity.key_conflicts(Star.derived(read_history(spark, data_dir)))
+    return integrity.key_conflicts(DerivedStar(read_history(spark, data_dir)))
 
 
 def star_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension, the orphaned plays, multiplied plays and unused rows."""
-    return integrity.orphan_audit(Star.derived(read_history(spark, data_dir)))
+    return integrity.orphan_audit(DerivedStar(read_history(spark, data_dir)))
 
 
 def title_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:

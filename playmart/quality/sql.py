@@ -6,6 +6,7 @@ from playmart.sources.sql import EVENT_RECORDS, SONG_RECORDS
 
 _RECORDS = f"{EVENT_RECORDS}, {SONG_RECORDS}"
 _SOURCES = {"event": EVENTS_STAGING, "song": SONGS_STAGING}
+_KEYS = {table.name: key for table, key in DIMENSION_KEYS.items()}
 _UNMATCHED = "(FROM app_events ANTI JOIN song_catalog ON song = title WHERE song IS NOT NULL)"
 
 JSON_PREFIX_SCAN = r"""
@@ -75,7 +76,7 @@ DIMENSION_KEY_CONFLICTS = f"WITH {STAR} " + " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, {key} AS key_value, count(*) AS dimension_rows,
                (SELECT count(*) FROM songplays p WHERE p.{key} = d.{key}) AS plays
         FROM {name} d WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1"""
-    for name, key in DIMENSION_KEYS.items()
+    for name, key in _KEYS.items()
     if name != "time"
 )
 
@@ -84,7 +85,7 @@ STAR_ORPHAN_AUDIT = f"WITH {STAR} " + " UNION ALL ".join(
                count(*) FILTER (found > 1) AS multiplied_plays,
                (SELECT count(*) FROM "{name}" ANTI JOIN songplays USING ({key})) AS unused_rows
         FROM (SELECT (SELECT count(*) FROM "{name}" d WHERE d.{key} = p.{key}) AS found FROM songplays p)"""
-    for name, key in DIMENSION_KEYS.items()
+    for name, key in _KEYS.items()
 )
 
 TITLE_MATCH_AUDIT = """

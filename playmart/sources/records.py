@@ -10,55 +10,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.json_values import is_blank, member_text, object_members, to_number
+from playmart.functions.json_values import is_blank, number_value, object_members, text_value
+from playmart.operators.frames import with_costly_columns
+from playmart.operators.sizing import across_cores
 from playmart.schema import Field
 from playmart.sources.raw import RawSource
 
 
 def with_members(bodies: DataFrame) -> DataFrame:
     """Add `members`, the map of each body's top-level values; null unless the body is one JSON object."""
-    # Spark pushes no filter through a generator. Behind a plain alias, each filter would parse the body anew.
-    return bodies.select("*", F.explode(F.array(object_members(F.col("body")))).alias("members"))
+    return across_cores(bodies).withColumn("members", object_members(F.col("body")))
 
 
-def with_texts(source: RawSource) -> DataFrame:
-    """The bodies with `members` and the table's columns, all still as text."""
-    keys = dict(zip(source.table.columns, source.keys, strict=False))
-    body, members = F.col("body"), F.col("members")
+def given(name: str) -> Column:
+    """In the result of `with_values`, what the record gave for a column before it was converted."""
+    return F.col(f"given_{name}")
 
-    def text_of(field: Field) -> Column:
-        key = keys.get(field.name)
-        if key is None:
-            return F.lit(None).cast("string")
-        return member_text(body, members, key) if field.is_text else members[key]
 
-    return with_members(source.bodies).withColumns({field.name: text_of(field) for field in source.table.fields})
+def with_values(source: RawSource) -> DataFrame:
+    """The bodies with `is_object` and the table's typed columns, unchecked: null where a value does not convert."""
+    table, body, members = source.table, F.col("body"), F.col("members")
+    keys = {name: key for name, key in zip(table.columns, source.keys, strict=False) if key is not None}
+    nothing = F.lit(None).cast("string")
+    picks = {f"given_{name}": members[keys[name]] if name in keys else nothing for name in table.columns}
+    picked = with_costly_columns(with_members(source.bodies), picks | {"is_object": members.isNotNull()}).drop("members")
+
+    def value_of(field: Field) -> Column:
+        member, key = given(field.name), keys.get(field.name, "")
+        return text_value(member, body, key) if field.is_text else number_value(member, body, key, field.data_type)
+
+    return with_costly_columns(picked, {field.name: value_of(field) for field in table.fields})
 
 
 def decode(source: RawSource) -> DataFrame:
     """The bodies with the table's typed columns, `blank`, `fault` and the faulty `column_name`."""
     table = source.table
-    numbers = {field.name: field.data_type for field in table.fields if not field.is_text}
-    converted = with_texts(source).withColumns(
-        {f"_{name}": to_number(F.col(name), data_type) for name, data_type in numbers.items()}
-    )
-
+    numbers = [field.name for field in table.fields if not field.is_text]
     faulty = {name: F.length(name) > limit for name, limit in table.limits.items()}
-    faulty |= {name: F.isnotnull(name) & F.isnull(f"_{name}") for name in numbers}
+    faulty |= {name: given(name).isNotNull() & F.isnull(name) for name in numbers}
     first_faulty = [F.when(faulty[name], name) for name in table.columns if name in faulty]
-    checked = converted.select(
+    checked = with_values(source).select(
         *source.bodies.columns,
-        *(F.col(f"_{name}").alias(name) if name in numbers else name for name in table.columns),
+        *table.columns,
+        "is_object",
         is_blank(F.col("body")).alias("blank"),
-        F.isnull("members").alias("_unread"),
         F.coalesce(*first_faulty, F.lit(None).cast("string")).alias("column_name"),
     )
     fault = (
-        F.when(F.col("_unread") & ~F.col("blank"), "malformed")
+        F.when(~F.col("is_object") & ~F.col("blank"), "malformed")
         .when(F.col("column_name").isin(*numbers), "bad_value")
         .when(F.isnotnull("column_name"), "too_long")
     )
-    return checked.withColumn("fault", fault).drop("_unread")
+    return checked.withColumn("fault", fault).drop("is_object")
 
 
 def valid_records(source: RawSource) -> DataFrame:

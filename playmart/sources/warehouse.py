@@ -15,7 +15,6 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, row_counts
 from playmart.schema import Table
@@ -96,8 +95,16 @@ class Warehouse:
         """The stored rows, of all loads or of the given ones."""
         rows = self.spark.table(self.qualified(table))
         if loads is not None:
-            rows = rows.where(F.col(LOAD_ID).isin(*loads))
-        return rows.select(*table.columns)
+            rows = rows.where(f"{LOAD_ID} IN ({', '.join(map(_quoted, loads))})" if loads else "false")
+        elif LOAD_ID in rows.columns:
+            # With a partition filter Spark measures the files; without one it takes the table to be huge.
+            rows = rows.where(f"{LOAD_ID} != ''")
+        return rows.drop(LOAD_ID) if table.date_key is None else rows.select(*table.columns)
+
+    def has_load(self, table: Table, load_id: str) -> bool:
+        """Whether the load has been published."""
+        partition = f"PARTITION ({LOAD_ID} = {_quoted(load_id)})"
+        return self.exists(table) and bool(self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)} {partition}").collect())
 
     def partitions(self, table: Table) -> list[str]:
         """The ids of the table's published loads, or its dates if it is stored by date."""
@@ -138,7 +145,7 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows as one load and return them as stored. A load that the table already has is skipped."""
         load_id = load_id or new_load_id()
-        if load_id not in self.partitions(table):
+        if not self.has_load(table, load_id):
             folder = self.draft_folder(table)
             table.conform(rows).write.parquet(folder)
             self.publish(table, folder, load_id)
@@ -153,7 +160,7 @@ class Warehouse:
         load_id = load_id or new_load_id()
         self.create(table)
         versions, own = _versions_of(table), self._own_versions[table.name]
-        if load_id not in self.partitions(versions):
+        if not self.has_load(versions, load_id):
             self.append(versions, rows, load_id)
             own.append(load_id)
         self.spark.sql(f"ALTER VIEW {self._view_of(table, load_id)}")
