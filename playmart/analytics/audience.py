@@ -66,7 +66,8 @@ def calendar_rollup(history: History) -> DataFrame:
 
     # An all-null row keeps the total in the result when there are no plays.
     nothing = literal_rows(plays.sparkSession, [(None,)], "year smallint")
-    counted_once = [F.sum(F.when(F.isnotnull("song_id"), F.col(name)).otherwise(0)).alias(name) for name in daily.columns[-2:]]
+    # Every play is in one user's row and in one song's; only the latter are added up.
+    counted_once = [F.expr(f"sum(if(song_id IS NULL, 0, {name})) AS {name}") for name in ("plays", "paid_plays")]
     periods = (
         union_all([members, nothing])
         .groupBy(*period)

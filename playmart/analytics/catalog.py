@@ -10,7 +10,14 @@ from playmart.operators.frames import filled, tally
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.plans.events import listener
-from playmart.plans.star import catalog_weights, paid_plays, playable_events, seconds_played, total_plays, weighted_plays
+from playmart.plans.star import (
+    catalog_weights,
+    paid_plays,
+    playable_events,
+    seconds_played,
+    total_plays,
+    weighted_plays,
+)
 from playmart.session import materialize
 from playmart.sources.dataset import History
 
@@ -30,7 +37,7 @@ def weekly_chart(history: History, places: int = 10) -> DataFrame:
         .groupBy(week_start(utc_date(F.col("start_time"))).alias("week_start"), "song_id")
         .agg(total_plays(), F.count_distinct(listener()).alias("listeners"))
     )
-    week_before = weekly.select(F.date_add("week_start", 7).alias("week_start"), "song_id", F.col("plays").alias("before"))
+    week_before = weekly.selectExpr("date_add(week_start, 7) AS week_start", "song_id", "plays AS before")
     top = top_per_group(weekly, ["week_start"], most_first("plays", "song_id"), places)
     chart = materialize(top.join(week_before, ["week_start", "song_id"], "left"))
 
@@ -55,7 +62,9 @@ def plays_by_decade(history: History) -> DataFrame:
     songs = plays.unionByName(offered).groupBy("decade", "song_id").agg(total_plays())
     decades = materialize(
         songs.groupBy("decade").agg(
-            F.count("song_id").alias("catalog_songs"), F.count_if(F.col("plays") > 0).alias("played_songs"), total_plays()
+            F.count("song_id").alias("catalog_songs"),
+            F.count_if(F.col("plays") > 0).alias("played_songs"),
+            total_plays(),
         )
     )
     return decades.withColumn("play_share", F.try_divide("plays", decades.agg(F.sum("plays")).scalar()))
@@ -83,5 +92,6 @@ def artist_audience(history: History) -> DataFrame:
         seconds_played(),
         F.max("start_time").alias("last_play"),
     )
-    artists = filled(history.catalog, "artist_id").groupBy("artist_id").agg(F.count_distinct("song_id").alias("catalog_songs"))
+    catalog = filled(history.catalog, "artist_id")
+    artists = catalog.groupBy("artist_id").agg(F.count_distinct("song_id").alias("catalog_songs"))
     return artists.join(audience, "artist_id", "left").fillna(0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import utc_date, week_start
 from playmart.model import SONGS
-from playmart.operators.frames import filled, labelled
+from playmart.operators.frames import filled, labelled, tally
 from playmart.plans.events import SESSION, in_sessions, without_guests
 from playmart.plans.star import ARTIST_COLUMNS, USER_COLUMNS, total_plays, weighted_plays
 from playmart.sources.dataset import History
@@ -31,22 +31,24 @@ def _sketch(value: Column | str) -> Column:
 def listeners_per_artist(history: History) -> DataFrame:
     """Each artist's exact plays and estimated listeners, guests left out."""
     plays = without_guests(weighted_plays(history, "artist_id", "user_id"))
-    return plays.groupBy("artist_id").agg(total_plays(), F.hll_sketch_estimate(_sketch("user_id")).alias("listeners_estimate"))
+    listeners = F.hll_sketch_estimate(_sketch("user_id"))
+    return plays.groupBy("artist_id").agg(total_plays(), listeners.alias("listeners_estimate"))
 
 
 def daily_audience(history: History) -> DataFrame:
     """Per date, the exact plays and a sketch of the listeners, guests left out."""
     plays = without_guests(weighted_plays(history, "start_time", "user_id"))
-    return plays.groupBy(utc_date(F.col("start_time")).alias("play_date")).agg(total_plays(), _sketch("user_id").alias("sketch"))
+    play_date = utc_date(F.col("start_time")).alias("play_date")
+    return plays.groupBy(play_date).agg(total_plays(), _sketch("user_id").alias("sketch"))
 
 
 def audience_rollup(daily: DataFrame) -> DataFrame:
     """Plays and estimated listeners per day, week and month and in total, from `daily_audience` alone."""
     date = F.col("play_date")
     starts = {"day": date, "week": week_start(date), "month": F.trunc(date, "month"), "all": F.lit(None).cast("date")}
-    periods = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()))
+    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
     return (
-        daily.select(F.inline(periods), "plays", "sketch")
+        daily.select(F.explode(periods).alias("grain", "period_start"), "plays", "sketch")
         .groupBy("grain", "period_start")
         .agg(total_plays(), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners_estimate"))
     )
@@ -76,7 +78,8 @@ def heavy_titles(events: DataFrame, share: float = 0.005) -> DataFrame:
 def session_quantiles(events: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of session length, within 0.01 of a point, for sessions with and without a paid event."""
     span = F.coalesce(F.try_subtract(F.max("ts"), F.min("ts")), F.lit(_LONGEST_SPAN))
-    sessions = in_sessions(events).groupBy(*SESSION).agg(span.alias("span"), F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid"))
+    paid = F.bool_or(F.col("level").eqNullSafe("paid"))
+    sessions = in_sessions(events).groupBy(*SESSION).agg(span.alias("span"), paid.alias("paid"))
     spans = F.percentile_approx("span", [percentile / 100 for percentile in percentiles], accuracy=10_000)
     groups = sessions.groupBy("paid").agg(F.count("*").alias("sessions"), spans.alias("spans"))
     named = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "spans")).alias("percentile", "span_ms")

@@ -21,9 +21,10 @@ def identity_groups(catalog: DataFrame) -> DataFrame:
 
     A group goes by its lowest id. An id that shares no name is a group of its own.
     """
-    artists = filled(catalog, "artist_id").select(F.col("artist_id").alias("node"), fold(F.col("artist_name")).alias("name"))
-    roots = roots_of_components(link_to_least(artists.where("name != ''"), "name"))
-    grouped = artists.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = filled(catalog, "artist_id").select("artist_id", fold(F.col("artist_name"))).toDF("node", "name")
+    roots = roots_of_components(link_to_least(named.where("name != ''"), "name"))
+    artists = named.select("node").distinct()
+    grouped = artists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sized = lookup_join(grouped, tally(roots, ["root"], "others"), ["root"], "left", profile=roots).fillna(0)
     return sized.select("node", "root", F.col("others") + 1).toDF("artist_id", "group_id", "group_size")
 

@@ -116,5 +116,5 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dimension's estimated rows, to judge which are small enough to replicate."""
+    """Each dimension's estimated rows, to tell which are small enough to replicate."""
     return estimates.dimension_sizes(read_history(spark, data_dir))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.dates import to_instant
 from playmart.operators.frames import filled, tally
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_next_time, with_previous
 from playmart.plans.events import SESSION, in_sessions
-from playmart.functions.dates import to_instant
 
 
 def session_summaries(events: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def transitions(events: DataFrame, column: str) -> DataFrame:
     Events without a value do not interrupt, and values at the same instant follow in their own order.
     """
     steps = filled(in_sessions(events), column).select(*SESSION, "ts", F.col(column).alias("target")).distinct()
-    return tally(filled(with_previous(steps, SESSION, "ts", "target", "source"), "source"), ["source", "target"], "weight")
+    moves = filled(with_previous(steps, SESSION, "ts", value="target", name="source"), "source")
+    return tally(moves, ["source", "target"], "weight")
 
 
 def next_songs(events: DataFrame, limit: int = 3) -> DataFrame:

@@ -7,7 +7,8 @@ from playmart.plans.sql import LEVEL_INSTANTS, STAR
 
 _LISTENERS = "count(DISTINCT nullif(user_id, '')) AS listeners"
 _WEEK = "date_trunc('week', start_time)::DATE"
-_IN_SESSIONS = "(SELECT DISTINCT * FROM app_events WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL)"
+_IN_SESSIONS = """
+(SELECT DISTINCT * FROM app_events WHERE userid IS NOT NULL AND sessionid IS NOT NULL AND ts IS NOT NULL)"""
 
 
 def _moves(column: str) -> str:
@@ -51,7 +52,8 @@ WHERE user_id <> '' GROUP BY user_id"""
 ACTIVE_LISTENERS = f"""
 WITH {STAR}, seen AS (SELECT DISTINCT user_id, start_time::DATE AS seen_on FROM songplays WHERE user_id <> '')
 SELECT play_date, count(DISTINCT user_id) FILTER (seen_on = play_date) AS listeners_1d,
-       count(DISTINCT user_id) FILTER (seen_on > play_date - 7) AS listeners_7d, count(DISTINCT user_id) AS listeners_28d
+       count(DISTINCT user_id) FILTER (seen_on > play_date - 7) AS listeners_7d,
+       count(DISTINCT user_id) AS listeners_28d
 FROM (SELECT DISTINCT seen_on AS play_date FROM seen) JOIN seen ON seen_on BETWEEN play_date - 27 AND play_date
 GROUP BY play_date"""
 
@@ -84,7 +86,8 @@ ranked AS (
     FROM (SELECT {_WEEK} AS week_start, song_id, count(*) AS plays, {_LISTENERS} FROM songplays GROUP BY ALL)
 )
 SELECT chart.*, earlier.rank AS previous_rank
-FROM ranked chart LEFT JOIN ranked earlier ON earlier.song_id = chart.song_id AND earlier.week_start = chart.week_start - 7
+FROM ranked chart
+LEFT JOIN ranked earlier ON earlier.song_id = chart.song_id AND earlier.week_start = chart.week_start - 7
 WHERE chart.rank <= 10"""
 
 PLAYS_BY_RELEASE_DECADE = f"""

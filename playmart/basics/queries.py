@@ -26,7 +26,8 @@ def _timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_per(part: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally(_timed_events(spark, data_dir).withColumns(dates.calendar_parts(F.col("start_time"))), [part], "events")
+    events = _timed_events(spark, data_dir).withColumns(dates.calendar_parts(F.col("start_time")))
+    return tally(events, [part], "events")
 
 
 def staged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,10 @@ def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records that staging refuses for a text over its limit, each with the first such column."""
     checked = {
-        source.name: with_values(source).select("file_path", "line_no", first_too_long(source.table).alias("column_name"))
+        source.name: with_values(source).withColumn("column_name", first_too_long(source.table))
         for source in read_delivery(spark, data_dir)
     }
-    return filled(labelled("source", checked), "column_name")
+    return filled(labelled("source", checked), "column_name").select("source", "file_path", "line_no", "column_name")
 
 
 def catalog_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ SELECT coalesce(dayofweek({START_TIME}) >= 2, false) AS weekday, count(*) AS eve
 BUSY_SECONDS_PER_LEVEL = f"""
 WITH {STAR}
 SELECT level, count(DISTINCT start_time) AS busy_seconds, max(plays) AS peak_plays
-FROM (SELECT level, start_time, count(*) OVER (PARTITION BY level, start_time) AS plays FROM songplays) GROUP BY level"""
+FROM (SELECT level, start_time, count(*) OVER (PARTITION BY level, start_time) AS plays FROM songplays)
+GROUP BY level"""
 
 TITLE_MATCHES = f"WITH {STAR} SELECT {FACT_COLUMNS} FROM offered_songplays"
 
@@ -79,7 +80,8 @@ TOP_SONG_LOCATIONS = f"{SONG_LOCATION_RANKING} LIMIT 3"
 
 EPOCH_SECONDS = "SELECT ts, ts // 1000 AS seconds FROM app_events"
 
-EVENT_CLOCK_TIMES = f"SELECT ts, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS clock, start_time FROM ({EVENT_START_TIMES})"
+EVENT_CLOCK_TIMES = f"""
+SELECT ts, strftime(start_time, '%Y-%m-%d %H:%M:%S') AS clock, start_time FROM ({EVENT_START_TIMES})"""
 
 EVENTS_PER_HOUR = _events_per("hour", "hour")
 

@@ -32,7 +32,7 @@ _OPTIONS = {
     "--on-error": {"type": staging.OnError, "choices": list(staging.OnError), "default": staging.OnError.SKIP_RECORD},
     "--strict": {"action": "store_true", "help": "stop at the first faulty row instead of quarantining it"},
     "--full-match": {"action": "store_true", "help": "match plays on artist and duration as well as title"},
-    "--weekdays": {"type": int, "nargs": "+", "choices": range(7), "default": TUESDAY_TO_SATURDAY, "help": "0 is Sunday"},
+    "--weekdays": {"type": int, "nargs": "+", "default": TUESDAY_TO_SATURDAY, "help": "days to flag; 0 is Sunday"},
     "--run-id": {"help": "name the run; the same command then resumes it where it stopped"},
     "--gender": {"default": reports.REPORT_GENDER},
     "--location": {"default": reports.REPORT_LOCATION},
@@ -64,7 +64,7 @@ def _stage(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _populate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Fill the star from the staging tables."""
-    etl.populate(warehouse, etl.staged_history(warehouse), _rules(options))
+    etl.build_star(warehouse, _rules(options))
     return etl.star_summary(warehouse)
 
 
@@ -83,6 +83,12 @@ def _increment(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.row_counts(ALL_TABLES)
 
 
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Add to the star what `stage` or `stream` has loaded since."""
+    incremental.update_star(warehouse, _rules(options))
+    return warehouse.row_counts(ALL_TABLES)
+
+
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Add new song files, and the plays that were waiting for them."""
     songs = RawSource.of_songs(read_files(warehouse.spark, options.songs))
@@ -118,6 +124,7 @@ _JOBS = {
     "populate": (_populate, _RULES),
     "run": (_run, (*_SOURCES, *_RULES, "--run-id")),
     "increment": (_increment, (*_SOURCES, *_RULES)),
+    "update": (_update, _RULES),
     "backfill": (_backfill, ("--songs", *_RULES)),
     "stream": (_stream, ("--events", "--mapping", "--checkpoint", "--interval")),
     "counts": (_counts, ()),
@@ -148,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run one of those queries.")
     query.add_argument("name", choices=dataset_queries(), metavar="name")
     query.add_argument("data_dir", help="folder with app_events.parquet, song_catalog.parquet and the raw tables")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing its start")
+    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
     return parser
 
 

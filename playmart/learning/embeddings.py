@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS, period_number
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import repeated_lookups
 from playmart.plans.events import SESSION
 from playmart.plans.star import weighted_plays
 from playmart.session import materialize, scratch_folder
@@ -30,18 +30,19 @@ def song_embeddings(history: History, dimensions: int = 32, passes: int = 3) ->
     axes = [f"axis_{number}" for number in range(dimensions)]
     with scratch_folder(plays.sparkSession, "embeddings") as scratch:
         heard = materialize(plays.select("song_id", stretch.alias("stretch")).distinct(), scratch)
-        starts = (f"xxhash64(song_id, '{axis}') / {2.0**63}d AS {axis}" for axis in axes)
-        songs = heard.select("song_id").distinct().selectExpr("song_id", *starts)
-        for _ in range(passes):
-            stretches = _direction(lookup_join(heard, songs, ["song_id"]), "stretch", axes)
-            songs = _direction(lookup_join(heard, materialize(stretches, scratch), ["stretch"]), "song_id", axes)
-            songs = materialize(songs, scratch)
+        starts = [f"double(xxhash64(song_id, '{axis}')) AS {axis}" for axis in axes]
+        with repeated_lookups(heard, ["song_id"]) as by_song, repeated_lookups(heard, ["stretch"]) as by_stretch:
+            songs = None
+            for _ in range(passes):
+                placed = heard.selectExpr("stretch", *starts) if songs is None else by_song(songs)
+                stretches = materialize(_direction(placed, "stretch", axes), scratch)
+                songs = materialize(_direction(by_stretch(stretches), "song_id", axes), scratch)
 
         # The hits pull all vectors the same way. Most of that common part is taken out; leaving a little keeps
         # a direction even for a song that sits exactly at the centre.
-        centre = songs.selectExpr(*(f"coalesce(sum({axis}), 0) / (count(*) + 1)" for axis in axes)).first()
-        centred = songs.select("song_id", *((F.col(axis) - mean).alias(axis) for axis, mean in zip(axes, centre, strict=True)))
-        return materialize(_unit_length(centred, "song_id", axes).select("song_id", F.array(*axes).alias("embedding")))
+        centre = songs.selectExpr(*(f"coalesce(sum({axis}), 0) / (count(*) + 1) AS {axis}" for axis in axes)).first()
+        centred = _unit_length(songs.withColumns({axis: F.col(axis) - centre[axis] for axis in axes}), "song_id", axes)
+        return materialize(centred.select("song_id", F.array(*axes).alias("embedding")))
 
 
 def _direction(vectors: DataFrame, key: str, axes: list[str]) -> DataFrame:

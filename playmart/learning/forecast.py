@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS, WEEK_MS, quotient
-from playmart.operators.frames import literal_rows
-from playmart.plans.star import total_plays, weighted_plays
+from playmart.operators.frames import union_all
+from playmart.plans.star import weighted_plays
 from playmart.sources.dataset import History
 
 
@@ -16,18 +15,24 @@ def hourly_forecast(history: History, cutoff_ms: int, weeks: int = 4) -> DataFra
     """The 168 hours from the cutoff, each with its `actual` plays and a `forecast` from earlier plays alone.
 
     An hour's forecast is the usual total of its day of the week times the hour's usual share of a day. That
-    takes 31 numbers from the data rather than 168, and so follows less of the noise. Spark reduces the plays
-    to one count per hour of a fixed number of weeks; the model is fitted on those.
+    takes 31 numbers from the data rather than 168, and so follows less of the noise.
     """
-    start = cutoff_ms - weeks * WEEK_MS
-    events = history.events.where(F.col("ts").between(start, cutoff_ms + WEEK_MS - 1))
-    hours = weighted_plays(history._replace(events=events), "ts").groupBy(quotient(F.col("ts") - start, HOUR_MS))
-    plays = np.zeros((weeks + 1, 7, 24), dtype=np.int64)
-    for hour, count in hours.agg(total_plays()).collect():
-        plays.flat[hour] = count
-
-    usual, actual = plays[:-1].mean(axis=0), plays[-1]
-    forecast = np.outer(usual.sum(axis=1), usual.sum(axis=0)) / (usual.sum() or 1)
-    rows = zip(range(cutoff_ms, cutoff_ms + WEEK_MS, HOUR_MS), actual.flat, forecast.flat, strict=True)
-    week = literal_rows(events.sparkSession, rows, "hour_start bigint, actual bigint, forecast double")
-    return week.withColumn("hour_start", F.timestamp_millis("hour_start"))
+    since_cutoff, hour = F.col("ts") - cutoff_ms, F.col("hour")
+    events = history.events.where(F.col("ts").between(cutoff_ms - weeks * WEEK_MS, cutoff_ms + WEEK_MS - 1))
+    plays = weighted_plays(history._replace(events=events), "ts")
+    every_hour = events.sparkSession.range(0, WEEK_MS // HOUR_MS, numPartitions=1).toDF("hour")
+    hours = (
+        union_all([plays.withColumn("hour", quotient(F.pmod(since_cutoff, F.lit(WEEK_MS)), HOUR_MS)), every_hour])
+        .groupBy("hour")
+        .agg(
+            F.sum(F.when(since_cutoff >= 0, F.col("plays")).otherwise(0)).alias("actual"),
+            (F.sum(F.when(since_cutoff < 0, F.col("plays")).otherwise(0)) / weeks).alias("usual"),
+        )
+    )
+    same_day, same_time = Window.partitionBy(quotient(hour, 24)), Window.partitionBy(hour % 24)
+    share_of_day = F.try_divide(F.sum("usual").over(same_time), F.sum("day_total").over(same_time))
+    return hours.withColumn("day_total", F.sum("usual").over(same_day)).select(
+        F.timestamp_millis(hour * HOUR_MS + cutoff_ms).alias("hour_start"),
+        "actual",
+        (F.col("day_total") * F.coalesce(share_of_day, F.lit(0))).alias("forecast"),
+    )

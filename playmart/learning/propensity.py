@@ -75,7 +75,8 @@ def _snapshots(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
 def _scored(snapshots: DataFrame, outcome: Column, name: str) -> DataFrame:
     examples = materialize(snapshots.select("user_id", "moment", "features", outcome.alias(name)))
-    examples = examples.withColumns({"features": array_to_vector(F.col("features")), "label": F.col(name).cast("double")})
+    examples = examples.withColumn("features", array_to_vector(F.col("features")))
+    examples = examples.withColumn("label", F.col(name).cast("double"))
     training, current = examples.where("moment < 0"), examples.where("moment = 0")
 
     seen, positive = training.agg(F.count("*"), F.count_if(name)).first()

@@ -1,4 +1,4 @@
-"""The models, each run on a dataset folder. The default cutoffs leave later weeks to judge them by."""
+"""The models, each run on a dataset folder. The default cutoffs leave later weeks to measure them by."""
 
 from __future__ import annotations
 

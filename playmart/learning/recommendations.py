@@ -72,6 +72,7 @@ def _first_unheard_places(heard: DataFrame, served: DataFrame, charts: DataFrame
     placed = lookup_join(lookup_join(heard, served, ["user_id"]), charts, ["taste", "song_id"])
     taken = placed.where(F.col("place") <= F.col("heard") + limit).select(*listener, "place")
     anchors = taken.union(served.select(*listener, F.lit(0)))
-    nearby = anchors.select(*listener, F.posexplode(F.sequence("place", F.col("place") + limit)).alias("distance", "place"))
+    following = F.posexplode(F.sequence("place", F.col("place") + limit))
+    nearby = anchors.select(*listener, following.alias("distance", "place"))
     free = nearby.groupBy(*listener, "place").agg(F.min("distance").alias("distance")).where("distance > 0")
     return top_per_group(free.drop("distance"), listener, ["place"], limit)

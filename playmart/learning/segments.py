@@ -26,7 +26,9 @@ def listener_segments(events: DataFrame, segments: int = 4) -> DataFrame:
     block = quotient(F.pmod("ts", F.lit(DAY_MS)), DAY_MS // BLOCKS_PER_DAY)
     shares = F.array(*(F.count_if(block == number) / F.count("*") for number in range(BLOCKS_PER_DAY)))
     listeners = materialize(
-        filled(of_known_users(events), "song").groupBy("user_id").agg(F.count("*").alias("song_events"), shares.alias("profile"))
+        filled(of_known_users(events), "song")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("song_events"), shares.alias("profile"))
     )
     features = array_to_vector(F.col("profile"))
     with scratch_folder(events.sparkSession, "segments") as scratch:
@@ -42,6 +44,6 @@ def listener_segments(events: DataFrame, segments: int = 4) -> DataFrame:
 
 def _fit(profiles: DataFrame, segments: int, seed: int, start: str) -> tuple[tuple[int, float], KMeansModel]:
     """A model and its merit: first the number of segments that it uses, then how tight they are."""
-    means = KMeans(k=segments, initMode=start, seed=seed, maxIter=100, tol=1e-3, weightCol="listeners", predictionCol="segment")
-    model = means.fit(profiles)
+    means = KMeans(k=segments, initMode=start, seed=seed, maxIter=100, tol=1e-3, weightCol="listeners")
+    model = means.setPredictionCol("segment").fit(profiles)
     return (sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost), model

@@ -1,4 +1,4 @@
-"""The facts that the models are judged by, in DuckDB SQL over the dataset's tables."""
+"""The facts that the models are measured against, in DuckDB SQL over the dataset's tables."""
 
 from playmart.functions.dates import DAY_MS, HOUR_MS
 from playmart.learning.queries import FORECAST_CUTOFF_MS, MODEL_CUTOFF_MS
@@ -24,7 +24,9 @@ SELECT userid, [{", ".join(f"count(*) FILTER (hour(epoch_ms(ts)) // 4 = {block})
 FROM app_events WHERE userid <> '' AND song IS NOT NULL AND ts IS NOT NULL GROUP BY userid"""
 
 PLAYS_PER_HOUR_FROM_CUTOFF = f"""
-WITH {STAR} SELECT floor((ts - {FORECAST_CUTOFF_MS}) / {HOUR_MS})::BIGINT AS "hour", count(*) AS plays FROM songplays GROUP BY ALL"""
+WITH {STAR}
+SELECT floor((ts - {FORECAST_CUTOFF_MS}) / {HOUR_MS})::BIGINT AS "hour", count(*) AS plays
+FROM songplays GROUP BY ALL"""
 
 LATER_NEIGHBOUR_SONGS = f"""
 WITH {STAR}

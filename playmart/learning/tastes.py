@@ -7,7 +7,9 @@ so unlike a factor model it never has to score all listeners against all songs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally
@@ -16,44 +18,56 @@ from playmart.session import materialize
 
 MAX_GROUPS = 24
 MIN_LISTENERS_PER_GROUP = 50
-PASSES = 5
+
+# Fitting stops once a pass moves less than this share of the listening. Moves never cease altogether,
+# since several groups can stand for the same taste and go on trading members.
+_SETTLED = 0.25
+_MAX_PASSES = 15
 
 # Every group's counts are blended with everyone's, at this fraction of an average group's weight.
 _SMOOTHING = 0.2
 
 
-def taste_groups(heard: DataFrame, scratch: str, passes: int = PASSES) -> DataFrame:
-    """Each `user_id` with their `taste` group, from 0, and the number of songs `heard`.
+def taste_groups(heard: DataFrame, scratch: str) -> DataFrame:
+    """Each `user_id` with the number of songs `heard` and their `taste` group, from 0.
 
     `heard` has one row per user and song, with the song's `artist_id`. The result is stored under `scratch`.
     """
     likes = materialize(tally(heard, ["user_id", "artist_id"], "songs"), scratch)
-    listeners = tally(heard, ["user_id"], "heard")
+    listeners = materialize(tally(heard, ["user_id"], "heard"), scratch)
     groups = min(MAX_GROUPS, max(1, listeners.count() // MIN_LISTENERS_PER_GROUP))
-    members = materialize(listeners.withColumn("taste", F.pmod(F.xxhash64("user_id"), F.lit(groups))), scratch)
-    for _ in range(passes if groups > 1 else 0):
-        members = materialize(_regroup(likes, members, groups), scratch)
-    return members
+    members = listeners.withColumns({"taste": F.pmod(F.xxhash64("user_id"), F.lit(groups)), "moved": F.col("heard")})
+    for _ in range(_MAX_PASSES if groups > 1 else 0):
+        totals = members.groupBy("taste").agg(F.sum("heard").alias("heard"), F.sum("moved").alias("moved")).collect()
+        sizes = Counter({group.taste: group.heard for group in totals})
+        if sum(group.moved for group in totals) < _SETTLED * sizes.total():
+            break
+        members = materialize(_regroup(likes, members.drop("moved"), [sizes[n] for n in range(groups)]), scratch)
+    return members.drop("moved")
 
 
-def _regroup(likes: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _regroup(likes: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
     """Move each listener to the likeliest group. Their own songs are left out, or nobody would ever move."""
 
-    def sum_per_group(term: str) -> str:
-        return "array(" + ", ".join(f"sum({term.format(group=group)})" for group in range(groups)) + ")"
-
-    blend = _SMOOTHING / groups
-    sizes = dict(members.groupBy("taste").agg(F.sum("heard")).collect())
-    weights = F.lit([sizes.get(group, 0) + blend * sum(sizes.values()) for group in range(groups)])
+    def sum_per_group(term: str) -> Column:
+        return F.expr("array(" + ", ".join(f"sum({term.format(group=n)})" for n in range(len(sizes))) + ")")
 
+    blend = _SMOOTHING / len(sizes)
     placed = lookup_join(likes, members, ["user_id"])
     artists = placed.groupBy("artist_id").agg(
-        F.expr(sum_per_group("if(taste = {group}, songs, 0)")).alias("counts"), (F.sum("songs") * blend).alias("prior")
+        sum_per_group("if(taste = {group}, songs, 0)").alias("counts"), (F.sum("songs") * blend).alias("prior")
     )
     support = sum_per_group("songs * ln(counts[{group}] - if(taste = {group}, songs, 0) + prior)")
-    fits = lookup_join(placed, artists, ["artist_id"], profile=likes).groupBy(*members.columns).agg(F.expr(support).alias("support"))
+    fits = lookup_join(placed, artists, ["artist_id"], profile=likes).groupBy(*members.columns)
 
-    heard = F.col("heard")
-    others = F.transform(weights, lambda weight, group: weight - F.when(F.col("taste") == group, heard).otherwise(0))
-    scored = fits.withColumn("likelihood", F.zip_with("support", others, lambda fit, weight: fit - heard * F.log(weight)))
-    return scored.select("user_id", heard, (F.array_position("likelihood", F.array_max("likelihood")) - 1).alias("taste"))
+    heard, taste = F.col("heard"), F.col("taste")
+    weights = F.lit([size + blend * sum(sizes) for size in sizes])
+    others = F.transform(weights, lambda weight, group: weight - F.when(taste == group, heard).otherwise(0))
+    likelihoods = F.zip_with("support", others, lambda fit, weight: fit - heard * F.log(weight))
+    likeliest = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
+    return (
+        fits.agg(support.alias("support"))
+        .withColumn("likelihoods", likelihoods)
+        .withColumns({"taste": likeliest, "moved": F.when(likeliest != taste, heard).otherwise(0)})
+        .select(*members.columns, "moved")
+    )

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows that could equal a row of the batch: those null or within its range in `column`.
+    """The stored rows that could equal a row of the batch: those within its range in `column`, or null like it.
 
-    The bounds are scalar subqueries, which Spark evaluates first and hands to the Parquet reader. Files of
-    other periods are then skipped by their statistics.
+    The bounds reach the Parquet reader as constants, so files of other periods are skipped by their statistics.
     """
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col(column).between(lowest, highest) | F.isnull(column))
+    is_time = dict(batch.dtypes)[column] == "timestamp"
+    value = F.unix_micros(column) if is_time else F.col(column)
+    *bounds, has_null = batch.agg(F.min(value), F.max(value), F.count_if(value.isNull()) > 0).first()
+    lowest, highest = (F.timestamp_micros(F.lit(bound)) if is_time else F.lit(bound) for bound in bounds)
+    return stored.where(F.col(column).between(lowest, highest) | (F.isnull(column) & has_null))
 
 
 def with_action(after: DataFrame, before: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

@@ -54,4 +54,6 @@ def edit_distance_join(
     probe = _signature(sought, F.length(sought) - F.col("_growth"), index, F.col("_shift"), segments)
     probing = left.select("*", F.inline(_probes(max_distance))).select(*left.columns, probe.alias("_signature"))
     candidates = lookup_join(probing, indexed, [*keys, "_signature"]).drop("_signature")
-    return candidates.withColumn("distance", F.levenshtein(sought, known, max_distance)).where("distance >= 0").distinct()
+    # Given a threshold, levenshtein gives up early and returns -1.
+    measured = candidates.withColumn("distance", F.levenshtein(sought, known, max_distance))
+    return measured.where("distance >= 0").distinct()

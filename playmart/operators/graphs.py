@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup_join
+from playmart.operators.joins import lookup_join, repeated_lookups
 from playmart.session import materialize, scratch_folder
 
 
@@ -65,10 +65,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
         even = 1 / max(nodes.count(), 1)
         scores = nodes.select("source", F.lit(even).alias("score"))
-        for _ in range(iterations):
-            flows = lookup_join(shares, scores, ["source"]).groupBy("target")
-            inflow = materialize(flows.agg((F.sum(F.col("score") * F.col("share")) * damping).alias("inflow")), scratch)
-            # Scores add up to 1, so whatever did not travel along an edge is what all nodes share evenly.
-            remainder = 1 - inflow.agg(F.sum("inflow")).scalar()
-            scores = inflow.select(F.col("target").alias("source"), (F.col("inflow") + remainder * even).alias("score"))
-        return materialize(scores.withColumnRenamed("source", "node"))
+        with repeated_lookups(shares, ["source"]) as along_edges:
+            for _ in range(iterations):
+                flow = F.sum(F.col("score") * F.col("share")) * damping
+                inflows = materialize(along_edges(scores).groupBy("target").agg(flow.alias("inflow")), scratch)
+                # Scores add up to 1, so whatever did not travel along an edge is what all nodes share evenly.
+                remainder = 1 - inflows.agg(F.sum("inflow")).scalar()
+                scores = inflows.select("target", F.col("inflow") + remainder * even).toDF("source", "score")
+        return materialize(scores.toDF("node", "score"))

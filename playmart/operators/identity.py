@@ -23,7 +23,7 @@ def with_file_position(stored: DataFrame) -> DataFrame:
 
     `stored` has to be an unfiltered scan of Parquet files that Spark wrote.
     """
-    placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("row_no"))
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
     files = tally(placed, ["_file"], "_rows").withColumn("_shelf", F.left("_file", F.lit(_SHELF_WIDTH)))
 
     shelf_starts, file_count, row_count = [F.lit(""), F.array(F.lit(0), F.lit(0))], 0, 0

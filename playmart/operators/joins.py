@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import fits_broadcast
 
-SALT = "_salt"
+_SALT = "_salt"
 
 # Slices land on partitions by hash. They have to be much smaller than a partition for that to even out.
 _SLICES_PER_PARTITION = 16
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that overfill a slice, and the number of `_slices` that each needs.
 
     Fewer keys than there are slices can overfill one, so the result's size is bounded by the number of shuffle
     partitions, whatever the data. It is safe to broadcast.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * _partitions(rows)
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     total = sizes.agg(F.sum("count")).scalar()
     return sizes.select("_key_hash", F.ceil(F.col("count") / total * slices).alias("_slices")).where("_slices > 1")
@@ -32,13 +37,18 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFr
     return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
 
 
-def with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add `SALT`, which spreads the rows of each hot key over its slices and is 0 for other keys.
+def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add a salt, which spreads the rows of each hot key over its slices and is 0 for other keys.
 
     The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
     """
     salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
-    return _with_slices(rows, keys, hot).select(*rows.columns, salt.alias(SALT))
+    return _with_slices(rows, keys, hot).select(*rows.columns, salt.alias(_SALT))
+
+
+def _with_every_salt(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    return _with_slices(lookup, keys, hot).select(*lookup.columns, salts.alias(_SALT))
 
 
 def lookup_join(
@@ -58,9 +68,30 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hot = hot_keys(rows if profile is None else profile, keys)
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias(SALT)
-    repeated = _with_slices(lookup, keys, hot).select(*lookup.columns, every_slice)
-    return with_salt(rows, keys, hot).join(repeated, [*keys, SALT], how).drop(SALT)
+    return _with_salt(rows, keys, hot).join(_with_every_salt(lookup, keys, hot), [*keys, _SALT], how).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `lookup_join` for a loop that joins the same stored rows to a new lookup each time.
+
+    If a lookup is too large to broadcast, the rows are salted, shuffled and sorted once and stay cached that way,
+    so that only the lookups travel. A lost executor's share is rebuilt from the stored rows.
+    """
+    hot = hot_keys(rows, keys).persist()
+    placed = _with_salt(rows, keys, hot).repartition(_partitions(rows), *keys, _SALT)
+    placed = placed.sortWithinPartitions(*keys, _SALT).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), list(keys))
+        return placed.join(_with_every_salt(lookup, keys, hot), [*keys, _SALT]).drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+        hot.unpersist()
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

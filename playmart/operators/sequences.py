@@ -56,7 +56,9 @@ def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     return _look_back(rows, keys, time, [F.desc(time)], name, next_time)
 
 
-def with_sequence_number(rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], name: str) -> DataFrame:
+def with_sequence_number(
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], name: str
+) -> DataFrame:
     """Add `name`: the row's place among its key's rows, from 1, in order of `block` and then of `order`.
 
     One task numbers a block, and one adds up the sizes of a key's blocks, so choose many blocks of modest size.
@@ -82,5 +84,6 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end:
 
     history = Window.partitionBy(*keys).orderBy("_slot")
     reach = F.max(end).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = slots.withColumn("_opens", F.col(start) - reach > gap).withColumn("_run", F.count_if("_opens").over(history))
+    marked = slots.withColumn("_opens", F.col(start) - reach > gap)
+    numbered = marked.withColumn("_run", F.count_if("_opens").over(history))
     return numbered.groupBy(*keys, "_run").agg(*merged).select(*intervals.columns)

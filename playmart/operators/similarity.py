@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import tally
+from playmart.operators.frames import tally, union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_sequence_number
@@ -19,6 +19,9 @@ from playmart.session import materialize, scratch_folder
 
 NARROW_BASKET = 256
 
+# Two items, each with the number of baskets that it is in.
+_PAIR = ("item", "size", "other_item", "other_size")
+
 
 def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow: int = NARROW_BASKET) -> DataFrame:
     """Rows of (item, rank, partner, shared, similarity) for pairs that share at least `min_shared` baskets.
@@ -30,82 +33,74 @@ def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow
     with scratch_folder(memberships.sparkSession, "similarity") as scratch:
         members = materialize(memberships.distinct(), scratch)
         wide_baskets = materialize(tally(members, basket, "width").where(F.col("width") > narrow), scratch)
-        members = lookup_join(members, wide_baskets, basket, "left")
-        items = members.groupBy("item").agg(F.count("*").alias("size"), F.count("width").alias("wide"))
-        items = materialize(items.where(F.col("size") >= min_shared), scratch)
-        members = lookup_join(members, items.select("item", (F.col("wide") > 0).alias("in_wide")), ["item"])
+        in_narrow = lookup_join(members, wide_baskets, basket, "anti")
+        items = materialize(tally(members, ["item"], "size").where(F.col("size") >= min_shared), scratch)
+        pairs = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared)
+        best = materialize(_ranked(pairs, limit))
 
-        pairs = _with_sizes(_narrow_pairs(members.where("width IS NULL"), basket, min_shared), items)
         if not wide_baskets.isEmpty():
-            wide = members.where("width IS NOT NULL").drop("in_wide")
-            wide = materialize(with_sequence_number(wide, ["item"], -F.col("width"), basket, "left"), scratch)
-            pairs = materialize(pairs, scratch)
-            last = _ranked(pairs, limit, min_shared).where(F.col("rank") == limit).selectExpr("item", "similarity AS floor")
-            floors = materialize(items.join(last, "item", "left").fillna(0), scratch)
-            candidates = materialize(_with_sizes(_candidates(pairs, wide, floors, basket, min_shared), items), scratch)
-            pairs = _with_wide_overlap(candidates, wide, basket, scratch)
-        return materialize(_ranked(pairs, limit, min_shared))
+            in_wide = materialize(lookup_join(members, wide_baskets, basket), scratch)
+            in_wide = materialize(with_sequence_number(in_wide, ["item"], -F.col("width"), basket, "left"), scratch)
+            floors = best.where(F.col("rank") == limit).select("item", F.col("similarity").alias("floor"))
+            items = items.join(tally(in_wide, ["item"], "wide"), "item").join(floors, "item", "left")
+            items = materialize(items.fillna(0, ["floor"]), scratch)
+            met = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared=1)
+            candidates = materialize(_candidates(met, in_wide, items, basket, min_shared), scratch)
+            counted = union_all([best, _with_wide_overlap(candidates, in_wide, basket, scratch)])
+            pairs = counted.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+            best = materialize(_ranked(pairs.where(F.col("shared") >= min_shared), limit))
+    return best.select("item", "rank", F.col("other_item").alias("partner"), "shared", "similarity")
 
 
 def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("partner_size") - shared)
-
-
-def _ranked(pairs: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    shared = F.col("shared")
-    scored = pairs.where(shared >= min_shared).select("item", "partner", shared, _jaccard(shared).alias("similarity"))
-    return top_per_group(scored, ["item"], most_first("similarity", "partner"), limit)
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
 
-def _with_sizes(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add how many baskets, and how many wide ones, each side of a pair is in."""
-    sized = lookup_join(pairs, items, ["item"])
-    return lookup_join(sized, items.toDF("partner", "partner_size", "partner_wide"), ["partner"], profile=pairs)
+def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", _jaccard(F.col("shared")))
+    return top_per_group(scored, ["item"], most_first("similarity", "other_item"), limit)
 
 
-def _narrow_pairs(members: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
-    """Pairs, in both directions, that share enough narrow baskets or might make up the rest in wide ones."""
-    lists = members.groupBy(*basket).agg(F.sort_array(F.collect_list(F.struct("item", "in_wide"))).alias("items"))
-    later = F.slice("items", F.col("place") + 2, F.size("items"))
-    counted = (
-        lists.select("items", F.posexplode("items").alias("place", "a"))
-        .select("a", F.explode(later).alias("b"))
-        .selectExpr("a.item AS a", "b.item AS b", "a.in_wide AND b.in_wide AS in_wide")
-        .groupBy("a", "b", "in_wide")
-        .agg(F.count("*").alias("shared"))
-        .where((F.col("shared") >= min_shared) | F.col("in_wide"))
+def _pairs(members: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
+    """Expand narrow baskets, and count per ordered pair those `shared`. The partner's columns start with other_."""
+    carried = ["item", *(name for name in members.columns if name not in ("item", *basket))]
+    others = [f"other_{name}" for name in carried]
+    expanded = (
+        members.groupBy(*basket)
+        .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("members"))
+        .select("members", F.posexplode("members").alias("place", "one"))
+        .select("one.*", F.inline(F.slice("members", F.col("place") + 2, F.size("members"))).alias(*others))
     )
-    return counted.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"), "shared")
+    counted = tally(expanded, expanded.columns, "shared").where(F.col("shared") >= min_shared)
+    both_ways = F.stack(F.lit(2), *carried, *others, *others, *carried)
+    return counted.select(both_ways.alias(*carried, *others), "shared")
 
 
-def _candidates(pairs: DataFrame, wide: DataFrame, floors: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
-    """The pairs that could reach the item's floor, with the narrow baskets that they share.
+def _candidates(met: DataFrame, in_wide: DataFrame, items: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
+    """The pairs that wide baskets could lift to the item's floor, whether or not they `met` in narrow ones.
 
-    `left` counts an item's wide baskets from this one to its widest. A pair's narrowest common basket has
-    all their common baskets still to come, so a basket with too few left cannot be it.
+    `left` counts an item's wide baskets from this one to its widest. A pair's narrowest common basket has all
+    their common baskets still to come, so a basket with too few left cannot be it.
     """
-    at_best = F.col("shared") + F.least("wide", "partner_wide")
-    hopeful = lookup_join(pairs, floors.select("item", "floor"), ["item"]).where(_jaccard(at_best) >= F.col("floor"))
-
-    prefixes = lookup_join(wide.where(F.col("left") >= min_shared), floors, ["item"])
-    seekers = prefixes.where("left / size >= floor").select(*basket, "item", "size", "left", "floor")
-    partners = prefixes.select(*basket, "item", "size", "left").toDF(*basket, "partner", "partner_size", "partner_left")
-    found = lookup_join(seekers, partners, basket).where(
-        (F.col("item") != F.col("partner")) & (_jaccard(F.least("left", "partner_left")) >= F.col("floor"))
+    prefixes = lookup_join(in_wide.where(F.col("left") >= min_shared), items, ["item"]).drop("width")
+    partners = prefixes.withColumnsRenamed({name: f"other_{name}" for name in prefixes.columns if name not in basket})
+    found = lookup_join(prefixes.where("left / size >= floor"), partners, basket).where("item != other_item")
+    hopes = union_all(
+        [
+            met.withColumn("at_best", F.col("shared") + F.least("wide", "other_wide")),
+            found.withColumns({"shared": F.lit(0), "at_best": F.least("left", "other_left")}),
+        ]
     )
-    both = hopeful.select("item", "partner", "shared").union(found.select("item", "partner", F.lit(0)))
-    return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+    in_reach = hopes.where(_jaccard(F.col("at_best")) >= F.col("floor"))
+    return in_reach.groupBy(*_PAIR, "wide", "other_wide").agg(F.max("shared").alias("shared"))
 
 
-def _with_wide_overlap(candidates: DataFrame, wide: DataFrame, basket: list[str], scratch: str) -> DataFrame:
-    """Add the common wide baskets to `shared`, by looking up those of the side that has fewer."""
-    fewer = F.col("wide") <= F.col("partner_wide")
-    item, partner = F.col("item"), F.col("partner")
-    sides = candidates.select(
-        item, partner, F.when(fewer, item).otherwise(partner).alias("one"), F.when(fewer, partner).otherwise(item).alias("other")
+def _with_wide_overlap(candidates: DataFrame, in_wide: DataFrame, basket: list[str], scratch: str) -> DataFrame:
+    """Add the common wide baskets to `shared`, by going through those of the side that is in fewer."""
+    pair, members = ["item", "other_item"], in_wide.select("item", *basket)
+    sides = candidates.selectExpr(
+        *pair, "if(wide <= other_wide, item, other_item) AS fewer", "if(wide <= other_wide, other_item, item) AS more"
     )
-    baskets = wide.select(*basket, "item")
-    lookups = materialize(lookup_join(sides, baskets.withColumnRenamed("item", "one"), ["one"]), scratch)
-    common = lookup_join(lookups, baskets.withColumnRenamed("item", "other"), [*basket, "other"], "semi")
-    counted = candidates.join(tally(common, ["item", "partner"], "common"), ["item", "partner"], "left")
-    return counted.withColumn("shared", F.col("shared") + F.coalesce("common", F.lit(0)))
+    lookups = materialize(lookup_join(sides, members.toDF("fewer", *basket), ["fewer"]), scratch)
+    common = tally(lookup_join(lookups, members.toDF("more", *basket), ["more", *basket], "semi"), pair, "common")
+    return candidates.join(common, pair, "left").withColumn("shared", F.expr("shared + coalesce(common, 0)"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.dates import DAY_MS, on_calendar
 from playmart.operators.frames import filled
 from playmart.plans.events import event_date
 from playmart.plans.star import weighted_plays
@@ -35,7 +36,10 @@ def refresh_days(warehouse: Warehouse, history: History, arrivals: DataFrame | N
     """
     events = history.events
     if arrivals is not None:
+        arrivals = filled(arrivals, "song", "ts").select(on_calendar(F.col("ts")).alias("ts"))
+        earliest, latest = arrivals.agg(F.min("ts") - DAY_MS, F.max("ts") + DAY_MS).first()
+        nearby = events.where(F.col("ts").between(earliest, latest))
         # The calendar has under four million dates, which bounds this broadcast.
-        touched = F.broadcast(filled(arrivals, "song", "ts").select(event_date().alias("touched")).distinct())
-        events = events.join(touched, event_date() == F.col("touched"), "semi")
+        touched = F.broadcast(arrivals.select(event_date().alias("touched")).distinct())
+        events = nearby.join(touched, event_date() == F.col("touched"), "semi")
     warehouse.replace_dates(DAILY_PLAYS, daily_plays(history._replace(events=events)))

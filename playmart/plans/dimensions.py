@@ -30,7 +30,8 @@ _RECENCY = ("last_ts", "last_item", "level", "first_name", "last_name", "gender"
 
 
 def _sightings(events: DataFrame) -> DataFrame:
-    return project(filled(events, "userid", "firstname"), USER_COLUMNS | {"last_ts": "ts", "last_item": "iteminsession"})
+    recency = {"last_ts": "ts", "last_item": "iteminsession"}
+    return project(filled(events, "userid", "firstname"), USER_COLUMNS | recency)
 
 
 def _latest(sightings: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
 from playmart.operators.constraints import LoadRefused, enforce, first_missing
-from playmart.operators.frames import labelled, row_counts
+from playmart.operators.frames import labelled, literal_rows, row_counts
 from playmart.operators.sizing import across_cores
 from playmart.plans import star
 from playmart.plans.inserts import insert, rejected_rows
 from playmart.plans.reports import standard_reports
 from playmart.plans.staging import OnError, load_source
-from playmart.schema import Table
+from playmart.schema import Field, Table
 from playmart.session import run_together
 from playmart.sources.dataset import History
 from playmart.sources.raw import Delivery, RawSource
@@ -47,6 +47,9 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
+# Which staging loads went into which load of the star. A row counts once `time` has that load.
+STAR_INPUTS = Table("star_inputs", (Field("star_load", "string"), Field("staging_load", "string")))
+
 
 def tear_down(warehouse: Warehouse) -> None:
     """Drop the seven tables with their data. Quarantines and any other tables stay."""
@@ -66,6 +69,16 @@ def staged_history(warehouse: Warehouse, loads: Collection[str] | None = None) -
     return History(*(warehouse.read(table, loads) for table in STAGING_TABLES))
 
 
+def staged_loads(warehouse: Warehouse) -> set[str]:
+    return {load_id for table in STAGING_TABLES for load_id in warehouse.partitions(table)}
+
+
+def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: str) -> None:
+    """Record what a load of the star takes in, so that later updates add only the rest."""
+    notes = literal_rows(warehouse.spark, [(load_id, staged) for staged in staging_loads], STAR_INPUTS.schema)
+    warehouse.write_load(STAR_INPUTS, notes, load_id)
+
+
 def offered_rows(warehouse: Warehouse, table: Table, history: History, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that a build offers to one star table. The calendar follows the stored fact."""
     if table is SONGPLAYS:
@@ -89,11 +102,9 @@ def _stage_table(warehouse: Warehouse, table: Table, source: RawSource | DataFra
         warehouse.append(table, enforce(source, table) if rules.strict else source, load_id)
 
 
-def stage(
-    warehouse: Warehouse, sources: Delivery | History, rules: Rules = DEFAULT_RULES, load_id: str | None = None
-) -> None:
+def stage(warehouse: Warehouse, sources: Delivery | History, rules: Rules = DEFAULT_RULES) -> None:
     """Append raw JSON, or rows that are already typed, to both staging tables."""
-    load_id = load_id or new_load_id()
+    load_id = new_load_id()
     pairs = zip(STAGING_TABLES, sources, strict=True)
     jobs = [partial(_stage_table, warehouse, table, source, rules, load_id) for table, source in pairs]
     run_together(warehouse.spark, *jobs, in_turn=rules.strict)
@@ -115,21 +126,36 @@ def populate(warehouse: Warehouse, history: History, rules: Rules = DEFAULT_RULE
     run_together(warehouse.spark, *(partial(fill_in_turn, *chain) for chain in chains))
 
 
+def build_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+    """`populate` the star from everything that the staging tables hold."""
+    staged, load_id = staged_loads(warehouse), new_load_id()
+    note_inputs(warehouse, staged, load_id)
+    populate(warehouse, staged_history(warehouse, staged), rules, load_id)
+
+
 def run(warehouse: Warehouse, sources: Delivery | History, rules: Rules = DEFAULT_RULES) -> None:
     """Stage the sources, then fill the star from everything that is staged.
 
     Every write appends and only `reset` clears, so a second run on the same database repeats earlier rows.
     `incremental.add_delivery` is the job that adds to an existing star.
     """
-    load_id = new_load_id()
-    stage(warehouse, sources, rules, load_id)
-    populate(warehouse, staged_history(warehouse), rules, load_id)
+    stage(warehouse, sources, rules)
+    build_star(warehouse, rules)
 
 
 def completed_tables(warehouse: Warehouse, run_id: str) -> dict[str, int]:
     """The tables that a named run has filled, each with the number of the attempt that did it."""
-    loads = ((table, load_id.rpartition(".attempt-")) for table in ALL_TABLES for load_id in warehouse.partitions(table))
-    return {table.name: int(attempt) for table, (name, marker, attempt) in loads if marker and name == run_id}
+    prefix = _attempt_id(run_id, "")
+    return {
+        table.name: int(load_id.removeprefix(prefix))
+        for table in ALL_TABLES
+        for load_id in warehouse.partitions(table)
+        if load_id.startswith(prefix)
+    }
+
+
+def _attempt_id(run_id: str, attempt: int | str) -> str:
+    return f"{run_id}.attempt-{attempt}"
 
 
 def resume(
@@ -140,7 +166,7 @@ def resume(
     Publishing a table's load is also what marks the step as done, so no stop can fall between the two.
     """
     done = completed_tables(warehouse, run_id)
-    load_id = f"{run_id}.attempt-{max(done.values(), default=0) + 1}"
+    load_id = _attempt_id(run_id, max(done.values(), default=0) + 1)
     to_stage = dict(zip(STAGING_TABLES, sources, strict=True))
     for table in ALL_TABLES[: ALL_TABLES.index(until) + 1]:
         if table.name in done:
@@ -148,6 +174,8 @@ def resume(
         if table in to_stage:
             _stage_table(warehouse, table, to_stage[table], rules, load_id)
         else:
+            if table is TIME:
+                note_inputs(warehouse, staged_loads(warehouse), load_id)
             fill(warehouse, table, staged_history(warehouse), rules, load_id)
 
 

@@ -37,7 +37,8 @@ def of_known_users(events: DataFrame) -> DataFrame:
 
 def in_sessions(events: DataFrame) -> DataFrame:
     """The events with a time and a `SESSION`, guests included."""
-    return filled(events, "userid", "sessionid", "ts").withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
+    complete = filled(events, "userid", "sessionid", "ts")
+    return complete.withColumnsRenamed({"userid": "user_id", "sessionid": "session_id"})
 
 
 def deduplicated(events: DataFrame) -> DataFrame:

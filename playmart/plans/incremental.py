@@ -1,21 +1,23 @@
 """Bring an existing star up to date with new files, without rebuilding it.
 
-A job writes all seven tables under one load id, `time` last. An id that staging has and `time` lacks is
-therefore a job that was stopped, and the next one finishes it before it looks at new files.
+An update first notes in `star_inputs` which staging loads it takes in, then writes the five star tables under
+one load id, `time` last. A note whose id `time` lacks is an update that was stopped; the next one finishes it.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, TIME, USERS
+from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS
 from playmart.operators.changes import within_range_of
 from playmart.operators.frames import filled
 from playmart.operators.joins import lookup_join, unseen
-from playmart.plans import star
-from playmart.plans.etl import DEFAULT_RULES, Rules, offered_rows, staged_history
+from playmart.plans import etl, star
+from playmart.plans.etl import DEFAULT_RULES, STAR_INPUTS, Rules
 from playmart.plans.inserts import insert
 from playmart.plans.staging import load_source, without_loaded_files
 from playmart.schema import Table
@@ -24,55 +26,62 @@ from playmart.sources.dataset import History
 from playmart.sources.raw import Delivery, RawSource
 from playmart.sources.warehouse import Warehouse, new_load_id
 
-_DELIVERY = "delivery"
+_UPDATE = "update"
 _BACKFILL = "backfill"
 
 
 def add_delivery(warehouse: Warehouse, delivery: Delivery, rules: Rules = DEFAULT_RULES) -> str:
-    """Add the files not loaded before, and return the id of the load.
-
-    Afterwards the star equals a rebuild from all staged rows, apart from the fact's ids: new events meet all
-    songs, old events meet the new songs, and the dimensions gain only tuples that they lacked.
-    """
-    return _add(warehouse, list(delivery), new_load_id(_DELIVERY), rules)
+    """Stage the files not loaded before and `update_star`."""
+    _stage_new_files(warehouse, delivery, new_load_id(), rules)
+    return update_star(warehouse, rules)
 
 
 def backfill_catalog(warehouse: Warehouse, songs: RawSource, rules: Rules = DEFAULT_RULES) -> str:
-    """Add new song files, recover the plays that were waiting for them, and return the id of the load.
+    """Like `add_delivery` for song files, but old events gain plays only if the catalog lacked their title."""
+    _stage_new_files(warehouse, [songs], new_load_id(_BACKFILL), rules)
+    return update_star(warehouse, rules)
 
-    Unlike `add_delivery`, this gives no further plays to events whose title the catalog already had.
-    """
-    return _add(warehouse, [songs], new_load_id(_BACKFILL), rules)
-
-
-def _add(warehouse: Warehouse, sources: list[RawSource], load_id: str, rules: Rules) -> str:
-    for table in ALL_TABLES:
-        warehouse.create(table)
-    for stopped in sorted(_staged_loads(warehouse) - set(warehouse.partitions(TIME))):
-        if stopped.startswith((_DELIVERY, _BACKFILL)):
-            _extend_star(warehouse, stopped, rules)
 
-    def stage_new_files(source: RawSource) -> None:
+def _stage_new_files(warehouse: Warehouse, sources: Iterable[RawSource], load_id: str, rules: Rules) -> None:
+    def stage(source: RawSource) -> None:
         load_source(warehouse, without_loaded_files(warehouse, source), load_id, rules.on_error)
 
-    run_together(warehouse.spark, *(partial(stage_new_files, source) for source in sources), in_turn=rules.strict)
-    _extend_star(warehouse, load_id, rules)
-    return load_id
+    run_together(warehouse.spark, *(partial(stage, source) for source in sources), in_turn=rules.strict)
 
 
-def _staged_loads(warehouse: Warehouse) -> set[str]:
-    return {load_id for table in STAGING_TABLES for load_id in warehouse.partitions(table)}
+def update_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> str:
+    """Add to the star whatever has been staged since it was built or updated, and return the id of this load.
 
+    Afterwards the star equals a rebuild from all staged rows, apart from the fact's ids: new events meet all
+    songs, old events meet the new songs, and the dimensions gain only tuples that they lacked.
+    """
+    for table in (*ALL_TABLES, STAR_INPUTS):
+        warehouse.create(table)
+    inputs = defaultdict(set)
+    # One row per staging load, like the catalog's own list of partitions.
+    for star_load, staging_load in warehouse.read(STAR_INPUTS).collect():
+        inputs[star_load].add(staging_load)
+
+    staged = etl.staged_loads(warehouse)
+    taken = {staging_load for finished in warehouse.partitions(TIME) for staging_load in inputs.pop(finished, ())}
+    for stopped, loads in inputs.items():
+        if stopped.startswith(_UPDATE) and loads <= staged - taken:
+            _extend_star(warehouse, taken, loads, stopped, rules)
+            taken |= loads
+
+    load_id = new_load_id(_UPDATE)
+    etl.note_inputs(warehouse, staged - taken, load_id)
+    _extend_star(warehouse, taken, staged - taken, load_id, rules)
+    return load_id
 
-def _extend_star(warehouse: Warehouse, load_id: str, rules: Rules) -> None:
-    new = staged_history(warehouse, [load_id])
-    old = staged_history(warehouse, _staged_loads(warehouse) - {load_id})
 
+def _extend_star(warehouse: Warehouse, old_loads: set[str], new_loads: set[str], load_id: str, rules: Rules) -> None:
     def extend(table: Table) -> None:
         if table is SONGPLAYS:
-            rows = (_recovered_pairs if load_id.startswith(_BACKFILL) else _added_pairs)(old, new, rules)
+            rows = _added_pairs(warehouse, old_loads, new_loads, rules)
         else:
-            rows = unseen(offered_rows(warehouse, table, new, rules), warehouse.read(table))
+            offered = star.dimension_candidates(etl.staged_history(warehouse, new_loads), table)
+            rows = unseen(offered, warehouse.read(table))
         insert(warehouse, table, rows, load_id, rules.strict)
 
     jobs = [partial(extend, table) for table in (SONGPLAYS, USERS, SONGS, ARTISTS)]
@@ -80,20 +89,21 @@ def _extend_star(warehouse: Warehouse, load_id: str, rules: Rules) -> None:
     add_unseen_seconds(warehouse, warehouse.read(SONGPLAYS, [load_id]), load_id, rules)
 
 
-def _added_pairs(old: History, new: History, rules: Rules) -> DataFrame:
-    of_new_events = star.fact_candidates(History(new.events, old.catalog.unionByName(new.catalog)), rules.match)
-    return of_new_events.unionByName(star.fact_candidates(History(old.events, new.catalog), rules.match))
-
+def _added_pairs(warehouse: Warehouse, old_loads: set[str], new_loads: set[str], rules: Rules) -> DataFrame:
+    old, new = etl.staged_history(warehouse, old_loads), etl.staged_history(warehouse, new_loads)
+    of_new_events = star.fact_candidates(History(new.events, old.catalog.union(new.catalog)), rules.match)
 
-def _recovered_pairs(old: History, new: History, rules: Rules) -> DataFrame:
-    # An event waits exactly if its title is new, so the catalog can be filtered in place of the log.
-    known_titles = old.catalog.select("title").distinct()
-    awaited = lookup_join(filled(new.catalog, "title"), known_titles, ["title"], "anti")
-    return star.fact_candidates(History(old.events, awaited), rules.match)
+    backfills = {load_id for load_id in new_loads if load_id.startswith(_BACKFILL)}
+    for_old_events = warehouse.read(SONGS_STAGING, new_loads - backfills)
+    if backfills:
+        # An event waits exactly if its title is new, so the songs can be filtered in place of the log.
+        late = filled(warehouse.read(SONGS_STAGING, backfills), "title")
+        awaited = lookup_join(late, old.catalog.select("title").distinct(), ["title"], "anti")
+        for_old_events = for_old_events.unionByName(awaited)
+    return of_new_events.union(star.fact_candidates(History(old.events, for_old_events), rules.match))
 
 
 def add_unseen_seconds(warehouse: Warehouse, plays: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES) -> None:
     """Append to `time` the seconds of these plays that it lacks."""
-    warehouse.create(TIME)
     seconds = unseen(plays.select("start_time"), within_range_of(warehouse.read(TIME), plays, "start_time"))
     insert(warehouse, TIME, star.time_rows(seconds, rules.weekdays), load_id)

@@ -43,12 +43,12 @@ def insert(
                 accepted, rejected = _screen(table, rows, f"{scratch}/rows", strict)
                 run_together(
                     warehouse.spark,
-                    lambda: warehouse.append(quarantine_of(table), rejected, load_id),
+                    lambda: warehouse.write_load(quarantine_of(table), rejected, load_id),
                     lambda: _numbered(warehouse, table, accepted).write.parquet(f"{folder}/outcome=accepted"),
                 )
         else:
             _, rejected = _screen(table, rows, folder, strict)
-            warehouse.append(quarantine_of(table), rejected, load_id)
+            warehouse.write_load(quarantine_of(table), rejected, load_id)
         warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
     return warehouse.read(table, [load_id])
 

@@ -7,7 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.model import ALL_TABLES, ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
+from playmart.model import (
+    ALL_TABLES,
+    ARTISTS,
+    EVENTS_STAGING,
+    SONGPLAYS,
+    SONGS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    TIME,
+    USERS,
+)
 from playmart.operators.changes import with_action
 from playmart.operators.frames import filled, labelled, literal_rows, row_counts
 from playmart.operators.identity import with_file_position
@@ -63,7 +73,7 @@ def strict_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log file whole or not at all, and report the outcome per file."""
     warehouse = Warehouse.scratch(spark)
     staging.load_source(warehouse, read_raw_events(spark, data_dir), on_error=staging.OnError.SKIP_FILE)
-    return staging.file_ledger(warehouse, EVENTS_STAGING).drop("blank_bodies")
+    return staging.log_entries(warehouse, staging.LOADED_FILES, EVENTS_STAGING).drop("blank_bodies")
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ artists AS (FROM offered_artists WHERE artist_id IS NOT NULL),
 
 
 def _counts(tables) -> str:
-    return " UNION ALL ".join(f"SELECT '{t.name}' AS table_name, count(*) AS row_count FROM \"{t.name}\"" for t in tables)
+    return " UNION ALL ".join(
+        f"""SELECT '{table.name}' AS table_name, count(*) AS row_count FROM "{table.name}" """ for table in tables
+    )
 
 
 def _latest_users(events: str) -> str:
@@ -54,7 +56,8 @@ QUALIFY row_number() OVER (
 def _daily_plays(events: str) -> str:
     return f"""
 WITH {star_of(f"(SELECT DISTINCT * FROM {events})", "song_catalog")}
-SELECT epoch_ms(ts)::DATE AS play_date, count(*) AS plays, count(DISTINCT user_id) AS users FROM songplays GROUP BY ALL"""
+SELECT epoch_ms(ts)::DATE AS play_date, count(*) AS plays, count(DISTINCT user_id) AS users
+FROM songplays GROUP BY ALL"""
 
 
 STAR = star_of("app_events", "song_catalog")
@@ -62,7 +65,8 @@ _ALL_EVENTS = "(FROM app_events UNION ALL FROM valid_events)"
 
 LEVEL_INSTANTS = """
 instants AS (
-    SELECT userid AS user_id, ts, max(level) AS level, lag(max(level)) OVER (PARTITION BY userid ORDER BY ts) AS previous
+    SELECT userid AS user_id, ts, max(level) AS level,
+           lag(max(level)) OVER (PARTITION BY userid ORDER BY ts) AS previous
     FROM app_events WHERE ts IS NOT NULL AND level IS NOT NULL AND userid <> '' GROUP BY userid, ts
 )"""
 
@@ -148,12 +152,12 @@ steps AS (
            rejected_rows AS bad_rows
     FROM lenient
 ),
-judged AS (
+outcomes AS (
     SELECT *, CASE sign(step_no - (SELECT min(step_no) FROM steps WHERE bad_rows > 0))
               WHEN 0 THEN 'failed' WHEN 1 THEN 'skipped' ELSE 'stored' END AS status
     FROM steps
 )
-SELECT *, if(status = 'stored', offered_rows, 0) AS stored_rows FROM judged"""
+SELECT *, if(status = 'stored', offered_rows, 0) AS stored_rows FROM outcomes"""
 
 TABLE_ROW_COUNTS = f"WITH {STAR} {_counts(ALL_TABLES)}"
 
@@ -171,7 +175,8 @@ UNION ALL SELECT 2, table_name, row_count * if(table_name = 'songplays', 5, 2) F
 UNION ALL SELECT 3, * FROM once"""
 
 ETL_RESUME_AFTER_STOP = f"""
-SELECT *, if(table_name IN ('events_staging', 'songs_staging', 'songplays'), 1, 2) AS attempt FROM ({TABLE_ROW_COUNTS})"""
+SELECT *, if(table_name IN ('events_staging', 'songs_staging', 'songplays'), 1, 2) AS attempt
+FROM ({TABLE_ROW_COUNTS})"""
 
 IDENTITY_KEY_APPEND = f"""
 WITH {STAR},

@@ -75,8 +75,8 @@ def load_source(
             raise LoadRefused(table.name, error.fault, error.column_name, f"{error.file_path}:{error.line_no or '?'}")
         run_together(
             warehouse.spark,
-            lambda: warehouse.append(LOAD_ERRORS, errors, entry_id(table, load_id)),
-            lambda: warehouse.append(LOADED_FILES, _file_totals(records, on_error), entry_id(table, load_id)),
+            lambda: warehouse.write_load(LOAD_ERRORS, errors, _entry_id(table, load_id)),
+            lambda: warehouse.write_load(LOADED_FILES, _file_totals(records, on_error), _entry_id(table, load_id)),
         )
         warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
     return warehouse.read(table, [load_id])
@@ -115,20 +115,20 @@ def _file_totals(records: DataFrame, on_error: OnError) -> DataFrame:
     return totals.withColumn("status", F.when(refused, "refused").otherwise("loaded"))
 
 
-def entry_id(table: Table, load_id: str) -> str:
+def _entry_id(table: Table, load_id: str) -> str:
     """The id under which the logs that all tables share keep the entries of one table's load."""
     return f"{table.name}.{load_id}"
 
 
-def file_ledger(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The files behind a staging table's present rows. Entries of unpublished or reset loads do not count."""
-    warehouse.create(LOADED_FILES)
-    return warehouse.read(LOADED_FILES, [entry_id(table, load_id) for load_id in warehouse.partitions(table)])
+def log_entries(warehouse: Warehouse, log: Table, table: Table) -> DataFrame:
+    """What `LOAD_ERRORS` or `LOADED_FILES` says of a staging table's present loads, not of stopped or reset ones."""
+    warehouse.create(log)
+    return warehouse.read(log, [_entry_id(table, load_id) for load_id in warehouse.partitions(table)])
 
 
 def without_loaded_files(warehouse: Warehouse, source: RawSource) -> RawSource:
     """The source less the files that its staging table already holds."""
-    loaded = file_ledger(warehouse, source.table).where("status = 'loaded'").select("file_path")
+    loaded = log_entries(warehouse, LOADED_FILES, source.table).where("status = 'loaded'").select("file_path")
     return source.with_bodies(lookup_join(source.bodies, loaded, ["file_path"], "anti"))
 
 
@@ -140,7 +140,7 @@ def stage_delivery(
     accounts = {}
     for source in delivery:
         load_source(warehouse, source, load_id, on_error)
-        accounts[source.table.name] = warehouse.read(LOADED_FILES, [entry_id(source.table, load_id)]).agg(
+        accounts[source.table.name] = warehouse.read(LOADED_FILES, [_entry_id(source.table, load_id)]).agg(
             F.count("*").alias("files"),
             F.sum("blank_bodies").alias("blank_bodies"),
             F.sum("stored_rows").alias("loaded_rows"),

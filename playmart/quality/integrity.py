@@ -31,7 +31,8 @@ def _null_counts(rows: DataFrame, table: Table, weight: Column) -> DataFrame:
 
 def required_value_audit(history: History) -> DataFrame:
     """Per required star column, how many of the rows that a build would offer lack a value."""
-    pairs = _null_patterns(song_events(history.events), "events").join(_null_patterns(history.catalog, "songs"), "title")
+    events, songs = _null_patterns(song_events(history.events), "events"), _null_patterns(history.catalog, "songs")
+    pairs = events.join(songs, "title")
     audits = {SONGPLAYS.name: _null_counts(pairs, SONGPLAYS, F.col("events") * F.col("songs"))}
     for table in (USERS, ARTISTS):
         audits[table.name] = _null_counts(dimension_candidates(history, table), table, F.lit(1))

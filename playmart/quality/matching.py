@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import fold
-from playmart.operators.frames import filled, tally
+from playmart.operators.frames import filled, project, tally
 from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import best_per_group
@@ -19,11 +19,12 @@ from playmart.sources.dataset import History
 
 def daily_match_audit(history: History) -> DataFrame:
     """Per UTC date, how many events match no, one or several catalog rows, and how many matches are wrong."""
-    catalog = filled(history.catalog, "title").select(F.col("title").alias("song"), F.col("artist_name").alias("artist"))
+    catalog = project(filled(history.catalog, "title"), {"song": "title", "artist": "artist_name"})
+    by_artist = tally(catalog, ["song", "artist"], "own")
     by_title = catalog.groupBy("song").agg(F.count("*").alias("matches"), F.count("artist").alias("named"))
     events = history.events.groupBy(event_date().alias("event_date"), "song", "artist").agg(F.count("*").alias("rows"))
     matched = lookup_join(events, by_title, ["song"], "left", profile=history.events)
-    matched = lookup_join(matched, tally(catalog, ["song", "artist"], "own"), ["song", "artist"], "left", history.events)
+    matched = lookup_join(matched, by_artist, ["song", "artist"], "left", profile=history.events)
 
     def total(condition: Column, per_event: Column | int = 1) -> Column:
         return F.sum(F.when(condition, F.col("rows") * per_event).otherwise(0))
@@ -78,9 +79,10 @@ def unmatched_songs(history: History) -> DataFrame:
 def near_matches(history: History, max_distance: int = 2) -> DataFrame:
     """For each unmatched song, the same artist's closest catalog title, ignoring case and outer spaces."""
     sought = filled(unmatched_songs(history), "artist").select("artist", "song", "events")
-    known = filled(history.catalog, "title", "song_id").select(F.col("artist_name").alias("artist"), "song_id", "title")
+    songs = filled(history.catalog, "title", "song_id").withColumnRenamed("artist_name", "artist")
+    known = songs.select("artist", "song_id", "title", fold(F.col("title")).alias("known"))
     # Titles that fold alike are equally far from everything, so only the one that would win a tie is kept.
-    spellings = best_per_group(known.withColumn("known", fold(F.col("title"))), ["artist", "known"], ["song_id", "title"])
+    spellings = best_per_group(known, ["artist", "known"], ["song_id", "title"])
     near = edit_distance_join(
         sought.withColumn("sought", fold(F.col("song"))), spellings, ["artist"], "sought", "known", max_distance
     )

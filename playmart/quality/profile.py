@@ -14,7 +14,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     All figures are exact. The table is read once, and only each task's distinct values are shuffled.
     """
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot([], None, "column_name", "value")
+    as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    cells = as_text.unpivot([], None, "column_name", "value")
     # A weightless null per column keeps the columns of an empty table in the result.
     every_column = literal_rows(
         rows.sparkSession, [(name, None, 0) for name in rows.columns], "column_name string, value string, cells bigint"

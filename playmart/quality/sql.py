@@ -23,7 +23,8 @@ GROUP BY 1, 2, 3"""
 JSON_KEY_DRIFT = f"""
 WITH {_RECORDS},
 docs AS (
-    SELECT 'events' AS source, modified_at, doc FROM event_texts UNION ALL SELECT 'songs', modified_at, doc FROM song_texts
+    SELECT 'events' AS source, modified_at, doc FROM event_texts
+    UNION ALL SELECT 'songs', modified_at, doc FROM song_texts
 )
 SELECT source, json_key, count(*) AS records, count(*) FILTER (json_type(doc, '/' || json_key) = 'NULL') AS null_values,
        min(modified_at) AS first_seen,
@@ -101,8 +102,8 @@ FROM (
 TITLE_FANOUT_REPORT = """
 SELECT *, events * (catalog_rows - 1) AS extra_rows
 FROM (
-    SELECT title, count(*) AS catalog_rows, count(DISTINCT song_id) AS song_ids, count(DISTINCT artist_id) AS artist_ids,
-           (SELECT count(*) FROM app_events WHERE song = title) AS events
+    SELECT title, count(*) AS catalog_rows, count(DISTINCT song_id) AS song_ids,
+           count(DISTINCT artist_id) AS artist_ids, (SELECT count(*) FROM app_events WHERE song = title) AS events
     FROM song_catalog WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1
 )"""
 

@@ -80,4 +80,5 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from rows by name, in the table's order and types."""
-        return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.data_type}) AS `{field.name}`" for field in self.fields))
+        casts = [f"CAST(`{field.name}` AS {field.data_type}) AS `{field.name}`" for field in self.fields]
+        return rows.selectExpr(*casts)

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import SALT, hot_keys, with_salt
 from playmart.schema import Table
 from playmart.sources.warehouse import Warehouse
 
@@ -19,15 +18,16 @@ _BUCKET_IN_FILE_NAME = r"_(\d+)\."
 def store_bucketed(warehouse: Warehouse, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
     """Store rows so that those of one hash key share a bucket, each file in sort-key order.
 
-    The catalog records the layout, so later groupings and joins on the key need no shuffle. A bucket may have
-    several files: a hot key is salted across tasks, and adaptive execution splits what is still too large.
-    By default there is a bucket for every core.
+    The catalog records the layout, so later groupings and joins on the key need no shuffle. By default there
+    is a bucket for every core. Tasks get equal ranges of buckets and sort keys, not one bucket each, so a hot
+    key's bucket is written by many tasks; rows that tie even then are told apart by the split they came from.
     """
     buckets = buckets or max(2, warehouse.spark.sparkContext.defaultParallelism)
-    rows = table.conform(rows)
-    salted = with_salt(rows, [table.hash_key], hot_keys(rows, [table.hash_key]))
-    placed = salted.withColumn("_bucket", F.pmod(F.hash(table.hash_key), F.lit(buckets)))
-    writer = placed.hint("rebalance", "_bucket", SALT).select(*table.columns).write.bucketBy(buckets, table.hash_key)
+    placed = table.conform(rows).withColumns(
+        {"_bucket": F.pmod(F.hash(table.hash_key), F.lit(buckets)), "_split": F.spark_partition_id()}
+    )
+    ranges = placed.repartitionByRange("_bucket", table.sort_key or table.hash_key, "_split")
+    writer = ranges.select(*table.columns).write.bucketBy(buckets, table.hash_key)
     if table.sort_key:
         writer = writer.sortBy(table.sort_key)
     warehouse.create_database()

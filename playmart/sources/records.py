@@ -33,7 +33,8 @@ def with_values(source: RawSource) -> DataFrame:
     keys = {name: key for name, key in zip(table.columns, source.keys, strict=False) if key is not None}
     nothing = F.lit(None).cast("string")
     picks = {f"given_{name}": members[keys[name]] if name in keys else nothing for name in table.columns}
-    picked = with_costly_columns(with_members(source.bodies), picks | {"is_object": members.isNotNull()}).drop("members")
+    picks["is_object"] = members.isNotNull()
+    picked = with_costly_columns(with_members(source.bodies), picks).drop("members")
 
     def value_of(field: Field) -> Column:
         member, key = given(field.name), keys.get(field.name, "")

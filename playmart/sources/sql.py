@@ -20,7 +20,7 @@ def _fault(field: Field) -> str:
 
 def _reading(name: str, bodies: str, table: Table, keys: list[str]) -> str:
     """Define <name>_texts (values as text), <name>_records (typed, with faults) and valid_<name>s."""
-    texts = ", ".join(f'doc ->> (\'/\' || {key}) AS "{column}"' for column, key in zip(table.columns, keys, strict=True))
+    texts = ", ".join(f"""doc ->> ('/' || {key}) AS "{name}" """ for name, key in zip(table.columns, keys, strict=True))
     return f"""
 {name}_texts AS (
     SELECT *, {texts}

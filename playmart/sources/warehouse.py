@@ -38,6 +38,10 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition(table: Table, value: str) -> str:
+    return f"PARTITION ({table.date_key or LOAD_ID} = {_quoted(value)})"
+
+
 def _versions_of(table: Table) -> Table:
     return Table(f"{table.name}_versions", table.fields)
 
@@ -103,8 +107,8 @@ class Warehouse:
 
     def has_load(self, table: Table, load_id: str) -> bool:
         """Whether the load has been published."""
-        partition = f"PARTITION ({LOAD_ID} = {_quoted(load_id)})"
-        return self.exists(table) and bool(self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)} {partition}").collect())
+        listing = f"SHOW PARTITIONS {self.qualified(table)} {_partition(table, load_id)}"
+        return self.exists(table) and bool(self.spark.sql(listing).collect())
 
     def partitions(self, table: Table) -> list[str]:
         """The ids of the table's published loads, or its dates if it is stored by date."""
@@ -136,19 +140,24 @@ class Warehouse:
         return f"{location}/{uuid.uuid4().hex}"
 
     def publish(self, table: Table, folder: str, load_id: str) -> None:
-        """Make all Parquet files of a folder part of the table, in one step."""
+        """Make the Parquet files of a folder the contents of a load, in one step."""
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
-        partition = f"PARTITION ({LOAD_ID} = {_quoted(load_id)})"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {partition} LOCATION {_quoted(folder)}")
+        partition = _partition(table, load_id)
+        change = f"{partition} SET" if self.has_load(table, load_id) else f"ADD {partition}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {_quoted(folder)}")
+
+    def write_load(self, table: Table, rows: DataFrame, load_id: str) -> None:
+        """Store rows as one load, in place of whatever an earlier attempt stored under that id."""
+        folder = self.draft_folder(table)
+        table.conform(rows).write.parquet(folder)
+        self.publish(table, folder, load_id)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows as one load and return them as stored. A load that the table already has is skipped."""
         load_id = load_id or new_load_id()
         if not self.has_load(table, load_id):
-            folder = self.draft_folder(table)
-            table.conform(rows).write.parquet(folder)
-            self.publish(table, folder, load_id)
+            self.write_load(table, rows, load_id)
         return self.read(table, [load_id])
 
     def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -186,10 +195,9 @@ class Warehouse:
             self._drop_partitions(table, {date for date in self.partitions(table) if date >= str(since)} - written)
 
     def _view_of(self, table: Table, load_id: str) -> str:
-        versions = self.qualified(_versions_of(table))
-        return f"{self.qualified(table)} AS SELECT * EXCEPT ({LOAD_ID}) FROM {versions} WHERE {LOAD_ID} = {_quoted(load_id)}"
+        version = f"{self.qualified(_versions_of(table))} WHERE {LOAD_ID} = {_quoted(load_id)}"
+        return f"{self.qualified(table)} AS SELECT * EXCEPT ({LOAD_ID}) FROM {version}"
 
     def _drop_partitions(self, table: Table, values: Iterable[str]) -> None:
         for value in values:
-            partition = f"PARTITION ({table.date_key or LOAD_ID} = {_quoted(value)})"
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition(table, value)}")

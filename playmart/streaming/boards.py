@@ -30,7 +30,9 @@ LOCATION_TITLE_PLAYS = Table(
     "location_title_plays", (Field("location", "string"), Field("title", "string"), Field("plays", "bigint"))
 )
 
-LOCATION_BOARD = Table("location_board", (*LOCATION_TITLE_PLAYS.fields, Field("location_plays", "bigint")), versioned=True)
+LOCATION_BOARD = Table(
+    "location_board", (*LOCATION_TITLE_PLAYS.fields, Field("location_plays", "bigint")), versioned=True
+)
 
 
 def hourly_plays_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> StreamJob:

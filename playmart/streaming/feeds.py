@@ -12,6 +12,7 @@ from playmart.plans.etl import DEFAULT_RULES, Rules
 from playmart.plans.incremental import add_unseen_seconds
 from playmart.plans.staging import load_source
 from playmart.schema import Table
+from playmart.session import materialize, scratch_folder
 from playmart.sources.dataset import History
 from playmart.sources.raw import RawSource
 from playmart.sources.warehouse import Warehouse
@@ -26,10 +27,16 @@ def staging_feed(warehouse: Warehouse, source: RawSource) -> StreamJob:
     return StreamJob(source.bodies, lambda bodies, load_id: load_source(warehouse, source.with_bodies(bodies), load_id))
 
 
-def songplays_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def songplays_feed(
+    warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Match streamed events to the catalog and append the plays, numbered without gaps, to `songplays`."""
     warehouse.create(SONGPLAYS)
-    return StreamJob(events, lambda batch, load_id: etl.fill(warehouse, SONGPLAYS, History(batch, catalog), rules, load_id))
+
+    def add_plays(batch: DataFrame, load_id: str) -> None:
+        etl.fill(warehouse, SONGPLAYS, History(batch, catalog), rules, load_id)
+
+    return StreamJob(events, add_plays)
 
 
 def time_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
@@ -37,7 +44,9 @@ def time_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules
     warehouse.create(TIME)
 
     def add_seconds(batch: DataFrame, load_id: str) -> None:
-        add_unseen_seconds(warehouse, star.fact_rows(History(batch, catalog), rules.match), load_id, rules)
+        plays = star.weighted_plays(History(batch, catalog), "start_time", match=rules.match)
+        with scratch_folder(warehouse.spark, "seconds") as scratch:
+            add_unseen_seconds(warehouse, materialize(plays.select("start_time").distinct(), scratch), load_id, rules)
 
     return StreamJob(events, add_seconds)
 

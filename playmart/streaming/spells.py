@@ -52,7 +52,8 @@ def _merged(moments: DataFrame, spells: DataFrame, silence_ms: int) -> DataFrame
     times = ("started_at", "ended_at")
     earlier = spells.withColumns({name: F.unix_millis(name) for name in times}).drop("end_week")
     merged = merge_intervals(moments.unionByName(earlier), ["user_id"], *times, silence_ms)
-    return merged.withColumns({"end_week": _week_of(F.col("ended_at"))} | {name: F.timestamp_millis(name) for name in times})
+    dated = merged.withColumn("end_week", _week_of(F.col("ended_at")))
+    return dated.withColumns({name: F.timestamp_millis(name) for name in times})
 
 
 def spells_feed(warehouse: Warehouse, events: DataFrame, silence_ms: int = SILENCE_MS) -> StreamJob:

@@ -76,13 +76,14 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def stop_before(monkeypatch):
-    """Make the next load of a table die with `InterruptedError` once its files are written, before it is published."""
+    """Make a table's next load die with `InterruptedError` once its files are written, before it is published."""
     publish, doomed = Warehouse.publish, set()
 
     def publish_or_stop(warehouse, table, folder, load_id):
-        if table.name in doomed:
-            doomed.remove(table.name)
-            raise InterruptedError(table.name)
+        name = table.name.removesuffix("_versions").removesuffix("_revised")
+        if name in doomed:
+            doomed.remove(name)
+            raise InterruptedError(name)
         publish(warehouse, table, folder, load_id)
 
     monkeypatch.setattr(Warehouse, "publish", publish_or_stop)

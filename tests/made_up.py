@@ -45,7 +45,8 @@ def event_json(row: dict) -> str:
 def arrow_table(name: str, rows: list[dict]) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        connection.execute(f"CREATE TABLE typed ({SCHEMAS[name].replace('`', '"').replace('timestamp', 'timestamptz')})")
+        columns = SCHEMAS[name].replace("`", '"').replace("timestamp", "timestamptz")
+        connection.execute(f"CREATE TABLE typed ({columns})")
         return pyarrow.Table.from_pylist(rows, connection.table("typed").to_arrow_table().schema)
 
 
@@ -151,9 +152,12 @@ def write_odd_dataset(folder: Path) -> str:
         "loose.json": [event_json(event(userid="new"))],
     }
     bodies = [json.dumps(row, default=float, indent=1) for row in odd_songs(20, seed=2)]
-    bodies += [json.dumps(song(song_id="new", title="Nowhere")), "", "<error/>", '{"year":"unknown"}', '{"duration":1e4}']
+    bodies += [json.dumps(song(song_id="new", title="Nowhere"))]
+    bodies += ["", "<error/>", '{"year":"unknown"}', '{"duration":1e4}']
     files = [
         {"file_path": f"songs/{n % 3}/{n}.json", "modified_at": UPLOADED + datetime.timedelta(n % 2), "body": body}
         for n, body in enumerate(bodies)
     ]
-    return write_dataset(folder, app_events=events, song_catalog=odd_songs(30), event_lines=log_lines(logs), song_files=files)
+    return write_dataset(
+        folder, app_events=events, song_catalog=odd_songs(30), event_lines=log_lines(logs), song_files=files
+    )

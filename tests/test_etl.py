@@ -143,9 +143,9 @@ def test_resume_after_a_stop_in_mid_write(warehouse, delivery, stop_before, monk
 def test_incomplete_rows_are_quarantined(spark, warehouse):
     events = [event(ts=None), event(userid=None), event(sessionid=None), event(userid="")]
     etl.populate(warehouse, made_up.history(spark, events, [song(), song(title="Unheard", artist_id=None)]))
-    missing = {table: sorted(row.missing_column for row in rejected_rows(warehouse, table).collect()) for table in STAR_TABLES}
-    assert missing[SONGPLAYS] == ["session_id", "start_time", "user_id"]
-    assert (missing[USERS], missing[ARTISTS]) == (["user_id"], ["artist_id"])
+    missing = {SONGPLAYS: ["session_id", "start_time", "user_id"], USERS: ["user_id"], ARTISTS: ["artist_id"]}
+    for table, columns in missing.items():
+        assert sorted(row.missing_column for row in rejected_rows(warehouse, table).collect()) == columns
     assert _counts(warehouse, STAR_TABLES) == {"songplays": 1, "users": 2, "songs": 2, "artists": 1, "time": 1}
 
 
@@ -190,6 +190,15 @@ def test_a_refused_file_can_be_sent_again(warehouse, spoiled_logs):
     assert {row.file_path for row in remaining.collect()} == {"spoiled"}
 
 
+def test_the_logs_describe_the_attempt_that_completed_a_load(spark, warehouse, spoiled_logs, stop_before):
+    stop_before(EVENTS_STAGING.name)
+    with pytest.raises(InterruptedError):
+        staging.load_source(warehouse, spoiled_logs, "nightly")
+    staging.load_source(warehouse, raw_events(spark, {"mended": ['{"ts":2}']}), "nightly")
+    assert tuples(warehouse.read(staging.LOADED_FILES)) == [("mended", 0, 1, 0, None, "loaded", 1)]
+    assert tuples(warehouse.read(staging.LOAD_ERRORS)) == []
+
+
 def test_strict_load_stores_nothing(warehouse, spoiled_logs):
     with pytest.raises(LoadRefused, match="events_staging.ts: bad_value at spoiled:3"):
         staging.load_source(warehouse, spoiled_logs, on_error=staging.OnError.FAIL)

@@ -53,6 +53,16 @@ def test_a_delivery_applied_twice_equals_a_rebuild(spark, warehouse, delivery, r
     assert sorted(row[0] for row in fact.elements()) == list(range(fact.total()))
 
 
+def test_an_update_takes_in_what_was_staged_since_a_resumed_run(spark, warehouse, rebuilt):
+    history = made_up.history(spark, OLD_EVENTS, OLD_SONGS)
+    etl.resume(warehouse, history, "first", until=SONGPLAYS)
+    etl.resume(warehouse, history, "first")
+    etl.stage(warehouse, made_up.history(spark, NEW_EVENTS, []))
+    etl.stage(warehouse, made_up.history(spark, [], NEW_SONGS))
+    incremental.update_star(warehouse)
+    assert _contents(warehouse) == rebuilt
+
+
 def test_a_reset_forgets_which_files_were_loaded(warehouse, delivery):
     incremental.add_delivery(warehouse, delivery)
     first = _contents(warehouse)
@@ -78,7 +88,8 @@ def test_late_and_repeated_events_do_not_change_a_user(spark, warehouse):
 
 
 def test_a_song_file_replaces_all_attributes(spark, warehouse):
-    dimensions.start_current_songs(warehouse, made_up.frame(spark, "song_catalog", [song(year=1999), song(song_id="SO2")]))
+    catalog = made_up.frame(spark, "song_catalog", [song(year=1999), song(song_id="SO2")])
+    dimensions.start_current_songs(warehouse, catalog)
     files = raw_songs(spark, {"a.json": song(title="Earlier"), "b.json": song(title="Later")})
     for _ in range(2):
         merged = dimensions.merge_songs(warehouse, valid_records(files))

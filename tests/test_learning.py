@@ -1,4 +1,4 @@
-"""The models, judged on weeks that they did not see, and on inputs too small to learn from."""
+"""The models, measured on weeks that they did not see, and on inputs too small to learn from."""
 
 import itertools
 from collections import Counter, defaultdict
@@ -101,7 +101,8 @@ def test_few_profiles_get_a_segment_each(spark, profiles):
 
 def test_forecast_beats_a_flat_one_without_seeing_the_week(spark, data_dir, large_dir):
     plays = Counter(dict(tuples(run_sql(sql.PLAYS_PER_HOUR_FROM_CUTOFF, data_dir))))
-    _, actual, predicted = map(np.array, zip(*sorted(tuples(queries.hourly_play_forecast(spark, data_dir))), strict=True))
+    week = sorted(tuples(queries.hourly_play_forecast(spark, data_dir)))
+    _, actual, predicted = map(np.array, zip(*week, strict=True))
     blind = forecast.hourly_forecast(_before(spark, data_dir, FORECAST_CUTOFF_MS), FORECAST_CUTOFF_MS)
     assert list(actual) == [plays[hour] for hour in range(168)]
     assert list(predicted) == [row[2] for row in sorted(tuples(blind))]
@@ -117,6 +118,7 @@ def test_songs_played_in_a_row_later_have_close_vectors(spark, data_dir, large_d
     if data_dir == large_dir:
         pairs = [pair for pair in tuples(run_sql(sql.LATER_NEIGHBOUR_SONGS, data_dir)) if set(pair) <= vectors.keys()]
         firsts, seconds = zip(*pairs, strict=True)
-        shuffled = [pair for pair in zip(firsts, np.random.default_rng(1).permutation(seconds), strict=True) if pair[0] != pair[1]]
+        others = np.random.default_rng(1).permutation(seconds)
+        shuffled = [(a, b) for a, b in zip(firsts, others, strict=True) if a != b]
         neighbours, strangers = ([np.dot(vectors[a], vectors[b]) for a, b in sample] for sample in (pairs, shuffled))
         assert _area_under_roc(neighbours, strangers) > 0.65

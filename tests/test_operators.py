@@ -29,7 +29,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(spark, no_broadcast, skewed, how):
-    lookup = literal_rows(spark, [(0, "a"), (0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")], "key long, name string")
+    names = [(0, "a"), (0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")]
+    lookup = literal_rows(spark, names, "key long, name string")
     assert bag(lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
@@ -60,7 +61,8 @@ def test_unseen_takes_nulls_as_equal(spark):
 @pytest.mark.parametrize("broadcast_files", [0, identity.MAX_BROADCAST_FILES])
 def test_identity_is_gapless_over_many_files_of_equal_rows(spark, monkeypatch, broadcast_files):
     monkeypatch.setattr(identity, "MAX_BROADCAST_FILES", broadcast_files)
-    stored = materialize(spark.range(0, 1000, numPartitions=120).where("id % 50 > 20").select(F.lit("same").alias("value")))
+    uneven = spark.range(0, 1000, numPartitions=120).where("id % 50 > 20")
+    stored = materialize(uneven.select(F.lit("same").alias("value")))
     numbered = identity.with_identity(stored, "id", seed=5, step=2)
     assert sorted(tuples(numbered)) == [(5 + 2 * n, "same") for n in range(580)]
 
@@ -134,7 +136,7 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance):
     chance = random.Random(7)
     texts = {(chance.randrange(2), "".join(chance.choices("aé\U0001f3b5", k=chance.randrange(10)))) for _ in range(300)}
     left, right = (literal_rows(spark, texts, f"key int, {name} string") for name in ("one", "other"))
-    pairs = [(key, one, other, _edit_distance(one, other)) for key, one in texts for same, other in texts if key == same]
+    pairs = [(key, a, b, _edit_distance(a, b)) for key, a in texts for other_key, b in texts if key == other_key]
     joined = edit_distance_join(left, right, ["key"], "one", "other", max_distance)
     assert bag(joined) == bag([pair for pair in pairs if pair[3] <= max_distance])
 
@@ -160,7 +162,8 @@ def test_page_rank_with_a_hub_and_nodes_without_edges_in_or_out(spark, no_broadc
         for (source, target), weight in edges.items():
             inflow[target] += scores[source] * weight / outgoing[source]
         scores = {node: 0.15 / len(nodes) + 0.85 * (inflow[node] + stranded / len(nodes)) for node in nodes}
-    rows = literal_rows(spark, [(*edge, weight) for edge, weight in edges.items()], "source int, target int, weight long")
+    weighted = [(*edge, weight) for edge, weight in edges.items()]
+    rows = literal_rows(spark, weighted, "source int, target int, weight long")
     assert dict(tuples(page_rank(rows, iterations=3))) == pytest.approx(scores)
 
 
@@ -169,13 +172,14 @@ def test_most_similar_is_exact_whichever_baskets_are_expanded(spark, narrow):
     chance = random.Random(10)
     widths = [chance.randrange(1, 9) for _ in range(80)] + [60, 80, 200]
     popularity = [1 / (item + 1) for item in range(50)]
-    memberships = [(item, n) for n, width in enumerate(widths) for item in chance.choices(range(50), popularity, k=width)]
+    contents = [chance.choices(range(50), popularity, k=width) for width in widths]
+    memberships = [(item, basket) for basket, items in enumerate(contents) for item in items]
     baskets = defaultdict(set)
     for item, basket in memberships:
         baskets[item].add(basket)
     expected = []
     for item, own in baskets.items():
-        overlaps = [(-len(own & theirs) / len(own | theirs), other, len(own & theirs)) for other, theirs in baskets.items()]
+        overlaps = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in baskets.items()]
         best = sorted(overlap for overlap in overlaps if overlap[1] != item and overlap[2] >= 2)[:3]
         expected += [(item, rank, other, shared, -score) for rank, (score, other, shared) in enumerate(best, start=1)]
     rows = literal_rows(spark, memberships, "item int, basket int")

@@ -19,15 +19,15 @@ from playmart.streaming.runner import StreamJob, file_stream
 from tests.comparing import assert_matches_sql, tuples
 from tests.made_up import EVENT_PATHS, MONDAY_MS, arrow_table, event, write_files
 
-# Per feed: its table, the equivalent SQL, whether it needs the catalog, and the last table that a batch publishes.
+# Per feed: its table, the equivalent SQL, and whether it needs the catalog.
 FEEDS = {
-    feeds.songplays_feed: (SONGPLAYS, UNNUMBERED_SONGPLAYS, True, "songplays"),
-    feeds.time_feed: (TIME, sql.STREAM_DIM_TIME, True, "time"),
-    feeds.users_feed: (CURRENT_USERS, sql.STREAM_USERS_UPSERT, False, "current_users_versions"),
-    feeds.unique_events_feed: (feeds.UNIQUE_EVENTS, sql.STREAM_DEDUPE_EVENTS, False, "unique_events"),
-    boards.hourly_plays_feed: (boards.HOURLY_PLAYS, sql.STREAM_HOURLY_PLAYS, True, "hourly_plays_versions"),
-    boards.location_board_feed: (boards.LOCATION_BOARD, sql.STREAM_TOP_SONG_PER_LOCATION, True, "location_board_versions"),
-    spells.spells_feed: (spells.LISTENING_SPELLS, sql.STREAM_LISTENING_SPELLS, False, "listening_spells_revised_versions"),
+    feeds.songplays_feed: (SONGPLAYS, UNNUMBERED_SONGPLAYS, True),
+    feeds.time_feed: (TIME, sql.STREAM_DIM_TIME, True),
+    feeds.users_feed: (CURRENT_USERS, sql.STREAM_USERS_UPSERT, False),
+    feeds.unique_events_feed: (feeds.UNIQUE_EVENTS, sql.STREAM_DEDUPE_EVENTS, False),
+    boards.hourly_plays_feed: (boards.HOURLY_PLAYS, sql.STREAM_HOURLY_PLAYS, True),
+    boards.location_board_feed: (boards.LOCATION_BOARD, sql.STREAM_TOP_SONG_PER_LOCATION, True),
+    spells.spells_feed: (spells.LISTENING_SPELLS, sql.STREAM_LISTENING_SPELLS, False),
 }
 
 
@@ -50,7 +50,7 @@ def events(spark, inbox):
 
 @pytest.mark.parametrize("feed", FEEDS)
 def test_feed_survives_stops_and_replays(spark, warehouse, odd_dir, events, inbox, checkpoint, stop_before, feed):
-    table, expected, needs_catalog, published_last = FEEDS[feed]
+    table, expected, needs_catalog = FEEDS[feed]
     job = feed(warehouse, events, *[read_catalog(spark, odd_dir)] * needs_catalog)
     log = pyarrow.parquet.read_table(f"{odd_dir}/app_events.parquet")
 
@@ -58,7 +58,7 @@ def test_feed_survives_stops_and_replays(spark, warehouse, odd_dir, events, inbo
     job.catch_up(checkpoint)
 
     pyarrow.parquet.write_table(log[200:400], inbox / "2.parquet")
-    stop_before(published_last)
+    stop_before(table.name)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job.catch_up(checkpoint)
 
@@ -84,7 +84,8 @@ def test_a_late_event_joins_two_spells_across_a_week_border(warehouse, events, i
     batches = [[midnight - half_hour, midnight + half_hour, midnight + 2 * half_hour + 1], [None], [midnight]]
     counts = []
     for number, times in enumerate(batches):
-        pyarrow.parquet.write_table(arrow_table("app_events", [event(ts=ts) for ts in times]), inbox / f"{number}.parquet")
+        batch = arrow_table("app_events", [event(ts=ts) for ts in times])
+        pyarrow.parquet.write_table(batch, inbox / f"{number}.parquet")
         job.catch_up(checkpoint)
         counts.append(warehouse.read(spells.LISTENING_SPELLS).count())
     assert counts == [3, 3, 2]
