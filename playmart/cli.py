@@ -15,7 +15,7 @@ from playmart.model import ALL_TABLES
 from playmart.operators.constraints import LoadRefused
 from playmart.plans import etl, incremental, reports, staging, star
 from playmart.session import session_builder
-from playmart.sources.raw import Delivery, RawSource, read_files, read_json_paths, scan_text
+from playmart.sources.raw import Delivery, RawSource, read_files, read_json_paths, scan_lines
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.feeds import staging_feed
 from playmart.streaming.runner import file_stream
@@ -28,7 +28,6 @@ _OPTIONS = {
     "--events": {"required": True, "help": "prefix of the JSON Lines activity logs"},
     "--songs": {"required": True, "help": "prefix of the song files"},
     "--mapping": {"required": True, "help": 'file with the event paths: {"jsonpaths": [...]}'},
-    "--no-line-numbers": {"action": "store_true", "help": "save a pass over the logs; errors get no line number"},
     "--on-error": {"type": staging.OnError, "choices": list(staging.OnError), "default": staging.OnError.SKIP_RECORD},
     "--strict": {"action": "store_true", "help": "stop at the first faulty row instead of quarantining it"},
     "--full-match": {"action": "store_true", "help": "match plays on artist and duration as well as title"},
@@ -39,13 +38,12 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
-_SOURCES = ("--events", "--songs", "--mapping", "--no-line-numbers")
+_SOURCES = ("--events", "--songs", "--mapping")
 _RULES = ("--strict", "--full-match", "--weekdays")
 
 
 def _delivery(spark: SparkSession, options: argparse.Namespace) -> Delivery:
-    paths = read_json_paths(spark, options.mapping)
-    return Delivery.from_folders(spark, options.events, options.songs, paths, numbered=not options.no_line_numbers)
+    return Delivery.from_folders(spark, options.events, options.songs, read_json_paths(spark, options.mapping))
 
 
 def _rules(options: argparse.Namespace) -> etl.Rules:
@@ -98,8 +96,8 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage log files as they land."""
-    spark = warehouse.spark
-    source = RawSource.of_events(scan_text(file_stream(spark), options.events), read_json_paths(spark, options.mapping))
+    lines = scan_lines(file_stream(warehouse.spark), options.events)
+    source = RawSource.of_events(lines, read_json_paths(warehouse.spark, options.mapping))
     staging_feed(warehouse, source).start(options.checkpoint, options.interval).awaitTermination()
 
 

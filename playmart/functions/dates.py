@@ -34,8 +34,11 @@ def period_number(value: Column, width: int) -> Column:
 
 
 def on_calendar(millis: Column) -> Column:
-    """Pin a time outside the years 1 to 9999 to the nearer end, so a broken clock fails no job."""
-    return F.when(millis < FIRST_MS, FIRST_MS).when(millis > LAST_MS, LAST_MS).otherwise(millis)
+    """Move a time outside the years 1 to 9999 to the nearer end, so that a broken clock fails no job.
+
+    It lands a week inside, because Python cannot convert the very first and last hours to a local time.
+    """
+    return F.when(millis < FIRST_MS, FIRST_MS + WEEK_MS).when(millis > LAST_MS, LAST_MS - WEEK_MS).otherwise(millis)
 
 
 def to_instant(millis: Column) -> Column:

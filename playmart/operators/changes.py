@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that `stored` does not have yet, compared on all their columns, nulls equal.
+
+    One aggregation over both sides does this with half the shuffles of `subtract`.
+    """
+    both = rows.withColumn("_stored", F.lit(False)).union(stored.select(*rows.columns, F.lit(True)))
+    return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows that could equal a row of the batch: those within its range in `column`, or null like it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import fits_broadcast
@@ -20,35 +20,41 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that overfill a slice, and the number of `_slices` that each needs.
+def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """Each `_key_hash` whose rows overfill a slice, and the number of `_slices` that it needs.
 
     Fewer keys than there are slices can overfill one, so the result's size is bounded by the number of shuffle
     partitions, whatever the data. It is safe to broadcast.
     """
-    slices = _SLICES_PER_PARTITION * _partitions(rows)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    total = sizes.agg(F.sum("count")).scalar()
-    return sizes.select("_key_hash", F.ceil(F.col("count") / total * slices).alias("_slices")).where("_slices > 1")
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    slices = F.ceil(share * _SLICES_PER_PARTITION * _partitions(rows))
+    return sizes.select("_key_hash", slices.alias("_slices")).where("_slices > 1")
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
-    return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
+class _Salting:
+    """Cuts each hot key into slices, told apart by a salt. All other keys have the one salt 0."""
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], profile: DataFrame | None = None):
+        # Equal keys of different types would hash differently, so every side is hashed in the types of `rows`.
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        self.hot = hot_keys(rows if profile is None else profile, self._key_hash)
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add a salt, which spreads the rows of each hot key over its slices and is 0 for other keys.
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
 
-    The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
-    return _with_slices(rows, keys, hot).select(*rows.columns, salt.alias(_SALT))
+        That is a hash of the row and of its partition, which parts even exact copies. Unlike a random number, it
+        sends each row the same way again when a task is retried.
+        """
+        return self._salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_slices")))
 
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-def _with_every_salt(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    return _with_slices(lookup, keys, hot).select(*lookup.columns, salts.alias(_SALT))
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.withColumn("_key_hash", self._key_hash).join(F.broadcast(self.hot), "_key_hash", "left")
+        return marked.fillna(1, ["_slices"]).select(*rows.columns, salt.alias(_SALT))
 
 
 def lookup_join(
@@ -57,8 +63,8 @@ def lookup_join(
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join in which `rows` may be skewed.
 
     A lookup that fits is broadcast and `rows` stay where they are. Otherwise both sides are shuffled, with
-    each hot key cut into slices and only that key's lookup rows repeated per slice. Exact copies of one row
-    share a slice; adaptive execution splits those, since both sides reach the join straight from a shuffle.
+    each hot key cut into slices and only that key's lookup rows repeated per slice. Filter `rows` before
+    the join: Spark moves no later filter past the salt.
 
     Finding the hot keys takes a pass over the key columns. Where `rows` are costly to compute, give as
     `profile` a cheaper DataFrame with about the same keys. It affects the balance, never the result.
@@ -67,8 +73,8 @@ def lookup_join(
         raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_keys(rows if profile is None else profile, keys)
-    return _with_salt(rows, keys, hot).join(_with_every_salt(lookup, keys, hot), [*keys, _SALT], how).drop(_SALT)
+    salting = _Salting(rows, keys, profile)
+    return salting.scatter(rows).join(salting.repeat(lookup), [*keys, _SALT], how).drop(_SALT)
 
 
 @contextmanager
@@ -78,20 +84,21 @@ def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[
     If a lookup is too large to broadcast, the rows are salted, shuffled and sorted once and stay cached that way,
     so that only the lookups travel. A lost executor's share is rebuilt from the stored rows.
     """
-    hot = hot_keys(rows, keys).persist()
-    placed = _with_salt(rows, keys, hot).repartition(_partitions(rows), *keys, _SALT)
+    salting = _Salting(rows, keys)
+    salting.hot.persist()
+    placed = salting.scatter(rows).repartition(_partitions(rows), *keys, _SALT)
     placed = placed.sortWithinPartitions(*keys, _SALT).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
         if fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), list(keys))
-        return placed.join(_with_every_salt(lookup, keys, hot), [*keys, _SALT]).drop(_SALT)
+        return placed.join(salting.repeat(lookup), [*keys, _SALT]).drop(_SALT)
 
     try:
         yield join
     finally:
         placed.unpersist()
-        hot.unpersist()
+        salting.hot.unpersist()
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -100,10 +107,3 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame
     for key, dimension in dimensions.items():
         joined = lookup_join(joined, dimension, [key], profile=fact)
     return joined
-
-
-def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows that `stored` does not have yet, compared on all their columns, nulls equal."""
-    known = stored.select(*rows.columns).toDF(*(f"_known_{name}" for name in rows.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in rows.columns]
-    return rows.distinct().join(known, same, "anti")

@@ -13,17 +13,17 @@ def most_first(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc(measure), *(F.asc_nulls_last(name) for name in tie_breakers)]
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows of each group, with their `rank` from 1 after the keys.
 
     Spark plans a filtered `row_number` as a group limit on both sides of the shuffle, so each task
-    passes on at most `limit` rows per group, however large the group is.
+    passes on at most `limit` rows per group, however large the group is. It does so for limits up to 1000.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     others = [name for name in rows.columns if name not in keys]
     return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= limit)
 
 
-def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def best_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group, whole."""
     return top_per_group(rows, keys, order, 1).select(*rows.columns)

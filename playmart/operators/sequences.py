@@ -51,7 +51,9 @@ def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     """Add `name`: the key's least time that is strictly greater than the row's own."""
 
     def next_time(window: WindowSpec) -> Column:
-        return F.min(time).over(window.rangeBetween(Window.unboundedPreceding, -1))
+        # Of several rows at one time only the first sees a greater one beside it; the running minimum hands it on.
+        greater = F.nullif(F.lag(time).over(window), F.col(time))
+        return F.min(greater).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
     return _look_back(rows, keys, time, [F.desc(time)], name, next_time)
 

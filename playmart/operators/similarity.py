@@ -8,7 +8,7 @@ Lin and Shang ("Top-k set similarity joins", 2009). An item's widest basket is n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally, union_all
@@ -19,6 +19,9 @@ from playmart.session import materialize, scratch_folder
 
 NARROW_BASKET = 256
 
+# Partners are recognized as interchangeable by up to this many of their widest baskets.
+_COMPARED_BASKETS = 16
+
 # Two items, each with the number of baskets that it is in.
 _PAIR = ("item", "size", "other_item", "other_size")
 
@@ -40,12 +43,14 @@ def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow
 
         if not wide_baskets.isEmpty():
             in_wide = materialize(lookup_join(members, wide_baskets, basket), scratch)
-            in_wide = materialize(with_sequence_number(in_wide, ["item"], -F.col("width"), basket, "left"), scratch)
             floors = best.where(F.col("rank") == limit).select("item", F.col("similarity").alias("floor"))
             items = items.join(tally(in_wide, ["item"], "wide"), "item").join(floors, "item", "left")
             items = materialize(items.fillna(0, ["floor"]), scratch)
+            widest_first = with_sequence_number(in_wide, ["item"], -F.col("width"), basket, "left")
+            searchable = materialize(lookup_join(widest_first, items, ["item"], profile=in_wide), scratch)
+
             met = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared=1)
-            candidates = materialize(_candidates(met, in_wide, items, basket, min_shared), scratch)
+            candidates = materialize(_in_reach(met, _search_wide(searchable, basket, limit, min_shared)), scratch)
             counted = union_all([best, _with_wide_overlap(candidates, in_wide, basket, scratch)])
             pairs = counted.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
             best = materialize(_ranked(pairs.where(F.col("shared") >= min_shared), limit))
@@ -76,23 +81,31 @@ def _pairs(members: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
     return counted.select(both_ways.alias(*carried, *others), "shared")
 
 
-def _candidates(met: DataFrame, in_wide: DataFrame, items: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
-    """The pairs that wide baskets could lift to the item's floor, whether or not they `met` in narrow ones.
+def _search_wide(members: DataFrame, basket: list[str], limit: int, min_shared: int) -> DataFrame:
+    """The pairs that might be listed on wide baskets alone, with how many they share `at_best`.
 
     `left` counts an item's wide baskets from this one to its widest. A pair's narrowest common basket has all
-    their common baskets still to come, so a basket with too few left cannot be it.
+    their common baskets still to come, so a basket with too few left cannot be it. And partners with the very same
+    baskets left are interchangeable, so only the smallest few of them can be on anyone's list. That keeps the search
+    linear even if several baskets each hold nearly every item.
     """
-    prefixes = lookup_join(in_wide.where(F.col("left") >= min_shared), items, ["item"]).drop("width")
-    partners = prefixes.withColumnsRenamed({name: f"other_{name}" for name in prefixes.columns if name not in basket})
-    found = lookup_join(prefixes.where("left / size >= floor"), partners, basket).where("item != other_item")
-    hopes = union_all(
-        [
-            met.withColumn("at_best", F.col("shared") + F.least("wide", "other_wide")),
-            found.withColumns({"shared": F.lit(0), "at_best": F.least("left", "other_left")}),
-        ]
-    )
-    in_reach = hopes.where(_jaccard(F.col("at_best")) >= F.col("floor"))
-    return in_reach.groupBy(*_PAIR, "wide", "other_wide").agg(F.max("shared").alias("shared"))
+    near_end, enough_left = F.col("left") <= _COMPARED_BASKETS, F.col("left") >= min_shared
+    remaining = F.collect_list(F.struct(*basket)).over(Window.partitionBy("item").orderBy("left"))
+    alike = members.where(near_end).withColumn("remaining", remaining)
+    smallest = top_per_group(alike, ["remaining"], ["size", "item"], limit + 1).select(*members.columns)
+    as_other = {name: f"other_{name}" for name in members.columns if name not in basket}
+    partners = members.where(~near_end).union(smallest).where(enough_left).withColumnsRenamed(as_other)
+
+    seekers = members.where(enough_left & (F.col("left") / F.col("size") >= F.col("floor")))
+    found = lookup_join(seekers, partners, basket).where("item != other_item")
+    return found.withColumns({"shared": F.lit(0), "at_best": F.least("left", "other_left")})
+
+
+def _in_reach(met: DataFrame, found: DataFrame) -> DataFrame:
+    """Of the pairs `met` in narrow baskets or `found` in wide ones, those that could reach the item's floor."""
+    hopes = union_all([met.withColumn("at_best", F.col("shared") + F.least("wide", "other_wide")), found])
+    hopeful = hopes.where(_jaccard(F.col("at_best")) >= F.col("floor"))
+    return hopeful.groupBy(*_PAIR, "wide", "other_wide").agg(F.max("shared").alias("shared"))
 
 
 def _with_wide_overlap(candidates: DataFrame, in_wide: DataFrame, basket: list[str], scratch: str) -> DataFrame:

@@ -29,7 +29,8 @@ SONG_ATTRIBUTES = ("title", "artist_id", "year", "duration")
 _RECENCY = ("last_ts", "last_item", "level", "first_name", "last_name", "gender")
 
 
-def _sightings(events: DataFrame) -> DataFrame:
+def user_sightings(events: DataFrame) -> DataFrame:
+    """Each event of a named user, as the row of `current_users` that it would make."""
     recency = {"last_ts": "ts", "last_item": "iteminsession"}
     return project(filled(events, "userid", "firstname"), USER_COLUMNS | recency)
 
@@ -40,14 +41,13 @@ def _latest(sightings: DataFrame) -> DataFrame:
 
 def latest_users(events: DataFrame) -> DataFrame:
     """One row per user, taken whole from their latest event with a first name."""
-    return _latest(_sightings(events))
+    return _latest(user_sightings(events))
 
 
-def merge_users(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Merge events into `current_users` and return it. Late and repeated events change nothing."""
+def merge_users(warehouse: Warehouse, sightings: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Merge `user_sightings` into `current_users` and return it. Late and repeated events change nothing."""
     warehouse.create(CURRENT_USERS)
-    sightings = _sightings(events).unionByName(warehouse.read(CURRENT_USERS))
-    return warehouse.replace(CURRENT_USERS, _latest(sightings), load_id)
+    return warehouse.replace(CURRENT_USERS, _latest(sightings.unionByName(warehouse.read(CURRENT_USERS))), load_id)
 
 
 def start_current_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:

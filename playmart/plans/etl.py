@@ -82,7 +82,7 @@ def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: s
 def offered_rows(warehouse: Warehouse, table: Table, history: History, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that a build offers to one star table. The calendar follows the stored fact."""
     if table is SONGPLAYS:
-        return star.fact_candidates(history._replace(events=across_cores(history.events)), rules.match)
+        return star.match_songs(across_cores(star.fact_side(history.events, rules.match)), history.catalog, rules.match)
     if table is TIME:
         return star.time_rows(warehouse.read(SONGPLAYS), rules.weekdays)
     return star.dimension_candidates(history, table)

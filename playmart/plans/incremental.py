@@ -13,9 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS
-from playmart.operators.changes import within_range_of
+from playmart.operators.changes import unseen, within_range_of
 from playmart.operators.frames import filled
-from playmart.operators.joins import lookup_join, unseen
+from playmart.operators.joins import lookup_join
 from playmart.plans import etl, star
 from playmart.plans.etl import DEFAULT_RULES, STAR_INPUTS, Rules
 from playmart.plans.inserts import insert

@@ -1,12 +1,18 @@
-"""The warehouse jobs, each run on a dataset folder. Those that store tables get a new scratch database."""
+"""The warehouse jobs, each run on a dataset folder. Those that store tables get a new scratch database.
+
+A dataset holds its raw JSON as tables of bodies. For files under a prefix, the same jobs take a
+`Delivery.from_folders`, as the command line gives them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import (
     ALL_TABLES,
     ARTISTS,
@@ -24,6 +30,8 @@ from playmart.operators.identity import with_file_position
 from playmart.plans import daily, dimensions, etl, incremental, reports, staging, star
 from playmart.plans.events import deduplicated
 from playmart.plans.inserts import insert
+from playmart.plans.reports import REPORT_GENDER, REPORT_LOCATION
+from playmart.plans.staging import OnError
 from playmart.plans.star import DerivedStar, StoredStar
 from playmart.schema import Table
 from playmart.session import materialize, run_together
@@ -54,14 +62,14 @@ def _stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def load_events_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_events_staging(spark: SparkSession, data_dir: str, on_error: OnError = OnError.SKIP_RECORD) -> DataFrame:
     """Load the raw activity logs into `events_staging` through the path mapping."""
-    return staging.load_source(Warehouse.scratch(spark), read_raw_events(spark, data_dir))
+    return staging.load_source(Warehouse.scratch(spark), read_raw_events(spark, data_dir), on_error=on_error)
 
 
-def load_songs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_songs_staging(spark: SparkSession, data_dir: str, on_error: OnError = OnError.SKIP_RECORD) -> DataFrame:
     """Load the raw song files into `songs_staging` by key name."""
-    return staging.load_source(Warehouse.scratch(spark), read_raw_songs(spark, data_dir))
+    return staging.load_source(Warehouse.scratch(spark), read_raw_songs(spark, data_dir), on_error=on_error)
 
 
 def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +80,13 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log file whole or not at all, and report the outcome per file."""
     warehouse = Warehouse.scratch(spark)
-    staging.load_source(warehouse, read_raw_events(spark, data_dir), on_error=staging.OnError.SKIP_FILE)
+    staging.load_source(warehouse, read_raw_events(spark, data_dir), on_error=OnError.SKIP_FILE)
     return staging.log_entries(warehouse, staging.LOADED_FILES, EVENTS_STAGING).drop("blank_bodies")
 
 
-def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_songplays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store the fact: events matched to catalog rows on title, numbered from 0."""
-    return etl.fill(Warehouse.scratch(spark), SONGPLAYS, read_history(spark, data_dir))
+    return etl.fill(Warehouse.scratch(spark), SONGPLAYS, read_history(spark, data_dir), etl.Rules(strict=strict))
 
 
 def fact_songplays_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +109,11 @@ def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert(Warehouse.scratch(spark), ARTISTS, star.artist_rows(read_catalog(spark, data_dir)))
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, data_dir: str, weekdays: Collection[int] = TUESDAY_TO_SATURDAY) -> DataFrame:
     """Store the fact, then the calendar of its seconds."""
     warehouse, history = Warehouse.scratch(spark), read_history(spark, data_dir)
     etl.fill(warehouse, SONGPLAYS, history)
-    return etl.fill(warehouse, TIME, history)
+    return etl.fill(warehouse, TIME, history, etl.Rules(weekdays=weekdays))
 
 
 def dim_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,19 +201,23 @@ def identity_key_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled("batch_no", ranges)
 
 
-def top_artists_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three pairs of artist and year that female users played most."""
-    return reports.top_artists(DerivedStar(read_history(spark, data_dir)))
+def top_artists_by_gender(spark: SparkSession, data_dir: str, gender: str = REPORT_GENDER, limit: int = 3) -> DataFrame:
+    """The pairs of artist and year that users of one gender played most; by default three, for female users."""
+    return reports.top_artists(DerivedStar(read_history(spark, data_dir)), gender, limit)
 
 
-def top_song_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title played most at the standard report's location."""
-    return reports.top_songs(DerivedStar(read_history(spark, data_dir)))
+def top_song_by_location(
+    spark: SparkSession, data_dir: str, location: str = REPORT_LOCATION, limit: int = 1
+) -> DataFrame:
+    """The title played most at one listener location."""
+    return reports.top_songs(DerivedStar(read_history(spark, data_dir)), location, limit)
 
 
-def top_artists_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three artists that female users played most in 2018, without double counting."""
-    return reports.top_artists_in_year(read_history(spark, data_dir))
+def top_artists_in_year(
+    spark: SparkSession, data_dir: str, gender: str = REPORT_GENDER, year: int = 2018, limit: int = 3
+) -> DataFrame:
+    """The artists that users of one gender played most in one year, without double counting."""
+    return reports.top_artists_in_year(read_history(spark, data_dir), gender, year, limit)
 
 
 def top_artists_per_gender_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,9 +290,9 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw logs into the history's current users, and say what happened to each."""
-    warehouse = Warehouse.scratch(spark)
-    before = dimensions.merge_users(warehouse, read_events(spark, data_dir))
-    after = dimensions.merge_users(warehouse, valid_records(read_raw_events(spark, data_dir)))
+    warehouse, delivered = Warehouse.scratch(spark), valid_records(read_raw_events(spark, data_dir))
+    before = dimensions.merge_users(warehouse, dimensions.user_sightings(read_events(spark, data_dir)))
+    after = dimensions.merge_users(warehouse, dimensions.user_sightings(delivered))
     return with_action(after.drop("last_item"), before, "user_id", dimensions.USER_ATTRIBUTES)
 
 

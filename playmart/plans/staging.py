@@ -12,7 +12,7 @@ from playmart.operators.frames import labelled
 from playmart.operators.joins import lookup_join
 from playmart.schema import Field, Table
 from playmart.session import materialize, run_together, scratch_folder
-from playmart.sources.raw import Delivery, RawSource
+from playmart.sources.raw import Delivery, RawSource, number_lines
 from playmart.sources.records import decode
 from playmart.sources.warehouse import Warehouse, new_load_id
 
@@ -70,13 +70,15 @@ def load_source(
     if not warehouse.has_load(table, load_id):
         folder = warehouse.draft_folder(table)
         records = _write_by_outcome(source, folder, on_error)
-        errors = error_rows(source, records.where("outcome = 'rejected'"))
+        rejected = number_lines(records.where("outcome = 'rejected'"), records)
+        errors = error_rows(source, rejected)
+        totals = _file_totals(records.where("outcome != 'rejected'").union(rejected), on_error)
         if on_error == OnError.FAIL and (error := errors.drop("body").first()):
-            raise LoadRefused(table.name, error.fault, error.column_name, f"{error.file_path}:{error.line_no or '?'}")
+            raise LoadRefused(table.name, error.fault, error.column_name, f"{error.file_path}:{error.line_no}")
         run_together(
             warehouse.spark,
             lambda: warehouse.write_load(LOAD_ERRORS, errors, _entry_id(table, load_id)),
-            lambda: warehouse.write_load(LOADED_FILES, _file_totals(records, on_error), _entry_id(table, load_id)),
+            lambda: warehouse.write_load(LOADED_FILES, totals, _entry_id(table, load_id)),
         )
         warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
     return warehouse.read(table, [load_id])
@@ -127,7 +129,7 @@ def log_entries(warehouse: Warehouse, log: Table, table: Table) -> DataFrame:
 
 
 def without_loaded_files(warehouse: Warehouse, source: RawSource) -> RawSource:
-    """The source less the files that its staging table already holds."""
+    """The source less the files that its staging table already holds. Those are still scanned, but not parsed."""
     loaded = log_entries(warehouse, LOADED_FILES, source.table).where("status = 'loaded'").select("file_path")
     return source.with_bodies(lookup_join(source.bodies, loaded, ["file_path"], "anti"))
 

@@ -35,6 +35,8 @@ ARTIST_COLUMNS = {
 TITLE_MATCH = ("title",)
 FULL_MATCH = ("title", "artist_name", "duration")
 
+_IDS = ("song_id", "artist_id")
+
 # What a report may filter or group plays by, besides the song and the artist.
 _LISTENING = ("start_time", "user_id", "level", "location")
 
@@ -57,16 +59,24 @@ def song_events(events: DataFrame) -> DataFrame:
     )
 
 
-def fact_candidates(history: History, match: Collection[str] = TITLE_MATCH) -> DataFrame:
-    """Every matching pair of an event and a catalog row, complete or not, with the fact's columns.
+def fact_side(events: DataFrame, match: Collection[str] = TITLE_MATCH) -> DataFrame:
+    """What the events contribute to the fact: the columns to match on, and all but the catalog's two ids."""
+    return song_events(events).select(*match, *(name for name in SONGPLAYS.supplied_columns if name not in _IDS))
+
+
+def match_songs(side: DataFrame, catalog: DataFrame, match: Collection[str] = TITLE_MATCH) -> DataFrame:
+    """Pair the `fact_side` of events with every catalog row that matches.
 
     Text must be equal exactly. An event yields one row per matching catalog row, repeats included, and none
     without a match. On the title alone that credits every artist who has a song of that name.
     """
-    songs = filled(history.catalog, *match).select(*match, "song_id", "artist_id")
-    from_event = [name for name in SONGPLAYS.supplied_columns if name not in songs.columns]
-    events = song_events(history.events).select(*match, *from_event)
-    return lookup_join(events, songs, list(match)).select(*SONGPLAYS.supplied_columns)
+    songs = filled(catalog, *match).select(*match, *_IDS)
+    return lookup_join(side, songs, list(match)).select(*SONGPLAYS.supplied_columns)
+
+
+def fact_candidates(history: History, match: Collection[str] = TITLE_MATCH) -> DataFrame:
+    """Every matching pair of an event and a catalog row, complete or not, with the fact's columns."""
+    return match_songs(fact_side(history.events, match), history.catalog, match)
 
 
 def fact_rows(history: History, match: Collection[str] = TITLE_MATCH) -> DataFrame:
@@ -84,17 +94,22 @@ def catalog_weights(catalog: DataFrame, *columns: str) -> DataFrame:
     return tally(filled(catalog, "title", "song_id", "artist_id"), columns, "plays")
 
 
-def weighted_plays(history: History, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
-    """The plays, narrowed to some columns, where each row stands for `plays` of them.
+def weigh(playable: DataFrame, catalog: DataFrame, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
+    """Give `playable_events` some catalog columns, and the number of `plays` that each row stands for.
 
-    For jobs that count plays. Catalog rows that agree in the wanted columns are merged before the join, so a
-    much-shared title does not multiply its events. Columns are those of `song_events`, else the catalog's.
+    Catalog rows that agree in those columns are merged before the join, so a much-shared title does not
+    multiply its events.
     """
+    return lookup_join(playable, catalog_weights(catalog, *match, *columns), list(match))
+
+
+def weighted_plays(history: History, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
+    """The plays for jobs that count them: some columns of `song_events` or else the catalog, and `plays`."""
     events = playable_events(history.events)
-    # `ts` goes along in any case: it makes the rows differ, which lets the join spread a hot title.
+    # `ts` goes along in any case: it makes the rows differ, which lets the join spread a hot title evenly.
     from_event = [name for name in events.columns if name in (*match, "ts", *columns)]
-    songs = catalog_weights(history.catalog, *match, *(name for name in columns if name not in from_event))
-    return lookup_join(events.select(*from_event), songs, list(match)).select(*columns, "plays")
+    from_catalog = [name for name in columns if name not in from_event]
+    return weigh(events.select(*from_event), history.catalog, *from_catalog, match=match).select(*columns, "plays")
 
 
 def total_plays() -> Column:

@@ -14,44 +14,49 @@ from pyspark.sql.streaming import DataStreamReader
 
 from playmart.model import EVENTS_STAGING, SONGS_STAGING
 from playmart.schema import Table
-from playmart.session import materialize
 
 _TOP_LEVEL_PATH = re.compile(r"\$\['([^']*)'\]")
 
-
-def scan_text(reader: DataFrameReader | DataStreamReader, prefix: str, whole_files: bool = False) -> DataFrame:
-    """The lines, or whole texts, of all files under a prefix at any depth. Lines are left unnumbered."""
-    return reader.text(prefix, wholetext=whole_files, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit(1 if whole_files else None).cast("bigint").alias("line_no"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+_FILE_COLUMNS = ("_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS body")
 
 
 def read_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One row per file under a prefix. Spark packs many small files into each task, and skips empty ones."""
-    return scan_text(spark.read, prefix, whole_files=True)
+    """One row per file under a prefix, at any depth. Spark packs small files into tasks, and skips empty ones."""
+    files = spark.read.text(prefix, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(*_FILE_COLUMNS, "bigint(1) AS line_no")
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, prefix: str) -> DataFrame:
+    """One row per line of the files under a prefix, at any depth, with the split of the file that it is in."""
+    lines = reader.text(prefix, recursiveFileLookup=True)
+    return lines.selectExpr(*_FILE_COLUMNS, "bigint(NULL) AS line_no", "_metadata.file_block_start AS split_start")
+
 
+def with_read_order(bodies: DataFrame) -> DataFrame:
+    """Note the order of the lines straight from `scan_lines`, before anything moves them. Other bodies pass."""
+    if "split_start" not in bodies.columns:
+        return bodies
+    return bodies.withColumn("read_order", F.monotonically_increasing_id())
 
-def read_lines(spark: SparkSession, prefix: str, numbered: bool = True) -> DataFrame:
-    """One row per line of the files under a prefix.
 
-    Many tasks share a large file, and none knows how many lines precede its split. To number the lines
-    they are therefore written to scratch space once, and the splits counted there. `numbered=False` saves
-    that copy, and errors are then reported by file and text alone.
+def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
+    """The lines under a prefix, ready to be loaded.
+
+    Many tasks share a large file, and none knows how many lines precede its split. So `line_no` is null for
+    now, and a load has `number_lines` work it out afterwards for the few lines that it rejects.
     """
-    lines = scan_text(spark.read, prefix)
-    if not numbered:
-        return lines
-    placed = materialize(
-        lines.withColumns({"_split": F.col("_metadata.file_block_start"), "_id": F.monotonically_increasing_id()})
-    )
-    splits = placed.groupBy("file_path", "_split").agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    last_line = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("_split"))
-    shifts = materialize(splits.select("file_path", "_split", (last_line - F.col("_last_id")).alias("_shift")))
-    shifted = placed.join(shifts, ["file_path", "_split"])
-    return shifted.withColumn("line_no", F.col("_id") + F.col("_shift")).select(*lines.columns)
+    return with_read_order(scan_lines(spark.read, prefix))
+
+
+def number_lines(some: DataFrame, stored: DataFrame) -> DataFrame:
+    """Fill in `line_no` for some rows of `stored`, a complete written copy of `read_lines`. Other bodies pass."""
+    if "read_order" not in stored.columns:
+        return some
+    split = ["file_path", "split_start"]
+    splits = stored.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    shifted = some.join(splits.select(*split, (last_line - F.col("last_read")).alias("shift")), split)
+    return shifted.withColumn("line_no", F.col("read_order") + F.col("shift")).select(*some.columns)
 
 
 def read_json_paths(spark: SparkSession, mapping_file: str) -> list[str]:
@@ -98,9 +103,10 @@ class Delivery(NamedTuple):
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, event_prefix: str, song_prefix: str, json_paths: Sequence[str], numbered: bool = True
+        cls, spark: SparkSession, event_prefix: str, song_prefix: str, json_paths: Sequence[str]
     ) -> Delivery:
+        """The files under two prefixes, which may be patterns, on any file system that Spark can read."""
         return cls(
-            RawSource.of_events(read_lines(spark, event_prefix, numbered), json_paths),
+            RawSource.of_events(read_lines(spark, event_prefix), json_paths),
             RawSource.of_songs(read_files(spark, song_prefix)),
         )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import hour_start
 from playmart.operators.frames import filled
 from playmart.operators.ranking import best_per_group, most_first
-from playmart.plans.star import seconds_played, total_plays, weighted_plays
+from playmart.plans.star import playable_events, seconds_played, total_plays, weigh
 from playmart.schema import Field, Table
-from playmart.sources.dataset import History
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamJob
 
@@ -40,14 +39,12 @@ def hourly_plays_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFram
     warehouse.create(HOURLY_PLAYS)
 
     def add_hours(batch: DataFrame, load_id: str) -> None:
-        plays = weighted_plays(History(batch, catalog), "start_time", "level", "duration")
-        added = plays.groupBy(hour_start(F.col("start_time")).alias("hour_start"), "level").agg(
-            total_plays(), seconds_played()
-        )
+        plays = weigh(batch, catalog).withColumn("hour_start", hour_start(F.col("start_time")))
+        added = plays.groupBy("hour_start", "level").agg(total_plays(), seconds_played())
         hours = added.unionByName(warehouse.read(HOURLY_PLAYS)).groupBy("hour_start", "level")
-        warehouse.replace(HOURLY_PLAYS, hours.agg(*(F.sum(name).alias(name) for name in ("plays", "seconds"))), load_id)
+        warehouse.replace(HOURLY_PLAYS, hours.agg(total_plays(), F.sum("seconds").alias("seconds")), load_id)
 
-    return StreamJob(events, add_hours)
+    return StreamJob(playable_events(events).select("title", "start_time", "level", "duration"), add_hours)
 
 
 def location_board_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> StreamJob:
@@ -60,8 +57,7 @@ def location_board_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFr
     keys = ["location", "title"]
 
     def update_board(batch: DataFrame, load_id: str) -> None:
-        plays = weighted_plays(History(filled(batch, "location"), catalog), *keys)
-        added = warehouse.append(LOCATION_TITLE_PLAYS, plays.groupBy(*keys).agg(total_plays()), load_id)
+        added = warehouse.append(LOCATION_TITLE_PLAYS, weigh(batch, catalog).groupBy(*keys).agg(total_plays()), load_id)
         touched = warehouse.read(LOCATION_TITLE_PLAYS).join(added.select(*keys), keys, "semi")
         challengers = touched.groupBy(*keys).agg(total_plays())
 
@@ -72,4 +68,4 @@ def location_board_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFr
         leaders = best_per_group(contenders, ["location"], most_first("plays", "title"))
         warehouse.replace(LOCATION_BOARD, leaders.join(totals, "location"), load_id)
 
-    return StreamJob(events, update_board)
+    return StreamJob(filled(playable_events(events), "location").select(*keys, "ts"), update_board)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from playmart.model import EVENTS_STAGING, SONGPLAYS, TIME
-from playmart.operators.changes import within_range_of
-from playmart.operators.joins import unseen
-from playmart.plans import dimensions, etl, star
+from playmart.operators.changes import unseen, within_range_of
+from playmart.plans import dimensions, star
 from playmart.plans.etl import DEFAULT_RULES, Rules
 from playmart.plans.incremental import add_unseen_seconds
+from playmart.plans.inserts import insert
 from playmart.plans.staging import load_source
 from playmart.schema import Table
 from playmart.session import materialize, scratch_folder
-from playmart.sources.dataset import History
-from playmart.sources.raw import RawSource
+from playmart.sources.raw import RawSource, with_read_order
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamJob
 
@@ -24,7 +25,11 @@ UNIQUE_EVENTS = Table("unique_events", EVENTS_STAGING.fields)
 def staging_feed(warehouse: Warehouse, source: RawSource) -> StreamJob:
     """Append the valid records of a source whose bodies are a stream to its staging table; quarantine the rest."""
     warehouse.create(source.table)
-    return StreamJob(source.bodies, lambda bodies, load_id: load_source(warehouse, source.with_bodies(bodies), load_id))
+
+    def load(bodies: DataFrame, load_id: str) -> None:
+        load_source(warehouse, source.with_bodies(with_read_order(bodies)), load_id)
+
+    return StreamJob(source.bodies, load)
 
 
 def songplays_feed(
@@ -34,9 +39,9 @@ def songplays_feed(
     warehouse.create(SONGPLAYS)
 
     def add_plays(batch: DataFrame, load_id: str) -> None:
-        etl.fill(warehouse, SONGPLAYS, History(batch, catalog), rules, load_id)
+        insert(warehouse, SONGPLAYS, star.match_songs(batch, catalog, rules.match), load_id, rules.strict)
 
-    return StreamJob(events, add_plays)
+    return StreamJob(star.fact_side(events, rules.match), add_plays)
 
 
 def time_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
@@ -44,17 +49,17 @@ def time_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules
     warehouse.create(TIME)
 
     def add_seconds(batch: DataFrame, load_id: str) -> None:
-        plays = star.weighted_plays(History(batch, catalog), "start_time", match=rules.match)
+        plays = star.weigh(batch, catalog, match=rules.match)
         with scratch_folder(warehouse.spark, "seconds") as scratch:
             add_unseen_seconds(warehouse, materialize(plays.select("start_time").distinct(), scratch), load_id, rules)
 
-    return StreamJob(events, add_seconds)
+    return StreamJob(star.playable_events(events).select(*rules.match, "start_time"), add_seconds)
 
 
 def users_feed(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Keep `current_users` at each user's latest event."""
     warehouse.create(dimensions.CURRENT_USERS)
-    return StreamJob(events, lambda batch, load_id: dimensions.merge_users(warehouse, batch, load_id))
+    return StreamJob(dimensions.user_sightings(events), partial(dimensions.merge_users, warehouse))
 
 
 def unique_events_feed(warehouse: Warehouse, events: DataFrame) -> StreamJob:

@@ -24,7 +24,10 @@ def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) ->
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and what to do with each batch of it under the batch's load id."""
+    """A stream, and what to do with each batch of it under the batch's load id.
+
+    Filters and projections belong in the stream: from within a batch, Spark cannot push them to the files.
+    """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, str], object]

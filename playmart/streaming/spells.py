@@ -68,7 +68,7 @@ def spells_feed(warehouse: Warehouse, events: DataFrame, silence_ms: int = SILEN
         first_week = moments.agg(_week_of(F.min("started_at") - silence_ms)).first()[0]
         if first_week is None:
             return
-        reachable = warehouse.read(LISTENING_SPELLS).where(F.col("end_week") >= first_week)
+        reachable = warehouse.read(LISTENING_SPELLS).where(F.col("end_week") >= first_week.isoformat())
         revised = warehouse.replace(_REVISED_WEEKS, _merged(moments, reachable, silence_ms), load_id)
         warehouse.replace_dates(LISTENING_SPELLS, revised, since=first_week)
 

@@ -14,7 +14,8 @@ from tests import made_up
 def spark(tmp_path_factory):
     session = (
         session_builder("playmart-tests")
-        .master("local[*]")
+        # A task may fail once, so that tests can see what a retry does.
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))

@@ -2,36 +2,71 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 
 from playmart.cli import dataset_queries
 from playmart.plans.sql import UNNUMBERED_SONGPLAYS
 from tests.comparing import assert_matches_sql, tuples
+from tests.made_up import event, event_json, log_lines, song, write_dataset
 
 QUERIES = dataset_queries()
 
+# These return the fact, whose ids have to be gapless but may come in any order.
+NUMBERED = ("fact_songplays", "stream_songplays", "numbered_plays")
+
 
 def _sql_of(name: str) -> str | None:
     module = QUERIES[name].__module__.replace(".queries", ".sql")
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
+def _compare(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    if name in NUMBERED:
+        assert_matches_sql(result.drop("songplay_id"), UNNUMBERED_SONGPLAYS, data_dir)
+        ids = sorted(row[0] for row in tuples(result))
+        assert ids == list(range(len(ids)))
+    else:
+        assert_matches_sql(result, _sql_of(name), data_dir)
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one dataset, run a few at a time: alone, each leaves most cores idle."""
+    session, data_dir = spark.newSession(), request.getfixturevalue(request.param)
     if request.param == "odd_dir":
-        request.getfixturevalue("no_broadcast")
-    return request.getfixturevalue(request.param)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(_compare, session, data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _sql_of(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), _sql_of(name), data_dir)
+@pytest.mark.parametrize("name", [name for name in QUERIES if _sql_of(name) or name in NUMBERED])
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", ["fact_songplays", "stream_songplays", "numbered_plays"])
-def test_fact_equals_its_sql_and_is_numbered_without_gaps(spark, data_dir, name):
-    fact = QUERIES[name](spark, data_dir)
-    assert_matches_sql(fact.drop("songplay_id"), UNNUMBERED_SONGPLAYS, data_dir)
-    ids = sorted(row[0] for row in tuples(fact))
-    assert ids == list(range(len(ids)))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "active_listeners",
+        "approx_session_quantiles",
+        "dim_time",
+        "late_event_day_refresh",
+        "listening_sessions",
+        "song_skip_rates",
+        "stream_listening_spells",
+        "user_level_history",
+        "weekly_song_chart",
+    ],
+)
+def test_a_broken_clock_fails_no_job(spark, tmp_path, name):
+    events = [event(ts=ts, length=Decimal(1), level=str(ts % 2)) for ts in (-(2**63), -(10**15), 1, 10**15, 2**63 - 1)]
+    lines = log_lines({"log": [*map(event_json, events)]})
+    data_dir = write_dataset(tmp_path, app_events=events, song_catalog=[song()], event_lines=lines)
+    assert QUERIES[name](spark, data_dir).collect()

@@ -4,17 +4,19 @@ import datetime
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playmart import cli
 from playmart.functions.dates import MONDAY_TO_FRIDAY
 from playmart.model import ALL_TABLES, ARTISTS, EVENTS_STAGING, SONGPLAYS, STAR_TABLES, TIME, USERS
 from playmart.operators.constraints import LoadRefused
 from playmart.plans import etl, reports, staging
-from playmart.plans.inserts import rejected_rows
+from playmart.plans.inserts import insert, rejected_rows
 from playmart.plans.star import FULL_MATCH, StoredStar
-from playmart.schema import Table
-from playmart.sources.raw import Delivery
+from playmart.schema import Field, Table
+from playmart.sources.raw import Delivery, RawSource, read_lines
 from playmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparing import bag, tuples
@@ -140,6 +142,18 @@ def test_resume_after_a_stop_in_mid_write(warehouse, delivery, stop_before, monk
     etl.resume(warehouse, delivery, "nightly")
 
 
+def test_tasks_that_die_in_mid_write_neither_lose_nor_double_rows(spark, warehouse):
+    @F.udf("boolean")
+    def survives(number):
+        if number % 1000 == 900 and TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return True
+
+    table = Table("numbered", (Field("key", "bigint"), Field("id", "bigint", required=True)), identity="key")
+    stored = insert(warehouse, table, spark.range(0, 4000, numPartitions=4).where(survives("id")))
+    assert [sorted(column) for column in zip(*tuples(stored), strict=True)] == [list(range(4000))] * 2
+
+
 def test_incomplete_rows_are_quarantined(spark, warehouse):
     events = [event(ts=None), event(userid=None), event(sessionid=None), event(userid="")]
     etl.populate(warehouse, made_up.history(spark, events, [song(), song(title="Unheard", artist_id=None)]))
@@ -184,6 +198,15 @@ def test_faulty_records_are_quarantined_with_their_text(warehouse, spoiled_logs,
     assert tuples(warehouse.read(staging.LOAD_ERRORS)) == [("events", "spoiled", 3, "bad_value", "ts", '{"ts":"soon"}')]
 
 
+def test_errors_in_a_split_file_keep_their_line_numbers(spark, warehouse, tmp_path, configure, no_broadcast):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    lines = [str(number) if number % 100 == 0 else '{"ts":1}' for number in range(1, 2001)]
+    source = RawSource.of_events(read_lines(spark, made_up.write_files(tmp_path, {"a": "\n".join(lines)})), EVENT_PATHS)
+    staging.load_source(warehouse, staging.without_loaded_files(warehouse, source))
+    errors = sorted(tuples(warehouse.read(staging.LOAD_ERRORS).select("line_no", "body")))
+    assert errors == [(number, str(number)) for number in range(100, 2001, 100)]
+
+
 def test_a_refused_file_can_be_sent_again(warehouse, spoiled_logs):
     staging.load_source(warehouse, spoiled_logs, on_error=staging.OnError.SKIP_FILE)
     remaining = staging.without_loaded_files(warehouse, spoiled_logs).bodies
@@ -210,7 +233,7 @@ def test_command_line_life_cycle(spark, landing, tmp_path, capsys):
     warehouse = Warehouse(spark, "by_command")
     assert cli.main(["reset", "by_command", "--path", str(tmp_path / "database")], spark) == 0
     assert cli.main(["run", "by_command", *sources], spark) == 0
-    assert cli.main(["increment", "by_command", *sources, "--no-line-numbers"], spark) == 0
+    assert cli.main(["increment", "by_command", *sources], spark) == 0
     assert _counts(warehouse) == ROW_COUNTS
     assert cli.main(["report", "by_command", "--location", "Northtown"], spark) == 0
     assert "Harbor" in capsys.readouterr().out

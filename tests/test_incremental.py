@@ -83,7 +83,7 @@ def test_backfill_recovers_only_waiting_events_and_only_once(spark, warehouse):
 def test_late_and_repeated_events_do_not_change_a_user(spark, warehouse):
     newest, late = event(level="free", iteminsession=2), event(level="paid", iteminsession=1)
     for batch in ([newest], [late], [late, newest], [event(ts=None)]):
-        users = dimensions.merge_users(warehouse, made_up.frame(spark, "app_events", batch))
+        users = dimensions.merge_users(warehouse, dimensions.user_sightings(made_up.frame(spark, "app_events", batch)))
         assert tuples(users) == [("1", "Ann", None, "F", "free", MONDAY_MS, 2)]
 
 

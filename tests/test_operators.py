@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS
 from playmart.operators import identity, sequences
+from playmart.operators.changes import unseen
 from playmart.operators.constraints import enforce
 from playmart.operators.frames import literal_rows
 from playmart.operators.fuzzy import edit_distance_join
 from playmart.operators.graphs import page_rank, roots_of_components
-from playmart.operators.joins import hot_keys, lookup_join, unseen
+from playmart.operators.joins import hot_keys, lookup_join
 from playmart.operators.similarity import most_similar
 from playmart.schema import Table, text
 from playmart.session import materialize
@@ -30,7 +31,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(spark, no_broadcast, skewed, how):
     names = [(0, "a"), (0, "a"), (0, "b"), (2, "c"), (None, "d"), (-1, "e")]
-    lookup = literal_rows(spark, names, "key long, name string")
+    lookup = literal_rows(spark, names, "key int, name string")
     assert bag(lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
@@ -42,9 +43,17 @@ def test_salting_spreads_a_hot_key(spark, no_broadcast, configure, skewed):
     assert max(per_task.values()) < 800
 
 
+def test_salting_spreads_exact_copies(spark, no_broadcast, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = spark.range(0, 6000, numPartitions=60).selectExpr("id div 6000 AS key")
+    per_task = bag(lookup_join(copies, spark.range(1).toDF("key"), ["key"]).select(F.spark_partition_id()))
+    assert per_task.total() == 6000
+    assert max(per_task.values()) < 2000
+
+
 def test_hot_keys_are_bounded_by_the_partition_count(spark, skewed):
-    assert hot_keys(skewed, ["key"]).count() == 2
-    assert hot_keys(skewed, ["id"]).count() == 0
+    assert hot_keys(skewed, F.xxhash64("key")).count() == 2
+    assert hot_keys(skewed, F.xxhash64("id")).count() == 0
 
 
 def test_lookup_join_refuses_to_keep_lookup_rows(skewed):
@@ -167,20 +176,33 @@ def test_page_rank_with_a_hub_and_nodes_without_edges_in_or_out(spark, no_broadc
     assert dict(tuples(page_rank(rows, iterations=3))) == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("narrow", [1, 5, 100])
-def test_most_similar_is_exact_whichever_baskets_are_expanded(spark, narrow):
+def _random_memberships(chance, first_id):
+    """Up to 50 items in some small baskets and a few that hold many of them."""
+    items = chance.sample(range(first_id, first_id + 50), chance.randrange(5, 50))
+    popularity = [1 / (place + 1) for place in range(len(items))]
+    widths = chance.choices(range(1, 8), k=chance.randrange(40)) + chance.choices(range(20, 200), k=chance.randrange(5))
+    contents = [chance.choices(items, popularity, k=width) for width in widths]
+    return [(item, basket) for basket, members in enumerate(contents, start=first_id) for item in members]
+
+
+@pytest.mark.parametrize(("narrow", "limit", "min_shared"), [(1, 1, 2), (5, 3, 2), (3, 1, 3), (6, 2, 1), (100, 3, 2)])
+def test_most_similar_is_exact_whichever_baskets_are_expanded(spark, narrow, limit, min_shared):
     chance = random.Random(10)
-    widths = [chance.randrange(1, 9) for _ in range(80)] + [60, 80, 200]
-    popularity = [1 / (item + 1) for item in range(50)]
-    contents = [chance.choices(range(50), popularity, k=width) for width in widths]
-    memberships = [(item, basket) for basket, items in enumerate(contents) for item in items]
+    memberships = [row for first_id in range(0, 5000, 100) for row in _random_memberships(chance, first_id)]
     baskets = defaultdict(set)
     for item, basket in memberships:
         baskets[item].add(basket)
     expected = []
     for item, own in baskets.items():
         overlaps = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in baskets.items()]
-        best = sorted(overlap for overlap in overlaps if overlap[1] != item and overlap[2] >= 2)[:3]
+        best = sorted(overlap for overlap in overlaps if overlap[1] != item and overlap[2] >= min_shared)[:limit]
         expected += [(item, rank, other, shared, -score) for rank, (score, other, shared) in enumerate(best, start=1)]
     rows = literal_rows(spark, memberships, "item int, basket int")
-    assert bag(most_similar(rows, limit=3, narrow=narrow)) == bag(expected)
+    assert bag(most_similar(rows, limit, min_shared, narrow)) == bag(expected)
+
+
+def test_baskets_that_hold_every_item_are_never_expanded(spark):
+    """Expanded, these three baskets would give 7.5 billion pairs."""
+    memberships = spark.range(150_000).selectExpr("id div 3 AS item", "id % 3 AS basket")
+    expected = [(item, 1, 0 if item else 1, 3, 1.0) for item in range(50_000)]
+    assert bag(most_similar(memberships, limit=1)) == bag(expected)

@@ -1,12 +1,15 @@
 import gzip
 import json
 
-from playmart.sources.raw import read_files, read_json_paths, read_lines
+from playmart.session import materialize
+from playmart.sources.raw import number_lines, read_files, read_json_paths, read_lines
 from tests.made_up import EVENT_PATHS, write_files
 
 
 def _by_name(bodies):
-    return sorted((row.file_path.rpartition("/")[2], row.line_no, row.body) for row in bodies.collect())
+    stored = materialize(bodies)
+    numbered = number_lines(stored, stored).collect()
+    return sorted((row.file_path.rpartition("/")[2], row.line_no, row.body) for row in numbered)
 
 
 def test_lines_are_read_at_any_depth_and_through_compression(spark, tmp_path):
@@ -25,7 +28,7 @@ def test_lines_are_read_at_any_depth_and_through_compression(spark, tmp_path):
 def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     prefix = write_files(tmp_path, {name: "\n".join(map(str, range(1, 2001))) for name in ("a", "b")})
-    assert read_lines(spark, prefix, numbered=False).rdd.getNumPartitions() > 10
+    assert read_lines(spark, prefix).rdd.getNumPartitions() > 10
     assert _by_name(read_lines(spark, prefix)) == [(name, n, str(n)) for name in "ab" for n in range(1, 2001)]
 
 

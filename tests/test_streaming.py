@@ -109,4 +109,4 @@ def test_log_files_are_staged_as_they_land(spark, warehouse, tmp_path, inbox, ch
     cli.main(command, spark)
 
     assert sorted(row.ts for row in warehouse.read(EVENTS_STAGING).collect()) == [1, 1, 2]
-    assert tuples(warehouse.read(LOAD_ERRORS).select("fault", "body")) == [("malformed", '{"ts":')]
+    assert tuples(warehouse.read(LOAD_ERRORS).select("line_no", "fault", "body")) == [(2, "malformed", '{"ts":')]

@@ -71,7 +71,7 @@ def test_replace_leaves_the_versions_of_other_runs(spark, warehouse):
 
 def test_a_stopped_replace_keeps_the_old_contents(spark, warehouse, stop_before):
     warehouse.replace(LATEST, spark.range(1))
-    stop_before("latest_versions")
+    stop_before(LATEST.name)
     with pytest.raises(InterruptedError):
         warehouse.replace(LATEST, spark.range(5))
     assert tuples(warehouse.read(LATEST)) == [(0,)]
