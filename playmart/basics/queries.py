@@ -12,6 +12,7 @@ from playmart.operators.frames import filled, labelled, project, row_counts, tal
 from playmart.operators.identity import with_identity
 from playmart.operators.joins import lookup_join, star_join
 from playmart.operators.ranking import most_first
+from playmart.operators.sizing import measured
 from playmart.plans import etl, star
 from playmart.plans.inserts import rejected_rows
 from playmart.plans.reports import REPORT_LOCATION
@@ -113,9 +114,9 @@ def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with every name of its artist. The dimension is stored, and replicated if it measures small."""
+    """Each play with every name of its artist. The dimension is replicated if it measures small enough."""
     history = read_history(spark, data_dir)
-    artists = materialize(star.artist_rows(history.catalog).select("artist_id", "name"))
+    artists = measured(star.artist_rows(history.catalog).select("artist_id", "name"))
     return lookup_join(star.fact_rows(history).select("artist_id", "start_time", "user_id"), artists, ["artist_id"])
 
 

@@ -1,9 +1,11 @@
-"""Decisions that depend on how large a DataFrame is, taken from Spark's statistics without running a job."""
+"""Decisions that depend on how large a DataFrame is, going by Spark's statistics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from playmart.session import materialize
+
 # Spark cuts no file into splits smaller than this, unless told to.
 _SMALLEST_SPLIT = 4 * 2**20
 
@@ -20,8 +22,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows with a size that `fits_broadcast` can trust, written out if it takes that to learn it.
+
+    Spark takes an aggregate to be about as large as its input, which is far off for a dimension drawn from a log.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to occupy half the cores before costly work; leave others as they are."""
+    """Spread an input that is too small to occupy the cores before costly work; leave others as they are."""
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * (size // _SMALLEST_SPLIT + 1) else rows
+    return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else rows

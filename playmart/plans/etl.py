@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -79,10 +80,19 @@ def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: s
     warehouse.write_load(STAR_INPUTS, notes, load_id)
 
 
+def noted_inputs(warehouse: Warehouse) -> dict[str, set[str]]:
+    """The staging loads behind each load of the star. Like a list of partitions, this has one entry per load."""
+    warehouse.create(STAR_INPUTS)
+    inputs = defaultdict(set)
+    for star_load, staging_load in warehouse.read(STAR_INPUTS).collect():
+        inputs[star_load].add(staging_load)
+    return inputs
+
+
 def offered_rows(warehouse: Warehouse, table: Table, history: History, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows that a build offers to one star table. The calendar follows the stored fact."""
     if table is SONGPLAYS:
-        return star.match_songs(across_cores(star.fact_side(history.events, rules.match)), history.catalog, rules.match)
+        return star.fact_candidates(history._replace(events=across_cores(history.events)), rules.match)
     if table is TIME:
         return star.time_rows(warehouse.read(SONGPLAYS), rules.weekdays)
     return star.dimension_candidates(history, table)
@@ -167,16 +177,18 @@ def resume(
     """
     done = completed_tables(warehouse, run_id)
     load_id = _attempt_id(run_id, max(done.values(), default=0) + 1)
-    to_stage = dict(zip(STAGING_TABLES, sources, strict=True))
-    for table in ALL_TABLES[: ALL_TABLES.index(until) + 1]:
-        if table.name in done:
-            continue
-        if table in to_stage:
-            _stage_table(warehouse, table, to_stage[table], rules, load_id)
-        else:
-            if table is TIME:
-                note_inputs(warehouse, staged_loads(warehouse), load_id)
-            fill(warehouse, table, staged_history(warehouse), rules, load_id)
+    due = [table for table in ALL_TABLES[: ALL_TABLES.index(until) + 1] if table.name not in done]
+    for table, source in zip(STAGING_TABLES, sources, strict=True):
+        if table in due:
+            _stage_table(warehouse, table, source, rules, load_id)
+
+    if due_in_star := [table for table in due if table in STAR_TABLES]:
+        # All five tables are built from what the fact was built from, even if more has been staged since.
+        fact_attempt = done.get(SONGPLAYS.name)
+        inputs = noted_inputs(warehouse)[_attempt_id(run_id, fact_attempt)] if fact_attempt else staged_loads(warehouse)
+        note_inputs(warehouse, inputs, load_id)
+        for table in due_in_star:
+            fill(warehouse, table, staged_history(warehouse, inputs), rules, load_id)
 
 
 def star_summary(warehouse: Warehouse) -> DataFrame:

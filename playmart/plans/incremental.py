@@ -1,12 +1,11 @@
 """Bring an existing star up to date with new files, without rebuilding it.
 
 An update first notes in `star_inputs` which staging loads it takes in, then writes the five star tables under
-one load id, `time` last. A note whose id `time` lacks is an update that was stopped; the next one finishes it.
+one load id, `time` last. A note whose id `time` lacks is a job that was stopped; the next update finishes it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
 from functools import partial
 
@@ -17,7 +16,7 @@ from playmart.operators.changes import unseen, within_range_of
 from playmart.operators.frames import filled
 from playmart.operators.joins import lookup_join
 from playmart.plans import etl, star
-from playmart.plans.etl import DEFAULT_RULES, STAR_INPUTS, Rules
+from playmart.plans.etl import DEFAULT_RULES, Rules
 from playmart.plans.inserts import insert
 from playmart.plans.staging import load_source, without_loaded_files
 from playmart.schema import Table
@@ -26,7 +25,6 @@ from playmart.sources.dataset import History
 from playmart.sources.raw import Delivery, RawSource
 from playmart.sources.warehouse import Warehouse, new_load_id
 
-_UPDATE = "update"
 _BACKFILL = "backfill"
 
 
@@ -55,21 +53,17 @@ def update_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> str:
     Afterwards the star equals a rebuild from all staged rows, apart from the fact's ids: new events meet all
     songs, old events meet the new songs, and the dimensions gain only tuples that they lacked.
     """
-    for table in (*ALL_TABLES, STAR_INPUTS):
+    for table in ALL_TABLES:
         warehouse.create(table)
-    inputs = defaultdict(set)
-    # One row per staging load, like the catalog's own list of partitions.
-    for star_load, staging_load in warehouse.read(STAR_INPUTS).collect():
-        inputs[star_load].add(staging_load)
-
-    staged = etl.staged_loads(warehouse)
+    staged, inputs = etl.staged_loads(warehouse), etl.noted_inputs(warehouse)
     taken = {staging_load for finished in warehouse.partitions(TIME) for staging_load in inputs.pop(finished, ())}
-    for stopped, loads in inputs.items():
-        if stopped.startswith(_UPDATE) and loads <= staged - taken:
-            _extend_star(warehouse, taken, loads, stopped, rules)
-            taken |= loads
+    # A run stopped several times has a note per attempt. The attempt that wrote the fact is the one to finish.
+    for stopped in sorted(inputs, key=lambda load_id: not warehouse.has_load(SONGPLAYS, load_id)):
+        if inputs[stopped] <= staged - taken:
+            _extend_star(warehouse, taken, inputs[stopped], stopped, rules)
+            taken |= inputs[stopped]
 
-    load_id = new_load_id(_UPDATE)
+    load_id = new_load_id("update")
     etl.note_inputs(warehouse, staged - taken, load_id)
     _extend_star(warehouse, taken, staged - taken, load_id, rules)
     return load_id

@@ -11,6 +11,9 @@ from playmart.schema import Field, Table
 from playmart.session import run_together, scratch_folder
 from playmart.sources.warehouse import Warehouse, new_load_id
 
+# A table property: the latest load to be numbered, its first id, and how many loads came before it.
+_BOOKMARK = "playmart.numbering"
+
 
 def quarantine_of(table: Table) -> Table:
     """The table that takes another one's rejected rows, each with the first required column it lacks."""
@@ -39,17 +42,12 @@ def insert(
     if not warehouse.has_load(table, load_id):
         folder = warehouse.draft_folder(table)
         if table.identity:
-            with scratch_folder(warehouse.spark, "unnumbered") as scratch:
-                accepted, rejected = _screen(table, rows, f"{scratch}/rows", strict)
-                run_together(
-                    warehouse.spark,
-                    lambda: warehouse.write_load(quarantine_of(table), rejected, load_id),
-                    lambda: _numbered(warehouse, table, accepted).write.parquet(f"{folder}/outcome=accepted"),
-                )
+            _write_numbered(warehouse, table, rows, folder, load_id, strict)
+            warehouse.publish(table, folder, load_id)
         else:
             _, rejected = _screen(table, rows, folder, strict)
             warehouse.write_load(quarantine_of(table), rejected, load_id)
-        warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
+            warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
     return warehouse.read(table, [load_id])
 
 
@@ -69,6 +67,34 @@ def _screen(table: Table, rows: DataFrame, folder: str, strict: bool) -> tuple[D
     return written.where("outcome = 'accepted'"), rejected
 
 
-def _numbered(warehouse: Warehouse, table: Table, accepted: DataFrame) -> DataFrame:
-    highest = warehouse.read(table).agg(F.max(table.identity)).first()[0] if warehouse.partitions(table) else None
-    return table.conform(with_identity(accepted, table.identity, seed=0 if highest is None else highest + 1))
+def _write_numbered(
+    warehouse: Warehouse, table: Table, rows: DataFrame, folder: str, load_id: str, strict: bool
+) -> None:
+    """Screen the rows into scratch space, where their places are fixed, and number the accepted ones from there."""
+    seed = _first_free_id(warehouse, table, load_id)
+    with scratch_folder(warehouse.spark, "unnumbered") as scratch:
+        accepted, rejected = _screen(table, rows, f"{scratch}/rows", strict)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.write_load(quarantine_of(table), rejected, load_id),
+            lambda: table.conform(with_identity(accepted, table.identity, seed)).write.parquet(folder),
+        )
+
+
+def _first_free_id(warehouse: Warehouse, table: Table, load_id: str) -> int:
+    """One more than the highest stored id.
+
+    Each insert leaves a bookmark, so the next one has only that insert's rows to look through. If the table has
+    gained or lost a load in some other way, all of it is searched.
+    """
+    loads = set(warehouse.partitions(table))
+    seed, unsearched = 0, loads
+    if bookmark := warehouse.properties(table).get(_BOOKMARK):
+        last_load, last_seed, loads_before = bookmark.split()
+        if len(loads - {last_load}) == int(loads_before):
+            seed, unsearched = int(last_seed), loads & {last_load}
+    if unsearched:
+        highest = warehouse.read(table, unsearched).agg(F.max(table.identity)).first()[0]
+        seed = seed if highest is None else highest + 1
+    warehouse.set_property(table, _BOOKMARK, f"{load_id} {seed} {len(loads)}")
+    return seed

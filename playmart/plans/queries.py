@@ -27,6 +27,7 @@ from playmart.model import (
 from playmart.operators.changes import with_action
 from playmart.operators.frames import filled, labelled, literal_rows, row_counts
 from playmart.operators.identity import with_file_position
+from playmart.operators.sizing import measured
 from playmart.plans import daily, dimensions, etl, incremental, reports, staging, star
 from playmart.plans.events import deduplicated
 from playmart.plans.inserts import insert
@@ -240,7 +241,7 @@ def wide_plays_export(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     wide = reports.wide_plays(
         materialize(star.fact_rows(history).drop("location", "user_agent")),
-        star.user_rows(history.events),
+        measured(star.user_rows(history.events)),
         star.song_rows(history.catalog),
         star.artist_rows(history.catalog),
     )

@@ -17,6 +17,7 @@ from playmart.model import ARTISTS, SONGS, USERS
 from playmart.operators.frames import filled, labelled, tally
 from playmart.operators.joins import lookup_join, star_join
 from playmart.operators.ranking import most_first, top_per_group
+from playmart.operators.sizing import measured
 from playmart.plans.star import Star
 from playmart.sources.dataset import History
 
@@ -32,7 +33,7 @@ def _count_through(counted: DataFrame, dimension: DataFrame, key: str, attribute
 
 
 def _artist_counts(star: Star, of_users: Column) -> DataFrame:
-    genders = tally(star.dimension(USERS).where(of_users), ["user_id", "gender"], "user_rows")
+    genders = measured(tally(star.dimension(USERS).where(of_users), ["user_id", "gender"], "user_rows"))
 
     def with_gender_and_year(plays: DataFrame) -> DataFrame:
         # The year is a function of start_time; computing it spares the fact a shuffle against the calendar.

@@ -117,6 +117,12 @@ class Warehouse:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return [row.partition.partition("=")[2] for row in listing]
 
+    def properties(self, table: Table) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+
+    def set_property(self, table: Table, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
+
     def row_counts(self, tables: Iterable[Table], name: str = "row_count") -> DataFrame:
         """The rows that each table has now; loads published later do not change the answer."""
         return row_counts({table.name: self.read(table, self.partitions(table)) for table in tables}, name)
@@ -125,9 +131,8 @@ class Warehouse:
         """One row per data column, as the catalog has it: its place, type and rule, and its table's rows."""
         described = []
         for table in tables:
-            name = self.qualified(table)
-            required = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_REQUIRED_PROPERTY}')").first().value.split(",")
-            for number, (column, data_type) in enumerate(self.spark.table(name).drop(LOAD_ID).dtypes, start=1):
+            required = self.properties(table)[_REQUIRED_PROPERTY].split(",")
+            for number, (column, data_type) in enumerate(self.read(table).dtypes, start=1):
                 described.append((table.name, number, column, data_type, column in required))
         schema = "table_name string, column_no int, column_name string, data_type string, required boolean"
         return literal_rows(self.spark, described, schema).join(self.row_counts(tables), "table_name")
@@ -170,7 +175,7 @@ class Warehouse:
         self.create(table)
         versions, own = _versions_of(table), self._own_versions[table.name]
         if not self.has_load(versions, load_id):
-            self.append(versions, rows, load_id)
+            self.write_load(versions, rows, load_id)
             own.append(load_id)
         self.spark.sql(f"ALTER VIEW {self._view_of(table, load_id)}")
         self._drop_partitions(versions, own[:-_VERSIONS_KEPT])

@@ -43,6 +43,8 @@ EVENTS = [
 ]
 ROW_COUNTS = {"events_staging": 8, "songs_staging": 5, "songplays": 8, "users": 4, "songs": 4, "artists": 4, "time": 5}
 
+NUMBERED = Table("numbered", (Field("key", "bigint"), Field("id", "bigint", required=True)), identity="key")
+
 
 @pytest.fixture(scope="module")
 def landing(tmp_path_factory):
@@ -142,6 +144,19 @@ def test_resume_after_a_stop_in_mid_write(warehouse, delivery, stop_before, monk
     etl.resume(warehouse, delivery, "nightly")
 
 
+def test_ids_continue_after_empty_stopped_and_foreign_loads(spark, warehouse, stop_before):
+    def insert_rows(count):
+        return sorted(row.key for row in insert(warehouse, NUMBERED, spark.range(count)).collect())
+
+    assert (insert_rows(2), insert_rows(0), insert_rows(1)) == ([0, 1], [], [2])
+    stop_before(NUMBERED.name)
+    with pytest.raises(InterruptedError):
+        insert_rows(5)
+    assert insert_rows(1) == [3]
+    spark.sql(f"INSERT INTO {warehouse.qualified(NUMBERED)} VALUES (100, 0, 'by-hand')")
+    assert insert_rows(1) == [101]
+
+
 def test_tasks_that_die_in_mid_write_neither_lose_nor_double_rows(spark, warehouse):
     @F.udf("boolean")
     def survives(number):
@@ -149,8 +164,7 @@ def test_tasks_that_die_in_mid_write_neither_lose_nor_double_rows(spark, warehou
             raise InterruptedError
         return True
 
-    table = Table("numbered", (Field("key", "bigint"), Field("id", "bigint", required=True)), identity="key")
-    stored = insert(warehouse, table, spark.range(0, 4000, numPartitions=4).where(survives("id")))
+    stored = insert(warehouse, NUMBERED, spark.range(0, 4000, numPartitions=4).where(survives("id")))
     assert [sorted(column) for column in zip(*tuples(stored), strict=True)] == [list(range(4000))] * 2
 
 

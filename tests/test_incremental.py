@@ -53,16 +53,24 @@ def test_a_delivery_applied_twice_equals_a_rebuild(spark, warehouse, delivery, r
     assert sorted(row[0] for row in fact.elements()) == list(range(fact.total()))
 
 
-def test_an_update_takes_in_what_was_staged_since_a_resumed_run(spark, warehouse, rebuilt):
+def test_an_update_takes_in_what_was_staged_during_and_after_a_resumed_run(spark, warehouse, rebuilt):
     history = made_up.history(spark, OLD_EVENTS, OLD_SONGS)
     etl.resume(warehouse, history, "first", until=SONGPLAYS)
-    etl.resume(warehouse, history, "first")
     etl.stage(warehouse, made_up.history(spark, NEW_EVENTS, []))
+    etl.resume(warehouse, history, "first")
     etl.stage(warehouse, made_up.history(spark, [], NEW_SONGS))
     incremental.update_star(warehouse)
     assert _contents(warehouse) == rebuilt
 
 
+def test_an_update_finishes_a_stopped_first_build(spark, warehouse, delivery, rebuilt, stop_before):
+    stop_before(TIME.name)
+    with pytest.raises(InterruptedError):
+        etl.run(warehouse, made_up.history(spark, OLD_EVENTS, OLD_SONGS))
+    incremental.add_delivery(warehouse, delivery)
+    assert _contents(warehouse) == rebuilt
+
+
 def test_a_reset_forgets_which_files_were_loaded(warehouse, delivery):
     incremental.add_delivery(warehouse, delivery)
     first = _contents(warehouse)
