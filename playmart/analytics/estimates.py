@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import utc_date, week_start
@@ -28,6 +28,10 @@ def _sketch(value: Column | str) -> Column:
     return F.hll_sketch_agg(value, _SKETCH_BITS)
 
 
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+
+
 def listeners_per_artist(history: History) -> DataFrame:
     """Each artist's exact plays and estimated listeners, guests left out."""
     plays = without_guests(weighted_plays(history, "artist_id", "user_id"))
@@ -64,8 +68,7 @@ def heavy_titles(events: DataFrame, share: float = 0.005) -> DataFrame:
     listed, counters = math.ceil(8 / share), math.ceil(3.5 * 8 / share)
     top = F.call_function("approx_top_k", "song", F.lit(listed), F.lit(counters))
     return (
-        songs.withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .groupBy("merge_group")
+        _in_merge_groups(songs)
         .agg(top.alias("top"))
         .select(F.inline("top"))
         .groupBy(F.col("item").alias("song"))
@@ -76,11 +79,11 @@ def heavy_titles(events: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def session_quantiles(events: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
-    """Percentiles of session length, within 0.01 of a point, for sessions with and without a paid event."""
+    """Percentiles of session length, within 0.1 of a point, for sessions with and without a paid event."""
     span = F.coalesce(F.try_subtract(F.max("ts"), F.min("ts")), F.lit(_LONGEST_SPAN))
     paid = F.bool_or(F.col("level").eqNullSafe("paid"))
     sessions = in_sessions(events).groupBy(*SESSION).agg(span.alias("span"), paid.alias("paid"))
-    spans = F.percentile_approx("span", [percentile / 100 for percentile in percentiles], accuracy=10_000)
+    spans = F.percentile_approx("span", [percentile / 100 for percentile in percentiles], accuracy=1000)
     groups = sessions.groupBy("paid").agg(F.count("*").alias("sessions"), spans.alias("spans"))
     named = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "spans")).alias("percentile", "span_ms")
     return groups.select("*", named).select("paid", "percentile", "sessions", "span_ms")
@@ -98,6 +101,7 @@ def dimension_sizes(history: History) -> DataFrame:
     def estimate(rows: DataFrame) -> DataFrame:
         # Hashing skips nulls, so without the flags (null, 'a') and ('a', null) would be one tuple.
         fingerprint = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        return rows.agg(F.hll_sketch_estimate(_sketch(fingerprint)).alias("rows_estimate"))
+        sketches = _in_merge_groups(rows).agg(_sketch(fingerprint).alias("sketch"))
+        return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("rows_estimate"))
 
     return labelled("table_name", {name: estimate(rows) for name, rows in tuples.items()})

@@ -37,14 +37,19 @@ def recommend_songs(history: History, cutoff_ms: int, limit: int = 10) -> DataFr
         members = taste_groups(heard, scratch)
         charts = materialize(_ranked(materialize(_song_scores(heard, members), scratch)), scratch)
 
-        lengths = tally(charts, ["taste"], "songs")
+        lengths = _per_taste(charts, "songs")
         taste = F.when(F.col("songs") >= F.col("heard") + limit, F.col("taste")).otherwise(_EVERYONE)
-        served = members.join(F.broadcast(lengths), "taste").select("user_id", "heard", taste.alias("taste"))
-        picks = _first_unheard_places(heard, served, charts, limit)
+        served = members.join(lengths, "taste").select("user_id", "heard", taste.alias("taste"))
+        picks = _first_unheard_places(heard, materialize(served, scratch), charts, limit)
         songs = lookup_join(materialize(picks, scratch), charts, ["taste", "place"])
         return materialize(songs.select("user_id", "rank", "song_id", "score"))
 
 
+def _per_taste(rows: DataFrame, name: str) -> DataFrame:
+    """A count per taste group, to be broadcast: the number of groups has a fixed limit."""
+    return F.broadcast(tally(rows, ["taste"], name))
+
+
 def _song_scores(heard: DataFrame, members: DataFrame) -> DataFrame:
     """The score of every song in every group that plays it, `_EVERYONE` included."""
     memberships = members.select("user_id", F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste"))
@@ -52,8 +57,7 @@ def _song_scores(heard: DataFrame, members: DataFrame) -> DataFrame:
     overall = tally(heard, ["song_id"], "all_listeners")
     prior = F.col("all_listeners") / tally(members, [], "everyone").scalar() * _PRIOR_LISTENERS
     score = (F.col("listeners") + prior) / (F.col("members") + _PRIOR_LISTENERS)
-    # Here and above, what is broadcast has one row per taste group, and their number is fixed.
-    sized = listeners.join(overall, "song_id").join(F.broadcast(tally(memberships, ["taste"], "members")), "taste")
+    sized = listeners.join(overall, "song_id").join(_per_taste(memberships, "members"), "taste")
     return sized.select("taste", "song_id", score.alias("score"))
 
 

@@ -42,11 +42,11 @@ def taste_groups(heard: DataFrame, scratch: str) -> DataFrame:
         sizes = Counter({group.taste: group.heard for group in totals})
         if sum(group.moved for group in totals) < _SETTLED * sizes.total():
             break
-        members = materialize(_regroup(likes, members.drop("moved"), [sizes[n] for n in range(groups)]), scratch)
+        members = _regroup(likes, members.drop("moved"), [sizes[group] for group in range(groups)], scratch)
     return members.drop("moved")
 
 
-def _regroup(likes: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+def _regroup(likes: DataFrame, members: DataFrame, sizes: list[int], scratch: str) -> DataFrame:
     """Move each listener to the likeliest group. Their own songs are left out, or nobody would ever move."""
 
     def sum_per_group(term: str) -> Column:
@@ -58,16 +58,16 @@ def _regroup(likes: DataFrame, members: DataFrame, sizes: list[int]) -> DataFram
         sum_per_group("if(taste = {group}, songs, 0)").alias("counts"), (F.sum("songs") * blend).alias("prior")
     )
     support = sum_per_group("songs * ln(counts[{group}] - if(taste = {group}, songs, 0) + prior)")
-    fits = lookup_join(placed, artists, ["artist_id"], profile=likes).groupBy(*members.columns)
+    fits = lookup_join(placed, materialize(artists, scratch), ["artist_id"], profile=likes).groupBy(*members.columns)
 
     heard, taste = F.col("heard"), F.col("taste")
     weights = F.lit([size + blend * sum(sizes) for size in sizes])
     others = F.transform(weights, lambda weight, group: weight - F.when(taste == group, heard).otherwise(0))
     likelihoods = F.zip_with("support", others, lambda fit, weight: fit - heard * F.log(weight))
     likeliest = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
-    return (
+    regrouped = (
         fits.agg(support.alias("support"))
         .withColumn("likelihoods", likelihoods)
         .withColumns({"taste": likeliest, "moved": F.when(likeliest != taste, heard).otherwise(0)})
-        .select(*members.columns, "moved")
     )
+    return materialize(regrouped.select(*members.columns, "moved"), scratch)
