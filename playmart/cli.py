@@ -5,16 +5,19 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
-from playmart.model import ALL_TABLES
+from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, USERS
 from playmart.operators.constraints import LoadRefused
 from playmart.plans import etl, incremental, reports, staging, star
+from playmart.quality.integrity import orphan_audit
 from playmart.session import session_builder
+from playmart.sources import layout
 from playmart.sources.raw import Delivery, RawSource, read_files, read_json_paths, scan_lines
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.feeds import staging_feed
@@ -35,6 +38,7 @@ _OPTIONS = {
     "--run-id": {"help": "name the run; the same command then resumes it where it stopped"},
     "--gender": {"default": reports.REPORT_GENDER},
     "--location": {"default": reports.REPORT_LOCATION},
+    "--to": {"required": True, "help": "database for the copies, which must not have them yet"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
 }
@@ -111,6 +115,25 @@ def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return reports.standard_reports(star.StoredStar(warehouse), options.gender, options.location)
 
 
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Count the plays with no or several dimension rows, and the rows that no play uses."""
+    return orphan_audit(star.StoredStar(warehouse))
+
+
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Store the plays joined to their dimensions as `wide_plays`."""
+    warehouse.save("wide_plays", reports.wide_plays(*map(warehouse.read, (SONGPLAYS, USERS, SONGS, ARTISTS))))
+
+
+def _layout(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Copy the staging tables in buckets, and songs and artists in id order, to another database."""
+    copies = Warehouse(warehouse.spark, options.to, options.path)
+    for table in STAGING_TABLES:
+        layout.store_bucketed(copies, table, warehouse.read(table))
+    for table in (SONGS, ARTISTS):
+        layout.store_sorted(copies, table, warehouse.read(table))
+
+
 def _drop(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Drop the seven tables with their data."""
     etl.tear_down(warehouse)
@@ -127,6 +150,9 @@ _JOBS = {
     "stream": (_stream, ("--events", "--mapping", "--checkpoint", "--interval")),
     "counts": (_counts, ()),
     "report": (_report, ("--gender", "--location")),
+    "audit": (_audit, ()),
+    "export": (_export, ()),
+    "layout": (_layout, ("--to",)),
     "drop": (_drop, ()),
 }
 
@@ -160,6 +186,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status. Databases are kept in the Hive metastore, so they outlast it."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
     if options.command == "queries":
         for name, query in dataset_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")

@@ -21,11 +21,12 @@ _SHELF_WIDTH = len("part-000")
 def with_file_position(stored: DataFrame) -> DataFrame:
     """Add `file_no`, `row_no` within the file and `position` overall, all from 0 and without gaps.
 
-    `stored` has to be an unfiltered scan of Parquet files that Spark wrote.
+    `stored` has to be a scan of whole Parquet files that Spark wrote into one folder.
     """
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
     files = tally(placed, ["_file"], "_rows").withColumn("_shelf", F.left("_file", F.lit(_SHELF_WIDTH)))
 
+    # The files and rows before each shelf. The dummy entry gives the map its type when there are no files.
     shelf_starts, file_count, row_count = [F.lit(""), F.array(F.lit(0), F.lit(0))], 0, 0
     for shelf, shelf_files, shelf_rows in sorted(files.groupBy("_shelf").agg(F.count("*"), F.sum("_rows")).collect()):
         shelf_starts += [F.lit(shelf), F.array(F.lit(file_count), F.lit(row_count))]

@@ -63,8 +63,9 @@ def lookup_join(
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join in which `rows` may be skewed.
 
     A lookup that fits is broadcast and `rows` stay where they are. Otherwise both sides are shuffled, with
-    each hot key cut into slices and only that key's lookup rows repeated per slice. Filter `rows` before
-    the join: Spark moves no later filter past the salt.
+    each hot key cut into slices and only that key's lookup rows repeated per slice. A key that is hot in the
+    lookup is split by adaptive execution, since both sides reach the join straight from a shuffle. Filter `rows`
+    before the join: Spark moves no later filter past the salt.
 
     Finding the hot keys takes a pass over the key columns. Where `rows` are costly to compute, give as
     `profile` a cheaper DataFrame with about the same keys. It affects the balance, never the result.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.session import materialize
 
-# Spark cuts no file into splits smaller than this, unless told to.
+# Input below this size seldom makes a task of its own: neither default splits nor Parquet row groups are smaller.
 _SMALLEST_SPLIT = 4 * 2**20
 
 # The least input that pays for a task of its own where rows are costly to process.

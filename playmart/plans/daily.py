@@ -42,4 +42,6 @@ def refresh_days(warehouse: Warehouse, history: History, arrivals: DataFrame | N
         # The calendar has under four million dates, which bounds this broadcast.
         touched = F.broadcast(arrivals.select(event_date().alias("touched")).distinct())
         events = nearby.join(touched, event_date() == F.col("touched"), "semi")
-    warehouse.replace_dates(DAILY_PLAYS, daily_plays(history._replace(events=events)))
+    # The rows are few, but each becomes a file, and one task would create those one after the other.
+    days = daily_plays(history._replace(events=events)).repartition(warehouse.spark.sparkContext.defaultParallelism)
+    warehouse.replace_dates(DAILY_PLAYS, days)

@@ -35,6 +35,7 @@ ARTIST_COLUMNS = {
 TITLE_MATCH = ("title",)
 FULL_MATCH = ("title", "artist_name", "duration")
 
+# The fact's columns that come from the catalog.
 _IDS = ("song_id", "artist_id")
 
 # What a report may filter or group plays by, besides the song and the artist.

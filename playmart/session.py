@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the INT96 default, this encoding has the statistics that time filters skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default of 4 MB would give a task only 32 song files, of a few hundred bytes each.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.model import EVENTS_STAGING, SONGS_STAGING
+from playmart.operators.sizing import estimated_bytes
 from playmart.schema import Table
 
 _TOP_LEVEL_PATH = re.compile(r"\$\['([^']*)'\]")
 
 _FILE_COLUMNS = ("_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS body")
 
+# Some thousands of song files. Opening them is what takes the time.
+_SMALL_FILE_BYTES_PER_TASK = 2**20
+
 
 def read_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One row per file under a prefix, at any depth. Spark packs small files into tasks, and skips empty ones."""
+    """One row per file under a prefix, at any depth, with many files to a task. Spark skips files of no bytes."""
     files = spark.read.text(prefix, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(*_FILE_COLUMNS, "bigint(1) AS line_no")
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _SMALL_FILE_BYTES_PER_TASK)
+    return files.selectExpr(*_FILE_COLUMNS, "bigint(1) AS line_no").coalesce(tasks)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, prefix: str) -> DataFrame:

@@ -9,6 +9,7 @@ It is as durable as the session's catalog. A database takes one writing job per
 from __future__ import annotations
 
 import datetime
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -20,6 +21,8 @@ from playmart.operators.frames import literal_rows, row_counts
 from playmart.schema import Table
 from playmart.session import scratch_path
 
+logger = logging.getLogger(__name__)
+
 LOAD_ID = "load_id"
 
 # Spark forgets NOT NULL on a Parquet table, so the rule is also kept as a table property.
@@ -151,6 +154,7 @@ class Warehouse:
         partition = _partition(table, load_id)
         change = f"{partition} SET" if self.has_load(table, load_id) else f"ADD {partition}"
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {_quoted(folder)}")
+        logger.info("published %s in %s.%s", load_id, self.database, table.name)
 
     def write_load(self, table: Table, rows: DataFrame, load_id: str) -> None:
         """Store rows as one load, in place of whatever an earlier attempt stored under that id."""

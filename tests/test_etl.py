@@ -257,6 +257,16 @@ def test_command_line_life_cycle(spark, landing, tmp_path, capsys):
     assert not any(map(warehouse.exists, ALL_TABLES))
 
 
+def test_command_line_audit_export_and_layout(spark, built, capsys):
+    assert cli.main(["audit", built.database], spark) == 0
+    assert "|users|0|4|0|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main(["export", built.database], spark) == 0
+    assert spark.table(f"{built.database}.wide_plays").count() == 22
+    assert cli.main(["layout", built.database, "--to", "copies"], spark) == 0
+    copied = [table for table in ALL_TABLES if table.sort_key]
+    assert all(bag(Warehouse(spark, "copies").read(table)) == bag(built.read(table)) for table in copied)
+
+
 def test_command_line_query(spark, odd_dir, tmp_path, capsys):
     assert cli.main(["queries"]) == 0
     assert "weekly_song_chart" in capsys.readouterr().out

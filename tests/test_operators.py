@@ -76,11 +76,13 @@ def test_identity_is_gapless_over_many_files_of_equal_rows(spark, monkeypatch, b
     assert sorted(tuples(numbered)) == [(5 + 2 * n, "same") for n in range(580)]
 
 
-def test_identity_does_not_depend_on_how_files_are_split(spark, configure):
-    stored = materialize(spark.range(0, 3000, numPartitions=5).toDF("value"))
-    first = bag(identity.with_identity(stored, "id"))
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    assert bag(identity.with_identity(stored, "id")) == first
+def test_identity_does_not_depend_on_how_files_are_split(spark, configure, tmp_path):
+    spark.range(0, 3000, numPartitions=2).write.option("parquet.block.size", 1000).parquet(str(tmp_path / "rows"))
+    for split_bytes, fewest_tasks in (("128m", 1), ("1000", 8)):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        numbered = identity.with_identity(spark.read.parquet(str(tmp_path / "rows")), "number")
+        assert len(bag(numbered.select(F.spark_partition_id()))) >= fewest_tasks
+        assert sorted(tuples(numbered)) == [(n, n) for n in range(3000)]
 
 
 @pytest.mark.parametrize(("name", "message"), [(None, "people.name: null_value"), ("Anna", "people.name: too_long")])
