@@ -3,57 +3,90 @@
 Cut a text into d + 1 segments. Any d edits leave one of them intact, close to its old place. So only texts
 that share such a segment need comparing, and an equi-join finds those (Li, Deng, Wang and Feng, "Pass-Join:
 a partition-based method for similarity joins", 2011).
+
+A segment like "Symphony No." can be shared by a crowd. Taking it out of two texts leaves them within d edits,
+so a crowd is split by applying the same step to what remains of its texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import quotient
+from playmart.operators.frames import tally, union_all
 from playmart.operators.joins import lookup_join
+from playmart.session import materialize
 
-
-def _signature(text: Column, length: Column, index: Column, shift: Column, segments: int) -> Column:
-    """A hash of what `text` holds `shift` places after segment `index` of a text of `length`."""
-    start, end = quotient(length * index, segments), quotient(length * (index + 1), segments)
-    return F.xxhash64(length, index, F.substr(text, (start + shift + 1).cast("int"), (end - start).cast("int")))
+# A bucket with more texts than this is split again, which keeps the comparisons linear in the input.
+CROWD = 64
 
 
-def _probes(max_distance: int) -> Column:
-    """Each (growth, index, shift) at which an intact segment has to be looked for.
+def edit_distance_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_text: str,
+    right_text: str,
+    max_distance: int,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """The distinct pairs of rows with equal keys whose texts lie within `max_distance`, with their `distance`.
 
-    Some intact segment has at most `index` edits before it and at most `max_distance - index` after it.
+    The distance counts insertions, deletions and substitutions of single code points. `crowd` affects the cost
+    but not the result.
     """
-    span = range(-max_distance, max_distance + 1)
-    return F.array(
-        *(
-            F.struct(F.lit(growth).alias("_growth"), F.lit(index).alias("_index"), F.lit(shift).alias("_shift"))
-            for growth in span
-            for index in range(max_distance + 1)
-            for shift in span
-            if abs(shift) <= index and abs(growth - shift) <= max_distance - index
-        )
-    )
+    segments, bucket = max_distance + 1, [*keys, "_bucket"]
+    sought = materialize(left.withColumns({"_bucket": F.lit(0), "_rest": F.col(left_text)}))
+    known = materialize(right.withColumns({"_bucket": F.lit(0), "_rest": F.col(right_text)}))
+    candidates = []
+    while True:
+        probes = _cut_out(sought, _places_to_probe(max_distance), segments)
+        index = _cut_out(known, [(0, segment, 0) for segment in range(segments)], segments)
+        # What remains of a shorter text is within reach of nearly anything, so cutting on would spare nothing.
+        sizes = tally(index.where(F.length("_rest") >= segments), bucket, "texts")
+        crowded = materialize(sizes.where(F.col("texts") > crowd).select(*bucket))
+        candidates.append(lookup_join(lookup_join(probes, crowded, bucket, "anti"), index.drop("_rest"), bucket))
+        if crowded.isEmpty():
+            break
+        sought, known = (materialize(lookup_join(side, crowded, bucket, "semi").distinct()) for side in (probes, index))
+
+    # Given a threshold, levenshtein gives up early and returns -1.
+    measured = union_all(candidates).withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+    return measured.where("distance >= 0").drop("_bucket", "_rest").distinct()
 
 
-def edit_distance_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str, max_distance: int
-) -> DataFrame:
-    """The distinct pairs of rows with equal keys whose texts lie within `max_distance`, with their `distance`.
+def _places_to_probe(max_distance: int) -> list[tuple[int, int, int]]:
+    """Each (growth in length, segment, shift) at which an intact segment has to be looked for.
 
-    The distance counts insertions, deletions and substitutions of single code points.
+    Some intact segment number n has at most n edits before it, and at most `max_distance` - n after it.
     """
-    segments, index = max_distance + 1, F.col("_index")
-    sought, known = F.col(left_text), F.col(right_text)
-    indexed = right.withColumn("_index", F.explode(F.lit(list(range(segments))))).select(
-        *right.columns, _signature(known, F.length(known), index, F.lit(0), segments).alias("_signature")
+    span = range(-max_distance, max_distance + 1)
+    return [
+        (growth, segment, shift)
+        for growth in span
+        for segment in range(max_distance + 1)
+        for shift in span
+        if abs(shift) <= segment and abs(growth - shift) <= max_distance - segment
+    ]
+
+
+def _cut_out(texts: DataFrame, places: Sequence[tuple[int, int, int]], segments: int) -> DataFrame:
+    """One row per text and place, with the segment found there moved out of `_rest` and hashed into `_bucket`."""
+    rest, place, start, end = map(F.col, ("_rest", "_place", "_start", "_end"))
+    length, segment, shift = F.col("_size") - place[0], place[1], place[2]
+    borders = (quotient(length * border, segments).cast("int") + shift for border in (segment, segment + 1))
+    moved = {
+        "_bucket": F.xxhash64("_bucket", length, segment, F.substr(rest, start + 1, end - start)),
+        "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
+    }
+    return (
+        texts.withColumn("_size", F.length(rest))
+        .withColumn("_place", F.explode(F.lit([list(each) for each in places])))
+        .withColumns(dict(zip(("_start", "_end"), borders, strict=True)))
+        .where("0 <= _start AND _start <= _end AND _end <= _size")
+        .withColumns(moved)
+        .select(*texts.columns)
     )
-    probe = _signature(sought, F.length(sought) - F.col("_growth"), index, F.col("_shift"), segments)
-    probing = left.select("*", F.inline(_probes(max_distance))).select(*left.columns, probe.alias("_signature"))
-    candidates = lookup_join(probing, indexed, [*keys, "_signature"]).drop("_signature")
-    # Given a threshold, levenshtein gives up early and returns -1.
-    measured = candidates.withColumn("distance", F.levenshtein(sought, known, max_distance))
-    return measured.where("distance >= 0").distinct()

@@ -72,13 +72,17 @@ def unmatched_songs(history: History) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
+    return _without_title(played, history)
+
+
+def _without_title(played: DataFrame, history: History) -> DataFrame:
     titles = history.catalog.select(F.col("title").alias("song")).distinct()
     return lookup_join(played, titles, ["song"], "anti", profile=history.events).select(*played.columns)
 
 
 def near_matches(history: History, max_distance: int = 2) -> DataFrame:
     """For each unmatched song, the same artist's closest catalog title, ignoring case and outer spaces."""
-    sought = filled(unmatched_songs(history), "artist").select("artist", "song", "events")
+    sought = _without_title(tally(filled(history.events, "artist", "song"), ["artist", "song"], "events"), history)
     songs = filled(history.catalog, "title", "song_id").withColumnRenamed("artist_name", "artist")
     known = songs.select("artist", "song_id", "title", fold(F.col("title")).alias("known"))
     # Titles that fold alike are equally far from everything, so only the one that would win a tie is kept.

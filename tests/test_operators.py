@@ -142,16 +142,26 @@ def _edit_distance(one, other):
     return costs[-1]
 
 
+@pytest.mark.parametrize("crowd", [0, 64])
 @pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_edit_distance_join_misses_no_pair(spark, max_distance):
+def test_edit_distance_join_misses_no_pair(spark, max_distance, crowd):
     chance = random.Random(7)
     texts = {(chance.randrange(2), "".join(chance.choices("aé\U0001f3b5", k=chance.randrange(10)))) for _ in range(300)}
     left, right = (literal_rows(spark, texts, f"key int, {name} string") for name in ("one", "other"))
     pairs = [(key, a, b, _edit_distance(a, b)) for key, a in texts for other_key, b in texts if key == other_key]
-    joined = edit_distance_join(left, right, ["key"], "one", "other", max_distance)
+    joined = edit_distance_join(left, right, ["key"], "one", "other", max_distance, crowd)
     assert bag(joined) == bag([pair for pair in pairs if pair[3] <= max_distance])
 
 
+def test_texts_that_share_most_of_their_wording_are_not_all_compared(spark):
+    """Each of the two shared segments alone would bring 2.5 billion pairs together."""
+    title = "'Live session ' || left(md5(string(id)), 12) || ' (remastered)'"
+    titles = spark.range(50_000).selectExpr("0", title)
+    misspelled = titles.toDF("key", "one").withColumn("one", F.overlay("one", F.lit("?"), 20))
+    joined = edit_distance_join(misspelled, titles.toDF("key", "other"), ["key"], "one", "other", 2)
+    assert bag(joined.select("distance")) == {(1,): 50_000}
+
+
 def test_components_of_long_chains_rings_and_stars(spark):
     nodes = random.Random(8).sample(range(1000), 300)
     chain, ring, star = nodes[:200], nodes[200:230], nodes[230:]

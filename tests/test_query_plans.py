@@ -16,7 +16,7 @@ from playmart.sources.records import valid_records
 
 QUERIES = dataset_queries()
 
-# Queries that store nothing, so that the plan of the result is the plan of the whole job.
+# Queries whose result carries the plan of their main work, rather than that of reading a stored table.
 ONE_PLAN = """
     active_listeners approx_dimension_sizes approx_heavy_titles approx_listeners_per_artist approx_session_quantiles
     artist_audience dim_artists_one_per_id dim_users_latest dimension_key_conflicts fact_songplays_full_match
