@@ -99,10 +99,11 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Stage log files as they land."""
+    """Stage log files as they land, except those that an earlier load has staged."""
     lines = scan_lines(file_stream(warehouse.spark), options.events)
     source = RawSource.of_events(lines, read_json_paths(warehouse.spark, options.mapping))
-    staging_feed(warehouse, source).start(options.checkpoint, options.interval).awaitTermination()
+    feed = staging_feed(warehouse, source, skip_loaded_files=True)
+    feed.start(options.checkpoint, options.interval).awaitTermination()
 
 
 def _counts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

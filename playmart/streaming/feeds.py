@@ -12,7 +12,7 @@ from playmart.plans import dimensions, star
 from playmart.plans.etl import DEFAULT_RULES, Rules
 from playmart.plans.incremental import add_unseen_seconds
 from playmart.plans.inserts import insert
-from playmart.plans.staging import load_source
+from playmart.plans.staging import load_source, without_loaded_files
 from playmart.schema import Table
 from playmart.session import materialize, scratch_folder
 from playmart.sources.raw import RawSource, with_read_order
@@ -22,12 +22,17 @@ from playmart.streaming.runner import StreamJob
 UNIQUE_EVENTS = Table("unique_events", EVENTS_STAGING.fields)
 
 
-def staging_feed(warehouse: Warehouse, source: RawSource) -> StreamJob:
-    """Append the valid records of a source whose bodies are a stream to its staging table; quarantine the rest."""
+def staging_feed(warehouse: Warehouse, source: RawSource, skip_loaded_files: bool = False) -> StreamJob:
+    """Append the valid records of a source whose bodies are a stream to its staging table; quarantine the rest.
+
+    `skip_loaded_files` lets the stream take over a prefix from batch loads. Each file must then come in one batch,
+    as it does from `scan_lines`.
+    """
     warehouse.create(source.table)
 
     def load(bodies: DataFrame, load_id: str) -> None:
-        load_source(warehouse, source.with_bodies(with_read_order(bodies)), load_id)
+        batch = source.with_bodies(with_read_order(bodies))
+        load_source(warehouse, without_loaded_files(warehouse, batch) if skip_loaded_files else batch, load_id)
 
     return StreamJob(source.bodies, load)
 

@@ -12,8 +12,9 @@ from playmart.functions.dates import HOUR_MS, MINUTE_MS
 from playmart.model import EVENTS_STAGING, SONGPLAYS, TIME
 from playmart.plans.dimensions import CURRENT_USERS
 from playmart.plans.sql import UNNUMBERED_SONGPLAYS
-from playmart.plans.staging import LOAD_ERRORS
+from playmart.plans.staging import LOAD_ERRORS, load_source
 from playmart.sources.dataset import read_catalog
+from playmart.sources.raw import RawSource, read_lines
 from playmart.streaming import boards, feeds, spells, sql
 from playmart.streaming.runner import StreamJob, file_stream
 from tests.comparing import assert_matches_sql, tuples
@@ -94,11 +95,12 @@ def test_a_late_event_joins_two_spells_across_a_week_border(warehouse, events, i
 
 
 def test_log_files_are_staged_as_they_land(spark, warehouse, tmp_path, inbox, checkpoint, stop_before):
-    warehouse.create_database()
     write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": EVENT_PATHS})})
     command = ["stream", warehouse.database, "--events", str(inbox), "--checkpoint", checkpoint]
     command += ["--mapping", str(tmp_path / "paths.json")]
 
+    write_files(inbox, {"loaded_before.json": '{"ts":0}'})
+    load_source(warehouse, RawSource.of_events(read_lines(spark, str(inbox)), EVENT_PATHS))
     write_files(inbox, {"01/a.json": '{"ts":1}\n\n{"ts":1}\n'})
     cli.main(command, spark)
     # The cut-off line is made up for the test.
@@ -108,5 +110,5 @@ def test_log_files_are_staged_as_they_land(spark, warehouse, tmp_path, inbox, ch
         cli.main(command, spark)
     cli.main(command, spark)
 
-    assert sorted(row.ts for row in warehouse.read(EVENTS_STAGING).collect()) == [1, 1, 2]
+    assert sorted(row.ts for row in warehouse.read(EVENTS_STAGING).collect()) == [0, 1, 1, 2]
     assert tuples(warehouse.read(LOAD_ERRORS).select("line_no", "fault", "body")) == [(2, "malformed", '{"ts":')]
