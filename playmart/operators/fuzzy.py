@@ -1,11 +1,12 @@
 """An exact join on edit distance that does not compare all pairs.
 
-Cut a text into d + 1 segments. Any d edits leave one of them intact, close to its old place. So only texts
-that share such a segment need comparing, and an equi-join finds those (Li, Deng, Wang and Feng, "Pass-Join:
-a partition-based method for similarity joins", 2011).
+Texts are compared only within buckets of bounded size, and a crowded bucket is split without losing a match.
+Cut a text into d + 1 segments: any d edits leave one of them intact, close to its old place, so only texts that
+share such a segment need meet (Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity
+joins", 2011).
 
-A segment like "Symphony No." can be shared by a crowd. Taking it out of two texts leaves them within d edits,
-so a crowd is split by applying the same step to what remains of its texts.
+A segment like "Symphony No." can itself be shared by a crowd. Taking it out of two texts leaves them within d
+edits, so the same step is then applied to what remains.
 """
 
 from __future__ import annotations
@@ -43,15 +44,15 @@ def edit_distance_join(
     known = materialize(right.withColumns({"_bucket": F.lit(0), "_rest": F.col(right_text)}))
     candidates = []
     while True:
-        probes = _cut_out(sought, _places_to_probe(max_distance), segments)
-        index = _cut_out(known, [(0, segment, 0) for segment in range(segments)], segments)
         # What remains of a shorter text is within reach of nearly anything, so cutting on would spare nothing.
-        sizes = tally(index.where(F.length("_rest") >= segments), bucket, "texts")
+        sizes = tally(known.where(F.length("_rest") >= segments), bucket, "texts")
         crowded = materialize(sizes.where(F.col("texts") > crowd).select(*bucket))
-        candidates.append(lookup_join(lookup_join(probes, crowded, bucket, "anti"), index.drop("_rest"), bucket))
+        candidates.append(lookup_join(lookup_join(sought, crowded, bucket, "anti"), known.drop("_rest"), bucket))
         if crowded.isEmpty():
             break
-        sought, known = (materialize(lookup_join(side, crowded, bucket, "semi").distinct()) for side in (probes, index))
+        sought, known = (materialize(lookup_join(side, crowded, bucket, "semi").distinct()) for side in (sought, known))
+        sought = _cut_out(sought, _places_to_probe(max_distance), segments)
+        known = _cut_out(known, [(0, segment, 0) for segment in range(segments)], segments)
 
     # Given a threshold, levenshtein gives up early and returns -1.
     measured = union_all(candidates).withColumn("distance", F.levenshtein(left_text, right_text, max_distance))

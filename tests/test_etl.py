@@ -202,6 +202,7 @@ def test_strict_failures_name_the_table_and_column(spark, warehouse):
 
 @pytest.fixture
 def spoiled_logs(spark):
+    """Two log files; the broken line is made up for the test."""
     return raw_events(spark, {"clean": ['{"ts":1}', '{"ts":1}'], "spoiled": ['{"ts":2}', "", '{"ts":"soon"}']})
 
 
@@ -214,6 +215,7 @@ def test_faulty_records_are_quarantined_with_their_text(warehouse, spoiled_logs,
 
 def test_errors_in_a_split_file_keep_their_line_numbers(spark, warehouse, tmp_path, configure, no_broadcast):
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    # Every hundredth line is broken on purpose, and holds its own number.
     lines = [str(number) if number % 100 == 0 else '{"ts":1}' for number in range(1, 2001)]
     source = RawSource.of_events(read_lines(spark, made_up.write_files(tmp_path, {"a": "\n".join(lines)})), EVENT_PATHS)
     staging.load_source(warehouse, staging.without_loaded_files(warehouse, source))
