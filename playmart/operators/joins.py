@@ -37,7 +37,8 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], profile: DataFrame | None = None):
         # Equal keys of different types would hash differently, so every side is hashed in the types of `rows`.
-        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        fields = rows.schema.toNullable()
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(fields[key].dataType) for key in keys))
         self.hot = hot_keys(rows if profile is None else profile, self._key_hash)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ class StreamJob:
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, str], object]
+    output_mode: str = "append"
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as '1 minute'; or, without one, until the input is used up."""
@@ -42,7 +43,8 @@ class StreamJob:
             apply_batch(batch, f"stream-{query_id}-{batch_no}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.stream.writeStream.foreachBatch(deliver).trigger(**trigger).start(checkpointLocation=checkpoint)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(deliver)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
         """Process all that has arrived since the checkpoint, then return."""

@@ -11,16 +11,13 @@ import pyarrow
 import pytest
 from pyspark.sql import DataFrame
 
-from playmart.sources.dataset import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
