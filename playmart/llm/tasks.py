@@ -1,0 +1,92 @@
+"""What the operators share whose tasks work on Arrow batches."""
+
+from __future__ import annotations
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.llm.expressions import bytes_or_empty
+from playmart.session import scratch_path
+from playmart.storage import StoredPath
+
+Batches = Iterable[pa.RecordBatch]
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package on executors that do not have it installed."""
+    context = spark.sparkContext
+    if context in _supplied_contexts or not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in _PACKAGE.rglob("*.py"):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    name = f"{scratch_path(spark, _PACKAGE.name)}.zip"
+    StoredPath(spark, name).write_new(content.getvalue())
+    context.addPyFile(name)
+    _supplied_contexts.add(context)
+
+
+def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
+    """Run `work(batches, **arguments)` over each partition."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: work(batches, **arguments), schema)
+
+
+def id_and_bytes(docs: DataFrame) -> DataFrame:
+    """Just `doc_id`, and `text` as UTF-8 bytes, with a null text as an empty one."""
+    return docs.select(F.col("doc_id").cast("long"), bytes_or_empty().alias("text"))
+
+
+def text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def ranges_of_size(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges whose sizes add up to about `target`, exceeding it by one item at most."""
+    filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // target
+    return pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(sizes)])
+
+
+def slices(batches: Batches, target_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about so much `text`, which bounds the memory that working on one takes."""
+    for batch in batches:
+        for first, stop in ranges_of_size(pc.binary_length(batch["text"]).to_numpy(), target_bytes):
+            yield batch.slice(first, stop - first)
+
+
+def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Where each of some consecutive items starts, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def spread_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All indices of the ranges [start, start + size), one range after the other."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary array without nulls, not copied, and the offsets of its values in them."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return data, (offsets - offsets[0]).astype(np.int64)
+
+
+def binary_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
