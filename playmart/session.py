@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.storage import OwnFolder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Set within a `scratch_scope`. As a session setting it also reaches the scope's threads and streams.
+_SCOPE_SETTING = "playmart.scratch"
+
 # No result depends on these; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,6 +39,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_making_run_folder = threading.Lock()
+_run_folders: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
 
 def session_builder(app_name: str = "playmart") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and catalog are left to the caller."""
@@ -68,22 +80,48 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """This run's own part of the shared folder. It is made on first use, and removed when the process ends."""
+    with _making_run_folder:
+        if spark.sparkContext not in _run_folders:
+            made = OwnFolder(spark, shared_folder(spark), "playmart")
+            atexit.register(_remove_if_reachable, made)
+            _run_folders[spark.sparkContext] = made.path
+        return _run_folders[spark.sparkContext]
+
+
+def _remove_if_reachable(folder: OwnFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return spark.conf.get(_SCOPE_SETTING, None) or run_folder(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used before. It lasts as long as the present `scratch_scope`, or else the run."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder for intermediate files, and remove that folder again on leaving."""
-    folder = scratch_path(spark, purpose)
-    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = made.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(made)
+    made = OwnFolder(spark, _scratch_root(spark), purpose)
     try:
-        yield folder
+        yield made.path
     finally:
-        file_system.delete(made, True)
+        made.remove()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own the scratch files behind all results that the session makes in the block, and release them on leaving.
+
+    A long-lived session wraps each query in one, together with the action that uses up its result.
+    """
+    with scratch_folder(spark, "scope") as folder, configured(spark, {_SCOPE_SETTING: folder}):
+        yield
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

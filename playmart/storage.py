@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,16 @@ class StoredPath:
 
     def names(self) -> list[str]:
         """What a folder holds; nothing if it is not there."""
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)] if self.exists() else []
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def matches(self) -> list[str]:
+        """The paths that fit this one, read as a pattern."""
+        return [entry.getPath().toString() for entry in self._file_system.globStatus(self._path) or []]
+
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def read(self) -> bytes:
         stream = self._file_system.open(self._path)
@@ -49,3 +59,20 @@ class StoredPath:
         self._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
+
+
+class OwnFolder:
+    """A folder that this object makes, under a name never used before, and that therefore it alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark, self.path = spark, f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._made = StoredPath(spark, self.path)
+        self._made._file_system.mkdirs(self._made._path)
+
+    def remove(self, keep: Iterable[str] = ()) -> None:
+        """Remove the folder; or, if some of the paths to `keep` lie in it, those of its entries that hold none."""
+        inside = f"{self.path}/"
+        kept = {path.removeprefix(inside).partition("/")[0] for path in keep if path.startswith(inside)}
+        entries = (StoredPath(self._spark, inside + name) for name in self._made.names() if name not in kept)
+        for entry in entries if kept else [self._made]:
+            entry._file_system.delete(entry._path, True)
