@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import HOUR_MS, WEEK_MS, quotient
+from playmart.functions.dates import DAY_MS, HOUR_MS, WEEK_MS, period_number, quotient
 from playmart.operators.frames import union_all
 from playmart.plans.star import weighted_plays
 from playmart.sources.dataset import History
@@ -15,7 +15,8 @@ def hourly_forecast(history: History, cutoff_ms: int, weeks: int = 4) -> DataFra
     """The 168 hours from the cutoff, each with its `actual` plays and a `forecast` from earlier plays alone.
 
     An hour's forecast is the usual total of its day of the week times the hour's usual share of a day. That
-    takes 31 numbers from the data rather than 168, and so follows less of the noise.
+    takes 31 numbers from the data rather than 168, and so follows less of the noise. It looks back so many
+    `weeks`; if the plays begin later than that, each day of the week is averaged over the times it has come since.
     """
     since_cutoff, hour = F.col("ts") - cutoff_ms, F.col("hour")
     events = history.events.where(F.col("ts").between(cutoff_ms - weeks * WEEK_MS, cutoff_ms + WEEK_MS - 1))
@@ -26,9 +27,13 @@ def hourly_forecast(history: History, cutoff_ms: int, weeks: int = 4) -> DataFra
         .groupBy("hour")
         .agg(
             F.sum(F.when(since_cutoff >= 0, F.col("plays")).otherwise(0)).alias("actual"),
-            (F.sum(F.when(since_cutoff < 0, F.col("plays")).otherwise(0)) / weeks).alias("usual"),
+            F.sum(F.when(since_cutoff < 0, F.col("plays")).otherwise(0)).alias("earlier"),
+            F.min(F.when(since_cutoff < 0, period_number(since_cutoff, DAY_MS))).alias("first_day"),
         )
     )
+    first_day = hours.agg(F.min("first_day")).scalar()
+    times_seen = F.greatest(F.floor((quotient(hour, 24) - first_day) / 7), F.lit(1))
+    hours = hours.withColumn("usual", F.col("earlier") / times_seen)
     same_day, same_time = Window.partitionBy(quotient(hour, 24)), Window.partitionBy(hour % 24)
     share_of_day = F.try_divide(F.sum("usual").over(same_time), F.sum("day_total").over(same_time))
     return hours.withColumn("day_total", F.sum("usual").over(same_day)).select(

@@ -6,6 +6,8 @@ same question at earlier moments, whose four weeks were over by the cutoff.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -18,25 +20,28 @@ from playmart.session import materialize
 PERIOD_DAYS = 28
 
 # The moments to learn from, in days relative to the cutoff. None may be later than -PERIOD_DAYS.
-_TRAINING_MOMENTS = (-28, -42, -56)
+# Features reach two periods back from each, so by default the models see the last 112 days.
+TRAINING_MOMENTS = (-28, -42, -56)
 
 _TELLING_PAGES = ("Upgrade", "Downgrade", "Error", "Help", "Settings")
 
 
-def churn_scores(events: DataFrame, cutoff_ms: int) -> DataFrame:
+def churn_scores(events: DataFrame, cutoff_ms: int, moments: Sequence[int] = TRAINING_MOMENTS) -> DataFrame:
     """For each user active in the period before the cutoff: whether they then `churned`, and the chance of it."""
-    return _scored(_snapshots(events, cutoff_ms), F.col("later_events") == 0, "churned")
+    return _scored(_snapshots(events, cutoff_ms, moments), F.col("later_events") == 0, "churned")
 
 
-def upgrade_scores(events: DataFrame, cutoff_ms: int) -> DataFrame:
+def upgrade_scores(events: DataFrame, cutoff_ms: int, moments: Sequence[int] = TRAINING_MOMENTS) -> DataFrame:
     """For each user who was only free in that period: whether they then `upgraded`, and the chance of it."""
-    free_users = _snapshots(events, cutoff_ms).where("free > 0 AND paid = 0")
+    free_users = _snapshots(events, cutoff_ms, moments).where("free > 0 AND paid = 0")
     return _scored(free_users, F.col("later_paid") > 0, "upgraded")
 
 
-def _snapshots(events: DataFrame, cutoff_ms: int) -> DataFrame:
+def _snapshots(events: DataFrame, cutoff_ms: int, moments: Sequence[int]) -> DataFrame:
     """One row per `moment` and user active in the period before it: `features`, and the period after it."""
-    first_day = min(_TRAINING_MOMENTS) - 2 * PERIOD_DAYS
+    if max(moments) > -PERIOD_DAYS:
+        raise ValueError(f"a moment to learn from lies at least {PERIOD_DAYS} days before the cutoff")
+    first_day = min(moments) - 2 * PERIOD_DAYS
     in_reach = F.col("ts").between(cutoff_ms + first_day * DAY_MS, cutoff_ms + PERIOD_DAYS * DAY_MS - 1)
     daily = (
         of_known_users(events.where(in_reach))
@@ -62,7 +67,7 @@ def _snapshots(events: DataFrame, cutoff_ms: int) -> DataFrame:
     ]
     last_seen, paid_share = F.max(F.when(before, day)), F.try_divide(total("paid", before), total("events", before))
     return (
-        daily.withColumn("moment", F.explode(F.lit([0, *_TRAINING_MOMENTS])))
+        daily.withColumn("moment", F.explode(F.lit([0, *moments])))
         .groupBy("user_id", "moment")
         .agg(
             F.array(*map(F.log1p, counts), last_seen, paid_share).alias("features"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.learning import embeddings, forecast, propensity, recommendations, segments
+from playmart.learning.propensity import TRAINING_MOMENTS
 from playmart.sources.dataset import read_events, read_history
 from playmart.sources.warehouse import Warehouse
 
@@ -19,14 +22,21 @@ def song_recommendations(spark: SparkSession, data_dir: str, cutoff_ms: int = MO
     return Warehouse.scratch(spark).save("song_recommendations", picks)
 
 
-def churn_scores(spark: SparkSession, data_dir: str, cutoff_ms: int = MODEL_CUTOFF_MS) -> DataFrame:
-    """Each recently active user's chance of staying away for the next four weeks."""
-    return propensity.churn_scores(read_events(spark, data_dir), cutoff_ms)
+def churn_scores(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = MODEL_CUTOFF_MS, moments: Sequence[int] = TRAINING_MOMENTS
+) -> DataFrame:
+    """Each recently active user's chance of staying away for the next four weeks.
+
+    `moments` are the days, counted from the cutoff, whose outcomes the model learns from.
+    """
+    return propensity.churn_scores(read_events(spark, data_dir), cutoff_ms, moments)
 
 
-def upgrade_scores(spark: SparkSession, data_dir: str, cutoff_ms: int = MODEL_CUTOFF_MS) -> DataFrame:
-    """Each free user's chance of turning to the paid level within four weeks."""
-    return propensity.upgrade_scores(read_events(spark, data_dir), cutoff_ms)
+def upgrade_scores(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = MODEL_CUTOFF_MS, moments: Sequence[int] = TRAINING_MOMENTS
+) -> DataFrame:
+    """Each free user's chance of turning to the paid level within four weeks; `moments` as for churn."""
+    return propensity.upgrade_scores(read_events(spark, data_dir), cutoff_ms, moments)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +44,11 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.listener_segments(read_events(spark, data_dir))
 
 
-def hourly_play_forecast(spark: SparkSession, data_dir: str, cutoff_ms: int = FORECAST_CUTOFF_MS) -> DataFrame:
-    """A week of hourly plays, forecast for capacity planning, beside what then happened."""
-    return forecast.hourly_forecast(read_history(spark, data_dir), cutoff_ms)
+def hourly_play_forecast(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = FORECAST_CUTOFF_MS, weeks: int = 4
+) -> DataFrame:
+    """A week of hourly plays, forecast from so many `weeks` before it, beside what then happened."""
+    return forecast.hourly_forecast(read_history(spark, data_dir), cutoff_ms, weeks)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

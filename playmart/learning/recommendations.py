@@ -1,12 +1,16 @@
-"""Song recommendations: the best songs on the chart of a listener's taste group that they have not heard."""
+"""Song recommendations: what the other fans of a listener's favourite artists play.
+
+The model grows with the data, by one chart per artist, and is the same at every size. A listener's candidates come
+from the charts of their own artists, so no step scores all listeners against all songs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.learning.tastes import MIN_LISTENERS_PER_GROUP, taste_groups
-from playmart.operators.frames import tally
+from playmart.learning.tastes import fan_charts, favourite_artists
+from playmart.operators.frames import tally, union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_sequence_number
@@ -15,68 +19,52 @@ from playmart.plans.star import weighted_plays
 from playmart.session import materialize, scratch_folder
 from playmart.sources.dataset import History
 
-# The group of all listeners. Its chart holds every song, and serves those whose own group has too little.
-_EVERYONE = -1
-
-# Each group is credited with this many more listeners of average taste, which steadies small groups.
-_PRIOR_LISTENERS = MIN_LISTENERS_PER_GROUP / 2
-
-# Songs of equal score are ordered by this many bits of their hash, so that the long tail is ranked in parallel.
+# Equally popular songs are ordered by this many bits of their hash, so that the long tail is ranked in parallel.
 _TIE_BITS = 6
 
 
-def recommend_songs(history: History, cutoff_ms: int, limit: int = 10) -> DataFrame:
+def recommend_songs(
+    history: History, cutoff_ms: int, limit: int = 10, artists: int = 10, chart_length: int = 60
+) -> DataFrame:
     """For each listener before the cutoff, `limit` songs that others had played by then and they had not.
 
-    `score` estimates the share of similar listeners who play the song.
+    A taste is made of so many `artists`, each with a chart of `chart_length` songs. `score` estimates the share of
+    like-minded listeners who play the song. Popular songs, with score 0, only fill up a list that is too short.
     """
     known = history._replace(events=history.events.where(F.col("ts") < cutoff_ms))
     plays = without_guests(weighted_plays(known, "user_id", "song_id", "artist_id"))
     with scratch_folder(plays.sparkSession, "recommendations") as scratch:
         heard = materialize(plays.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")), scratch)
-        members = taste_groups(heard, scratch)
-        charts = materialize(_ranked(materialize(_song_scores(heard, members), scratch)), scratch)
-
-        lengths = _per_taste(charts, "songs")
-        taste = F.when(F.col("songs") >= F.col("heard") + limit, F.col("taste")).otherwise(_EVERYONE)
-        served = members.join(lengths, "taste").select("user_id", "heard", taste.alias("taste"))
-        picks = _first_unheard_places(heard, materialize(served, scratch), charts, limit)
-        songs = lookup_join(materialize(picks, scratch), charts, ["taste", "place"])
-        return materialize(songs.select("user_id", "rank", "song_id", "score"))
-
-
-def _per_taste(rows: DataFrame, name: str) -> DataFrame:
-    """A count per taste group, to be broadcast: the number of groups has a fixed limit."""
-    return F.broadcast(tally(rows, ["taste"], name))
-
-
-def _song_scores(heard: DataFrame, members: DataFrame) -> DataFrame:
-    """The score of every song in every group that plays it, `_EVERYONE` included."""
-    memberships = members.select("user_id", F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste"))
-    listeners = tally(lookup_join(heard, memberships, ["user_id"]), ["taste", "song_id"], "listeners")
-    overall = tally(heard, ["song_id"], "all_listeners")
-    prior = F.col("all_listeners") / tally(members, [], "everyone").scalar() * _PRIOR_LISTENERS
-    score = (F.col("listeners") + prior) / (F.col("members") + _PRIOR_LISTENERS)
-    sized = listeners.join(overall, "song_id").join(_per_taste(memberships, "members"), "taste")
-    return sized.select("taste", "song_id", score.alias("score"))
-
+        likes = materialize(tally(heard, ["user_id", "artist_id"], "songs"), scratch)
+        favourites = materialize(favourite_artists(likes, artists), scratch)
+        charts = materialize(fan_charts(heard, favourites, artists, chart_length), scratch)
 
-def _ranked(scores: DataFrame) -> DataFrame:
-    block = F.struct(-F.col("score"), F.shiftright(F.xxhash64("song_id"), 64 - _TIE_BITS))
-    return with_sequence_number(scores, ["taste"], block, ["song_id"], "place")
+        offers = lookup_join(favourites, charts, ["artist_id"]).select("user_id", "weight", F.inline("chart"))
+        by_taste = offers.select("user_id", "song_id", (F.col("weight") * F.col("share")).alias("score"))
+        own = heard.select("user_id", "song_id", F.lit(True).alias("heard"))
+        songs = union_all([by_taste, _popular_unheard(heard, limit, scratch), own]).groupBy("user_id", "song_id")
+        score = F.coalesce(F.sum("score").cast("double"), F.lit(0.0)).alias("score")
+        unheard = songs.agg(score, F.min("place").alias("place"), F.max("heard").alias("heard")).where("heard IS NULL")
+        best = top_per_group(unheard, ["user_id"], [F.desc("score"), F.asc_nulls_last("place"), "song_id"], limit)
+        return materialize(best.select("user_id", "rank", "song_id", "score"))
 
 
-def _first_unheard_places(heard: DataFrame, served: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
-    """Each listener's first free chart places.
+def _popular_unheard(heard: DataFrame, limit: int, scratch: str) -> DataFrame:
+    """Each listener's first unheard songs on the chart of all songs, with their `place` there.
 
     Those lie within `limit` places after the top of the chart or after a heard song, and no deeper than the
     songs heard plus `limit`. So the work follows what a listener has heard, not the length of the chart.
     """
-    listener = ["user_id", "taste"]
-    placed = lookup_join(lookup_join(heard, served, ["user_id"]), charts, ["taste", "song_id"])
-    taken = placed.where(F.col("place") <= F.col("heard") + limit).select(*listener, "place")
-    anchors = taken.union(served.select(*listener, F.lit(0)))
+    block = F.struct(-F.col("listeners"), F.shiftright(F.xxhash64("song_id"), 64 - _TIE_BITS))
+    songs = materialize(tally(heard, ["song_id"], "listeners"), scratch)
+    chart = materialize(with_sequence_number(songs, [], block, ["song_id"], "place").drop("listeners"), scratch)
+    listeners = materialize(tally(heard, ["user_id"], "songs"), scratch)
+
+    placed = lookup_join(heard.select("user_id", "song_id"), listeners, ["user_id"])
+    placed = lookup_join(placed, chart, ["song_id"], profile=heard).where(F.col("place") <= F.col("songs") + limit)
+    anchors = placed.select("user_id", "place").union(listeners.select("user_id", F.lit(0)))
     following = F.posexplode(F.sequence("place", F.col("place") + limit))
-    nearby = anchors.select(*listener, following.alias("distance", "place"))
-    free = nearby.groupBy(*listener, "place").agg(F.min("distance").alias("distance")).where("distance > 0")
-    return top_per_group(free.drop("distance"), listener, ["place"], limit)
+    nearby = anchors.select("user_id", following.alias("after", "place"))
+    free = nearby.groupBy("user_id", "place").agg(F.min("after").alias("after")).where("after > 0").drop("after")
+    first_free = materialize(top_per_group(free, ["user_id"], ["place"], limit).drop("rank"), scratch)
+    return lookup_join(first_free, chart, ["place"])

@@ -1,73 +1,41 @@
-"""Groups of listeners with a similar taste in artists.
-
-The model is a mixture of multinomials, fitted by moving every listener, again and again, to the group whose
-members' artists explain theirs best. A pass is two joins and two aggregations over (listener, artist) rows,
-so unlike a factor model it never has to score all listeners against all songs.
-"""
+"""What a listener's taste is: the artists that set them apart, and what those artists' other fans play."""
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize
-
-MAX_GROUPS = 24
-MIN_LISTENERS_PER_GROUP = 50
+from playmart.operators.ranking import most_first, top_per_group
 
-# Fitting stops once a pass moves less than this share of the listening. Moves never cease altogether,
-# since several groups can stand for the same taste and go on trading members.
-_SETTLED = 0.25
-_MAX_PASSES = 15
+# Evidence from so many listeners counts half. It steadies the artists whom few have heard.
+_HALF_TRUST = 10
 
-# Every group's counts are blended with everyone's, at this fraction of an average group's weight.
-_SMOOTHING = 0.2
 
+def favourite_artists(likes: DataFrame, artists: int) -> DataFrame:
+    """Each listener's most telling artists, with weights that add up to 1.
 
-def taste_groups(heard: DataFrame, scratch: str) -> DataFrame:
-    """Each `user_id` with the number of songs `heard` and their `taste` group, from 0.
-
-    `heard` has one row per user and song, with the song's `artist_id`. The result is stored under `scratch`.
+    `likes` counts the `songs` per user_id and artist_id. An artist tells the more, the more of their songs the
+    listener has heard and the fewer others have, as long as there are others to learn from.
     """
-    likes = materialize(tally(heard, ["user_id", "artist_id"], "songs"), scratch)
-    listeners = materialize(tally(heard, ["user_id"], "heard"), scratch)
-    groups = min(MAX_GROUPS, max(1, listeners.count() // MIN_LISTENERS_PER_GROUP))
-    members = listeners.withColumns({"taste": F.pmod(F.xxhash64("user_id"), F.lit(groups)), "moved": F.col("heard")})
-    for _ in range(_MAX_PASSES if groups > 1 else 0):
-        totals = members.groupBy("taste").agg(F.sum("heard").alias("heard"), F.sum("moved").alias("moved")).collect()
-        sizes = Counter({group.taste: group.heard for group in totals})
-        if sum(group.moved for group in totals) < _SETTLED * sizes.total():
-            break
-        members = _regroup(likes, members.drop("moved"), [sizes[group] for group in range(groups)], scratch)
-    return members.drop("moved")
-
-
-def _regroup(likes: DataFrame, members: DataFrame, sizes: list[int], scratch: str) -> DataFrame:
-    """Move each listener to the likeliest group. Their own songs are left out, or nobody would ever move."""
-
-    def sum_per_group(term: str) -> Column:
-        return F.expr("array(" + ", ".join(f"sum({term.format(group=n)})" for n in range(len(sizes))) + ")")
-
-    blend = _SMOOTHING / len(sizes)
-    placed = lookup_join(likes, members, ["user_id"])
-    artists = placed.groupBy("artist_id").agg(
-        sum_per_group("if(taste = {group}, songs, 0)").alias("counts"), (F.sum("songs") * blend).alias("prior")
-    )
-    support = sum_per_group("songs * ln(counts[{group}] - if(taste = {group}, songs, 0) + prior)")
-    fits = lookup_join(placed, materialize(artists, scratch), ["artist_id"], profile=likes).groupBy(*members.columns)
-
-    heard, taste = F.col("heard"), F.col("taste")
-    weights = F.lit([size + blend * sum(sizes) for size in sizes])
-    others = F.transform(weights, lambda weight, group: weight - F.when(taste == group, heard).otherwise(0))
-    likelihoods = F.zip_with("support", others, lambda fit, weight: fit - heard * F.log(weight))
-    likeliest = F.array_position("likelihoods", F.array_max("likelihoods")) - 1
-    regrouped = (
-        fits.agg(support.alias("support"))
-        .withColumn("likelihoods", likelihoods)
-        .withColumns({"taste": likeliest, "moved": F.when(likeliest != taste, heard).otherwise(0)})
-    )
-    return materialize(regrouped.select(*members.columns, "moved"), scratch)
+    fans, everyone = F.col("fans"), likes.agg(F.count_distinct("user_id")).scalar()
+    telling = F.log1p(everyone / fans) * (fans - 0.9) / (fans + _HALF_TRUST)
+    per_artist = tally(likes, ["artist_id"], "fans").select("artist_id", telling.alias("telling"))
+    weighted = lookup_join(likes, per_artist, ["artist_id"]).withColumn("weight", F.col("songs") * F.col("telling"))
+    chosen = top_per_group(weighted, ["user_id"], most_first("weight", "artist_id"), artists)
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("user_id"))
+    # As decimals, weights add up the same in any order, so ties fall the same way on every run.
+    return chosen.select("user_id", "artist_id", share.cast("decimal(8,7)").alias("weight"))
+
+
+def fan_charts(heard: DataFrame, favourites: DataFrame, artists: int, length: int) -> DataFrame:
+    """Per artist_id, a `chart` of the songs that most of their fans play, each with the `share` of fans who do."""
+    voted = lookup_join(heard.select("user_id", "song_id"), favourites, ["user_id"])
+    votes = voted.groupBy("artist_id", "song_id").agg(F.sum("weight").alias("votes"))
+    top = top_per_group(votes, ["artist_id"], most_first("votes", "song_id"), length)
+    charts = top.groupBy("artist_id").agg(F.collect_list(F.struct("song_id", "votes")).alias("chart"))
+    voters = favourites.groupBy("artist_id").agg((F.sum("weight") + _HALF_TRUST / artists).alias("voters"))
+    shares = F.transform("chart", lambda song: F.struct(song["song_id"], (song["votes"] / F.col("voters"))))
+    chart = shares.cast("array<struct<song_id: string, share: decimal(8,7)>>").alias("chart")
+    return charts.join(voters, "artist_id").select("artist_id", chart)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS
-from playmart.learning import embeddings, forecast, propensity, queries, segments, sql
+from playmart.learning import embeddings, forecast, propensity, queries, recommendations, segments, sql
 from playmart.learning.queries import FORECAST_CUTOFF_MS, MODEL_CUTOFF_MS
 from playmart.sources.dataset import read_history
 from tests import made_up
@@ -122,3 +122,21 @@ def test_songs_played_in_a_row_later_have_close_vectors(spark, data_dir, large_d
         shuffled = [(a, b) for a, b in zip(firsts, others, strict=True) if a != b]
         neighbours, strangers = ([np.dot(vectors[a], vectors[b]) for a, b in sample] for sample in (pairs, shuffled))
         assert _area_under_roc(neighbours, strangers) > 0.65
+
+
+def test_two_tastes_among_twenty_listeners_get_different_songs(spark):
+    titles = {f"{kind}{n}": f"{kind}{n % 2}" for kind in "ab" for n in range(6)}
+    songs = [made_up.song(song_id=title, title=title, artist_id=artist) for title, artist in titles.items()]
+    kinds = {str(user): "a" if user < 14 else "b" for user in range(20)}
+    plays = [(user, f"{kind}{(int(user) + n) % 6}") for user, kind in kinds.items() for n in range(3)]
+    events = [made_up.event(userid=user, song=title) for user, title in plays]
+    picks = recommendations.recommend_songs(made_up.history(spark, events, songs), MODEL_CUTOFF_MS, limit=4).collect()
+    assert len(picks) == 80
+    assert all((pick.song_id[0] == kinds[pick.user_id]) == (pick.rank <= 3) == (pick.score > 0) for pick in picks)
+
+
+@pytest.mark.parametrize("days", [7, 10, 40])
+def test_steady_traffic_is_forecast_at_its_level_however_short_the_log(spark, days):
+    events = [made_up.event(ts=FORECAST_CUTOFF_MS - hours * HOUR_MS) for hours in range(1, 24 * days + 1)]
+    week = forecast.hourly_forecast(made_up.history(spark, events, [made_up.song()]), FORECAST_CUTOFF_MS)
+    assert [row.forecast for row in week.collect()] == pytest.approx([1] * 168)
