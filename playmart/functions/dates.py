@@ -96,11 +96,11 @@ def calendar_parts(instant: Column, weekdays: Collection[int] = TUESDAY_TO_SATUR
     }
 
 
-def format_utc(instant: Column, pattern: str = CLOCK_PATTERN) -> Column:
-    """What a UTC clock shows at a timestamp, as text."""
-    # date_format follows the session's zone; the JSON writer takes a zone of its own.
-    written = F.to_json(F.array(instant), {"timeZone": "UTC", "timestampFormat": pattern})
-    return F.when(instant.isNotNull(), F.get_json_object(written, "$[0]"))
+def format_utc(instant: Column) -> Column:
+    """What a UTC clock shows at a timestamp, as text of the `CLOCK_PATTERN`."""
+    seconds = F.pmod(F.unix_seconds(instant), F.lit(86_400))
+    parts = (F.lpad((quotient(seconds, unit) % 60).cast("string"), 2, "0") for unit in (3600, 60, 1))
+    return F.concat(utc_date(instant).cast("string"), F.lit(" "), F.concat_ws(":", *parts))
 
 
 def parse_utc(text: Column, pattern: str = CLOCK_PATTERN) -> Column:

@@ -21,6 +21,7 @@ _NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+-?\d))*+:\s*+)([-+.\deE]++)'
 _REWRITTEN = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)\z'
 
 _JUST_A_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER_PARTS = r"\A[+-]?(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 
 
 def is_blank(body: Column) -> Column:
@@ -59,6 +60,16 @@ def number_value(member: Column, body: Column, key: str, data_type: str) -> Colu
     if data_type.startswith("decimal"):
         value = F.when(value.cast("double") == member.try_cast("double"), value).otherwise(written.try_cast(data_type))
     else:
-        precise = written.try_cast("decimal(38,19)")
-        value = F.coalesce(value, F.when(precise % 1 == 0, precise.try_cast(data_type)))
+        value = F.coalesce(value, F.when(_is_whole(written), written.try_cast("decimal(38,0)").try_cast(data_type)))
     return F.when(member.rlike(_JUST_A_NUMBER), value)
+
+
+def _is_whole(written: Column) -> Column:
+    """Whether the exponent moves the point past the last digit that is not 0. No rounding can hide a fraction."""
+
+    def judged(number: Column) -> Column:
+        whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, group) for group in (1, 2, 3))
+        digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+        return (digits == 0) | (digits - F.length(whole) <= F.coalesce(exponent.try_cast("double"), F.lit(0)))
+
+    return F.transform(F.array(written), judged)[0]

@@ -59,6 +59,7 @@ FAULTS = [
     *((f'{{"status":{value}}}', "bad_value", "status") for value in ('""', '" 1"', '"1\\n"', '"ok"', "true", "[1]")),
     ('{"status":200.5}', "bad_value", "status"),
     ('{"status":200.00000000000000001}', "bad_value", "status"),
+    *((f'{{"status":{value}}}', "bad_value", "status") for value in ("1e-30", "1.00000000000000000001", '"1e-400"')),
     ('{"status":32768}', "bad_value", "status"),
     ('{"ts":9223372036854775808}', "bad_value", "ts"),
     ('{"length":9999.999995}', "bad_value", "length"),
