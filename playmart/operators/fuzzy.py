@@ -5,21 +5,22 @@ Cut a text into d + 1 segments: any d edits leave one of them intact, close to i
 share such a segment need meet (Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity
 joins", 2011).
 
-A segment like "Symphony No." can itself be shared by a crowd. Taking it out of two texts leaves them within d
-edits, so the same step is then applied to what remains.
+The cuts are placed within the part that varies in a bucket, so a common beginning or ending, however long, is never a
+segment of its own. A segment can still be shared by a crowd. Taking it out of two texts leaves them within d edits,
+so the same step is then applied to what remains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import quotient
-from playmart.operators.frames import tally, union_all
+from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup_join
-from playmart.session import materialize
+from playmart.session import materialize, scratch_folder
 
 # A bucket with more texts than this is split again, which keeps the comparisons linear in the input.
 CROWD = 64
@@ -40,23 +41,44 @@ def edit_distance_join(
     but not the result.
     """
     segments, bucket = max_distance + 1, [*keys, "_bucket"]
-    sought = materialize(left.withColumns({"_bucket": F.lit(0), "_rest": F.col(left_text)}))
-    known = materialize(right.withColumns({"_bucket": F.lit(0), "_rest": F.col(right_text)}))
-    candidates = []
-    while True:
-        # What remains of a shorter text is within reach of nearly anything, so cutting on would spare nothing.
-        sizes = tally(known.where(F.length("_rest") >= segments), bucket, "texts")
-        crowded = materialize(sizes.where(F.col("texts") > crowd).select(*bucket))
-        candidates.append(lookup_join(lookup_join(sought, crowded, bucket, "anti"), known.drop("_rest"), bucket))
-        if crowded.isEmpty():
-            break
-        sought, known = (materialize(lookup_join(side, crowded, bucket, "semi").distinct()) for side in (sought, known))
-        sought = _cut_out(sought, _places_to_probe(max_distance), segments)
-        known = _cut_out(known, [(0, segment, 0) for segment in range(segments)], segments)
-
-    # Given a threshold, levenshtein gives up early and returns -1.
-    measured = union_all(candidates).withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
-    return measured.where("distance >= 0").drop("_bucket", "_rest").distinct()
+    with scratch_folder(left.sparkSession, "near-texts") as scratch:
+        sought = materialize(left.withColumns({"_bucket": F.lit(0), "_rest": F.col(left_text)}), scratch)
+        known = materialize(right.withColumns({"_bucket": F.lit(0), "_rest": F.col(right_text)}), scratch)
+        candidates = []
+        while True:
+            crowded = materialize(_crowded_buckets(known, bucket, segments, crowd), scratch)
+            candidates.append(lookup_join(lookup_join(sought, crowded, bucket, "anti"), known.drop("_rest"), bucket))
+            if crowded.isEmpty():
+                break
+            in_crowds = [lookup_join(side, crowded, bucket).distinct() for side in (sought, known)]
+            sought, known = (materialize(side, scratch) for side in in_crowds)
+            sought = _cut_out(sought, _places_to_probe(max_distance), segments)
+            known = _cut_out(known, [(0, segment, 0) for segment in range(segments)], segments)
+
+        # Given a threshold, levenshtein gives up early and returns -1.
+        measured = union_all(candidates).withColumn("distance", F.levenshtein(left_text, right_text, max_distance))
+        return materialize(measured.where("distance >= 0").drop("_bucket", "_rest").distinct())
+
+
+def _crowded_buckets(known: DataFrame, bucket: Sequence[str], segments: int, crowd: int) -> DataFrame:
+    """The buckets to split, each with the length of the `_head` and the `_tail` that all its texts share."""
+
+    def shared(text: Column) -> Column:
+        # What the least and the greatest text begin with, all texts begin with.
+        agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+    # Texts that differ in fewer places than there are segments are within reach anyway; cutting would spare nothing.
+    rest, size = F.col("_rest"), F.length("_rest")
+    shapes = known.where(size >= segments).groupBy(*bucket)
+    shapes = shapes.agg(
+        F.count("*").alias("texts"),
+        F.max(size).alias("longest"),
+        shared(rest).alias("_head"),
+        F.least(shared(F.reverse(rest)), F.min(size) - shared(rest)).alias("_tail"),
+    )
+    splittable = shapes.where((F.col("texts") > crowd) & (F.expr("longest - _head - _tail") >= segments))
+    return splittable.select(*bucket, "_head", "_tail")
 
 
 def _places_to_probe(max_distance: int) -> list[tuple[int, int, int]]:
@@ -78,7 +100,12 @@ def _cut_out(texts: DataFrame, places: Sequence[tuple[int, int, int]], segments:
     """One row per text and place, with the segment found there moved out of `_rest` and hashed into `_bucket`."""
     rest, place, start, end = map(F.col, ("_rest", "_place", "_start", "_end"))
     length, segment, shift = F.col("_size") - place[0], place[1], place[2]
-    borders = (quotient(length * border, segments).cast("int") + shift for border in (segment, segment + 1))
+
+    def border(number: Column) -> Column:
+        inner = F.col("_head") + quotient((length - F.col("_head") - F.col("_tail")) * number, segments).cast("int")
+        inner = F.least(F.greatest(inner, F.col("_head")), length)
+        return F.when(number == 0, 0).when(number == segments, length).otherwise(inner) + shift
+
     moved = {
         "_bucket": F.xxhash64("_bucket", length, segment, F.substr(rest, start + 1, end - start)),
         "_rest": F.concat(F.left(rest, start), F.substr(rest, end + 1)),
@@ -86,8 +113,9 @@ def _cut_out(texts: DataFrame, places: Sequence[tuple[int, int, int]], segments:
     return (
         texts.withColumn("_size", F.length(rest))
         .withColumn("_place", F.explode(F.lit([list(each) for each in places])))
-        .withColumns(dict(zip(("_start", "_end"), borders, strict=True)))
+        .withColumns({"_start": border(segment), "_end": border(segment + 1)})
         .where("0 <= _start AND _start <= _end AND _end <= _size")
         .withColumns(moved)
         .select(*texts.columns)
+        .drop("_head", "_tail")
     )

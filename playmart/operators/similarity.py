@@ -3,7 +3,8 @@
 Only narrow baskets are expanded into pairs, which costs a bounded number of rows per membership. Those pairs
 give every item a floor: a similarity that its last listed partner is sure to reach. Wide baskets are then
 searched only for partners that could still reach the floor, by the prefix and position filters of Xiao, Wang,
-Lin and Shang ("Top-k set similarity joins", 2009). An item's widest basket is never searched at all.
+Lin and Shang ("Top-k set similarity joins", 2009). An item's widest basket is never searched at all, and the
+search passes on only each item's best few partners (see `overlaps`), so wide baskets never turn into pairs.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally, union_all
+from playmart.operators.identity import with_identity
 from playmart.operators.joins import lookup_join
+from playmart.operators.overlaps import best_in_baskets
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_sequence_number
 from playmart.session import materialize, scratch_folder
@@ -39,22 +42,26 @@ def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow
         in_narrow = lookup_join(members, wide_baskets, basket, "anti")
         items = materialize(tally(members, ["item"], "size").where(F.col("size") >= min_shared), scratch)
         pairs = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared)
-        best = materialize(_ranked(pairs, limit))
-
+        best = _ranked(pairs, limit)
         if not wide_baskets.isEmpty():
-            in_wide = materialize(lookup_join(members, wide_baskets, basket), scratch)
+            numbered = materialize(with_identity(wide_baskets, "basket_no"), scratch)
+            in_wide = materialize(lookup_join(members, numbered, basket).drop(*basket), scratch)
+            best = materialize(best, scratch)
             floors = best.where(F.col("rank") == limit).select("item", F.col("similarity").alias("floor"))
-            items = items.join(tally(in_wide, ["item"], "wide"), "item").join(floors, "item", "left")
-            items = materialize(items.fillna(0, ["floor"]), scratch)
-            widest_first = with_sequence_number(in_wide, ["item"], -F.col("width"), basket, "left")
+            lists = materialize(in_wide.groupBy("item").agg(F.collect_list("basket_no").alias("baskets")), scratch)
+            items = items.join(lists.select("item", F.size("baskets").alias("wide")), "item")
+            items = materialize(items.join(floors, "item", "left").fillna(0, ["floor"]), scratch)
+            widest_first = with_sequence_number(in_wide, ["item"], -F.col("width"), ["basket_no"], "left")
             searchable = materialize(lookup_join(widest_first, items, ["item"], profile=in_wide), scratch)
 
             met = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared=1)
-            candidates = materialize(_in_reach(met, _search_wide(searchable, basket, limit, min_shared)), scratch)
-            counted = union_all([best, _with_wide_overlap(candidates, in_wide, basket, scratch)])
+            at_best = _jaccard(F.col("shared") + F.least("wide", "other_wide"))
+            hopeful = materialize(met.where(at_best >= F.col("floor")).select(*_PAIR, "shared"), scratch)
+            found = materialize(_search_wide(searchable, lists, limit, min_shared, scratch), scratch)
+            counted = union_all([best, _with_wide_overlap(hopeful, lists), found])
             pairs = counted.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-            best = materialize(_ranked(pairs.where(F.col("shared") >= min_shared), limit))
-    return best.select("item", "rank", F.col("other_item").alias("partner"), "shared", "similarity")
+            best = _ranked(pairs.where(F.col("shared") >= min_shared), limit)
+        return materialize(best.select("item", "rank", F.col("other_item").alias("partner"), "shared", "similarity"))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -81,8 +88,8 @@ def _pairs(members: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
     return counted.select(both_ways.alias(*carried, *others), "shared")
 
 
-def _search_wide(members: DataFrame, basket: list[str], limit: int, min_shared: int) -> DataFrame:
-    """The pairs that might be listed on wide baskets alone, with how many they share `at_best`.
+def _search_wide(members: DataFrame, lists: DataFrame, limit: int, min_shared: int, scratch: str) -> DataFrame:
+    """The pairs that might be listed on wide baskets alone, with the number of those that they have `shared`.
 
     `left` counts an item's wide baskets from this one to its widest. A pair's narrowest common basket has all
     their common baskets still to come, so a basket with too few left cannot be it. And partners with the very same
@@ -90,30 +97,19 @@ def _search_wide(members: DataFrame, basket: list[str], limit: int, min_shared:
     linear even if several baskets each hold nearly every item.
     """
     near_end, enough_left = F.col("left") <= _COMPARED_BASKETS, F.col("left") >= min_shared
-    remaining = F.collect_list(F.struct(*basket)).over(Window.partitionBy("item").orderBy("left"))
+    remaining = F.collect_list("basket_no").over(Window.partitionBy("item").orderBy("left"))
     alike = members.where(near_end).withColumn("remaining", remaining)
     smallest = top_per_group(alike, ["remaining"], ["size", "item"], limit + 1).select(*members.columns)
-    as_other = {name: f"other_{name}" for name in members.columns if name not in basket}
-    partners = members.where(~near_end).union(smallest).where(enough_left).withColumnsRenamed(as_other)
-
+    partners = members.where(~near_end).union(smallest).where(enough_left)
     seekers = members.where(enough_left & (F.col("left") / F.col("size") >= F.col("floor")))
-    found = lookup_join(seekers, partners, basket).where("item != other_item")
-    return found.withColumns({"shared": F.lit(0), "at_best": F.least("left", "other_left")})
-
+    sides = [lookup_join(side.select("basket_no", "item", "size"), lists, ["item"]) for side in (seekers, partners)]
+    found = best_in_baskets(*(materialize(side, scratch) for side in sides), limit, min_shared)
+    return found.where("item != other_item")
 
-def _in_reach(met: DataFrame, found: DataFrame) -> DataFrame:
-    """Of the pairs `met` in narrow baskets or `found` in wide ones, those that could reach the item's floor."""
-    hopes = union_all([met.withColumn("at_best", F.col("shared") + F.least("wide", "other_wide")), found])
-    hopeful = hopes.where(_jaccard(F.col("at_best")) >= F.col("floor"))
-    return hopeful.groupBy(*_PAIR, "wide", "other_wide").agg(F.max("shared").alias("shared"))
 
-
-def _with_wide_overlap(candidates: DataFrame, in_wide: DataFrame, basket: list[str], scratch: str) -> DataFrame:
-    """Add the common wide baskets to `shared`, by going through those of the side that is in fewer."""
-    pair, members = ["item", "other_item"], in_wide.select("item", *basket)
-    sides = candidates.selectExpr(
-        *pair, "if(wide <= other_wide, item, other_item) AS fewer", "if(wide <= other_wide, other_item, item) AS more"
-    )
-    lookups = materialize(lookup_join(sides, members.toDF("fewer", *basket), ["fewer"]), scratch)
-    common = tally(lookup_join(lookups, members.toDF("more", *basket), ["more", *basket], "semi"), pair, "common")
-    return candidates.join(common, pair, "left").withColumn("shared", F.expr("shared + coalesce(common, 0)"))
+def _with_wide_overlap(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add to `shared` the wide baskets that both items list."""
+    own = lookup_join(pairs, lists, ["item"])
+    both = lookup_join(own, lists.toDF("other_item", "other_baskets"), ["other_item"], profile=pairs)
+    in_wide = F.size(F.array_intersect("baskets", "other_baskets"))
+    return both.select(*_PAIR, (F.col("shared") + in_wide).alias("shared"))
