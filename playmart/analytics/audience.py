@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import calendar_parts, day_of_week, quotient, utc_date, utc_hour, week_start
+from playmart.functions.dates import calendar_parts, day_of_week, quotient, utc_hour, week_start
 from playmart.functions.text import device_of
 from playmart.operators.frames import literal_rows, tally, union_all
 from playmart.plans.dimensions import level_instants
@@ -16,12 +16,8 @@ from playmart.plans.star import paid_plays, total_plays, weighted_plays
 from playmart.sources.dataset import History
 
 
-def _play_date() -> Column:
-    return utc_date(F.col("start_time"))
-
-
 def _listener_plays(history: History, *columns: str) -> DataFrame:
-    return without_guests(weighted_plays(history, "user_id", "start_time", *columns))
+    return without_guests(weighted_plays(history, "user_id", *columns))
 
 
 def plays_by_hour_of_week(history: History) -> DataFrame:
@@ -80,7 +76,7 @@ def calendar_rollup(history: History) -> DataFrame:
 def listener_profiles(history: History) -> DataFrame:
     """One row per listener: volume, variety, activity and the most played artist."""
     facets = {"songs": "song_id", "artists": "artist_id", "sessions": "session_id", "active_days": "play_date"}
-    plays = _listener_plays(history, "song_id", "artist_id", "session_id").withColumn("play_date", _play_date())
+    plays = _listener_plays(history, "start_time", *facets.values())
     per_facet = plays.groupingSets([["user_id", facet] for facet in facets.values()], "user_id", *facets.values()).agg(
         total_plays(), F.min("start_time").alias("first_play"), F.max("start_time").alias("last_play")
     )
@@ -100,7 +96,7 @@ def active_listeners(history: History, windows: Sequence[int] = (1, 7, 28)) -> D
     A listener is counted through their latest active day alone, which holds until their next one. That turns
     each distinct count into a sum, taken over groups of days rather than over listeners.
     """
-    days = _listener_plays(history).select("user_id", _play_date().alias("date")).distinct()
+    days = _listener_plays(history, "play_date").select("user_id", F.col("play_date").alias("date")).distinct()
     until_next = F.datediff(F.lead("date").over(Window.partitionBy("user_id").orderBy("date")), "date")
     spans = tally(days.withColumn("span", F.least(until_next, F.lit(max(windows)))), ["date", "span"], "listeners")
     age = F.col("age")
@@ -118,7 +114,8 @@ def active_listeners(history: History, windows: Sequence[int] = (1, 7, 28)) -> D
 
 def retention_cohorts(history: History) -> DataFrame:
     """How many of the listeners who began in a week play again in each later week."""
-    weeks = _listener_plays(history).select("user_id", week_start(_play_date()).alias("week")).distinct()
+    days = _listener_plays(history, "play_date")
+    weeks = days.select("user_id", week_start(F.col("play_date")).alias("week")).distinct()
     placed = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
     weeks_since = quotient(F.datediff("week", "cohort_week"), 7).cast("int")
     return (

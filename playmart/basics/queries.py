@@ -10,7 +10,7 @@ from playmart.model import ALL_TABLES, SONGPLAYS, SONGS
 from playmart.operators.constraints import first_too_long
 from playmart.operators.frames import filled, labelled, project, row_counts, tally
 from playmart.operators.identity import with_identity
-from playmart.operators.joins import lookup_join, star_join
+from playmart.operators.joins import star_join
 from playmart.operators.ranking import most_first
 from playmart.operators.sizing import measured
 from playmart.plans import etl, star
@@ -53,7 +53,7 @@ def rejected_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched pairs that the fact refuses, each with the first required column that it lacks."""
     warehouse = Warehouse.scratch(spark)
     etl.fill(warehouse, SONGPLAYS, read_history(spark, data_dir))
-    return rejected_rows(warehouse, SONGPLAYS)
+    return filled(rejected_rows(warehouse, SONGPLAYS), "missing_column").drop("overlong_column")
 
 
 def overlong_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,21 +109,21 @@ def title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_with_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with the title and duration of every `songs` row of its id."""
     history = read_history(spark, data_dir)
-    plays = star.fact_rows(history).select("song_id", "start_time", "location")
-    return lookup_join(plays, star.song_rows(history.catalog).select("song_id", "title", "duration"), ["song_id"])
+    songs = star.song_rows(history.catalog).select("song_id", "title", "duration")
+    return star.plays_with(history, songs, "song_id", ["song_id", "start_time", "location", "title", "duration"])
 
 
 def plays_with_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with every name of its artist. The dimension is replicated if it measures small enough."""
     history = read_history(spark, data_dir)
     artists = measured(star.artist_rows(history.catalog).select("artist_id", "name"))
-    return lookup_join(star.fact_rows(history).select("artist_id", "start_time", "user_id"), artists, ["artist_id"])
+    return star.plays_with(history, artists, "artist_id", ["artist_id", "start_time", "user_id", "name"])
 
 
 def plays_with_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the artist report counts: each play joined to its users, artists and time rows."""
     history = read_history(spark, data_dir)
-    plays = materialize(star.fact_rows(history).select("start_time", "user_id", "artist_id"))
+    plays = materialize(star.fact_rows(history, columns=["start_time", "user_id", "artist_id"]))
     dimensions = {
         "start_time": star.time_rows(plays).select("start_time", "year"),
         "artist_id": star.artist_rows(history.catalog).select("artist_id", "name"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, USERS
 from playmart.operators.constraints import LoadRefused
-from playmart.plans import etl, incremental, reports, staging, star
+from playmart.operators.frames import union_all
+from playmart.plans import etl, incremental, reports, staging, star, upkeep
 from playmart.quality.integrity import orphan_audit
-from playmart.session import session_builder
+from playmart.session import scratch_scope, session_builder
 from playmart.sources import layout
-from playmart.sources.raw import Delivery, RawSource, read_files, read_json_paths, scan_lines
+from playmart.sources.manifest import list_files
+from playmart.sources.raw import Delivery, RawSource, read_json_paths, scan_lines
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.feeds import staging_feed
 from playmart.streaming.runner import file_stream
@@ -27,7 +30,7 @@ _QUERY_PACKAGES = ("plans", "quality", "analytics", "streaming", "learning", "ba
 
 _OPTIONS = {
     "database": {"help": "name of the database in the session's catalog"},
-    "--path": {"help": "where to put the database if it has to be created"},
+    "--path": {"help": "the database's folder, unless the catalog knows it"},
     "--events": {"required": True, "help": "prefix of the JSON Lines activity logs"},
     "--songs": {"required": True, "help": "prefix of the song files"},
     "--mapping": {"required": True, "help": 'file with the event paths: {"jsonpaths": [...]}'},
@@ -41,6 +44,9 @@ _OPTIONS = {
     "--to": {"required": True, "help": "database for the copies, which must not have them yet"},
     "--checkpoint": {"required": True, "help": "shared folder in which the stream keeps its progress"},
     "--interval": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--target-mb": {"type": int, "default": upkeep.TARGET_FILE_BYTES // 2**20, "help": "the file size to aim for"},
+    "--users": {"required": True, "help": "Parquet file or folder with a column user_id"},
+    "--limits": {"required": True, "type": json.loads, "help": 'the new limits: {"events_staging": {"song": 400}}'},
 }
 _SOURCES = ("--events", "--songs", "--mapping")
 _RULES = ("--strict", "--full-match", "--weekdays")
@@ -93,19 +99,42 @@ def _update(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Add new song files, and the plays that were waiting for them."""
-    songs = RawSource.of_songs(read_files(warehouse.spark, options.songs))
+    songs = RawSource.of_song_files(list_files(warehouse.spark, options.songs))
     incremental.backfill_catalog(warehouse, songs, _rules(options))
     return warehouse.row_counts(ALL_TABLES)
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Stage log files as they land, except those that an earlier load has staged."""
-    lines = scan_lines(file_stream(warehouse.spark), options.events)
-    source = RawSource.of_events(lines, read_json_paths(warehouse.spark, options.mapping))
+    paths = read_json_paths(warehouse.spark, options.mapping)
+    # The stream itself would never see the files that Spark takes to be hidden or that are empty.
+    passed_over = list_files(warehouse.spark, options.events).where("size = 0 OR file_path RLIKE '/[_.]'")
+    if not passed_over.isEmpty():
+        missed = staging.without_loaded_files(warehouse, RawSource.of_log_files(passed_over, paths))
+        staging.load_source(warehouse, missed)
+    source = RawSource.of_events(scan_lines(file_stream(warehouse.spark), options.events), paths)
     feed = staging_feed(warehouse, source, skip_loaded_files=True)
     feed.start(options.checkpoint, options.interval).awaitTermination()
 
 
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Raise length limits of the staging tables, and stage the quarantined records that fit now."""
+    limits = {table: options.limits.get(table.name, {}) for table in STAGING_TABLES}
+    judged = [staging.replay_quarantine(warehouse, table, raised) for table, raised in limits.items()]
+    return union_all(judged).groupBy("source", "fault").count()
+
+
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of the seven tables, and list the folders that are no longer needed."""
+    return upkeep.compact(warehouse, options.target_mb * 2**20)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Remove some users' rows from all tables, and list the old folders that have to be deleted as well."""
+    for folder in upkeep.erase_users(warehouse, warehouse.spark.read.parquet(options.users)):
+        print(f"still to be deleted: {folder}")
+
+
 def _counts(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Count the rows of the seven tables."""
     return warehouse.row_counts(ALL_TABLES)
@@ -149,6 +178,9 @@ _JOBS = {
     "update": (_update, _RULES),
     "backfill": (_backfill, ("--songs", *_RULES)),
     "stream": (_stream, ("--events", "--mapping", "--checkpoint", "--interval")),
+    "replay": (_replay, ("--limits",)),
+    "compact": (_compact, ("--target-mb",)),
+    "erase": (_erase, ("--users",)),
     "counts": (_counts, ()),
     "report": (_report, ("--gender", "--location")),
     "audit": (_audit, ()),
@@ -185,27 +217,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status. Databases are kept in the Hive metastore, so they outlast it."""
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     if options.command == "queries":
         for name, query in dataset_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
-    elif options.command == "query":
-        result = dataset_queries()[options.name](spark or session_builder().getOrCreate(), options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=False)
-    else:
-        spark = spark or session_builder().enableHiveSupport().getOrCreate()
-        job, _ = _JOBS[options.command]
+        return 0
+    spark = spark or session_builder().getOrCreate()
+    with scratch_scope(spark):
         try:
-            result = job(Warehouse(spark, options.database, options.path), options)
+            if options.command == "query":
+                result = dataset_queries()[options.name](spark, options.data_dir)
+            else:
+                result = _JOBS[options.command][0](Warehouse(spark, options.database, options.path), options)
         except LoadRefused as refusal:
             print(f"refused: {refusal}", file=sys.stderr)
             return 1
-        if result is not None:
+        if options.command == "query" and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
             result.show(truncate=False)
     return 0

@@ -3,8 +3,17 @@
 No table has a key. The dimensions hold distinct tuples, so an id can have several rows.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmart.functions.dates import utc_date
 from playmart.schema import Field, Table, text
 
+
+def _start_month() -> Column:
+    return F.left(utc_date(F.col("start_time")).cast("string"), F.lit(len("2018-11")))
+
+
 EVENTS_STAGING = Table(
     "events_staging",
     (
@@ -63,6 +72,8 @@ SONGPLAYS = Table(
         text("user_agent", 300),
     ),
     identity="songplay_id",
+    section_by=_start_month,
+    sort_key="start_time",
 )
 
 USERS = Table(
@@ -111,6 +122,7 @@ TIME = Table(
         Field("year", "smallint"),
         Field("weekday", "boolean"),
     ),
+    section_by=_start_month,
 )
 
 # In the order in which a run fills them.

@@ -7,26 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most so many rows, of 16 bytes. That suits some ten million keys, and only filters less beyond.
+_FILTER_WORDS = 2**21
+
+
+def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal a row of `keys` in its columns, nulls equal, and few others. The rows are not shuffled.
+
+    This is a Bloom filter with one 64-bit word per row, whose size is bounded however many keys there are. Put it
+    before an exact join of a large table to a batch, and only about the batch's share of the table will travel.
+    """
+    hashed = F.xxhash64(*(F.col(name).cast(data_type) for name, data_type in rows.select(*keys.columns).dtypes))
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    bits = F.lit(0).cast("long")
+    for shift in (40, 46, 52, 58):
+        place = F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+    probes = rows.withColumns({"_probe": word, "_bits": bits})
+    is_set = (F.col("_probe") == F.col("_word")) & (F.col("_set").bitwiseAND(F.col("_bits")) == F.col("_bits"))
+    return probes.join(F.broadcast(words), is_set, "semi").select(*rows.columns)
+
 
 def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows that `stored` does not have yet, compared on all their columns, nulls equal.
 
-    One aggregation over both sides does this with half the shuffles of `subtract`.
+    Only the stored rows that may match are shuffled, and one aggregation over both sides does the comparing.
     """
-    both = rows.withColumn("_stored", F.lit(False)).union(stored.select(*rows.columns, F.lit(True)))
+    alike = possibly_matching(stored.select(*rows.columns), rows)
+    both = rows.withColumn("_stored", F.lit(False)).union(alike.withColumn("_stored", F.lit(True)))
     return both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows that could equal a row of the batch: those within its range in `column`, or null like it.
-
-    The bounds reach the Parquet reader as constants, so files of other periods are skipped by their statistics.
-    """
-    is_time = dict(batch.dtypes)[column] == "timestamp"
-    value = F.unix_micros(column) if is_time else F.col(column)
-    *bounds, has_null = batch.agg(F.min(value), F.max(value), F.count_if(value.isNull()) > 0).first()
-    lowest, highest = (F.timestamp_micros(F.lit(bound)) if is_time else F.lit(bound) for bound in bounds)
-    return stored.where(F.col(column).between(lowest, highest) | (F.isnull(column) & has_null))
+def differing_rows(before: DataFrame, after: DataFrame) -> int:
+    """The number of rows lost or gained, compared on all columns, nulls equal and repeats counted."""
+    both = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
+    gains = both.groupBy(*before.columns).agg(F.sum("_sign").alias("_gain"))
+    return gains.agg(F.sum(F.abs("_gain"))).first()[0] or 0
 
 
 def with_action(after: DataFrame, before: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

@@ -86,6 +86,6 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], start: str, end:
 
     history = Window.partitionBy(*keys).orderBy("_slot")
     reach = F.max(end).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("_opens", F.col(start) - reach > gap)
+    marked = slots.withColumn("_opens", F.col(start) > F.try_add(reach, F.lit(gap)))
     numbered = marked.withColumn("_run", F.count_if("_opens").over(history))
     return numbered.groupBy(*keys, "_run").agg(*merged).select(*intervals.columns)

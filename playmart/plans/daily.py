@@ -16,7 +16,7 @@ from playmart.sources.warehouse import Warehouse
 DAILY_PLAYS = Table(
     "daily_plays",
     (Field("play_date", "date"), Field("plays", "bigint"), Field("users", "bigint")),
-    date_key="play_date",
+    section_by=lambda: F.col("play_date"),
 )
 
 
@@ -34,7 +34,7 @@ def refresh_days(warehouse: Warehouse, history: History, arrivals: DataFrame | N
     `history` has to include the arrivals. Distinct users cannot be added up, and a resent event must not
     count again, so a touched date is computed anew from all its events. That also makes reruns harmless.
     """
-    events = history.events
+    events, dates = history.events, None
     if arrivals is not None:
         arrivals = filled(arrivals, "song", "ts").select(on_calendar(F.col("ts")).alias("ts"))
         earliest, latest = arrivals.agg(F.min("ts") - DAY_MS, F.max("ts") + DAY_MS).first()
@@ -42,6 +42,7 @@ def refresh_days(warehouse: Warehouse, history: History, arrivals: DataFrame | N
         # The calendar has under four million dates, which bounds this broadcast.
         touched = F.broadcast(arrivals.select(event_date().alias("touched")).distinct())
         events = nearby.join(touched, event_date() == F.col("touched"), "semi")
+        dates = DAILY_PLAYS.sections_of(arrivals.select(event_date().alias("play_date")))
     # The rows are few, but each becomes a file, and one task would create those one after the other.
     days = daily_plays(history._replace(events=events)).repartition(warehouse.spark.sparkContext.defaultParallelism)
-    warehouse.replace_dates(DAILY_PLAYS, days)
+    warehouse.replace(DAILY_PLAYS, days, sections=dates)

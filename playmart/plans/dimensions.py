@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +16,23 @@ from playmart.plans.events import of_known_users
 from playmart.plans.star import ARTIST_COLUMNS, USER_COLUMNS, calendar_rows
 from playmart.schema import Field, Table
 from playmart.session import materialize
+from playmart.sources.changelogs import append_changes
 from playmart.sources.warehouse import Warehouse
 
-# `last_ts` and `last_item` say how recent a row is, which lets a merge ignore late events.
-CURRENT_USERS = Table(
-    "current_users", (*USERS.fields, Field("last_ts", "bigint"), Field("last_item", "smallint")), versioned=True
-)
-CURRENT_SONGS = Table("current_songs", SONGS.fields, versioned=True)
-
 USER_ATTRIBUTES = ("first_name", "last_name", "gender", "level")
 SONG_ATTRIBUTES = ("title", "artist_id", "year", "duration")
 
 # The greatest of these, in this order and with nulls lowest, marks a user's latest event.
 _RECENCY = ("last_ts", "last_item", "level", "first_name", "last_name", "gender")
 
+# A log of sightings that reads as the latest one per user. `last_ts` and `last_item` let it ignore late events.
+_USER_ID, *_SIGHTED = (*USERS.fields, Field("last_ts", "bigint"), Field("last_item", "smallint"))
+CURRENT_USERS = Table(
+    "current_users",
+    (_USER_ID, *(replace(field, merge=f"max(struct({', '.join(_RECENCY)})).{field.name}") for field in _SIGHTED)),
+)
+CURRENT_SONGS = Table("current_songs", SONGS.fields)
+
 
 def user_sightings(events: DataFrame) -> DataFrame:
     """Each event of a named user, as the row of `current_users` that it would make."""
@@ -45,9 +50,12 @@ def latest_users(events: DataFrame) -> DataFrame:
 
 
 def merge_users(warehouse: Warehouse, sightings: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Merge `user_sightings` into `current_users` and return it. Late and repeated events change nothing."""
-    warehouse.create(CURRENT_USERS)
-    return warehouse.replace(CURRENT_USERS, _latest(sightings.unionByName(warehouse.read(CURRENT_USERS))), load_id)
+    """Merge `user_sightings` into `current_users` and return it. Late and repeated events change nothing.
+
+    Only one row per sighted user is written, and the other users are not read.
+    """
+    append_changes(warehouse, CURRENT_USERS, _latest(sightings), load_id)
+    return warehouse.read(CURRENT_USERS)
 
 
 def start_current_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
 from playmart.operators.constraints import LoadRefused, enforce, first_missing
-from playmart.operators.frames import labelled, literal_rows, row_counts
+from playmart.operators.frames import labelled, literal_rows
 from playmart.operators.sizing import across_cores
 from playmart.plans import star
-from playmart.plans.inserts import insert, rejected_rows
+from playmart.plans.inserts import insert, quarantine_of, rejected_rows
 from playmart.plans.reports import standard_reports
 from playmart.plans.staging import OnError, load_source
 from playmart.schema import Field, Table
@@ -71,7 +71,7 @@ def staged_history(warehouse: Warehouse, loads: Collection[str] | None = None) -
 
 
 def staged_loads(warehouse: Warehouse) -> set[str]:
-    return {load_id for table in STAGING_TABLES for load_id in warehouse.partitions(table)}
+    return {load_id for table in STAGING_TABLES for load_id in warehouse.loads(table)}
 
 
 def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: str) -> None:
@@ -81,7 +81,7 @@ def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: s
 
 
 def noted_inputs(warehouse: Warehouse) -> dict[str, set[str]]:
-    """The staging loads behind each load of the star. Like a list of partitions, this has one entry per load."""
+    """The staging loads behind each load of the star. This is metadata, with one entry per load."""
     warehouse.create(STAR_INPUTS)
     inputs = defaultdict(set)
     for star_load, staging_load in warehouse.read(STAR_INPUTS).collect():
@@ -109,7 +109,7 @@ def _stage_table(warehouse: Warehouse, table: Table, source: RawSource | DataFra
     if isinstance(source, RawSource):
         load_source(warehouse, source, load_id, rules.on_error)
     else:
-        warehouse.append(table, enforce(source, table) if rules.strict else source, load_id)
+        warehouse.append(table, enforce(source, warehouse.as_recorded(table)) if rules.strict else source, load_id)
 
 
 def stage(warehouse: Warehouse, sources: Delivery | History, rules: Rules = DEFAULT_RULES) -> None:
@@ -159,7 +159,7 @@ def completed_tables(warehouse: Warehouse, run_id: str) -> dict[str, int]:
     return {
         table.name: int(load_id.removeprefix(prefix))
         for table in ALL_TABLES
-        for load_id in warehouse.partitions(table)
+        for load_id in warehouse.loads(table)
         if load_id.startswith(prefix)
     }
 
@@ -192,9 +192,14 @@ def resume(
 
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
-    """Per star table, the rows stored and the rows rejected for a missing value."""
-    rejects = {table.name: rejected_rows(warehouse, table) for table in STAR_TABLES if table.required_columns}
-    return warehouse.row_counts(STAR_TABLES).join(row_counts(rejects, "rejected_rows"), "table_name", "left").fillna(0)
+    """Per star table, the rows stored, those rejected for a missing value, and those rejected for a text's length."""
+    rows = {table.name: warehouse.read(table).select(F.lit("row_count").alias("kind")) for table in STAR_TABLES}
+    fault = F.when(F.isnull("missing_column"), "too_long_rows").otherwise("null_rows")
+    for table in STAR_TABLES:
+        if warehouse.exists(quarantine_of(table)):
+            rows[table.name] = rows[table.name].union(rejected_rows(warehouse, table).select(fault))
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("row_count", "null_rows", "too_long_rows")]
+    return labelled("table_name", {name: of_table.agg(*counts) for name, of_table in rows.items()})
 
 
 def run_summary(warehouse: Warehouse) -> DataFrame:

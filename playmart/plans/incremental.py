@@ -6,13 +6,14 @@ one load id, `time` last. A note whose id `time` lacks is a job that was stopped
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, SONGS_STAGING, TIME, USERS
-from playmart.operators.changes import unseen, within_range_of
+from playmart.operators.changes import possibly_matching, unseen
 from playmart.operators.frames import filled
 from playmart.operators.joins import lookup_join
 from playmart.plans import etl, star
@@ -27,6 +28,9 @@ from playmart.sources.warehouse import Warehouse, new_load_id
 
 _BACKFILL = "backfill"
 
+# The stage of a finished load of the star, and of the staging loads that it took in.
+SETTLED = "settled"
+
 
 def add_delivery(warehouse: Warehouse, delivery: Delivery, rules: Rules = DEFAULT_RULES) -> str:
     """Stage the files not loaded before and `update_star`."""
@@ -56,7 +60,7 @@ def update_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> str:
     for table in ALL_TABLES:
         warehouse.create(table)
     staged, inputs = etl.staged_loads(warehouse), etl.noted_inputs(warehouse)
-    taken = {staging_load for finished in warehouse.partitions(TIME) for staging_load in inputs.pop(finished, ())}
+    taken = {staging_load for finished in warehouse.loads(TIME) for staging_load in inputs.pop(finished, ())}
     # A run stopped several times has a note per attempt. The attempt that wrote the fact is the one to finish.
     for stopped in sorted(inputs, key=lambda load_id: not warehouse.has_load(SONGPLAYS, load_id)):
         if inputs[stopped] <= staged - taken:
@@ -69,6 +73,21 @@ def update_star(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> str:
     return load_id
 
 
+def load_stages(warehouse: Warehouse) -> Callable[[str], object]:
+    """A function that tells how far updates have come with a load. Loads at the same stage are always read together."""
+    inputs, finished = etl.noted_inputs(warehouse), set(warehouse.loads(TIME))
+    settled = finished.union(*(inputs.pop(load_id, ()) for load_id in finished))
+    stored = {load_id for table in ALL_TABLES for load_id in warehouse.loads(table)}
+
+    def stage_of(load_id: str) -> object:
+        if load_id in settled:
+            return SETTLED
+        stopped = frozenset(update for update, staged in inputs.items() if load_id == update or load_id in staged)
+        return stopped, load_id.startswith(_BACKFILL), load_id in stored
+
+    return stage_of
+
+
 def _extend_star(warehouse: Warehouse, old_loads: set[str], new_loads: set[str], load_id: str, rules: Rules) -> None:
     def extend(table: Table) -> None:
         if table is SONGPLAYS:
@@ -84,8 +103,10 @@ def _extend_star(warehouse: Warehouse, old_loads: set[str], new_loads: set[str],
 
 
 def _added_pairs(warehouse: Warehouse, old_loads: set[str], new_loads: set[str], rules: Rules) -> DataFrame:
+    """The pairs with a new event or a new song. Of the old rows, only those with about the right titles are joined."""
     old, new = etl.staged_history(warehouse, old_loads), etl.staged_history(warehouse, new_loads)
-    of_new_events = star.fact_candidates(History(new.events, old.catalog.union(new.catalog)), rules.match)
+    played = possibly_matching(old.catalog, new.events.select(F.col("song").alias("title")))
+    of_new_events = star.fact_candidates(History(new.events, played.union(new.catalog)), rules.match)
 
     backfills = {load_id for load_id in new_loads if load_id.startswith(_BACKFILL)}
     for_old_events = warehouse.read(SONGS_STAGING, new_loads - backfills)
@@ -94,10 +115,11 @@ def _added_pairs(warehouse: Warehouse, old_loads: set[str], new_loads: set[str],
         late = filled(warehouse.read(SONGS_STAGING, backfills), "title")
         awaited = lookup_join(late, old.catalog.select("title").distinct(), ["title"], "anti")
         for_old_events = for_old_events.unionByName(awaited)
-    return of_new_events.union(star.fact_candidates(History(old.events, for_old_events), rules.match))
+    waiting = possibly_matching(old.events, for_old_events.select(F.col("title").alias("song")))
+    return of_new_events.union(star.fact_candidates(History(waiting, for_old_events), rules.match))
 
 
 def add_unseen_seconds(warehouse: Warehouse, plays: DataFrame, load_id: str, rules: Rules = DEFAULT_RULES) -> None:
     """Append to `time` the seconds of these plays that it lacks."""
-    seconds = unseen(plays.select("start_time"), within_range_of(warehouse.read(TIME), plays, "start_time"))
+    seconds = unseen(plays.select("start_time"), warehouse.read(TIME, sections=TIME.sections_of(plays)))
     insert(warehouse, TIME, star.time_rows(seconds, rules.weekdays), load_id)

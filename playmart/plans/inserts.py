@@ -1,30 +1,34 @@
-"""Inserts that uphold a table's required columns and generate its identity column."""
+"""Inserts that uphold a table's required columns and length limits, and generate its identity column."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import LoadRefused, first_missing
+from playmart.operators.constraints import LoadRefused, first_missing, first_too_long
 from playmart.operators.identity import with_identity
 from playmart.schema import Field, Table
-from playmart.session import run_together, scratch_folder
+from playmart.session import run_together
 from playmart.sources.warehouse import Warehouse, new_load_id
+from playmart.storage import StoredPath
 
-# A table property: the latest load to be numbered, its first id, and how many loads came before it.
-_BOOKMARK = "playmart.numbering"
+# A table property: the first id of the latest numbered load, and the first piece that can hold it or a higher one.
+_BOOKMARK = "numbering"
 
 
 def quarantine_of(table: Table) -> Table:
-    """The table that takes another one's rejected rows, each with the first required column it lacks."""
+    """The table that takes another one's rejected rows, uncut, with the first column that is null or too long."""
     fields = [Field(field.name, field.data_type) for field in table.fields if field.name != table.identity]
-    return Table(f"{table.name}_rejected", (*fields, Field("missing_column", "string")))
+    faults = (Field("missing_column", "string"), Field("overlong_column", "string"))
+    return Table(f"{table.name}_rejected", (*fields, *faults))
 
 
 def rejected_rows(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that the table's present loads turned away."""
     warehouse.create(quarantine_of(table))
-    return warehouse.read(quarantine_of(table), warehouse.partitions(table))
+    return warehouse.read(quarantine_of(table), warehouse.loads(table))
 
 
 def insert(
@@ -32,69 +36,56 @@ def insert(
 ) -> DataFrame:
     """Append rows to a table as one load, and return them as stored.
 
-    Rows that lack a required value go to the table's quarantine; if `strict`, they raise `LoadRefused` and
-    nothing is stored. An identity column continues after the highest stored id. A load that the table
-    already has is skipped.
+    Rows that lack a required value or exceed a length limit go to the table's quarantine; if `strict`, they raise
+    `LoadRefused` and nothing is stored. An identity column continues after the highest stored id. A load that the
+    table already has is skipped.
     """
-    load_id = load_id or new_load_id()
-    if not table.required_columns and not table.identity:
-        return warehouse.append(table, rows.sortWithinPartitions(table.sort_key) if table.sort_key else rows, load_id)
-    if not warehouse.has_load(table, load_id):
-        folder = warehouse.draft_folder(table)
+    table, load_id = warehouse.as_recorded(table), load_id or new_load_id()
+    if warehouse.has_load(table, load_id) or not (table.required_columns or table.limits or table.identity):
+        return warehouse.append(table, rows, load_id)
+    with warehouse.draft(table) as folder:
+        accepted, rejected = _screen(table, rows, folder)
+        any_rejected = StoredPath(warehouse.spark, f"{folder}/outcome=rejected").exists()
+        if strict and any_rejected:
+            missing, overlong = rejected.select("missing_column", "overlong_column").first()
+            raise LoadRefused(table.name, "null_value" if missing else "too_long", missing or overlong)
+
+        def set_aside() -> None:
+            if any_rejected or warehouse.has_load(quarantine_of(table), load_id):
+                warehouse.write_load(quarantine_of(table), rejected, load_id)
+
         if table.identity:
-            _write_numbered(warehouse, table, rows, folder, load_id, strict)
-            warehouse.publish(table, folder, load_id)
+            seed, next_piece = _first_free_id(warehouse, table)
+
+            def number() -> None:
+                table.store(table.conform(with_identity(accepted, table.identity, seed)), f"{folder}/numbered")
+
+            run_together(warehouse.spark, set_aside, number)
+            warehouse.publish(table, f"{folder}/numbered", load_id, properties={_BOOKMARK: [seed, next_piece]})
         else:
-            _, rejected = _screen(table, rows, folder, strict)
-            warehouse.write_load(quarantine_of(table), rejected, load_id)
+            set_aside()
             warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
     return warehouse.read(table, [load_id])
 
 
-def _screen(table: Table, rows: DataFrame, folder: str, strict: bool) -> tuple[DataFrame, DataFrame]:
-    """Compute the rows once, into a folder of accepted and one of rejected rows, and return both."""
-    outcome = F.when(F.isnull("missing_column"), "accepted").otherwise("rejected")
-    checked = quarantine_of(table).conform(rows.withColumn("missing_column", first_missing(table)))
-    checked = checked.withColumn("outcome", outcome)
-    if table.sort_key:
-        checked = checked.sortWithinPartitions("outcome", table.sort_key)
-    checked.write.parquet(folder, partitionBy="outcome")
+def _screen(table: Table, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Compute the rows once, into a folder of accepted and one of rejected rows, and return both.
 
-    written = rows.sparkSession.read.schema(checked.schema).parquet(folder)
-    rejected = written.where("outcome = 'rejected'")
-    if strict and (example := rejected.select("missing_column").first()):
-        raise LoadRefused(table.name, "null_value", example.missing_column)
-    return written.where("outcome = 'accepted'"), rejected
-
-
-def _write_numbered(
-    warehouse: Warehouse, table: Table, rows: DataFrame, folder: str, load_id: str, strict: bool
-) -> None:
-    """Screen the rows into scratch space, where their places are fixed, and number the accepted ones from there."""
-    seed = _first_free_id(warehouse, table, load_id)
-    with scratch_folder(warehouse.spark, "unnumbered") as scratch:
-        accepted, rejected = _screen(table, rows, f"{scratch}/rows", strict)
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.write_load(quarantine_of(table), rejected, load_id),
-            lambda: table.conform(with_identity(accepted, table.identity, seed)).write.parquet(folder),
-        )
-
-
-def _first_free_id(warehouse: Warehouse, table: Table, load_id: str) -> int:
-    """One more than the highest stored id.
-
-    Each insert leaves a bookmark, so the next one has only that insert's rows to look through. If the table has
-    gained or lost a load in some other way, all of it is searched.
+    Rows that are to be numbered only have their places fixed here. They get their layout with their ids.
     """
-    loads = set(warehouse.partitions(table))
-    seed, unsearched = 0, loads
-    if bookmark := warehouse.properties(table).get(_BOOKMARK):
-        last_load, last_seed, loads_before = bookmark.split()
-        if len(loads - {last_load}) == int(loads_before):
-            seed, unsearched = int(last_seed), loads & {last_load}
-    if unsearched:
-        highest = warehouse.read(table, unsearched).agg(F.max(table.identity)).first()[0]
-        seed = seed if highest is None else highest + 1
-    warehouse.set_property(table, _BOOKMARK, f"{load_id} {seed} {len(loads)}")
-    return seed
+    faults = {"missing_column": first_missing(table), "overlong_column": first_too_long(table)}
+    outcome = F.when(F.coalesce(*faults).isNull(), "accepted").otherwise("rejected")
+    checked = quarantine_of(table).conform(rows.withColumns(faults)).withColumn("outcome", outcome)
+    layout = replace(table, hash_key=None, section_by=None, sort_key=None) if table.identity else table
+    layout.store(checked, folder, "outcome")
+    written = rows.sparkSession.read.schema(checked.schema).parquet(folder)
+    return written.where("outcome = 'accepted'"), written.where("outcome = 'rejected'")
+
+
+def _first_free_id(warehouse: Warehouse, table: Table) -> tuple[int, int]:
+    """One more than the highest stored id, and the bookmark that spares the next insert the pieces searched."""
+    seed, first_piece = warehouse.properties(table).get(_BOOKMARK, (0, 0))
+    if unsearched := [piece for piece in warehouse.pieces(table) if piece.number >= first_piece]:
+        highest = warehouse.read_pieces(table, unsearched).agg(F.max(table.identity)).first()[0]
+        seed, first_piece = seed if highest is None else max(seed, highest + 1), unsearched[-1].number + 1
+    return seed, first_piece

@@ -25,17 +25,16 @@ from playmart.model import (
     USERS,
 )
 from playmart.operators.changes import with_action
-from playmart.operators.frames import filled, labelled, literal_rows, row_counts
+from playmart.operators.frames import filled, labelled, literal_rows, row_counts, union_all
 from playmart.operators.identity import with_file_position
-from playmart.operators.sizing import measured
-from playmart.plans import daily, dimensions, etl, incremental, reports, staging, star
+from playmart.plans import daily, dimensions, etl, incremental, reports, staging, star, upkeep
 from playmart.plans.events import deduplicated
 from playmart.plans.inserts import insert
 from playmart.plans.reports import REPORT_GENDER, REPORT_LOCATION
 from playmart.plans.staging import OnError
 from playmart.plans.star import DerivedStar, StoredStar
 from playmart.schema import Table
-from playmart.session import materialize, run_together
+from playmart.session import materialize, run_together, scratch_folder
 from playmart.sources import layout
 from playmart.sources.dataset import (
     read_catalog,
@@ -48,6 +47,7 @@ from playmart.sources.dataset import (
 from playmart.sources.records import valid_records
 from playmart.sources.warehouse import Warehouse
 
+START_OF_DECEMBER_2018_MS = 1_543_622_400_000
 START_OF_2019_MS = 1_546_300_800_000
 
 
@@ -78,6 +78,28 @@ def stage_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_delivery(Warehouse.scratch(spark), read_delivery(spark, data_dir))
 
 
+def stage_with_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the history, then the raw delivery, and show the bucket, file and place of every stored row."""
+    warehouse = Warehouse.scratch(spark)
+    etl.stage(warehouse, read_history(spark, data_dir))
+    etl.stage(warehouse, read_delivery(spark, data_dir))
+    return labelled("table_name", {table.name: layout.row_places(warehouse, table) for table in STAGING_TABLES})
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
+    """Stage the raw delivery, multiply the length limits, and say what became of each quarantined record."""
+    warehouse = Warehouse.scratch(spark)
+    etl.stage(warehouse, read_delivery(spark, data_dir))
+
+    def replay(table: Table) -> DataFrame:
+        judged = staging.replay_quarantine(warehouse, table, {name: factor * n for name, n in table.limits.items()})
+        outcome = F.when(F.isnull("fault"), "recovered").otherwise("kept").alias("outcome")
+        staged_rows = warehouse.read(table).agg(F.count("*")).scalar().alias("staged_rows")
+        return judged.select("source", "file_path", "line_no", outcome, "fault", staged_rows)
+
+    return union_all(run_together(spark, *(partial(replay, table) for table in STAGING_TABLES)))
+
+
 def strict_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each log file whole or not at all, and report the outcome per file."""
     warehouse = Warehouse.scratch(spark)
@@ -144,7 +166,18 @@ def dedupe_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the five star tables, and count the rows stored and rejected."""
-    return etl.star_summary(_stored_star(spark, data_dir))
+    summary = etl.star_summary(_stored_star(spark, data_dir))
+    return summary.selectExpr("table_name", "row_count", "null_rows + too_long_rows AS rejected_rows")
+
+
+def star_insert_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the star from staging tables that have no length limits, and count what its own rules turn away."""
+    warehouse = Warehouse.scratch(spark)
+    for table in STAGING_TABLES:
+        warehouse.create(table.with_rules({"limits": {}}))
+    etl.stage(warehouse, read_history(spark, data_dir))
+    etl.run(warehouse, read_delivery(spark, data_dir))
+    return etl.star_summary(warehouse)
 
 
 def strict_star_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,13 +272,15 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_plays_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the plays joined to their dimensions as one wide table."""
     history = read_history(spark, data_dir)
-    wide = reports.wide_plays(
-        materialize(star.fact_rows(history).drop("location", "user_agent")),
-        measured(star.user_rows(history.events)),
-        star.song_rows(history.catalog),
-        star.artist_rows(history.catalog),
-    )
-    return Warehouse.scratch(spark).save("wide_plays", wide)
+    columns = [name for name in SONGPLAYS.supplied_columns if name not in ("location", "user_agent")]
+    with scratch_folder(spark, "wide-plays") as scratch:
+        wide = reports.wide_plays(
+            materialize(star.fact_rows(history, columns=columns), scratch),
+            materialize(star.user_rows(history.events), scratch),
+            star.song_rows(history.catalog),
+            star.artist_rows(history.catalog),
+        )
+        return Warehouse.scratch(spark).save("wide_plays", wide)
 
 
 def layout_hash_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +297,7 @@ def layout_sort_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store_and_locate(table: Table, rows: DataFrame) -> DataFrame:
         layout.store_sorted(warehouse, table, filled(rows, *table.required_columns))
-        placed = with_file_position(warehouse.read(table))
+        placed = with_file_position(layout.read_copy(warehouse, table))
         return placed.select(F.col(table.sort_key).alias("sort_key"), "file_no", "row_no")
 
     songs, artists = run_together(
@@ -289,6 +324,15 @@ def late_catalog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(SONGPLAYS, [load_id]).drop(SONGPLAYS.identity)
 
 
+def erase_users(spark: SparkSession, data_dir: str, inactive_since_ms: int = START_OF_DECEMBER_2018_MS) -> DataFrame:
+    """Erase the long inactive users from a stored warehouse, and count each table's rows before and after."""
+    warehouse = _stored_warehouse(spark, data_dir)
+    before = materialize(warehouse.row_counts(ALL_TABLES, "rows_before"))
+    upkeep.erase_users(warehouse, upkeep.inactive_users(warehouse.read(EVENTS_STAGING), inactive_since_ms))
+    counts = before.join(warehouse.row_counts(ALL_TABLES, "rows_after"), "table_name")
+    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_removed", "rows_after")
+
+
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw logs into the history's current users, and say what happened to each."""
     warehouse, delivered = Warehouse.scratch(spark), valid_records(read_raw_events(spark, data_dir))

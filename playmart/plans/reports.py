@@ -12,7 +12,7 @@ import calendar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import calendar_parts, utc_date
+from playmart.functions.dates import calendar_parts
 from playmart.model import ARTISTS, SONGS, USERS
 from playmart.operators.frames import filled, labelled, tally
 from playmart.operators.joins import lookup_join, star_join
@@ -36,10 +36,8 @@ def _artist_counts(star: Star, of_users: Column) -> DataFrame:
     genders = measured(tally(star.dimension(USERS).where(of_users), ["user_id", "gender"], "user_rows"))
 
     def with_gender_and_year(plays: DataFrame) -> DataFrame:
-        # The year is a function of start_time; computing it spares the fact a shuffle against the calendar.
-        year = F.year(utc_date(F.col("start_time"))).cast("smallint")
-        joined = lookup_join(plays.drop("level", "location"), genders, ["user_id"])
-        return joined.withColumns({"year": year, "plays": F.col("plays") * F.col("user_rows")})
+        joined = star.with_year(lookup_join(plays.drop("level", "location"), genders, ["user_id"]).drop("user_id"))
+        return joined.withColumn("plays", F.col("plays") * F.col("user_rows"))
 
     counted = star.count_plays("artist_id", ["gender", "year"], with_gender_and_year)
     return _count_through(counted, star.dimension(ARTISTS), "artist_id", "name", "gender", "year")

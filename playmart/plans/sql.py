@@ -1,7 +1,8 @@
 """What each of `queries` returns, restated in DuckDB SQL over the dataset's tables. The tests compare the two."""
 
-from playmart.model import ALL_TABLES, STAR_TABLES
+from playmart.model import ALL_TABLES, ARTISTS, EVENTS_STAGING, SONGPLAYS, SONGS, SONGS_STAGING, STAR_TABLES, USERS
 from playmart.plans.reports import REPORT_LOCATION
+from playmart.schema import Table
 from playmart.sources.sql import EVENT_RECORDS, SONG_RECORDS
 
 START_TIME = "make_timestamp(ts // 1000 * 1000000)"
@@ -44,6 +45,33 @@ def _counts(tables) -> str:
     )
 
 
+def _overlong(table: Table, factor: int = 1) -> str:
+    return f"({' OR '.join(f'length({name}) > {factor * limit}' for name, limit in table.limits.items())}) IS TRUE"
+
+
+def _unchecked(stored: str, records: str, table: Table) -> str:
+    readable = "NOT blank AND NOT has_bad_value AND fault IS DISTINCT FROM 'malformed'"
+    return f"(FROM {stored} UNION ALL SELECT {', '.join(table.columns)} FROM {records} WHERE {readable})"
+
+
+def _screened(table: Table, offered: str) -> str:
+    return f"""
+SELECT '{table.name}' AS table_name, count(*) FILTER (NOT {_overlong(table)}) AS row_count,
+       (SELECT count(*) FROM {offered}) - count(*) AS null_rows, count(*) FILTER ({_overlong(table)}) AS too_long_rows
+FROM {table.name}"""
+
+
+def _replayed(name: str, table: Table) -> str:
+    return f"""
+SELECT '{name}s' AS source, file_path, line_no, if(fault IS NULL, 'recovered', 'kept') AS outcome, fault,
+       (SELECT count(*) FROM valid_{name}s) + count(*) FILTER (fault IS NULL) OVER () AS staged_rows
+FROM (
+    SELECT file_path, line_no, CASE WHEN first.fault = 'malformed' THEN 'malformed' WHEN has_bad_value THEN 'bad_value'
+                                    WHEN {_overlong(table, 2)} THEN 'too_long' END AS fault
+    FROM {name}_records AS first WHERE first.fault IS NOT NULL
+)"""
+
+
 def _latest_users(events: str) -> str:
     return f"""
 SELECT userid AS user_id, firstname AS first_name, lastname AS last_name, gender, level, ts AS last_ts
@@ -143,6 +171,29 @@ SELECT *, CASE table_name WHEN 'songplays' THEN (SELECT count(*) FROM offered_so
                           ELSE row_count END - row_count AS rejected_rows
 FROM ({_counts(STAR_TABLES)})"""
 
+STAR_INSERT_LENGTH_LIMITS = f"""
+WITH {EVENT_RECORDS}, {SONG_RECORDS}, {
+    star_of(
+        _unchecked("app_events", "event_records", EVENTS_STAGING),
+        _unchecked("song_catalog", "song_records", SONGS_STAGING),
+    )
+}
+{_screened(SONGPLAYS, "offered_songplays")} UNION ALL {_screened(USERS, "offered_users")}
+UNION ALL {_screened(SONGS, "songs")} UNION ALL {_screened(ARTISTS, "offered_artists")}
+UNION ALL SELECT 'time', count(DISTINCT start_time), 0, 0 FROM songplays WHERE NOT {_overlong(SONGPLAYS)}"""
+
+REPLAY_QUARANTINE = f"""
+WITH {EVENT_RECORDS}, {SONG_RECORDS}
+{_replayed("event", EVENTS_STAGING)} UNION ALL {_replayed("song", SONGS_STAGING)}"""
+
+# Where a row lies is open, so these are the rows of `stage_with_layout` without their places.
+STAGED_KEYS = f"""
+WITH {EVENT_RECORDS}, {SONG_RECORDS}
+SELECT 'events_staging' AS table_name, 1 AS load_no, userid AS hash_key, artist AS sort_key FROM app_events
+UNION ALL SELECT 'events_staging', 2, userid, artist FROM valid_events
+UNION ALL SELECT 'songs_staging', 1, artist_id, artist_name FROM song_catalog
+UNION ALL SELECT 'songs_staging', 2, artist_id, artist_name FROM valid_songs"""
+
 STRICT_STAR_INSERT = f"""
 WITH lenient AS ({POPULATE_STAR}),
 steps AS (
@@ -272,3 +323,14 @@ LATE_EVENT_DAY_REFRESH = f"""
 WITH {EVENT_RECORDS}
 SELECT refreshed.*, coalesce(old.plays, 0) AS plays_before
 FROM ({_daily_plays(_ALL_EVENTS)}) refreshed LEFT JOIN ({_daily_plays("app_events")}) old USING (play_date)"""
+
+_STAYING_EVENTS = """(
+    FROM app_events ANTI JOIN (
+        SELECT userid FROM app_events WHERE userid <> '' GROUP BY userid HAVING max(ts) < 1543622400000
+    ) USING (userid)
+)"""
+ERASE_USERS = f"""
+SELECT table_name, old.row_count AS rows_before, old.row_count - new.row_count AS rows_removed,
+       new.row_count AS rows_after
+FROM ({TABLE_ROW_COUNTS}) AS old
+JOIN (WITH {star_of(_STAYING_EVENTS, "song_catalog")} {_counts(ALL_TABLES)}) AS new USING (table_name)"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.model import EVENTS_STAGING
 from playmart.operators.constraints import LoadRefused
-from playmart.operators.frames import labelled
+from playmart.operators.frames import labelled, union_all
 from playmart.operators.joins import lookup_join
 from playmart.schema import Field, Table
 from playmart.session import materialize, run_together, scratch_folder
@@ -43,6 +46,12 @@ LOADED_FILES = Table(
     ),
 )
 
+# A replay is a load of this kind. It judges the whole quarantine again, so its entries supersede all earlier ones.
+_REPLAY = "replay"
+
+# A table property: the mapping that the latest load read its records by.
+_JSON_PATHS = "json_paths"
+
 
 class OnError(StrEnum):
     """What a faulty record costs."""
@@ -66,10 +75,11 @@ def load_source(
     totals are recorded from those folders, and the accepted one is published last, which completes the
     load. A load that the table already has is skipped.
     """
-    table, load_id = source.table, load_id or new_load_id()
-    if not warehouse.has_load(table, load_id):
-        folder = warehouse.draft_folder(table)
-        records = _write_by_outcome(source, folder, on_error)
+    table, load_id = warehouse.as_recorded(source.table), load_id or new_load_id()
+    if warehouse.has_load(table, load_id):
+        return warehouse.read(table, [load_id])
+    with warehouse.draft(table) as folder:
+        records = _write_by_outcome(table, decode(replace(source, table=table)), folder, on_error)
         rejected = number_lines(records.where("outcome = 'rejected'"), records)
         errors = error_rows(source, rejected)
         totals = _file_totals(records.where("outcome != 'rejected'").union(rejected), on_error)
@@ -80,20 +90,20 @@ def load_source(
             lambda: warehouse.write_load(LOAD_ERRORS, errors, _entry_id(table, load_id)),
             lambda: warehouse.write_load(LOADED_FILES, totals, _entry_id(table, load_id)),
         )
-        warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
+        warehouse.publish(table, f"{folder}/outcome=accepted", load_id, properties={_JSON_PATHS: source.json_paths})
     return warehouse.read(table, [load_id])
 
 
-def _write_by_outcome(source: RawSource, folder: str, on_error: OnError) -> DataFrame:
-    spark = source.bodies.sparkSession
+def _write_by_outcome(table: Table, decoded: DataFrame, folder: str, on_error: OnError) -> DataFrame:
+    spark = decoded.sparkSession
     faulty = F.isnotnull("fault")
     outcome = F.when(F.col("blank"), "blank").when(faulty, "rejected").otherwise("accepted")
-    records = decode(source).withColumns({"outcome": outcome, "body": F.when(faulty, F.col("body"))})
+    records = decoded.withColumns({"outcome": outcome, "body": F.when(faulty, F.col("body"))})
     if on_error == OnError.SKIP_FILE:
         with scratch_folder(spark, "decoded") as scratch:
-            _withhold_spoiled_files(materialize(records, scratch), scratch).write.parquet(folder, partitionBy="outcome")
+            table.store(_withhold_spoiled_files(materialize(records, scratch), scratch), folder, "outcome")
     else:
-        records.write.parquet(folder, partitionBy="outcome")
+        table.store(records, folder, "outcome")
     return spark.read.schema(records.schema).parquet(folder)
 
 
@@ -125,13 +135,46 @@ def _entry_id(table: Table, load_id: str) -> str:
 def log_entries(warehouse: Warehouse, log: Table, table: Table) -> DataFrame:
     """What `LOAD_ERRORS` or `LOADED_FILES` says of a staging table's present loads, not of stopped or reset ones."""
     warehouse.create(log)
-    return warehouse.read(log, [_entry_id(table, load_id) for load_id in warehouse.partitions(table)])
+    loads = warehouse.loads(table)
+    if log is LOAD_ERRORS:
+        loads = loads[max((place for place, load in enumerate(loads) if load.startswith(_REPLAY)), default=0) :]
+    return warehouse.read(log, [_entry_id(table, load_id) for load_id in loads])
 
 
 def without_loaded_files(warehouse: Warehouse, source: RawSource) -> RawSource:
-    """The source less the files that its staging table already holds. Those are still scanned, but not parsed."""
-    loaded = log_entries(warehouse, LOADED_FILES, source.table).where("status = 'loaded'").select("file_path")
-    return source.with_bodies(lookup_join(source.bodies, loaded, ["file_path"], "anti"))
+    """The source less the files that its staging table already holds."""
+    ledger = log_entries(warehouse, LOADED_FILES, source.table)
+    return source.without_files(ledger.where("status = 'loaded'").select("file_path"))
+
+
+def replay_quarantine(warehouse: Warehouse, table: Table, limits: Mapping[str, int]) -> DataFrame:
+    """Raise some length limits of a staging table, and stage the quarantined records that fit now.
+
+    The limits are recorded, so later loads apply them too. No source is read. One commit both stages the records and
+    takes them out of the quarantine, so a stopped replay can simply be repeated. Records of a file that was refused
+    whole stay, since that file is to be sent again. Returns the place of each record judged, and its `fault` now.
+    """
+    recorded = warehouse.as_recorded(table).limits
+    if lowered := [name for name, limit in limits.items() if limit < recorded.get(name, limit + 1)]:
+        raise ValueError(f"{table.name}: only existing limits can be raised, not those of {', '.join(lowered)}")
+    warehouse.set_properties(table, {"limits": recorded | dict(limits)})
+    table, load_id = warehouse.as_recorded(table), new_load_id(_REPLAY)
+
+    held = log_entries(warehouse, LOAD_ERRORS, table)
+    refused = log_entries(warehouse, LOADED_FILES, table).where("status = 'refused'").select("file_path")
+    staying, bodies = (lookup_join(held, refused, ["file_path"], how) for how in ("semi", "anti"))
+    name = "events" if table.name == EVENTS_STAGING.name else "songs"
+    paths = warehouse.properties(table).get(_JSON_PATHS)
+    source = RawSource(name, bodies.select("source", "file_path", "line_no", "body"), table, paths)
+    with warehouse.draft(table) as folder:
+        records = _write_by_outcome(table, decode(source, numbers_first=True), folder, OnError.SKIP_RECORD)
+        judged = materialize(union_all([records, staying]).select("source", "file_path", "line_no", "fault"))
+        warehouse.write_load(LOAD_ERRORS, union_all([error_rows(source, records), staying]), _entry_id(table, load_id))
+        warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
+
+    entries = {entry for entry in warehouse.loads(LOAD_ERRORS) if entry.startswith(_entry_id(table, ""))}
+    warehouse.retire(LOAD_ERRORS, warehouse.pieces(LOAD_ERRORS, entries - {_entry_id(table, load_id)}))
+    return judged
 
 
 def stage_delivery(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import TUESDAY_TO_SATURDAY, calendar_parts, to_second
+from playmart.functions.dates import TUESDAY_TO_SATURDAY, calendar_parts, to_second, utc_date
 from playmart.model import DIMENSION_KEYS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.operators.frames import filled, project, tally
 from playmart.operators.joins import lookup_join
+from playmart.operators.sizing import fits_broadcast, measured
 from playmart.schema import Table
 from playmart.sources.dataset import History
 from playmart.sources.warehouse import Warehouse
@@ -52,6 +54,7 @@ def song_events(events: DataFrame) -> DataFrame:
         F.col("length").alias("duration"),
         "ts",
         to_second(F.col("ts")).alias("start_time"),
+        utc_date(to_second(F.col("ts"))).alias("play_date"),
         F.col("userid").alias("user_id"),
         "level",
         F.col("sessionid").alias("session_id"),
@@ -80,9 +83,30 @@ def fact_candidates(history: History, match: Collection[str] = TITLE_MATCH) -> D
     return match_songs(fact_side(history.events, match), history.catalog, match)
 
 
-def fact_rows(history: History, match: Collection[str] = TITLE_MATCH) -> DataFrame:
-    """The plays: the candidates that have every required value."""
-    return filled(fact_candidates(history, match), *SONGPLAYS.required_columns)
+def fact_rows(
+    history: History, match: Collection[str] = TITLE_MATCH, columns: Sequence[str] = SONGPLAYS.supplied_columns
+) -> DataFrame:
+    """The plays: the candidates that have every required value. Of `columns`, the catalog gives those that it can.
+
+    Both sides are filtered and cut to those columns before the join, since nothing moves past its salt afterwards.
+    """
+    songs = filled(history.catalog, *match, *_IDS)
+    from_catalog = [name for name in columns if name in songs.columns and name not in match]
+    from_event = [name for name in columns if name not in (*from_catalog, *match)]
+    events = playable_events(history.events).select(*match, *from_event)
+    return lookup_join(events, songs.select(*match, *from_catalog), list(match)).select(*columns)
+
+
+def plays_with(history: History, dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the plays joined to a dimension by their song or artist `key`.
+
+    The dimension meets the catalog, which is where that key comes from. So the events are joined only once.
+    """
+    own = {name: f"dimension_{name}" for name in dimension.columns if name != key}
+    songs = filled(history.catalog, *TITLE_MATCH, *_IDS).select(*TITLE_MATCH, *_IDS)
+    catalog = lookup_join(songs, dimension.withColumnsRenamed(own), [key])
+    plays = fact_rows(history._replace(catalog=measured(catalog)), columns=[own.get(name, name) for name in columns])
+    return plays.toDF(*columns)
 
 
 def playable_events(events: DataFrame) -> DataFrame:
@@ -105,12 +129,17 @@ def weigh(playable: DataFrame, catalog: DataFrame, *columns: str, match: Collect
 
 
 def weighted_plays(history: History, *columns: str, match: Collection[str] = TITLE_MATCH) -> DataFrame:
-    """The plays for jobs that count them: some columns of `song_events` or else the catalog, and `plays`."""
+    """The plays for jobs that count them: some columns of `song_events` or else the catalog, and `plays`.
+
+    Where the join has to shuffle, events that agree in the columns asked for are counted first, and travel as one row.
+    """
     events = playable_events(history.events)
-    # `ts` goes along in any case: it makes the rows differ, which lets the join spread a hot title evenly.
-    from_event = [name for name in events.columns if name in (*match, "ts", *columns)]
-    from_catalog = [name for name in columns if name not in from_event]
-    return weigh(events.select(*from_event), history.catalog, *from_catalog, match=match).select(*columns, "plays")
+    from_event = [name for name in events.columns if name in (*match, *columns)]
+    songs = catalog_weights(history.catalog, *match, *(name for name in columns if name not in from_event))
+    if fits_broadcast(songs) or {"ts", "start_time"} & set(columns):
+        return lookup_join(events.select(*from_event), songs, list(match)).select(*columns, "plays")
+    matched = lookup_join(tally(events, from_event, "events"), songs, list(match), profile=events)
+    return matched.select(*columns, (F.col("events") * F.col("plays")).alias("plays"))
 
 
 def total_plays() -> Column:
@@ -164,6 +193,12 @@ def time_rows(plays: DataFrame, weekdays: Collection[int] = TUESDAY_TO_SATURDAY)
     return calendar_rows(plays, weekdays).select(*TIME.columns)
 
 
+def plays_on(warehouse: Warehouse, date: datetime.date) -> DataFrame:
+    """The stored plays of one UTC date. The files of other months are not opened."""
+    month = warehouse.read(SONGPLAYS, sections=[date.isoformat().rpartition("-")[0]])
+    return month.where(utc_date(F.col("start_time")) == date.isoformat())
+
+
 class StoredStar:
     """The star in a warehouse, as reports and audits read it."""
 
@@ -177,6 +212,11 @@ class StoredStar:
         """The fact, with all its keys, where each row stands for `plays` plays."""
         return self._warehouse.read(SONGPLAYS).withColumn("plays", F.lit(1))
 
+    def with_year(self, plays: DataFrame) -> DataFrame:
+        """Join plays to every `time` row of their second. A run without a reset repeats those rows too."""
+        calendar = self.dimension(TIME).select("start_time", "year")
+        return lookup_join(plays, calendar, ["start_time"], profile=self.plays())
+
     def count_plays(self, key: str, groups: Sequence[str], refine: Refinement) -> DataFrame:
         """The `plays` per song or artist `key` and `groups`, after `refine` has filtered or extended them."""
         return refine(self.plays().select(key, *_LISTENING, "plays")).groupBy(key, *groups).agg(total_plays())
@@ -195,6 +235,10 @@ class DerivedStar:
     def plays(self) -> DataFrame:
         return weighted_plays(self._history, *DIMENSION_KEYS.values())
 
+    def with_year(self, plays: DataFrame) -> DataFrame:
+        """One build has one `time` row per second, so computing the year equals looking it up."""
+        return plays.withColumn("year", F.year(utc_date(F.col("start_time"))).cast("smallint"))
+
     def count_plays(self, key: str, groups: Sequence[str], refine: Refinement) -> DataFrame:
         """As for a stored star. The events are counted per title first, so only their totals meet the catalog."""
         events = playable_events(self._history.events).select("title", *_LISTENING, F.lit(1).alias("plays"))

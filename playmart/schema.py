@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SECTION = "section"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `limit` bounds a text, in Unicode code points; a required column refuses null."""
+    """A column. `limit` bounds a text, in Unicode code points; a required column refuses null.
+
+    `merge` is an SQL aggregate. A table with such columns is written as a log of changes, and read as one row per
+    distinct value of its other columns.
+    """
 
     name: str
     data_type: str
     required: bool = False
     limit: int | None = None
+    merge: str | None = None
 
     @property
     def is_text(self) -> bool:
         return self.data_type == "string"
 
-    @property
-    def definition(self) -> str:
-        """The column as `CREATE TABLE` declares it."""
-        data_type = self.data_type if self.limit is None else f"varchar({self.limit})"
-        return f"`{self.name}` {data_type}" + (" NOT NULL" if self.required else "")
-
 
 def text(name: str, limit: int, required: bool = False) -> Field:
     """A text column of at most `limit` code points."""
@@ -34,27 +37,24 @@ def text(name: str, limit: int, required: bool = False) -> Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table.
+    """A table. `identity` names a column that inserts generate.
 
-    `identity` names a column that inserts generate. `hash_key` and `sort_key` say which rows are best
-    stored together, and in which order.
-
-    Tables grow by appending, with two exceptions: one with a `date_key` is stored and replaced date by date,
-    and a `versioned` one is replaced as a whole.
+    Rows are stored in sections, which can be read and replaced apart: one per bucket of the `hash_key`, or one per
+    value of the expression `section_by`, such as a month. Within a file they follow the `sort_key`.
     """
 
     name: str
     fields: tuple[Field, ...]
     identity: str | None = None
     hash_key: str | None = None
+    buckets: int = 8
+    section_by: Callable[[], Column] | None = None
     sort_key: str | None = None
-    date_key: str | None = None
-    versioned: bool = False
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:
-        """A versioned table without rules that has the columns of a DataFrame."""
-        return cls(name, tuple(Field(column, data_type) for column, data_type in rows.dtypes), versioned=True)
+        """A table without rules that has the columns of a DataFrame."""
+        return cls(name, tuple(Field(column, data_type) for column, data_type in rows.dtypes))
 
     @property
     def columns(self) -> list[str]:
@@ -73,6 +73,18 @@ class Table:
     def limits(self) -> dict[str, int]:
         return {field.name: field.limit for field in self.fields if field.limit is not None}
 
+    @property
+    def rules(self) -> dict[str, object]:
+        """What a warehouse records with the table, for later writers and readers."""
+        layout = {"hash_key": self.hash_key, "buckets": self.buckets, "sort_key": self.sort_key}
+        return {"required": self.required_columns, "limits": self.limits, **layout}
+
+    def with_rules(self, rules: Mapping[str, object]) -> Table:
+        """The table under other `limits`, in place of all its own, or with another number of `buckets`."""
+        limits = rules.get("limits", self.limits)
+        fields = tuple(replace(field, limit=limits.get(field.name)) for field in self.fields)
+        return replace(self, fields=fields, buckets=rules.get("buckets", self.buckets))
+
     @property
     def schema(self) -> str:
         """Names and types alone, as a reader takes them."""
@@ -82,3 +94,22 @@ class Table:
         """Pick the table's columns from rows by name, in the table's order and types."""
         casts = [f"CAST(`{field.name}` AS {field.data_type}) AS `{field.name}`" for field in self.fields]
         return rows.selectExpr(*casts)
+
+    def section(self) -> Column:
+        """The name of the section that a row belongs in."""
+        if self.hash_key:
+            return F.pmod(F.hash(self.hash_key), F.lit(self.buckets)).cast("string")
+        return F.coalesce(self.section_by().cast("string"), F.lit("none")) if self.section_by else F.lit("all")
+
+    def sections_of(self, rows: DataFrame) -> set[str]:
+        """The sections that rows touch. There are as many as buckets or dates at most."""
+        return {section for (section,) in rows.select(self.section()).distinct().collect()}
+
+    def store(self, rows: DataFrame, folder: str, *outer: str) -> None:
+        """Write rows to a folder in the table's layout, without a shuffle, in subfolders by `outer` columns."""
+        order = [*outer, SECTION, *filter(None, [self.sort_key])]
+        if order == [SECTION] and not self.hash_key and not self.section_by:
+            rows.write.parquet(f"{folder}/{SECTION}=all")
+        else:
+            ordered = rows.withColumn(SECTION, self.section()).sortWithinPartitions(*order)
+            ordered.write.parquet(folder, mode="append", partitionBy=[*outer, SECTION])

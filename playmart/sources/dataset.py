@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playmart.model import EVENTS_STAGING, SONGS_STAGING
 from playmart.sources.raw import Delivery, RawSource
+from playmart.streaming.runner import file_stream
 
 SCHEMAS = {
     "app_events": EVENTS_STAGING.schema,
@@ -34,6 +35,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str = "app_events") -> DataFrame:
+    # A file stream takes a folder or a pattern. The braces make a pattern that fits a single file as well.
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_events")
 

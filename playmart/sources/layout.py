@@ -1,15 +1,17 @@
-"""Read-optimized copies of tables: bucketed by a hash key, or ordered by a sort key.
+"""Where a table's rows lie, and read-optimized copies of tables.
 
-Each function creates a new table, and fails if the database already has one of that name.
+Every write follows its table's declared layout (see `Table.store`). The copies go further, at the price of a shuffle:
+Spark's own buckets, or one order across all files. Each is a new table, and the database must not have its name yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.schema import Table
-from playmart.sources.warehouse import Warehouse
+from playmart.operators.frames import literal_rows
+from playmart.schema import SECTION, Table
+from playmart.sources.warehouse import PIECE, Warehouse
 
 # Spark ends the name of a bucket's file with the bucket's number: part-00000-<uuid>_00003.c000.snappy.parquet.
 _BUCKET_IN_FILE_NAME = r"_(\d+)\."
@@ -44,9 +46,34 @@ def store_sorted(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     table.conform(rows).orderBy(*order).write.saveAsTable(warehouse.qualified(table), format="parquet")
 
 
+def read_copy(warehouse: Warehouse, table: Table) -> DataFrame:
+    return warehouse.spark.table(warehouse.qualified(table))
+
+
+def row_places(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The two keys of each row of a staging table, with its load from 1, and its bucket, file and row from 0."""
+    pieces, numbers = warehouse.pieces(table), {load: number for number, load in enumerate(warehouse.loads(table), 1)}
+    rows = warehouse.read_files(table, pieces).select("*", "_metadata.file_name", "_metadata.row_index")
+    files = rows.select(PIECE, "file_name").distinct()
+    sizes, first_file, described = dict(files.groupBy(PIECE).count().collect()), 0, []
+    for piece in pieces:
+        described.append((piece.number, min(map(numbers.get, piece.loads)), first_file))
+        first_file += sizes.get(piece.number, 0)
+    files = files.join(literal_rows(warehouse.spark, described, f"{PIECE} int, load_no int, first_file int"), PIECE)
+    file_no = F.col("first_file") + F.row_number().over(Window.partitionBy(PIECE).orderBy("file_name")) - 1
+    return rows.join(files.withColumn("file_no", file_no), [PIECE, "file_name"]).select(
+        "load_no",
+        F.col(table.hash_key).alias("hash_key"),
+        F.col(table.sort_key).alias("sort_key"),
+        F.col(SECTION).cast("int").alias("bucket_no"),
+        "file_no",
+        F.col("row_index").alias("row_no"),
+    )
+
+
 def bucket_contents(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows of a bucketed table per `key_value` and the `bucket_no` of the files they were found in."""
-    found = warehouse.read(table).select(
+    found = read_copy(warehouse, table).select(
         F.col(table.hash_key).alias("key_value"), F.col("_metadata.file_name").alias("file_name")
     )
     bucket = F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1).cast("int").alias("bucket_no")

@@ -4,37 +4,35 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playmart.model import EVENTS_STAGING, SONGS_STAGING
-from playmart.operators.sizing import estimated_bytes
+from playmart.operators.joins import lookup_join
 from playmart.schema import Table
+from playmart.sources.manifest import list_files, listed_name, read_file_lines, read_whole_files
+from playmart.storage import StoredPath
 
 _TOP_LEVEL_PATH = re.compile(r"\$\['([^']*)'\]")
 
-_FILE_COLUMNS = ("_metadata.file_path AS file_path", "_metadata.file_modification_time AS modified_at", "value AS body")
 
-# Some thousands of song files. Opening them is what takes the time.
-_SMALL_FILE_BYTES_PER_TASK = 2**20
+def scan_lines(reader: DataStreamReader, prefix: str) -> DataFrame:
+    """A stream of the lines of the files that land under a prefix, each with the split of the file that it is in.
 
-
-def read_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """One row per file under a prefix, at any depth, with many files to a task. Spark skips files of no bytes."""
-    files = spark.read.text(prefix, wholetext=True, recursiveFileLookup=True)
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _SMALL_FILE_BYTES_PER_TASK)
-    return files.selectExpr(*_FILE_COLUMNS, "bigint(1) AS line_no").coalesce(tasks)
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, prefix: str) -> DataFrame:
-    """One row per line of the files under a prefix, at any depth, with the split of the file that it is in."""
-    lines = reader.text(prefix, recursiveFileLookup=True)
-    return lines.selectExpr(*_FILE_COLUMNS, "bigint(NULL) AS line_no", "_metadata.file_block_start AS split_start")
+    Spark's file source passes over empty files and names that start with `_` or `.`; a batch load finds those.
+    """
+    return reader.text(prefix, lineSep="\n", recursiveFileLookup=True).select(
+        listed_name(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("body"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
 
 
 def with_read_order(bodies: DataFrame) -> DataFrame:
@@ -44,17 +42,8 @@ def with_read_order(bodies: DataFrame) -> DataFrame:
     return bodies.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
-    """The lines under a prefix, ready to be loaded.
-
-    Many tasks share a large file, and none knows how many lines precede its split. So `line_no` is null for
-    now, and a load has `number_lines` work it out afterwards for the few lines that it rejects.
-    """
-    return with_read_order(scan_lines(spark.read, prefix))
-
-
 def number_lines(some: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fill in `line_no` for some rows of `stored`, a complete written copy of `read_lines`. Other bodies pass."""
+    """Fill in `line_no` for some rows of `stored`, a complete written copy of some files' lines. Other bodies pass."""
     if "read_order" not in stored.columns:
         return some
     split = ["file_path", "split_start"]
@@ -66,7 +55,7 @@ def number_lines(some: DataFrame, stored: DataFrame) -> DataFrame:
 
 def read_json_paths(spark: SparkSession, mapping_file: str) -> list[str]:
     """The paths of a mapping file of the form {"jsonpaths": ["$['artist']", ...]}."""
-    return json.loads(spark.read.text(mapping_file, wholetext=True).first().value)["jsonpaths"]
+    return json.loads(StoredPath(spark, mapping_file).read())["jsonpaths"]
 
 
 @dataclass(frozen=True)
@@ -74,12 +63,15 @@ class RawSource:
     """Raw bodies together with the table that they are meant for.
 
     With `json_paths`, the nth path fills the nth column. Without, each column takes the key of its own name.
+    Bodies that come from files have the `manifest` of those files, and the function that can `read` a part of it.
     """
 
     name: str
     bodies: DataFrame
     table: Table
     json_paths: Sequence[str] | None = None
+    manifest: DataFrame | None = None
+    read: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of_events(cls, bodies: DataFrame, json_paths: Sequence[str]) -> RawSource:
@@ -89,6 +81,14 @@ class RawSource:
     def of_songs(cls, bodies: DataFrame) -> RawSource:
         return cls("songs", bodies, SONGS_STAGING)
 
+    @classmethod
+    def of_log_files(cls, manifest: DataFrame, json_paths: Sequence[str]) -> RawSource:
+        return cls("events", read_file_lines(manifest), EVENTS_STAGING, json_paths, manifest, read_file_lines)
+
+    @classmethod
+    def of_song_files(cls, manifest: DataFrame) -> RawSource:
+        return cls("songs", read_whole_files(manifest), SONGS_STAGING, None, manifest, read_whole_files)
+
     @property
     def keys(self) -> list[str | None]:
         """The top-level key that each path names; None for a path of any other form than $['key']."""
@@ -97,7 +97,14 @@ class RawSource:
         return [found and found[1] for found in map(_TOP_LEVEL_PATH.fullmatch, self.json_paths)]
 
     def with_bodies(self, bodies: DataFrame) -> RawSource:
-        return replace(self, bodies=bodies)
+        return replace(self, bodies=bodies, manifest=None)
+
+    def without_files(self, files: DataFrame) -> RawSource:
+        """The source less the files with these values of `file_path`. With a manifest, they are not even opened."""
+        if self.manifest is None:
+            return self.with_bodies(lookup_join(self.bodies, files, ["file_path"], "anti"))
+        remaining = self.manifest.join(files, "file_path", "anti")
+        return replace(self, bodies=self.read(remaining), manifest=remaining)
 
 
 class Delivery(NamedTuple):
@@ -110,8 +117,8 @@ class Delivery(NamedTuple):
     def from_folders(
         cls, spark: SparkSession, event_prefix: str, song_prefix: str, json_paths: Sequence[str]
     ) -> Delivery:
-        """The files under two prefixes, which may be patterns, on any file system that Spark can read."""
+        """The files under two prefixes, which may be patterns."""
         return cls(
-            RawSource.of_events(read_lines(spark, event_prefix), json_paths),
-            RawSource.of_songs(read_files(spark, song_prefix)),
+            RawSource.of_log_files(list_files(spark, event_prefix), json_paths),
+            RawSource.of_song_files(list_files(spark, song_prefix)),
         )

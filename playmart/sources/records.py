@@ -43,13 +43,17 @@ def with_values(source: RawSource) -> DataFrame:
     return with_costly_columns(picked, {field.name: value_of(field) for field in table.fields})
 
 
-def decode(source: RawSource) -> DataFrame:
-    """The bodies with the table's typed columns, `blank`, `fault` and the faulty `column_name`."""
+def decode(source: RawSource, numbers_first: bool = False) -> DataFrame:
+    """The bodies with the table's typed columns, `blank`, `fault` and the faulty `column_name`.
+
+    With `numbers_first`, a bad value in any column goes before a text that is too long.
+    """
     table = source.table
     numbers = [field.name for field in table.fields if not field.is_text]
     faulty = {name: F.length(name) > limit for name, limit in table.limits.items()}
     faulty |= {name: given(name).isNotNull() & F.isnull(name) for name in numbers}
-    first_faulty = [F.when(faulty[name], name) for name in table.columns if name in faulty]
+    order = [*numbers, *table.limits] if numbers_first else table.columns
+    first_faulty = [F.when(faulty[name], name) for name in order if name in faulty]
     checked = with_values(source).select(
         *source.bodies.columns,
         *table.columns,

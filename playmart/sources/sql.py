@@ -12,10 +12,14 @@ def _value(field: Field) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {field.data_type}) END"
 
 
+def _is_bad(field: Field) -> str:
+    return f'"{field.name}" IS NOT NULL AND {_value(field)} IS NULL'
+
+
 def _fault(field: Field) -> str:
     if field.is_text:
         return f"""WHEN length("{field.name}") > {field.limit} THEN ['too_long', '{field.name}']"""
-    return f"""WHEN "{field.name}" IS NOT NULL AND {_value(field)} IS NULL THEN ['bad_value', '{field.name}']"""
+    return f"WHEN {_is_bad(field)} THEN ['bad_value', '{field.name}']"
 
 
 def _reading(name: str, bodies: str, table: Table, keys: list[str]) -> str:
@@ -35,13 +39,14 @@ def _reading(name: str, bodies: str, table: Table, keys: list[str]) -> str:
     FROM (
         SELECT file_path, line_no, modified_at, blank,
                {", ".join(f'{_value(field)} AS "{field.name}"' for field in table.fields)},
+               ({" OR ".join(_is_bad(field) for field in table.fields if not field.is_text)}) AS has_bad_value,
                CASE WHEN blank THEN NULL WHEN doc IS NULL THEN ['malformed', NULL]
                     {" ".join(map(_fault, table.fields))} END AS finding
         FROM {name}_texts
     )
 ),
 valid_{name}s AS (
-    SELECT * EXCLUDE (file_path, line_no, modified_at, blank, fault, column_name)
+    SELECT * EXCLUDE (file_path, line_no, modified_at, blank, has_bad_value, fault, column_name)
     FROM {name}_records WHERE fault IS NULL AND NOT blank
 )"""
 

@@ -1,35 +1,37 @@
-"""A database of managed Parquet tables whose writes become visible whole or not at all.
+"""A database of Parquet tables whose writes become visible whole or not at all.
 
-Tables are partitioned by `load_id`. A write goes to a new folder that no reader knows of, and one
-`ALTER TABLE ... ADD PARTITION` publishes it. That needs no rename, so it holds on object stores too. The
-partition list doubles as the record of finished writes, which is what lets a restarted job skip them.
-It is as durable as the session's catalog. A database takes one writing job per table at a time.
+A write goes to a new folder that no reader knows of, and is finished by one marker file (see `commits`). The markers
+are the record that lets a restarted job or stream skip what is done, and they outlast the session.
+
+The catalog mirrors that record. Each table is a view, with just its declared columns, of the present partitions of the
+managed table `<name>_files`. A session whose catalog lacks them, or is behind, attaches them again from the markers.
+A database takes one writing job per table at a time.
 """
 
 from __future__ import annotations
 
 import datetime
+import json
 import logging
 import re
+import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.frames import literal_rows, row_counts
-from playmart.schema import Table
+from playmart.schema import SECTION, Table
 from playmart.session import scratch_path
+from playmart.sources.commits import Commits, Piece
+from playmart.storage import OwnFolder, StoredPath
 
 logger = logging.getLogger(__name__)
 
-LOAD_ID = "load_id"
-
-# Spark forgets NOT NULL on a Parquet table, so the rule is also kept as a table property.
-_REQUIRED_PROPERTY = "playmart.required"
-
-# The current version of a replaced table, and the one that running queries may still be reading.
-_VERSIONS_KEPT = 2
+PIECE = "piece"
 
 
 def new_load_id(kind: str = "load") -> str:
@@ -41,172 +43,290 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition(table: Table, value: str) -> str:
-    return f"PARTITION ({table.date_key or LOAD_ID} = {_quoted(value)})"
-
-
-def _versions_of(table: Table) -> Table:
-    return Table(f"{table.name}_versions", table.fields)
+def _is_one_of(pieces: Iterable[Piece]) -> str:
+    """A partition filter. Runs of numbers become ranges, so it stays short however many loads were appended."""
+    ranges, singles = [], ["-1"]
+    for _, run in groupby(enumerate(sorted(piece.number for piece in pieces)), lambda pair: pair[1] - pair[0]):
+        numbers = [str(number) for _, number in run]
+        if len(numbers) > 8:
+            ranges.append(f"{PIECE} BETWEEN {numbers[0]} AND {numbers[-1]}")
+        else:
+            singles += numbers
+    return " OR ".join([*ranges, f"{PIECE} IN ({', '.join(singles)})"])
 
 
 class Warehouse:
-    """One database of the session's catalog. `location` is where it is put if it has to be created."""
+    """One database of the session's catalog. `location` is where it lies if the catalog does not know it yet."""
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
-        self.spark = spark
-        self.database = database
-        self._location = location
-        self._own_versions: dict[str, list[str]] = defaultdict(list)
+        if spark.catalog.databaseExists(database):
+            location = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())["Location"]
+        location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+        self.spark, self.database, self.location = spark, database, str(StoredPath(spark, location))
+        self._locks: dict[str, threading.RLock] = {}
+        self._commits: dict[str, Commits] = {}
+        self._mirrored: dict[str, str] = {}
+        self._own_pieces: set[str] = set()
+        self._own_replaced: dict[str, list[Piece]] = defaultdict(list)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database in the shared scratch folder."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
 
-    def qualified(self, table: Table) -> str:
-        return f"`{self.database}`.`{table.name}`"
+    def qualified(self, table: Table, suffix: str = "") -> str:
+        return f"`{self.database}`.`{table.name}{suffix}`"
+
+    # The catalog
 
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
+        with self._opened(table) as commits:
+            return commits.count > 0
 
     def create_database(self) -> None:
-        location = f" LOCATION {_quoted(self._location)}" if self._location else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
 
     def create(self, table: Table) -> None:
-        """Create a table with its types, required columns and length limits, unless it exists."""
-        if self.exists(table):
-            return
-        if table.versioned:
-            self.create(_versions_of(table))
-            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._view_of(table, load_id='')}")
-            return
-        self.create_database()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({', '.join(f.definition for f in table.fields)})"
-            " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({table.date_key or LOAD_ID + ' string'})"
-            f" TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = {_quoted(','.join(table.required_columns))})"
-        )
+        """Create a table with its types, required columns, length limits and layout, unless it exists."""
+        with self._opened(table) as commits:
+            if not commits.count:
+                self._attach(table, commits)
+                self._commit(table, commits, properties=table.rules)
 
     def drop(self, table: Table) -> None:
         """Drop a table with its data. A missing table is no error."""
         if self.exists(table):
-            self.spark.sql(f"DROP {'VIEW' if table.versioned else 'TABLE'} IF EXISTS {self.qualified(table)}")
-        if table.versioned:
-            self.drop(_versions_of(table))
-
-    def read(self, table: Table, loads: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, of all loads or of the given ones."""
-        rows = self.spark.table(self.qualified(table))
-        if loads is not None:
-            rows = rows.where(f"{LOAD_ID} IN ({', '.join(map(_quoted, loads))})" if loads else "false")
-        elif LOAD_ID in rows.columns:
-            # With a partition filter Spark measures the files; without one it takes the table to be huge.
-            rows = rows.where(f"{LOAD_ID} != ''")
-        return rows.drop(LOAD_ID) if table.date_key is None else rows.select(*table.columns)
-
-    def has_load(self, table: Table, load_id: str) -> bool:
-        """Whether the load has been published."""
-        listing = f"SHOW PARTITIONS {self.qualified(table)} {_partition(table, load_id)}"
-        return self.exists(table) and bool(self.spark.sql(listing).collect())
-
-    def partitions(self, table: Table) -> list[str]:
-        """The ids of the table's published loads, or its dates if it is stored by date."""
-        if not self.exists(table):
-            return []
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        return [row.partition.partition("=")[2] for row in listing]
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table, '_files')}")
+            self._own_replaced.pop(table.name, None)
 
-    def properties(self, table: Table) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+    def properties(self, table: Table) -> dict[str, object]:
+        with self._opened(table) as commits:
+            return dict(commits.properties)
 
-    def set_property(self, table: Table, key: str, value: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET TBLPROPERTIES ({_quoted(key)} = {_quoted(value)})")
+    def set_properties(self, table: Table, properties: Mapping[str, object]) -> None:
+        self.create(table)
+        with self._opened(table) as commits:
+            self._commit(table, commits, properties=properties)
 
-    def row_counts(self, tables: Iterable[Table], name: str = "row_count") -> DataFrame:
-        """The rows that each table has now; loads published later do not change the answer."""
-        return row_counts({table.name: self.read(table, self.partitions(table)) for table in tables}, name)
+    def as_recorded(self, table: Table) -> Table:
+        """The table with the limits and the number of buckets that this database holds it to."""
+        return table.with_rules(self.properties(table))
 
     def describe(self, tables: Collection[Table]) -> DataFrame:
-        """One row per data column, as the catalog has it: its place, type and rule, and its table's rows."""
+        """One row per column, as the catalog has it: its place, type and rule, and its table's rows."""
         described = []
         for table in tables:
-            required = self.properties(table)[_REQUIRED_PROPERTY].split(",")
-            for number, (column, data_type) in enumerate(self.read(table).dtypes, start=1):
+            required = self.properties(table)["required"]
+            for number, (column, data_type) in enumerate(self.spark.table(self.qualified(table)).dtypes, start=1):
                 described.append((table.name, number, column, data_type, column in required))
         schema = "table_name string, column_no int, column_name string, data_type string, required boolean"
         return literal_rows(self.spark, described, schema).join(self.row_counts(tables), "table_name")
 
-    def draft_folder(self, table: Table) -> str:
-        """A new folder inside the table's own. Readers ignore what is written there until it is published."""
-        self.create(table)
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        location = [row.data_type for row in details if row.col_name == "Location"][-1]
-        return f"{location}/{uuid.uuid4().hex}"
+    # Reading
 
-    def publish(self, table: Table, folder: str, load_id: str) -> None:
-        """Make the Parquet files of a folder the contents of a load, in one step."""
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
-            raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
-        partition = _partition(table, load_id)
-        change = f"{partition} SET" if self.has_load(table, load_id) else f"ADD {partition}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change} LOCATION {_quoted(folder)}")
-        logger.info("published %s in %s.%s", load_id, self.database, table.name)
+    def loads(self, table: Table) -> list[str]:
+        """The ids of the table's finished loads, oldest first. Merging or replacing their rows does not forget them."""
+        with self._opened(table) as commits:
+            return list(commits.loads)
 
-    def write_load(self, table: Table, rows: DataFrame, load_id: str) -> None:
-        """Store rows as one load, in place of whatever an earlier attempt stored under that id."""
-        folder = self.draft_folder(table)
-        table.conform(rows).write.parquet(folder)
-        self.publish(table, folder, load_id)
+    def has_load(self, table: Table, load_id: str) -> bool:
+        with self._opened(table) as commits:
+            return load_id in commits.loads
+
+    def pieces(
+        self, table: Table, loads: Collection[str] | None = None, sections: Collection[str] | None = None
+    ) -> list[Piece]:
+        """The present pieces: all, or those with rows of the given loads, or those in the given sections."""
+        with self._opened(table) as commits:
+            pieces = list(commits.pieces.values())
+        if loads is not None:
+            wanted = set(loads)
+            pieces = [piece for piece in pieces if not piece.loads.isdisjoint(wanted)]
+        return pieces if sections is None else [piece for piece in pieces if piece.section in sections]
+
+    def read(
+        self, table: Table, loads: Collection[str] | None = None, sections: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows stored now; later writes do not change the result. Loads that were merged are read together."""
+        return self.read_pieces(table, self.pieces(table, loads, sections))
+
+    def read_pieces(self, table: Table, pieces: Iterable[Piece]) -> DataFrame:
+        return self.spark.sql(self._selection(table, pieces))
+
+    def read_files(self, table: Table, pieces: Iterable[Piece]) -> DataFrame:
+        """The rows as they lie in their files, each with its `piece`, `section` and Spark's `_metadata`."""
+        return self.spark.table(self.qualified(table, "_files")).where(_is_one_of(pieces))
+
+    def row_counts(self, tables: Iterable[Table], name: str = "row_count") -> DataFrame:
+        return row_counts({table.name: self.read(table) for table in tables}, name)
+
+    # Writing
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add rows as one load and return them as stored. A load that the table already has is skipped."""
         load_id = load_id or new_load_id()
         if not self.has_load(table, load_id):
-            self.write_load(table, rows, load_id)
+            self.write(table, rows, load_id)
         return self.read(table, [load_id])
 
-    def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Swap a versioned table's contents for rows, which may be derived from it, and return them as stored.
+    def write_load(self, table: Table, rows: DataFrame, load_id: str) -> None:
+        """Store rows as one load, in place of whatever an earlier attempt stored under that id."""
+        self.write(table, rows, load_id, self.pieces(table, [load_id]))
 
-        Such a table is a view of one load of `<name>_versions`, and the swap is one `ALTER VIEW`.
-        Outdated versions are dropped if this same object wrote them; those of earlier runs are left.
+    def replace(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, sections: Collection[str] | None = None
+    ) -> DataFrame:
+        """Swap the table, or some sections of it, for rows that may be derived from it, and return the table.
+
+        A load that the table already has is skipped.
         """
         load_id = load_id or new_load_id()
-        self.create(table)
-        versions, own = _versions_of(table), self._own_versions[table.name]
-        if not self.has_load(versions, load_id):
-            self.write_load(versions, rows, load_id)
-            own.append(load_id)
-        self.spark.sql(f"ALTER VIEW {self._view_of(table, load_id)}")
-        self._drop_partitions(versions, own[:-_VERSIONS_KEPT])
-        del own[:-_VERSIONS_KEPT]
+        if not self.has_load(table, load_id):
+            self.write(table, rows, load_id, self.pieces(table, sections=sections))
         return self.read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """`replace` for a result that has no declared table."""
         return self.replace(Table.like(name, rows), rows)
 
-    def replace_dates(self, table: Table, rows: DataFrame, since: datetime.date | None = None) -> None:
-        """In a table stored by date, overwrite the dates that occur in rows and leave the others untouched.
+    def write(self, table: Table, rows: DataFrame, load_id: str | None, replaced: Collection[Piece] = ()) -> None:
+        """Store rows in the table's layout and `publish` them."""
+        with self.draft(table) as folder:
+            self.as_recorded(table).store(table.conform(rows), f"{folder}/rows")
+            self.publish(table, f"{folder}/rows", load_id, replaced)
 
-        With `since`, the rows replace everything from that date on, so dates that they lack are emptied.
-        Dates change one by one; a stopped call is repaired by repeating it.
-        """
+    @contextmanager
+    def draft(self, table: Table) -> Iterator[str]:
+        """Make a folder inside the table's own. On leaving, what is in it and was not published is removed again."""
         self.create(table)
-        stored_order = self.spark.table(self.qualified(table)).columns
-        table.conform(rows).select(*stored_order).write.insertInto(self.qualified(table), overwrite=True)
-        if since is not None:
-            written = {str(date) for (date,) in rows.select(table.date_key).distinct().collect()}
-            self._drop_partitions(table, {date for date in self.partitions(table) if date >= str(since)} - written)
-
-    def _view_of(self, table: Table, load_id: str) -> str:
-        version = f"{self.qualified(_versions_of(table))} WHERE {LOAD_ID} = {_quoted(load_id)}"
-        return f"{self.qualified(table)} AS SELECT * EXCEPT ({LOAD_ID}) FROM {version}"
-
-    def _drop_partitions(self, table: Table, values: Iterable[str]) -> None:
-        for value in values:
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition(table, value)}")
+        made = OwnFolder(self.spark, f"{self.location}/{table.name}", "write")
+        try:
+            yield made.path
+        finally:
+            made.remove(keep=[piece.folder for piece in self.pieces(table)])
+
+    def publish(
+        self,
+        table: Table,
+        folder: str,
+        load_id: str | None,
+        replaced: Collection[Piece] = (),
+        properties: Mapping[str, object] | None = None,
+    ) -> None:
+        """In one step, add what `Table.store` wrote to a folder, and take the replaced pieces out of the table.
+
+        Without an id this is no new load, but another form of the loads of the replaced pieces.
+        """
+        if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"a load id may hold letters, digits, '_', '.' and '-' only: {load_id!r}")
+        names = [name for name in StoredPath(self.spark, folder).names() if name.startswith(f"{SECTION}=")]
+        with self._opened(table) as commits:
+            relative = folder.removeprefix(f"{commits.folder}/")
+            folders = {name.partition("=")[2]: f"{relative}/{name}" for name in sorted(names)}
+            self._commit(table, commits, load_id, folders, replaced, properties)
+            self._own_pieces.update(f"{folder}/{name}" for name in names)
+        logger.info("published %s in %s.%s", load_id or "rewritten files", self.database, table.name)
+
+    def retire(self, table: Table, pieces: Collection[Piece]) -> None:
+        """Take pieces out of the table, with nothing in their place."""
+        with self._opened(table) as commits:
+            self._commit(table, commits, replaced=pieces)
+
+    def release(self, table: Table) -> None:
+        """Drop the replaced partitions that this same object wrote. Files of earlier runs are never removed."""
+        if pieces := self._own_replaced.pop(table.name, None):
+            partitions = ", ".join(map(self._partition, pieces))
+            self.spark.sql(f"ALTER TABLE {self.qualified(table, '_files')} DROP IF EXISTS {partitions}")
+
+    def leftovers(self, table: Table) -> list[str]:
+        """The folders inside the table's own that are no part of it: replaced pieces, and drafts of killed runs."""
+        root = f"{self.location}/{table.name}"
+        present = {piece.folder for piece in self.pieces(table)}
+        on_the_way = {folder[:end] for folder in present for end, sign in enumerate(folder) if sign == "/"}
+
+        def unused(folder: str) -> Iterator[str]:
+            for name in StoredPath(self.spark, folder).names():
+                if (path := f"{folder}/{name}") in on_the_way:
+                    yield from unused(path)
+                elif path not in present and not name.startswith("_") and StoredPath(self.spark, path).size():
+                    yield path
+
+        return sorted(unused(root))
+
+    # Keeping the catalog in step with the markers
+
+    @contextmanager
+    def _opened(self, table: Table) -> Iterator[Commits]:
+        with self._locks.setdefault(table.name, threading.RLock()):
+            commits = self._commits.setdefault(table.name, Commits(self.spark, f"{self.location}/{table.name}"))
+            commits.catch_up()
+            if commits.count and self._mirrored.get(table.name) != commits.version:
+                # Another job has been at work, so the partitions that this one knew may be gone or numbered anew.
+                self._own_replaced.pop(table.name, None)
+                if not self._catalog_shows(table, commits):
+                    self._attach(table, commits)
+                    self._mirror(table, commits, commits.pieces.values(), commits.properties)
+                self._mirrored[table.name] = commits.version
+            yield commits
+
+    def _catalog_shows(self, table: Table, commits: Commits) -> bool:
+        view = self.qualified(table)
+        if not self.spark.catalog.tableExists(view):
+            return False
+        return f"/* {commits.version} */" in self.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+
+    def _attach(self, table: Table, commits: Commits) -> None:
+        files = self.qualified(table, "_files")
+        self.create_database()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({table.schema}) USING parquet"
+            f" PARTITIONED BY ({PIECE} int, {SECTION} string)"
+        )
+        # Spark creates a managed table only in an empty folder, but lets it point to a filled one afterwards.
+        self.spark.sql(f"ALTER TABLE {files} SET LOCATION {_quoted(commits.folder)}")
+
+    def _commit(
+        self,
+        table: Table,
+        commits: Commits,
+        load_id: str | None = None,
+        folders: Mapping[str, str] | None = None,
+        replaced: Collection[Piece] = (),
+        properties: Mapping[str, object] | None = None,
+    ) -> None:
+        first_new = commits.next_piece
+        commits.add(load_id, folders, replaced, properties)
+        added = [commits.pieces[number] for number in range(first_new, commits.next_piece)]
+        self._mirror(table, commits, added, properties or {})
+        self._mirrored[table.name] = commits.version
+        if replaced:
+            # What this commit replaced stays until the next one, since running queries may still be reading it.
+            self.release(table)
+            self._own_replaced[table.name] = [piece for piece in replaced if piece.folder in self._own_pieces]
+
+    def _mirror(self, table: Table, commits: Commits, added: Collection[Piece], changed: Mapping[str, object]) -> None:
+        if added:
+            partitions = " ".join(f"{self._partition(piece)} LOCATION {_quoted(piece.folder)}" for piece in added)
+            self.spark.sql(f"ALTER TABLE {self.qualified(table, '_files')} ADD IF NOT EXISTS {partitions}")
+        view, query = self.qualified(table), self._selection(table, commits.pieces.values(), commits.version)
+        rules = {key: json.dumps(commits.properties[key]) for key in table.rules}
+        settings = ", ".join(f"'playmart.{key}' = {_quoted(value)}" for key, value in rules.items())
+        if not self.spark.catalog.tableExists(view):
+            self.spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ({settings}) AS {query}")
+            return
+        self.spark.sql(f"ALTER VIEW {view} AS {query}")
+        if rules.keys() & changed.keys():
+            self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ({settings})")
+
+    def _selection(self, table: Table, pieces: Iterable[Piece], remark: str = "") -> str:
+        columns = ", ".join(f"{field.merge or f'`{field.name}`'} AS `{field.name}`" for field in table.fields)
+        grouping = " GROUP BY ALL" if any(field.merge for field in table.fields) else ""
+        files = self.qualified(table, "_files")
+        return f"SELECT {columns} /* {remark} */ FROM {files} WHERE {_is_one_of(pieces)}{grouping}"
+
+    @staticmethod
+    def _partition(piece: Piece) -> str:
+        return f"PARTITION ({PIECE} = {piece.number}, {SECTION} = {_quoted(piece.section)})"

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import hour_start
-from playmart.operators.frames import filled
-from playmart.operators.ranking import best_per_group, most_first
+from playmart.operators.changes import possibly_matching
+from playmart.operators.frames import filled, union_all
 from playmart.plans.star import playable_events, seconds_played, total_plays, weigh
 from playmart.schema import Field, Table
+from playmart.sources.changelogs import append_changes, fold
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamJob
 
@@ -21,16 +22,24 @@ HOURLY_PLAYS = Table(
         Field("plays", "bigint"),
         Field("seconds", "decimal(19,5)"),
     ),
-    versioned=True,
 )
 
-# What each batch added, per location and title.
+# Both are logs: of the plays that each batch added, and of each batch's best title per location.
 LOCATION_TITLE_PLAYS = Table(
-    "location_title_plays", (Field("location", "string"), Field("title", "string"), Field("plays", "bigint"))
+    "location_title_plays",
+    (Field("location", "string"), Field("title", "string"), Field("plays", "bigint", merge="sum(plays)")),
+    hash_key="location",
+    buckets=64,
+    sort_key="location",
 )
-
 LOCATION_BOARD = Table(
-    "location_board", (*LOCATION_TITLE_PLAYS.fields, Field("location_plays", "bigint")), versioned=True
+    "location_board",
+    (
+        Field("location", "string"),
+        Field("title", "string", merge="min(struct(-plays, title)).title"),
+        Field("plays", "bigint", merge="max(plays)"),
+        Field("location_plays", "bigint", merge="sum(location_plays)"),
+    ),
 )
 
 
@@ -50,22 +59,22 @@ def hourly_plays_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFram
 def location_board_feed(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> StreamJob:
     """Keep `location_board` at each location's most played title.
 
-    Counts only grow, so a location's leader is its old one or a title of this batch. Only those are totalled,
-    and the large table of counts is appended to but never rewritten.
+    Counts only grow, so a location's leader is its old one or a title of this batch. Only those are totalled, from
+    the buckets of the batch's locations, and only their best is added to the board.
     """
     warehouse.create(LOCATION_BOARD)
     keys = ["location", "title"]
 
     def update_board(batch: DataFrame, load_id: str) -> None:
-        added = warehouse.append(LOCATION_TITLE_PLAYS, weigh(batch, catalog).groupBy(*keys).agg(total_plays()), load_id)
-        touched = warehouse.read(LOCATION_TITLE_PLAYS).join(added.select(*keys), keys, "semi")
-        challengers = touched.groupBy(*keys).agg(total_plays())
-
-        board = warehouse.read(LOCATION_BOARD)
-        contenders = challengers.unionByName(board.drop("location_plays"))
-        shares = added.select("location", "plays").union(board.select("location", "location_plays"))
-        totals = shares.groupBy("location").agg(F.sum("plays").alias("location_plays"))
-        leaders = best_per_group(contenders, ["location"], most_first("plays", "title"))
-        warehouse.replace(LOCATION_BOARD, leaders.join(totals, "location"), load_id)
+        counts = warehouse.as_recorded(LOCATION_TITLE_PLAYS)
+        added = weigh(batch, catalog).groupBy(*keys).agg(total_plays())
+        added = warehouse.append(counts, added.repartition(counts.section()), load_id)
+        nearby = warehouse.read_files(counts, warehouse.pieces(counts, sections=counts.sections_of(added)))
+        # The filter passes all rows of a title or none, so even a title that it lets slip through gets its true total.
+        totals = possibly_matching(nearby, added.select(*keys)).groupBy(*keys).agg(total_plays())
+        changes = union_all([totals, added.withColumn("location_plays", F.col("plays"))]).groupBy("location")
+        best = changes.agg(*(F.expr(field.merge).alias(field.name) for field in LOCATION_BOARD.fields if field.merge))
+        append_changes(warehouse, LOCATION_BOARD, best, load_id)
+        fold(warehouse, counts)
 
     return StreamJob(filled(playable_events(events), "location").select(*keys, "ts"), update_board)

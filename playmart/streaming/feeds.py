@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from playmart.model import EVENTS_STAGING, SONGPLAYS, TIME
-from playmart.operators.changes import unseen, within_range_of
+from playmart.operators.changes import unseen
 from playmart.plans import dimensions, star
 from playmart.plans.etl import DEFAULT_RULES, Rules
+from playmart.plans.events import event_date
 from playmart.plans.incremental import add_unseen_seconds
 from playmart.plans.inserts import insert
 from playmart.plans.staging import load_source, without_loaded_files
@@ -19,7 +20,7 @@ from playmart.sources.raw import RawSource, with_read_order
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamJob
 
-UNIQUE_EVENTS = Table("unique_events", EVENTS_STAGING.fields)
+UNIQUE_EVENTS = Table("unique_events", EVENTS_STAGING.fields, section_by=event_date)
 
 
 def staging_feed(warehouse: Warehouse, source: RawSource, skip_loaded_files: bool = False) -> StreamJob:
@@ -70,12 +71,12 @@ def users_feed(warehouse: Warehouse, events: DataFrame) -> StreamJob:
 def unique_events_feed(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     """Append each event to `unique_events` the first time it arrives, however long before its copies.
 
-    Copies share their `ts`, so only the stored events of the batch's own time range are consulted.
+    Copies share their `ts`, so only the dates that the batch touches are read.
     """
     warehouse.create(UNIQUE_EVENTS)
 
     def append_firsts(batch: DataFrame, load_id: str) -> None:
-        passed = within_range_of(warehouse.read(UNIQUE_EVENTS), batch, "ts")
-        warehouse.append(UNIQUE_EVENTS, unseen(batch, passed), load_id)
+        passed = warehouse.read(UNIQUE_EVENTS, sections=UNIQUE_EVENTS.sections_of(batch))
+        warehouse.append(UNIQUE_EVENTS, unseen(batch, passed).repartitionByRange("ts", "userid"), load_id)
 
     return StreamJob(events, append_firsts)

@@ -10,16 +10,11 @@ from playmart.model import EVENTS_STAGING, SONGPLAYS, TIME
 from playmart.plans.dimensions import CURRENT_USERS
 from playmart.schema import Table
 from playmart.session import scratch_path
-from playmart.sources.dataset import SCHEMAS, read_catalog, read_event_paths
+from playmart.sources.dataset import read_catalog, read_event_paths, stream_table
 from playmart.sources.raw import RawSource
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import boards, feeds, spells
-from playmart.streaming.runner import StreamJob, file_stream
-
-
-def _stream_of(spark: SparkSession, data_dir: str, name: str = "app_events") -> DataFrame:
-    # A file stream takes a folder or a pattern. The braces make a pattern that fits a single file as well.
-    return file_stream(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+from playmart.streaming.runner import StreamJob
 
 
 def _replay(spark: SparkSession, table: Table, feed: Callable[..., StreamJob], *inputs: object) -> DataFrame:
@@ -30,42 +25,43 @@ def _replay(spark: SparkSession, table: Table, feed: Callable[..., StreamJob], *
 
 def stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw logs as they land, setting bad records aside."""
-    source = RawSource.of_events(_stream_of(spark, data_dir, "event_lines"), read_event_paths(spark, data_dir))
+    source = RawSource.of_events(stream_table(spark, data_dir, "event_lines"), read_event_paths(spark, data_dir))
     return _replay(spark, EVENTS_STAGING, feeds.staging_feed, source)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the fact by matching streamed events to the stored catalog."""
-    return _replay(spark, SONGPLAYS, feeds.songplays_feed, _stream_of(spark, data_dir), read_catalog(spark, data_dir))
+    return _replay(spark, SONGPLAYS, feeds.songplays_feed, stream_table(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def stream_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the calendar by each newly played second."""
-    return _replay(spark, TIME, feeds.time_feed, _stream_of(spark, data_dir), read_catalog(spark, data_dir))
+    return _replay(spark, TIME, feeds.time_feed, stream_table(spark, data_dir), read_catalog(spark, data_dir))
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per user."""
-    return _replay(spark, CURRENT_USERS, feeds.users_feed, _stream_of(spark, data_dir)).drop("last_item")
+    return _replay(spark, CURRENT_USERS, feeds.users_feed, stream_table(spark, data_dir)).drop("last_item")
 
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event on once, however often it is resent."""
-    return _replay(spark, feeds.UNIQUE_EVENTS, feeds.unique_events_feed, _stream_of(spark, data_dir))
+    return _replay(spark, feeds.UNIQUE_EVENTS, feeds.unique_events_feed, stream_table(spark, data_dir))
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the plays and playing time per hour and level."""
-    inputs = _stream_of(spark, data_dir), read_catalog(spark, data_dir)
+    inputs = stream_table(spark, data_dir), read_catalog(spark, data_dir)
     return _replay(spark, boards.HOURLY_PLAYS, boards.hourly_plays_feed, *inputs)
 
 
 def stream_top_song_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of each location's most played title."""
-    inputs = _stream_of(spark, data_dir), read_catalog(spark, data_dir)
+    inputs = stream_table(spark, data_dir), read_catalog(spark, data_dir)
     return _replay(spark, boards.LOCATION_BOARD, boards.location_board_feed, *inputs)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's activity into spells at every silence of over half an hour."""
-    return _replay(spark, spells.LISTENING_SPELLS, spells.spells_feed, _stream_of(spark, data_dir)).drop("end_week")
+    stored = _replay(spark, spells.LISTENING_SPELLS, spells.spells_feed, stream_table(spark, data_dir))
+    return stored.drop("first_ms", "last_ms")

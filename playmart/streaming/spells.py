@@ -5,16 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import MINUTE_MS, on_calendar, to_instant, utc_date, week_start
+from playmart.functions.dates import DAY_MS, MINUTE_MS, period_number, to_instant
+from playmart.operators.changes import possibly_matching
+from playmart.operators.joins import lookup_join
 from playmart.operators.sequences import merge_intervals
 from playmart.plans.events import of_known_users
 from playmart.schema import Field, Table
+from playmart.session import materialize, scratch_folder
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import StreamJob
 
 SILENCE_MS = 30 * MINUTE_MS
 
-# Stored by the week in which a spell ends: an event cannot change a spell that ended well before it.
+_LONG = "long"
+_TALLY = ("user_id", "first_ms", "last_ms", "events", "song_events")
+
+
+def _day(name: str) -> Column:
+    return period_number(F.col(name), DAY_MS)
+
+
+def _section() -> Column:
+    """A spell lies under the day on which it ends, unless it began before the day before. Those are very few."""
+    return F.when(_day("last_ms") - _day("first_ms") > 1, _LONG).otherwise(_day("last_ms").cast("string"))
+
+
+# `first_ms` and `last_ms` are the times as logged. Gaps are measured on them, also where no calendar can show them.
 LISTENING_SPELLS = Table(
     "listening_spells",
     (
@@ -23,53 +39,51 @@ LISTENING_SPELLS = Table(
         Field("ended_at", "timestamp"),
         Field("events", "bigint"),
         Field("song_events", "bigint"),
-        Field("end_week", "date"),
+        Field("first_ms", "bigint"),
+        Field("last_ms", "bigint"),
     ),
-    date_key="end_week",
+    section_by=_section,
 )
 
-# The new contents of the weeks that the latest batch changes.
-_REVISED_WEEKS = Table("listening_spells_revised", LISTENING_SPELLS.fields, versioned=True)
-
-
-def _week_of(millis: Column) -> Column:
-    return week_start(utc_date(to_instant(millis)))
-
 
 def _moments(events: DataFrame) -> DataFrame:
-    """Each event as a spell of its own, timed in epoch milliseconds."""
-    time = on_calendar(F.col("ts"))
-    return of_known_users(events).select(
-        "user_id",
-        time.alias("started_at"),
-        time.alias("ended_at"),
-        F.lit(1).alias("events"),
-        F.isnotnull("song").cast("int").alias("song_events"),
-    )
+    """Each event as a spell of its own."""
+    return of_known_users(events).select("user_id", "ts", "ts", F.lit(1), F.isnotnull("song").cast("int")).toDF(*_TALLY)
 
 
-def _merged(moments: DataFrame, spells: DataFrame, silence_ms: int) -> DataFrame:
-    times = ("started_at", "ended_at")
-    earlier = spells.withColumns({name: F.unix_millis(name) for name in times}).drop("end_week")
-    merged = merge_intervals(moments.unionByName(earlier), ["user_id"], *times, silence_ms)
-    dated = merged.withColumn("end_week", _week_of(F.col("ended_at")))
-    return dated.withColumns({name: F.timestamp_millis(name) for name in times})
+def _sections_around(spells: DataFrame, days_before: int = 0, days_after: int = 0) -> set[str]:
+    days = F.explode(F.sequence(_day("first_ms") - days_before, _day("last_ms") + days_after))
+    return {str(day) for (day,) in spells.select(days).distinct().collect()}
 
 
 def spells_feed(warehouse: Warehouse, events: DataFrame, silence_ms: int = SILENCE_MS) -> StreamJob:
     """Keep `listening_spells` current, open spells included. A late event can join two spells into one.
 
-    Merging a batch twice would count its events twice. So the revised weeks are first published under the
-    batch's load id, and then copied over the table, which is safe to repeat.
+    A batch reads only the days around its events, merges only its own users' spells, and replaces only the days
+    whose spells change.
     """
     warehouse.create(LISTENING_SPELLS)
-
-    def revise_weeks(moments: DataFrame, load_id: str) -> None:
-        first_week = moments.agg(_week_of(F.min("started_at") - silence_ms)).first()[0]
-        if first_week is None:
-            return
-        reachable = warehouse.read(LISTENING_SPELLS).where(F.col("end_week") >= first_week.isoformat())
-        revised = warehouse.replace(_REVISED_WEEKS, _merged(moments, reachable, silence_ms), load_id)
-        warehouse.replace_dates(LISTENING_SPELLS, revised, since=first_week)
-
-    return StreamJob(_moments(events), revise_weeks)
+    silent_days = -(-silence_ms // DAY_MS)
+
+    def merged(spells: DataFrame) -> DataFrame:
+        return merge_intervals(spells, ["user_id"], "first_ms", "last_ms", silence_ms)
+
+    def stored(sections: set[str]) -> DataFrame:
+        return warehouse.read(LISTENING_SPELLS, sections=sections).select(*_TALLY, F.lit(0).alias("fresh"))
+
+    def revise(moments: DataFrame, load_id: str) -> None:
+        with scratch_folder(warehouse.spark, "spells") as scratch:
+            fresh = materialize(merged(moments.withColumn("fresh", F.lit(1))), scratch)
+            users = fresh.select("user_id").distinct()
+            in_reach = _sections_around(fresh, silent_days, silent_days + 1) | {_LONG}
+            theirs = lookup_join(possibly_matching(stored(in_reach), users), users, ["user_id"], "semi")
+            revised = materialize(merged(fresh.unionByName(theirs)), scratch)
+
+            grown = revised.where("fresh > 0")
+            changed = (_sections_around(grown) | LISTENING_SPELLS.sections_of(grown)) & in_reach
+            of_others = lookup_join(stored(changed), users, ["user_id"], "anti")
+            spells = of_others.unionByName(revised.where(_section().isin(*changed))).withColumn("day", _section())
+            times = {"started_at": to_instant(F.col("first_ms")), "ended_at": to_instant(F.col("last_ms"))}
+            warehouse.replace(LISTENING_SPELLS, spells.hint("rebalance", "day").withColumns(times), load_id, changed)
+
+    return StreamJob(_moments(events), revise)

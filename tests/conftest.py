@@ -80,12 +80,11 @@ def stop_before(monkeypatch):
     """Make a table's next load die with `InterruptedError` once its files are written, before it is published."""
     publish, doomed = Warehouse.publish, set()
 
-    def publish_or_stop(warehouse, table, folder, load_id):
-        name = table.name.removesuffix("_versions").removesuffix("_revised")
-        if name in doomed:
-            doomed.remove(name)
-            raise InterruptedError(name)
-        publish(warehouse, table, folder, load_id)
+    def publish_or_stop(warehouse, table, *arguments, **options):
+        if table.name in doomed:
+            doomed.remove(table.name)
+            raise InterruptedError(table.name)
+        publish(warehouse, table, *arguments, **options)
 
     monkeypatch.setattr(Warehouse, "publish", publish_or_stop)
     return doomed.add

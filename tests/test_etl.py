@@ -16,7 +16,8 @@ from playmart.plans import etl, reports, staging
 from playmart.plans.inserts import insert, rejected_rows
 from playmart.plans.star import FULL_MATCH, StoredStar
 from playmart.schema import Field, Table
-from playmart.sources.raw import Delivery, RawSource, read_lines
+from playmart.sources.manifest import list_files
+from playmart.sources.raw import Delivery, RawSource
 from playmart.sources.warehouse import Warehouse
 from tests import made_up
 from tests.comparing import bag, tuples
@@ -113,6 +114,8 @@ def test_a_second_run_appends_under_new_ids(warehouse, delivery):
     etl.run(warehouse, delivery)
     assert _ids(warehouse) == list(range(40))
     assert first <= bag(warehouse.read(SONGPLAYS))
+    # Five times the plays, and twice the rows in each of users, artists and time.
+    assert tuples(reports.top_artists(StoredStar(warehouse), limit=1)) == [("Ada Vale", 2018, 7 * 5 * 2 * 2 * 2)]
 
 
 def test_reset_empties_its_own_tables_only(spark, warehouse):
@@ -124,7 +127,8 @@ def test_reset_empties_its_own_tables_only(spark, warehouse):
     assert (len(columns), sum(row.required for row in columns), {row.row_count for row in columns}) == (59, 8, {0})
     assert ("songplays", 3, "user_id", "string", True, 0) in map(tuple, columns)
     etl.tear_down(warehouse)
-    assert [table.name for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary] == ["other"]
+    left = [table.name for table in spark.catalog.listTables(warehouse.database) if not table.isTemporary]
+    assert left == ["other", "other_files"]
     assert warehouse.read(other).count() == 1
 
 
@@ -140,7 +144,7 @@ def test_resume_after_a_stop_in_mid_write(warehouse, delivery, stop_before, monk
     assert bag(warehouse.read(SONGPLAYS)) == fact
     assert list(etl.completed_tables(warehouse, "nightly").values()) == [1, 1, 1, 2, 2, 2, 2]
 
-    monkeypatch.setattr(Warehouse, "draft_folder", lambda *_: pytest.fail("a finished run wrote again"))
+    monkeypatch.setattr(Warehouse, "draft", lambda *_: pytest.fail("a finished run wrote again"))
     etl.resume(warehouse, delivery, "nightly")
 
 
@@ -153,7 +157,7 @@ def test_ids_continue_after_empty_stopped_and_foreign_loads(spark, warehouse, st
     with pytest.raises(InterruptedError):
         insert_rows(5)
     assert insert_rows(1) == [3]
-    spark.sql(f"INSERT INTO {warehouse.qualified(NUMBERED)} VALUES (100, 0, 'by-hand')")
+    warehouse.append(NUMBERED, spark.sql("SELECT 100 AS key, 0 AS id"))
     assert insert_rows(1) == [101]
 
 
@@ -200,6 +204,25 @@ def test_strict_failures_name_the_table_and_column(spark, warehouse):
         etl.stage(warehouse, made_up.history(spark, [event(firstname="n" * 21)], []), etl.Rules(strict=True))
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "events", "songs"),
+    [
+        ("songplays", "user_id", [event(userid="1" * 11)], [song()]),
+        ("users", "first_name", [event(firstname="n" * 20 + " ")], [song()]),
+        ("songs", "title", [], [song(title="\U0001f3b5" * 201)]),
+        ("artists", "name", [], [song(artist_name="n" * 201)]),
+    ],
+)
+def test_overlong_texts_fail_a_strict_insert_or_are_set_aside(spark, warehouse, table, column, events, songs):
+    [table] = [declared for declared in STAR_TABLES if declared.name == table]
+    history = made_up.history(spark, events, songs)
+    with pytest.raises(LoadRefused, match=f"{table.name}.{column}: too_long"):
+        etl.fill(warehouse, table, history, etl.Rules(strict=True))
+    assert etl.fill(warehouse, table, history).count() == warehouse.read(table).count() == 0
+    [rejected] = rejected_rows(warehouse, table).collect()
+    assert (rejected.overlong_column, len(rejected[column])) == (column, table.limits[column] + 1)
+
+
 @pytest.fixture
 def spoiled_logs(spark):
     """Two log files; the broken line is made up for the test."""
@@ -217,7 +240,8 @@ def test_errors_in_a_split_file_keep_their_line_numbers(spark, warehouse, tmp_pa
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
     # Every hundredth line is broken on purpose, and holds its own number.
     lines = [str(number) if number % 100 == 0 else '{"ts":1}' for number in range(1, 2001)]
-    source = RawSource.of_events(read_lines(spark, made_up.write_files(tmp_path, {"a": "\n".join(lines)})), EVENT_PATHS)
+    prefix = made_up.write_files(tmp_path, {"a": "\n".join(lines)})
+    source = RawSource.of_log_files(list_files(spark, prefix), EVENT_PATHS)
     staging.load_source(warehouse, staging.without_loaded_files(warehouse, source))
     errors = sorted(tuples(warehouse.read(staging.LOAD_ERRORS).select("line_no", "body")))
     assert errors == [(number, str(number)) for number in range(100, 2001, 100)]
@@ -265,8 +289,8 @@ def test_command_line_audit_export_and_layout(spark, built, capsys):
     assert cli.main(["export", built.database], spark) == 0
     assert spark.table(f"{built.database}.wide_plays").count() == 22
     assert cli.main(["layout", built.database, "--to", "copies"], spark) == 0
-    copied = [table for table in ALL_TABLES if table.sort_key]
-    assert all(bag(Warehouse(spark, "copies").read(table)) == bag(built.read(table)) for table in copied)
+    copied = [table for table in ALL_TABLES if table.sort_key and table is not SONGPLAYS]
+    assert all(bag(spark.table(f"copies.{table.name}")) == bag(built.read(table)) for table in copied)
 
 
 def test_command_line_query(spark, odd_dir, tmp_path, capsys):

@@ -4,13 +4,14 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS
 from playmart.operators import identity, sequences
-from playmart.operators.changes import unseen
+from playmart.operators.changes import possibly_matching, unseen
 from playmart.operators.constraints import enforce
 from playmart.operators.frames import literal_rows
 from playmart.operators.fuzzy import edit_distance_join
@@ -218,3 +219,46 @@ def test_baskets_that_hold_every_item_are_never_expanded(spark):
     memberships = spark.range(150_000).selectExpr("id div 3 AS item", "id % 3 AS basket")
     expected = [(item, 1, 0 if item else 1, 3, 1.0) for item in range(50_000)]
     assert bag(most_similar(memberships, limit=1)) == bag(expected)
+
+
+@pytest.fixture
+def stored_row_counts(monkeypatch):
+    """The rows of each intermediate result that the two pair searches store."""
+    counts = []
+
+    def counting(rows, folder=None):
+        stored = materialize(rows, folder)
+        counts.append(stored.count())
+        return stored
+
+    for module in ("similarity", "fuzzy"):
+        monkeypatch.setattr(f"playmart.operators.{module}.materialize", counting)
+    return counts
+
+
+def test_many_wide_overlapping_baskets_do_not_turn_into_pairs(spark, stored_row_counts):
+    """Sixty baskets with half of the items each. Their pairs would be 15 million rows."""
+    inside = np.random.default_rng(1).random((1000, 60)) < 0.5
+    shared = inside.astype(int) @ inside.T
+    similarity = shared / (inside.sum(axis=1)[:, None] + inside.sum(axis=1) - shared) - np.eye(1000)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :5]
+    found = most_similar(literal_rows(spark, np.argwhere(inside).tolist(), "item int, basket int"), limit=5)
+    expected = [(item, rank + 1, partner) for (item, rank), partner in np.ndenumerate(best)]
+    assert bag(found.select("item", "rank", "partner")) == bag(expected)
+    assert max(stored_row_counts) <= 6 * inside.sum()
+
+
+def test_long_shared_wording_does_not_multiply_the_texts(spark, stored_row_counts):
+    title = "repeat('Symphony in D, ', 3) || left(md5(string(id)), 9) || repeat(' (live version)', 3)"
+    titles = spark.range(2000).selectExpr("0", title)
+    misspelled = titles.toDF("key", "one").withColumn("one", F.overlay("one", F.lit(""), 5, 1))
+    joined = edit_distance_join(misspelled, titles.toDF("key", "other"), ["key"], "one", "other", 2)
+    assert bag(joined.select("distance")) == {(1,): 2000}
+    assert sum(stored_row_counts) <= 5 * 2000 + 1
+
+
+def test_the_bloom_filter_keeps_every_match_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("int(nullif(id, 7)) AS key", "id")
+    keys = spark.range(0, 100_000, 7).selectExpr("nullif(id, 7) AS key")
+    kept = {row.id for row in possibly_matching(rows, keys).collect()}
+    assert kept >= set(range(0, 100_000, 7)) and len(kept) < 100_000 / 7 + 100

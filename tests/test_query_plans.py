@@ -3,21 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playmart.cli import dataset_queries
-from playmart.operators.changes import within_range_of
-from playmart.operators.frames import literal_rows
 from playmart.operators.identity import with_identity
 from playmart.operators.sizing import across_cores
+from playmart.plans import etl, incremental
 from playmart.session import materialize
-from playmart.sources.dataset import read_events, read_raw_events
+from playmart.sources.dataset import History, read_history, read_raw_events
 from playmart.sources.records import valid_records
 
 QUERIES = dataset_queries()
 
-# Queries whose result carries the plan of their main work, rather than that of reading a stored table.
-ONE_PLAN = """
+# Queries that need neither Python nor lists of a group's rows. The last lines name those that store their results.
+PLAIN_QUERIES = """
     active_listeners approx_dimension_sizes approx_heavy_titles approx_listeners_per_artist approx_session_quantiles
     artist_audience dim_artists_one_per_id dim_users_latest dimension_key_conflicts fact_songplays_full_match
     free_to_paid_conversion hourly_play_forecast json_key_drift json_prefix_scan listening_sessions
@@ -26,6 +26,7 @@ ONE_PLAN = """
     staging_column_profile star_orphan_audit title_fanout_report title_match_audit top_artists_by_gender
     top_artists_in_year top_artists_per_gender_year top_song_by_location top_songs_per_location unmatched_songs
     user_listening_profile
+    dedupe_staged_events etl_end_to_end late_catalog_backfill user_level_history users_upsert wide_plays_export
 """.split()
 
 
@@ -40,9 +41,30 @@ def plan_of(configure, capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", ONE_PLAN)
-def test_no_cross_join_no_python_and_no_global_window(spark, odd_dir, no_broadcast, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, odd_dir))
+@pytest.fixture
+def plans_of_query(spark, odd_dir, configure, monkeypatch):
+    """The plans of everything that a query writes, followed by that of its result."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def note(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    def note_and_write(writer, *arguments, **options):
+        note(writer._df)
+        write(writer, *arguments, **options)
+
+    def explained(name):
+        note(QUERIES[name](spark, odd_dir))
+        return "\n".join(plans)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return explained
+
+
+@pytest.mark.parametrize("name", PLAIN_QUERIES)
+def test_no_cross_join_no_python_and_no_global_window(no_broadcast, plans_of_query, name):
+    plan = plans_of_query(name)
     assert not re.search(r"Cartesian|NestedLoop|Python|Pandas|collect_(list|set)", plan)
     assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
 
@@ -80,10 +102,30 @@ def test_numbering_shuffles_only_file_sizes(spark, no_broadcast, plan_of):
     assert "BroadcastHashJoin [_file" in plan
 
 
-def test_a_batch_consults_only_its_own_time_range(spark, odd_dir, plan_of):
-    batch = literal_rows(spark, [(5,), (9,)], "ts bigint")
-    plan = plan_of(within_range_of(read_events(spark, odd_dir), batch, "ts"))
-    assert "GreaterThanOrEqual(ts,5), LessThanOrEqual(ts,9)" in plan
+@pytest.mark.parametrize("name", ["plays_with_songs", "plays_with_artists", "wide_plays_export"])
+def test_joined_plays_are_pruned_filtered_and_matched_once(no_broadcast, plans_of_query, name):
+    plan = plans_of_query(name)
+    scans = [line for line in plan.splitlines() if "app_events" in line and "song:string" in line]
+    assert scans and not any("useragent" in scan for scan in scans)
+    assert all(f"IsNotNull({column})" in scan for scan in scans for column in ("ts", "userid", "sessionid"))
+    assert len(re.findall(r"Join \[title", plan)) == 1
+
+
+def test_events_are_counted_per_day_before_they_meet_a_large_catalog(no_broadcast, plans_of_query):
+    assert re.search(r"keys=\[title#\d+, play_date#\d+, user_id#\d+\]", plans_of_query("active_listeners"))
+
+
+def test_an_increment_filters_the_old_events_before_any_shuffle(spark, odd_dir, warehouse, no_broadcast, plan_of):
+    history = read_history(spark, odd_dir)
+    etl.stage(warehouse, history)
+    old_loads = etl.staged_loads(warehouse)
+    etl.stage(warehouse, History(history.events.limit(0), history.catalog.where("title = 'Harbor'")))
+    pairs = incremental._added_pairs(warehouse, old_loads, etl.staged_loads(warehouse) - old_loads, etl.DEFAULT_RULES)
+    waiting = history.events.where("song = 'Harbor'").count()
+    assert pairs.count() == waiting * history.catalog.where("title = 'Harbor'").count() > 0
+    # Between each scan of whole events and the filter above it, there is no exchange.
+    above_scans = re.split(r"FileScan parquet \S*events_staging\S*useragent", plan_of(pairs))[:-1]
+    assert above_scans and all(text.rfind("LeftSemi") > text.rfind("Exchange") for text in above_scans)
 
 
 def test_only_small_inputs_are_spread(spark):

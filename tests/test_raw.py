@@ -1,11 +1,26 @@
 import gzip
 import json
+from collections import defaultdict
 
+import pytest
+
+from playmart.plans import queries, staging
 from playmart.session import materialize
-from playmart.sources.raw import number_lines, read_files, read_json_paths, read_lines
+from playmart.sources.dataset import read_event_paths, read_table
+from playmart.sources.manifest import list_files, read_file_lines, read_whole_files
+from playmart.sources.raw import Delivery, RawSource, number_lines, read_json_paths
+from tests.comparing import bag
 from tests.made_up import EVENT_PATHS, write_files
 
 
+def read_lines(spark, prefix):
+    return read_file_lines(list_files(spark, prefix))
+
+
+def read_files(spark, prefix):
+    return read_whole_files(list_files(spark, prefix))
+
+
 def _by_name(bodies):
     stored = materialize(bodies)
     numbered = number_lines(stored, stored).collect()
@@ -37,6 +52,40 @@ def test_a_song_file_is_one_body(spark, tmp_path):
     assert _by_name(read_files(spark, prefix)) == [("one.json", 1, '{\n "title": "Tidé"\n}\n'), ("two.json", 1, "{}")]
 
 
+@pytest.mark.parametrize("read", [read_lines, read_files])
+def test_only_named_markers_are_passed_over(spark, tmp_path, read):
+    data = {"C/_b.json": "1", "_B/c.json": "2", ".d/.e f+%.json": "3", "empty.json": "", "cr.json": '{"a":\r1}'}
+    markers = {"_SUCCESS": "", "C/._b.json.crc": "x", "_temporary/0/part.json": "x"}
+    prefix = write_files(tmp_path / "a prefix", data | markers)
+    assert _by_name(read(spark, prefix)) == sorted((name.rpartition("/")[2], 1, body) for name, body in data.items())
+
+
+def test_a_prefix_may_be_a_pattern_or_one_file_but_has_to_exist(spark, tmp_path):
+    prefix = write_files(tmp_path, {"01/a.json": "1", "02/b.json": "2", "10/c.json": "3"})
+    assert list_files(spark, f"file://{prefix}/0*").count() == 2
+    assert list_files(spark, f"{prefix}/10/c.json").first().file_path == f"{prefix}/10/c.json"
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{prefix}/nowhere")
+
+
+def test_loaded_files_are_not_opened_again(spark, warehouse, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(b"{}"))
+    staging.load_source(warehouse, RawSource.of_song_files(list_files(spark, str(tmp_path))))
+    # The loaded file is spoiled on purpose: opening it would fail.
+    prefix = write_files(tmp_path, {"a.json.gz": "not gzip", "b.json": "{}"})
+    source = RawSource.of_song_files(list_files(spark, prefix))
+    assert _by_name(staging.without_loaded_files(warehouse, source).bodies) == [("b.json", 1, "{}")]
+
+
+def test_a_delivery_loads_the_same_from_its_files_as_from_its_tables(spark, warehouse, small_dir, tmp_path):
+    files = defaultdict(str, {row.file_path: row.body for row in read_table(spark, small_dir, "song_files").collect()})
+    for row in sorted(read_table(spark, small_dir, "event_lines").collect()):
+        files[row.file_path] += f"{row.body}\n"
+    folder = write_files(tmp_path, files)
+    delivery = Delivery.from_folders(spark, f"{folder}/logs", f"{folder}/songs", read_event_paths(spark, small_dir))
+    assert bag(staging.stage_delivery(warehouse, delivery)) == bag(queries.stage_sources(spark, small_dir))
+
+
 def test_mapping_file(spark, tmp_path):
     write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": EVENT_PATHS}, indent=2)})
     assert read_json_paths(spark, str(tmp_path / "paths.json")) == EVENT_PATHS

@@ -2,23 +2,26 @@
 
 import datetime
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart import cli
-from playmart.functions.dates import HOUR_MS, MINUTE_MS
+from playmart.functions.dates import DAY_MS, HOUR_MS, MINUTE_MS, WEEK_MS
 from playmart.model import EVENTS_STAGING, SONGPLAYS, TIME
 from playmart.plans.dimensions import CURRENT_USERS
 from playmart.plans.sql import UNNUMBERED_SONGPLAYS
 from playmart.plans.staging import LOAD_ERRORS, load_source
 from playmart.sources.dataset import read_catalog
-from playmart.sources.raw import RawSource, read_lines
+from playmart.sources.manifest import list_files
+from playmart.sources.raw import RawSource
 from playmart.streaming import boards, feeds, spells, sql
 from playmart.streaming.runner import StreamJob, file_stream
 from tests.comparing import assert_matches_sql, tuples
-from tests.made_up import EVENT_PATHS, MONDAY_MS, arrow_table, event, write_files
+from tests.made_up import EVENT_PATHS, MONDAY_MS, arrow_table, event, frame, song, write_files
 
 # Per feed: its table, the equivalent SQL, and whether it needs the catalog.
 FEEDS = {
@@ -74,7 +77,7 @@ def test_feed_survives_stops_and_replays(spark, warehouse, odd_dir, events, inbo
     job.catch_up(checkpoint)
 
     stored = warehouse.read(table)
-    assert_matches_sql(stored.drop("songplay_id", "last_item", "end_week"), expected, odd_dir)
+    assert_matches_sql(stored.drop("songplay_id", "last_item", "first_ms", "last_ms"), expected, odd_dir)
     if table.identity:
         assert sorted(row[0] for row in tuples(stored)) == list(range(stored.count()))
 
@@ -94,14 +97,64 @@ def test_a_late_event_joins_two_spells_across_a_week_border(warehouse, events, i
     assert first[1:5] == (datetime.datetime(2018, 11, 4, 23, 30), datetime.datetime(2018, 11, 5, 0, 30), 3, 3)
 
 
+def _feed_batches(job, inbox, checkpoint, *batches):
+    for rows in batches:
+        pyarrow.parquet.write_table(arrow_table("app_events", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+        job.catch_up(checkpoint)
+
+
+def test_a_late_event_finds_a_spell_of_many_days(warehouse, events, inbox, checkpoint):
+    marathon = [event(ts=ts) for ts in range(MONDAY_MS, MONDAY_MS + 9 * DAY_MS, 30 * MINUTE_MS)]
+    _feed_batches(spells.spells_feed(warehouse, events), inbox, checkpoint, marathon[:5] + marathon[6:], [marathon[5]])
+    assert [row.events for row in warehouse.read(spells.LISTENING_SPELLS).collect()] == [len(marathon)]
+
+
+def test_events_of_broken_clocks_are_not_merged(warehouse, events, inbox, checkpoint):
+    times = [-(2**63), 10**15, 10**15 + 1, 10**16, 2**63 - 1]
+    _feed_batches(spells.spells_feed(warehouse, events), inbox, checkpoint, [event(ts=ts) for ts in times])
+    stored = warehouse.read(spells.LISTENING_SPELLS).orderBy("first_ms").select("events")
+    assert tuples(stored) == [(1,), (2,), (1,), (1,)]
+
+
+@pytest.mark.parametrize(
+    ("feed", "pieces_read", "pieces_replaced"),
+    [
+        (spells.spells_feed, 1, 1),
+        (feeds.unique_events_feed, 1, 0),
+        (boards.location_board_feed, 1, 0),
+        (feeds.users_feed, 0, 0),
+    ],
+)
+def test_one_very_old_event_costs_only_what_it_touches(
+    spark, warehouse, events, inbox, checkpoint, feed, pieces_read, pieces_replaced
+):
+    table, _, needs_catalog = FEEDS[feed]
+    job = feed(warehouse, events, *[frame(spark, "song_catalog", [song()])] * needs_catalog)
+    weeks = [event(ts=MONDAY_MS + n * WEEK_MS, userid=str(n % 5), location=f"town {n}") for n in range(20)]
+    _feed_batches(job, inbox, checkpoint, weeks)
+
+    # All files that the old event has no business with are spoiled on purpose, so that reading one would fail.
+    tables = [table, boards.LOCATION_TITLE_PLAYS] if needs_catalog else [table]
+    old = frame(spark, "app_events", [weeks[0]]).selectExpr("*", "ts AS first_ms", "ts AS last_ms")
+    own_sections = tables[-1].sections_of(old) - {"all"}
+    before = {piece for each in tables for piece in warehouse.pieces(each)}
+    for piece in before:
+        for path in Path(urlparse(piece.folder).path).glob("*.parquet") if piece.section not in own_sections else ():
+            path.write_bytes(bytes(path.stat().st_size))
+    _feed_batches(job, inbox, checkpoint, [weeks[0] | {"ts": MONDAY_MS + 1}])
+
+    assert sum(piece.section in own_sections for piece in before) == pieces_read
+    assert len(before - {piece for each in tables for piece in warehouse.pieces(each)}) == pieces_replaced
+
+
 def test_log_files_are_staged_as_they_land(spark, warehouse, tmp_path, inbox, checkpoint, stop_before):
     write_files(tmp_path, {"paths.json": json.dumps({"jsonpaths": EVENT_PATHS})})
     command = ["stream", warehouse.database, "--events", str(inbox), "--checkpoint", checkpoint]
     command += ["--mapping", str(tmp_path / "paths.json")]
 
-    write_files(inbox, {"loaded_before.json": '{"ts":0}'})
-    load_source(warehouse, RawSource.of_events(read_lines(spark, str(inbox)), EVENT_PATHS))
-    write_files(inbox, {"01/a.json": '{"ts":1}\n\n{"ts":1}\n'})
+    write_files(inbox, {"loaded +before.json": '{"ts":0}'})
+    load_source(warehouse, RawSource.of_log_files(list_files(spark, str(inbox)), EVENT_PATHS))
+    write_files(inbox, {"01/a.json": '{"ts":1}\n\n{"ts":\r1}\n', "_late.json": '{"ts":3}'})
     cli.main(command, spark)
     # The cut-off line is made up for the test.
     write_files(inbox, {"02/b.json": '{"ts":2}\n{"ts":'})
@@ -110,5 +163,5 @@ def test_log_files_are_staged_as_they_land(spark, warehouse, tmp_path, inbox, ch
         cli.main(command, spark)
     cli.main(command, spark)
 
-    assert sorted(row.ts for row in warehouse.read(EVENTS_STAGING).collect()) == [0, 1, 1, 2]
+    assert sorted(row.ts for row in warehouse.read(EVENTS_STAGING).collect()) == [0, 1, 1, 2, 3]
     assert tuples(warehouse.read(LOAD_ERRORS).select("line_no", "fault", "body")) == [(2, "malformed", '{"ts":')]

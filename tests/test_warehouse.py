@@ -6,20 +6,22 @@ from urllib.parse import urlparse
 import pyarrow.parquet
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playmart.model import EVENTS_STAGING, SONGS
 from playmart.operators.frames import literal_rows
 from playmart.plans import queries, sql
 from playmart.schema import Field, Table, text
-from playmart.session import scratch_folder, shared_folder
-from playmart.sources import layout
+from playmart.session import materialize, scratch_folder, scratch_scope, shared_folder
+from playmart.sources import changelogs, layout
 from playmart.sources.dataset import read_catalog, read_events
 from playmart.sources.warehouse import Warehouse
 from tests.comparing import bag, run_sql, tuples
 
 NUMBERS = Table("numbers", (Field("id", "bigint"),))
-LATEST = Table("latest", NUMBERS.fields, versioned=True)
-DAILY = Table("daily", (Field("day", "date"), Field("id", "bigint")), date_key="day")
+LATEST = Table("latest", NUMBERS.fields)
+DAILY = Table("daily", (Field("day", "date"), Field("id", "bigint")), section_by=lambda: F.col("day"))
+TOTALS = Table("totals", (Field("id", "bigint"), Field("total", "bigint", merge="sum(total)")))
 
 
 def _files(rows):
@@ -47,18 +49,20 @@ def test_written_but_unpublished_files_stay_invisible(spark, warehouse, stop_bef
     assert spark.table(warehouse.qualified(NUMBERS)).count() == 0
 
 
-def test_plain_sql_inserts_meet_the_length_limits(spark, warehouse):
+def test_the_catalog_shows_the_declared_columns_and_rules_and_lets_no_insert_bypass_them(spark, warehouse):
     table = Table("people", (text("name", 3),))
     warehouse.create(table)
-    with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
-        spark.sql(f"INSERT INTO {warehouse.qualified(table)} VALUES ('Anna', 'by-hand')")
+    assert spark.table(warehouse.qualified(table)).columns == ["name"]
+    assert ("playmart.limits", '{"name": 3}') in tuples(spark.sql(f"SHOW TBLPROPERTIES {warehouse.qualified(table)}"))
+    with pytest.raises(PySparkException, match="EXPECT_TABLE_NOT_VIEW"):
+        spark.sql(f"INSERT INTO {warehouse.qualified(table)} VALUES ('Anna')")
 
 
 def test_replace_may_read_the_table_and_keeps_one_earlier_version(spark, warehouse):
     warehouse.replace(LATEST, spark.range(1))
     versions = [warehouse.replace(LATEST, warehouse.read(LATEST).selectExpr("id + 1 AS id")) for _ in range(3)]
     assert [tuples(version) for version in versions[1:]] == [[(2,)], [(3,)]]
-    assert spark.table(f"{warehouse.database}.latest_versions").count() == 2
+    assert spark.table(f"{warehouse.database}.latest_files").count() == 2
 
 
 def test_replace_leaves_the_versions_of_other_runs(spark, warehouse):
@@ -66,7 +70,7 @@ def test_replace_leaves_the_versions_of_other_runs(spark, warehouse):
     later_run = Warehouse(spark, warehouse.database)
     for _ in range(3):
         later_run.replace(LATEST, spark.range(5))
-    assert spark.table(f"{warehouse.database}.latest_versions").where("load_id = 'earlier'").count() == 1
+    assert spark.table(f"{warehouse.database}.latest_files").where("piece = 0").count() == 1
 
 
 def test_a_stopped_replace_keeps_the_old_contents(spark, warehouse, stop_before):
@@ -77,19 +81,31 @@ def test_a_stopped_replace_keeps_the_old_contents(spark, warehouse, stop_before)
     assert tuples(warehouse.read(LATEST)) == [(0,)]
 
 
-def test_replace_dates_touches_only_the_given_dates(spark, warehouse):
+def test_replace_touches_only_the_given_sections(spark, warehouse):
     one, two, three = (datetime.date(2019, 1, day) for day in (1, 2, 3))
-    warehouse.replace_dates(DAILY, literal_rows(spark, [(one, 1), (two, 1), (three, 1)], DAILY.schema))
-    warehouse.replace_dates(DAILY, literal_rows(spark, [(two, 2)], DAILY.schema))
+    warehouse.replace(DAILY, literal_rows(spark, [(one, 1), (two, 1), (three, 1)], DAILY.schema))
+    warehouse.replace(DAILY, literal_rows(spark, [(two, 2)], DAILY.schema), sections=[str(two)])
     assert sorted(tuples(warehouse.read(DAILY))) == [(one, 1), (two, 2), (three, 1)]
-    warehouse.replace_dates(DAILY, literal_rows(spark, [(three, 3)], DAILY.schema), since=two)
-    assert sorted(tuples(warehouse.read(DAILY))) == [(one, 1), (three, 3)]
+    warehouse.replace(DAILY, literal_rows(spark, [(three, 3)], DAILY.schema), sections=[str(two), str(three)])
+    assert sorted(tuples(spark.table(warehouse.qualified(DAILY)))) == [(one, 1), (three, 3)]
+
+
+def test_a_log_of_changes_is_folded_without_rewriting_its_large_base(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changelogs, "LOOSE_WRITES", 3)
+    changelogs.append_changes(warehouse, TOTALS, spark.range(50_000).withColumn("total", F.lit(1)))
+    [base] = warehouse.pieces(TOTALS)
+    for load_id in "abcdeab":
+        changelogs.append_changes(warehouse, TOTALS, spark.sql("SELECT 7 AS id, 1 AS total"), load_id)
+    assert base in warehouse.pieces(TOTALS) and len(warehouse.pieces(TOTALS)) <= 3
+    assert tuples(spark.table(warehouse.qualified(TOTALS)).where("total > 1")) == [(7, 6)]
 
 
 @pytest.mark.parametrize("table", [NUMBERS, LATEST])
 def test_drop_removes_the_data_and_may_be_repeated(spark, tmp_path, table):
     warehouse = Warehouse(spark, f"dropping_{table.name}", str(tmp_path / "it's here"))
-    (warehouse.replace if table.versioned else warehouse.append)(table, spark.range(3))
+    for _ in range(2):
+        (warehouse.replace if table is LATEST else warehouse.append)(table, spark.range(3))
+    assert warehouse.read(table).count() == (3 if table is LATEST else 6)
     assert list(tmp_path.glob("it's here/**/*.parquet"))
     warehouse.drop(table)
     warehouse.drop(table)
@@ -112,6 +128,13 @@ def test_scratch_folder_removes_only_itself(spark):
         assert not Path(urlparse(inner).path).exists()
 
 
+def test_a_scope_releases_the_files_behind_its_results(spark):
+    with scratch_scope(spark):
+        files = _files(materialize(spark.range(5)))
+        assert all(Path(name).exists() for name in files)
+    assert files and not any(Path(name).exists() for name in files)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
@@ -122,7 +145,7 @@ def test_a_cluster_has_to_name_its_shared_folder():
 def test_bucketed_files_are_ordered_and_group_without_a_shuffle(spark, warehouse, odd_dir):
     events = read_events(spark, odd_dir)
     layout.store_bucketed(warehouse, EVENTS_STAGING, events, buckets=4)
-    stored = warehouse.read(EVENTS_STAGING)
+    stored = layout.read_copy(warehouse, EVENTS_STAGING)
     assert bag(stored) == bag(events)
     assert "Exchange" not in stored.groupBy("userid").count()._jdf.queryExecution().executedPlan().toString()
     for path in _files(stored):
@@ -133,7 +156,7 @@ def test_bucketed_files_are_ordered_and_group_without_a_shuffle(spark, warehouse
 def test_sorted_files_hold_consecutive_ranges(spark, warehouse, configure, odd_dir):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     layout.store_sorted(warehouse, SONGS, read_catalog(spark, odd_dir))
-    files = _files(warehouse.read(SONGS))
+    files = _files(layout.read_copy(warehouse, SONGS))
     ids = [key for path in files for key in pyarrow.parquet.read_table(path)["song_id"].to_pylist()]
     assert len(files) > 1
     assert ids == sorted(ids, key=lambda key: (key is not None, key))
