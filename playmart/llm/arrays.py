@@ -1,49 +1,18 @@
-"""What the operators share whose tasks work on Arrow batches."""
+"""Texts as Arrow batches and flat arrays, for the operators that have Python tasks."""
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.expressions import bytes_or_empty
-from playmart.session import scratch_path
-from playmart.storage import StoredPath
-
-Batches = Iterable[pa.RecordBatch]
-
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts: weakref.WeakSet = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let Python tasks import this package on executors that do not have it installed."""
-    context = spark.sparkContext
-    if context in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    name = f"{scratch_path(spark, _PACKAGE.name)}.zip"
-    StoredPath(spark, name).write_new(content.getvalue())
-    context.addPyFile(name)
-    _supplied_contexts.add(context)
-
-
-def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
-    """Run `work(batches, **arguments)` over each partition."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches, **arguments), schema)
+from playmart.tasks import Batches
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:

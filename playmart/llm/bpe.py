@@ -8,7 +8,6 @@ which for words that hardly repeat costs less than a join. No text and no token
 from __future__ import annotations
 
 import base64
-import zlib
 from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
@@ -21,10 +20,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.arrays import offsets_of, slices
 from playmart.llm.expressions import constant, let, text_or_empty
-from playmart.llm.tasks import Batches, map_batches, offsets_of, slices
 from playmart.operators.sizing import across_cores
 from playmart.session import materialize, scratch_folder
+from playmart.tasks import Batches, map_batches
 
 # Words are contractions, runs of letters, digits or other signs with one leading space, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,10 +35,25 @@ _LEXICON_WORD_BYTES = 32
 _HELD_COUNTS = 500_000
 _SLICE_BYTES = 2**22
 
+# While a word is folded, each of its pieces is one number: its id in the low bits, and above them the rank that it has
+# together with the next piece. The least number of a word thus shows which pair to join.
+_ID_BITS = 24
+_BORDER = 2**_ID_BITS - 1
+_UNRANKED = _BORDER << _ID_BITS
+
+# A word of more pieces than this has all its pairs of the least rank joined at once.
+_LONG_WORD = 64
+
+# Keeps the pairs of two single bytes, which are looked up most, in buckets of their own.
+_BUCKET_STRIDE = 257
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte strings with their ranks, which are also their ids, and the pattern that splits a text into words."""
+    """Byte strings with their ranks, which are also their ids, and the pattern that splits a text into words.
+
+    The ranks have to be in the order of the merges, after those of the single bytes, as BPE training leaves them.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -53,16 +68,26 @@ class Vocabulary:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(piece): int(rank) for piece, rank in filter(None, lines)}, pattern)
 
+    @property
+    def buckets(self) -> int:
+        return 1 << max(self.ranks.values()).bit_length()
+
     def rank_map(self) -> Column:
-        """Piece to rank, a piece being spelled with one Latin-1 character per byte.
+        """From two ids to the rank of their joined pieces, as a hash table: Spark searches a map entry by entry.
 
-        Spark searches a map entry by entry, so this is an array of small maps, chosen by the piece's CRC.
+        A bucket starts with the value for a miss. Then come a left id and its value in turn; the bucket and the left
+        id leave only one right id possible.
         """
-        buckets: list[dict[str, int]] = [{} for _ in range(len(self.ranks) // 3)]
+        table = [[_UNRANKED] for _ in range(self.buckets)]
         for piece, rank in self.ranks.items():
-            spelled = piece.decode("latin-1")
-            buckets[zlib.crc32(spelled.encode()) % len(buckets)][spelled] = rank
-        return constant(buckets, "array<map<string, int>>")
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    table[(left * _BUCKET_STRIDE + right) % len(table)] += [left, rank << _ID_BITS]
+        return constant(table, "array<array<long>>")
+
+    def byte_ids(self) -> Column:
+        return constant([self.ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
     def pieces(self) -> Column:
         """The bytes of each id, null for an unused one."""
@@ -95,46 +120,81 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of one word: starting from its bytes, join the neighbours of least rank until no pair has a rank.
+    """The ids of one word: starting from its bytes, join the neighbours of least rank until no pair has a rank."""
+    byte_ids, border = vocabulary.byte_ids(), F.array(_long(_BORDER))
+    characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+    bordered = F.concat(border, F.transform(characters, lambda byte: byte_ids[F.ascii(byte)]), border)
+    return let(vocabulary.rank_map(), lambda rank_map: let(bordered, _Fold(rank_map, vocabulary.buckets).merged))
 
-    A step joins all pairs of that rank at once, so even a very long run of one sign takes only a few steps.
-    """
 
-    def fold(rank_map: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return F.get(rank_map, (F.crc32(piece) % F.size(rank_map)).cast("int"))[piece]
+def _long(value: int) -> Column:
+    return F.lit(value).cast("long")
+
+
+def _id_of(piece: Column) -> Column:
+    return piece.bitwiseAND(_long(_BORDER))
+
+
+class _Fold:
+    """The steps that take an array of ids, with a border at each end, to the ids of its merged pieces."""
+
+    def __init__(self, rank_map: Column, buckets: int):
+        self._rank_map, self._mask = rank_map, _long(buckets - 1)
+
+    def merged(self, ids: Column) -> Column:
+        pieces = let(self._pieces(ids), self._shortened)
+        joined = let(pieces, lambda short: F.aggregate(F.slice(short, 4, _LONG_WORD), short, self._join_first))
+        inner = F.filter(joined, lambda piece: piece != _long(_UNRANKED + _BORDER))
+        return F.transform(inner, lambda piece: _id_of(piece).cast("int"))
+
+    def _piece(self, own: Column, following: Column) -> Column:
+        bucket = self._rank_map[(own * _long(_BUCKET_STRIDE) + following).bitwiseAND(self._mask)]
+        return let(bucket, lambda entries: entries[F.array_position(entries, own)].bitwiseOR(own))
+
+    def _pieces(self, ids: Column) -> Column:
+        return F.transform(ids, lambda own, place: self._piece(own, F.coalesce(F.get(ids, place + 1), own)))
+
+    def _join_first(self, pieces: Column, _: Column) -> Column:
+        """Join the leftmost pair of the least rank. Only two pairs have to be looked up anew."""
+
+        def join_at(place: Column) -> Column:
+            joined = F.shiftright(pieces[place - 1], _ID_BITS)
+            before, after = _id_of(pieces[place - 2]), _id_of(pieces[place + 1])
+            new = F.array(self._piece(before, joined), self._piece(joined, after))
+            return F.concat(F.slice(pieces, 1, place - 2), new, F.slice(pieces, place + 2, _LONG_WORD))
+
+        def join(least: Column) -> Column:
+            place = F.array_position(pieces, least).cast("int")
+            return F.when(least < _long(_UNRANKED), let(place, join_at)).otherwise(pieces)
 
-        def ranked(pieces: Column) -> Column:
-            pairs = F.transform(pieces, lambda piece, place: F.concat(piece, F.get(pieces, place + 1)))
-            return let(
-                F.transform(pairs, rank),
-                lambda ranks: F.struct(pieces.alias("pieces"), ranks.alias("ranks"), F.array_min(ranks).alias("least")),
-            )
+        return let(F.array_min(pieces), join)
 
-        def step(state: Column, _: Column) -> Column:
-            return F.when(state["least"].isNull(), state).otherwise(let(_join_least(state), ranked))
+    def _join_all(self, pieces: Column, _: Column) -> Column:
+        """Join every pair of the least rank; of two that overlap, the left one."""
 
-        def ids(spelled: Column) -> Column:
-            steps = F.array_repeat(F.lit(0), F.least(F.length(spelled) - 1, F.lit(len(vocabulary.ranks))))
-            merged = F.aggregate(steps, let(F.split(spelled, ""), ranked), step)["pieces"]
-            return F.transform(F.when(rank(spelled).isNull(), merged).otherwise(F.array(spelled)), rank)
+        def join(least: Column) -> Column:
+            # One sign per piece: `<` takes in the next piece, `>` is taken in, and `.` stays as it is.
+            wishes = F.array_join(F.transform(pieces, lambda piece: F.when(piece == least, "<")), "", ".")
+            roles = F.split(F.replace(F.replace(wishes, F.lit("<<"), F.lit("<>")), F.lit("<."), F.lit("<>")), "")
 
-        return let(F.decode(word.cast("binary"), "ISO-8859-1"), ids)
+            def id_after(role: Column, piece: Column) -> Column:
+                return F.when(role == ".", _id_of(piece)).when(role == "<", F.shiftright(piece, _ID_BITS))
 
-    return let(vocabulary.rank_map(), fold)
+            ids = F.filter(F.zip_with(roles, pieces, id_after), lambda kept: kept.isNotNull())
+            return F.when(least < _long(_UNRANKED), let(ids, self._pieces)).otherwise(pieces)
 
+        return let(F.array_min(pieces), join)
 
-def _join_least(state: Column) -> Column:
-    """The pieces after joining each pair of the least rank. Of overlapping pairs, the left one is joined."""
-    pieces = state["pieces"]
-    # One sign per piece: `<` takes in the next piece, `>` is taken in, and `.` stays as it is.
-    wishes = F.array_join(F.transform(state["ranks"], lambda rank: F.when(rank == state["least"], "<")), "", ".")
-    roles = F.split(F.replace(F.replace(wishes, F.lit("<<"), F.lit("<>")), F.lit("<."), F.lit("<>")), "")
+    def _shortened(self, pieces: Column) -> Column:
+        """Merge a long word until it is short or finished. A long run of one sign takes only a few steps."""
 
-    def piece_for(role: Column, place: Column) -> Column:
-        return F.when(role == ".", pieces[place]).when(role == "<", F.concat(pieces[place], pieces[place + 1]))
+        def run(state: Column, doubling: Column) -> Column:
+            # A fold cannot stop early, and copies its state at each step. In runs of doubling length, few are idle.
+            steps = F.aggregate(F.array_repeat(doubling, F.pow(2, doubling).cast("int")), state, self._join_all)
+            return F.when((F.size(state) > _LONG_WORD) & (F.array_min(state) < _UNRANKED), steps).otherwise(state)
 
-    return F.filter(F.transform(roles, piece_for), lambda piece: piece.isNotNull())
+        runs = F.aggregate(F.sequence(F.lit(1), F.lit(_ID_BITS)), pieces, run)
+        return F.when(F.size(pieces) > _LONG_WORD, runs).otherwise(pieces)
 
 
 def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Table:

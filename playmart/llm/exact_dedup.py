@@ -70,7 +70,7 @@ class DedupStream:
         return self
 
     def ledger(self) -> DataFrame:
-        """Each document taken in, with its locator, digest and anchor; and its bytes if they differ from the anchor's."""
+        """Each document taken in: its locator, digest and anchor, and its bytes if they are not the anchor's."""
         folder = f"{self._folder}/ledger"
         if not StoredPath(self._spark, folder).exists():
             return self._spark.range(0).select(F.lit(None).cast(f"struct<{_LEDGER}>").alias("none")).select("none.*")

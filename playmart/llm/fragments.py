@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from playmart.llm.tasks import binary_array, flat_bytes, offsets_of, spread_ranges
+from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, spread_ranges
 
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

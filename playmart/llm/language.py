@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.expressions import text_or_empty
-from playmart.llm.tasks import Batches, map_batches, ship_package
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sizing import across_cores
 from playmart.session import materialize, scratch_folder
+from playmart.tasks import Batches, map_batches, ship_package
 
 UNDETERMINED = "und"
 

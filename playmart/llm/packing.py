@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tasks import Batches, binary_array, flat_bytes, map_batches, spread_ranges, text_bytes
+from playmart.llm.arrays import binary_array, flat_bytes, spread_ranges, text_bytes
 from playmart.llm.word_tokens import ID_TYPE, tokenize
+from playmart.tasks import Batches, map_batches
 
 # This bounds the broadcast list of the shards' first ids at 8 MB. Larger shards are packed stretch by stretch.
 _MAX_SHARDS = 2**20

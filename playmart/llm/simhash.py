@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.arrays import id_and_bytes, ranges_of_size
 from playmart.llm.expressions import let
-from playmart.llm.tasks import Batches, id_and_bytes, map_batches, ranges_of_size
 from playmart.operators.frames import union_all
 from playmart.operators.graphs import roots_of_components
 from playmart.operators.joins import lookup_join
 from playmart.operators.sizing import across_cores
 from playmart.session import materialize, scratch_folder
+from playmart.tasks import Batches, map_batches
 
 _SEED = 42
 _BUCKET = ["mask", "block"]

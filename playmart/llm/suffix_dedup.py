@@ -24,18 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm import fragments
-from playmart.llm.tasks import (
-    Batches,
-    flat_bytes,
-    id_and_bytes,
-    map_batches,
-    ranges_of_size,
-    slices,
-    spread_ranges,
-    text_bytes,
-)
+from playmart.llm.arrays import flat_bytes, id_and_bytes, ranges_of_size, slices, spread_ranges, text_bytes
 from playmart.operators.sizing import across_cores
 from playmart.session import configured, materialize
+from playmart.tasks import Batches, map_batches
 
 # The gram lengths that anchors are drawn from, each used where the one before gives a crowded anchor.
 _GRAMS = (16, 32)

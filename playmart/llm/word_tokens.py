@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from playmart.llm.arrays import binary_array, flat_bytes, offsets_of, slices
 from playmart.llm.expressions import text_or_empty
-from playmart.llm.tasks import Batches, binary_array, flat_bytes, map_batches, offsets_of, slices
 from playmart.operators.sizing import across_cores
+from playmart.tasks import Batches, map_batches
 
 ID_TYPE = np.dtype("<u4")
 

@@ -68,6 +68,7 @@ def test_held_out_documents(spark, small_dir, tmp_path):
     assert np.mean([rejected for *_, rejected in result]) < 0.01
 
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    relabelled = queries.read_table(spark, small_dir).withColumn("lang", F.when(held_out, "xx").otherwise(F.col("lang")))
+    wrong_label = F.when(held_out, "xx").otherwise(F.col("lang"))
+    relabelled = queries.read_table(spark, small_dir).withColumn("lang", wrong_label)
     relabelled.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
     assert bag(queries.predicted_languages(spark, str(tmp_path))) == bag(result)

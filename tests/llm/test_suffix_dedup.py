@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm import fragments, queries, suffix_dedup
-from playmart.llm.tasks import id_and_bytes
+from playmart.llm.arrays import id_and_bytes
 from tests.comparing import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 

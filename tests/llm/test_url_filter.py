@@ -54,7 +54,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, no_broadcast):
         (8, None, canonical("http://bad.test/")),
         (9, "http://d.test/", '<link rel="stylesheet" href="http://bad.test/canonical.css">'),
     ]
-    redirects = literal_rows(spark, [("http://hop112.test", "//bad.test/4"), (None, None)], "url string, location string")
+    moves = [("http://hop112.test", "//bad.test/4"), (None, None)]
+    redirects = literal_rows(spark, moves, "url string, location string")
     judged = judge_pages(pages(spark, rows + chain), RULES, redirects).select("page_id", "verdict", "inherited_from")
     inherited = [(n, "block", "bad.test/") for n in (1, 2, 4, *range(100, 112))]
     own = [(3, "block", None), (6, "block", None), *((n, "allow", None) for n in (5, 8, 9))]
