@@ -109,8 +109,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     paths = read_json_paths(warehouse.spark, options.mapping)
     # The stream itself would never see the files that Spark takes to be hidden or that are empty.
     passed_over = list_files(warehouse.spark, options.events).where("size = 0 OR file_path RLIKE '/[_.]'")
-    if not passed_over.isEmpty():
-        missed = staging.without_loaded_files(warehouse, RawSource.of_log_files(passed_over, paths))
+    missed = staging.without_loaded_files(warehouse, RawSource.of_log_files(passed_over, paths))
+    if not missed.manifest.isEmpty():
         staging.load_source(warehouse, missed)
     source = RawSource.of_events(scan_lines(file_stream(warehouse.spark), options.events), paths)
     feed = staging_feed(warehouse, source, skip_loaded_files=True)

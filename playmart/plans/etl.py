@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import TUESDAY_TO_SATURDAY
 from playmart.model import ALL_TABLES, ARTISTS, SONGPLAYS, SONGS, STAGING_TABLES, STAR_TABLES, TIME, USERS
 from playmart.operators.constraints import LoadRefused, enforce, first_missing
-from playmart.operators.frames import labelled, literal_rows
+from playmart.operators.frames import labelled
 from playmart.operators.sizing import across_cores
 from playmart.plans import star
 from playmart.plans.inserts import insert, quarantine_of, rejected_rows
 from playmart.plans.reports import standard_reports
 from playmart.plans.staging import OnError, load_source
-from playmart.schema import Field, Table
+from playmart.schema import Table
 from playmart.session import run_together
 from playmart.sources.dataset import History
 from playmart.sources.raw import Delivery, RawSource
@@ -48,8 +47,8 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
-# Which staging loads went into which load of the star. A row counts once `time` has that load.
-STAR_INPUTS = Table("star_inputs", (Field("star_load", "string"), Field("staging_load", "string")))
+# Properties of `time` say which staging loads went into which load of the star. A note counts once it has that load.
+_INPUTS_OF = "inputs."
 
 
 def tear_down(warehouse: Warehouse) -> None:
@@ -76,17 +75,13 @@ def staged_loads(warehouse: Warehouse) -> set[str]:
 
 def note_inputs(warehouse: Warehouse, staging_loads: Collection[str], load_id: str) -> None:
     """Record what a load of the star takes in, so that later updates add only the rest."""
-    notes = literal_rows(warehouse.spark, [(load_id, staged) for staged in staging_loads], STAR_INPUTS.schema)
-    warehouse.write_load(STAR_INPUTS, notes, load_id)
+    warehouse.set_properties(TIME, {_INPUTS_OF + load_id: sorted(staging_loads)})
 
 
 def noted_inputs(warehouse: Warehouse) -> dict[str, set[str]]:
-    """The staging loads behind each load of the star. This is metadata, with one entry per load."""
-    warehouse.create(STAR_INPUTS)
-    inputs = defaultdict(set)
-    for star_load, staging_load in warehouse.read(STAR_INPUTS).collect():
-        inputs[star_load].add(staging_load)
-    return inputs
+    """The staging loads behind each load of the star."""
+    notes = warehouse.properties(TIME).items()
+    return {key.removeprefix(_INPUTS_OF): set(staged) for key, staged in notes if key.startswith(_INPUTS_OF)}
 
 
 def offered_rows(warehouse: Warehouse, table: Table, history: History, rules: Rules = DEFAULT_RULES) -> DataFrame:
