@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.session import materialize
 
@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most input that one task is to read, `spark.sql.files.maxPartitionBytes`."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows lie within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -34,4 +39,4 @@ def across_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to occupy the cores before costly work; leave others as they are."""
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
-    return rows.repartition(tasks) if tasks > size // _SMALLEST_SPLIT + 1 else rows
+    return rows.repartition(tasks) if tasks > size // min(_SMALLEST_SPLIT, split_bytes(rows.sparkSession)) + 1 else rows

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
+from playmart.operators.sizing import split_bytes
 from playmart.session import materialize
 from playmart.storage import StoredPath
 from playmart.tasks import Batches, map_batches
@@ -82,22 +83,18 @@ def read_file_lines(manifest: DataFrame) -> DataFrame:
     Many tasks share a large file, and none knows how many lines precede its split. So `line_no` is null for now,
     and `split_start` and `read_order` let a load work it out afterwards for the few lines that it rejects.
     """
-    split_bytes = _split_bytes(manifest.sparkSession)
+    most = split_bytes(manifest.sparkSession)
     size = F.greatest("size", F.lit(1))
-    length = F.when(F.col("file_path").rlike(_COMPRESSED), size).otherwise(F.least(size, F.lit(split_bytes)))
+    length = F.when(F.col("file_path").rlike(_COMPRESSED), size).otherwise(F.least(size, F.lit(most)))
     starts = F.explode(F.sequence(F.lit(0), size - 1, length))
     splits = manifest.select("*", starts.alias("start"), length.alias("length"))
     return _read(splits, by_line=True).withColumn("line_no", F.lit(None).cast("bigint"))
 
 
-def _split_bytes(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
 def _read(splits: DataFrame, by_line: bool) -> DataFrame:
     spark = splits.sparkSession
     count, work = splits.agg(F.count("*"), F.sum(F.col("length") + _OPENING_BYTES)).first()
-    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, (work or 0) // _split_bytes(spark))))
+    tasks = max(1, min(count, max(spark.sparkContext.defaultParallelism, (work or 0) // split_bytes(spark))))
     schema = "file_path string, modified_at timestamp, body binary, split_start long, read_order long"
     bodies = map_batches(splits.repartition(tasks), _read_splits, schema, by_line=by_line)
     return bodies.withColumn("body", F.col("body").cast("string"))

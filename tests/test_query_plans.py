@@ -123,8 +123,8 @@ def test_an_increment_filters_the_old_events_before_any_shuffle(spark, odd_dir,
     pairs = incremental._added_pairs(warehouse, old_loads, etl.staged_loads(warehouse) - old_loads, etl.DEFAULT_RULES)
     waiting = history.events.where("song = 'Harbor'").count()
     assert pairs.count() == waiting * history.catalog.where("title = 'Harbor'").count() > 0
-    # Between each scan of whole events and the filter above it, there is no exchange.
-    above_scans = re.split(r"FileScan parquet \S*events_staging\S*useragent", plan_of(pairs))[:-1]
+    # Between each scan of the old events, from their first piece on, and the filter above it, there is no exchange.
+    above_scans = re.split(r"FileScan parquet \S*events_staging.*piece#\d+ IN \(-1,0", plan_of(pairs))[:-1]
     assert above_scans and all(text.rfind("LeftSemi") > text.rfind("Exchange") for text in above_scans)
 
 
