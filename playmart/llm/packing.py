@@ -8,20 +8,24 @@ tokens each, in parallel, at the price of one partly filled window per shard.
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import binary_array, flat_bytes, spread_ranges, text_bytes
+from playmart.llm.expressions import constant
 from playmart.llm.word_tokens import ID_TYPE, tokenize
 from playmart.tasks import Batches, map_batches
 
-# This bounds the broadcast list of the shards' first ids at 8 MB. Larger shards are packed stretch by stretch.
-_MAX_SHARDS = 2**20
+# This bounds the list of the shards' first ids at 1 MB. Larger shards are packed stretch by stretch.
+_MAX_SHARDS = 2**17
+
+# So many ids are drawn for each shard, which evens out the shards' sizes.
+_DRAWS = 16
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, padding long, ids binary"
@@ -40,7 +44,7 @@ class Windows:
     sentence_penalty: int = 16
     mid_sentence_penalty: int = 64
     stride: int = 64
-    stretch: int = 2**23
+    stretch: int = 2**22
 
 
 def pack_documents(
@@ -53,11 +57,11 @@ def pack_documents(
     shards = min(text_bytes(docs) // shard_bytes, _MAX_SHARDS)
     # The ids of least hash are an even draw, and the same one on every run.
     ids = docs.select(F.col("doc_id").cast("long")).dropna()
-    first_ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(shards).toArrow()["doc_id"].to_numpy()
-    return pack(tokenize(docs, tokenizer_file, end_id), np.unique(first_ids), windows)
+    drawn = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(shards * _DRAWS).toArrow()["doc_id"].to_numpy()
+    return pack(tokenize(docs, tokenizer_file, end_id), np.unique(drawn)[_DRAWS::_DRAWS].tolist(), windows)
 
 
-def pack(tokenized: DataFrame, first_ids: np.ndarray, windows: Windows = Windows()) -> DataFrame:
+def pack(tokenized: DataFrame, first_ids: Sequence[int], windows: Windows = Windows()) -> DataFrame:
     """Pack rows (doc_id, ids, sentence_ends) into sequences. A new shard starts at each of the sorted `first_ids`.
 
     Returns one row per piece: doc_id; `start`, its document's ids before it; length; doc_tokens; sequence_id, which
@@ -67,15 +71,20 @@ def pack(tokenized: DataFrame, first_ids: np.ndarray, windows: Windows = Windows
     Every id lies in exactly one piece, however long its document is. Repeated rows are packed once each, in the order
     of their ids, and rows without a doc_id come first. Other columns are ignored, and no rows give no rows.
     """
-    shared = tokenized.sparkSession.sparkContext.broadcast(first_ids)
+    placed = tokenized.select("doc_id", "ids", "sentence_ends", _shard_of(F.col("doc_id"), first_ids).alias("shard"))
+    ordered = placed.repartitionById(len(first_ids) + 1, "shard").sortWithinPartitions(*placed.columns)
+    return map_batches(ordered, _pack_shard, _PIECES, windows=windows)
+
+
+def _shard_of(doc_id: Column, first_ids: Sequence[int]) -> Column:
+    """The number of first ids up to this one, by binary search."""
+    listed = constant(list(first_ids), "array<long>")
+    steps = F.lit([2**bit for bit in range(len(first_ids).bit_length(), -1, -1)])
 
-    @F.arrow_udf("long")
-    def shard_of(doc_ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, doc_ids.fill_null(-(2**63)).to_numpy(), "right"))
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(listed, found + step - 1) <= doc_id, found + step).otherwise(found)
 
-    placed = tokenized.select(shard_of("doc_id").alias("shard"), "doc_id", "ids", "sentence_ends")
-    ordered = placed.repartition(len(first_ids) + 1, "shard").sortWithinPartitions(*placed.columns)
-    return map_batches(ordered, _pack_shards, _PIECES, windows=windows)
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
@@ -100,7 +109,7 @@ def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]
     return [places[index] for index in reversed(chosen)]
 
 
-def _pack_shards(batches: Batches, windows: Windows) -> Batches:
+def _pack_shard(batches: Batches, windows: Windows) -> Batches:
     next_id = 0
     for stretch in _stretches(batches, windows.stretch * ID_TYPE.itemsize):
         pieces = _pieces(stretch, windows, max(next_id, stretch["shard"][0].as_py() << 32))
@@ -110,18 +119,15 @@ def _pack_shards(batches: Batches, windows: Windows) -> Batches:
 
 
 def _stretches(batches: Batches, most_bytes: int) -> Batches:
-    """Regroup sorted rows. A stretch ends with its shard, or with the document that fills it."""
-    held, size = [], 0
+    """Regroup a shard's rows. A stretch ends with the document that fills it, wherever the batches end."""
+    held, room = [], most_bytes
     for batch in batches:
-        shards, offsets = batch["shard"].to_numpy(), flat_bytes(batch["ids"])[1]
-        for first, stop in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(batch)]):
-            while first < stop:
-                if held and (size >= most_bytes or held[0]["shard"][0].as_py() != shards[first]):
-                    yield pa.concat_batches(held)
-                    held, size = [], 0
-                full = min(stop, np.searchsorted(offsets, offsets[first] + most_bytes - size))
-                held.append(batch.slice(first, full - first))
-                first, size = full, size + offsets[full] - offsets[first]
+        while (offsets := flat_bytes(batch["ids"])[1])[-1] >= room:
+            full = np.searchsorted(offsets, room)
+            yield pa.concat_batches([*held, batch.slice(0, full)])
+            held, room, batch = [], most_bytes, batch.slice(full)
+        held.append(batch)
+        room -= offsets[-1]
     if held:
         yield pa.concat_batches(held)
 

@@ -27,6 +27,9 @@ ID_TYPE = np.dtype("<u4")
 
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 
+# New words are tokenized as one text with this rare word between them, which is faster than a list of words.
+_SEPARATOR = "¦"
+
 _SLICE_BYTES = 2**22
 _WORDS_PER_CALL = 2000
 _REMEMBERED_WORDS = 1_000_000
@@ -64,14 +67,22 @@ class _WordEncoder:
                 self._known.popitem()
         found = list(map(self._known.get, words))
         for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize
-            for place, (start, end) in zip(places, pairwise(bounds.tolist())):
-                found[place] = self._known[words[place]] = ids[start:end]
+            for place, ids in zip(places, self._encoded([words[place] for place in places]), strict=True):
+                found[place] = self._known[words[place]] = ids
         return found
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        ids = self._ids(f" {_SEPARATOR} ".join(words))
+        separators = np.flatnonzero(np.isin(ids, self._ids(_SEPARATOR)))
+        if len(separators) != len(words) - 1:
+            # A word holds the separator itself, or the tokenizer has no single token for it.
+            return [self._ids(word).tobytes() for word in words]
+        data, width = ids.tobytes(), ID_TYPE.itemsize
+        return [data[start + width : end] for start, end in pairwise([-width, *(separators * width).tolist(), None])]
+
 
 _encoder = lru_cache(maxsize=1)(_WordEncoder)
 

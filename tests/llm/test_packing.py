@@ -64,13 +64,13 @@ def test_the_queue_finds_what_trying_every_transition_finds(steps):
 def test_cuts_prefer_documents_to_sentences_and_those_to_other_places(spark):
     rows = [(1, bytes(4 * 7), [3]), (2, bytes(4 * 6), [2]), (3, bytes(4 * 12), [3, 8])]
     tokenized = literal_rows(spark, rows, "doc_id long, ids binary, sentence_ends array<int>")
-    pieces = pack(tokenized, np.empty(0, np.int64), Windows(10, 1, 3, stride=1))
+    pieces = pack(tokenized, [], Windows(10, 1, 3, stride=1))
     expected = [(0, 1, 0, 7), (1, 2, 0, 6), (1, 3, 0, 3), (2, 3, 3, 9)]
     assert tuples(pieces.select("sequence_id", "doc_id", "start", "length")) == expected
 
 
 def test_odd_rows_over_shards_and_stretches(spark, tokenizer_file):
-    texts = [*ODD_TEXTS, prose(1, 20_000), "no stop " * 3000, *(prose(seed, seed) for seed in range(150))]
+    texts = [*ODD_TEXTS, prose(1, 20_000), "no stop " * 3000, "a ¦ b¦", *(prose(seed, seed) for seed in range(150))]
     rows = [(None, "no id"), (-5, "twice."), (-5, "twice."), *enumerate(texts)]
 
     def packed(docs):
