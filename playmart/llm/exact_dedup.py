@@ -27,6 +27,8 @@ _DISK_BACKED_STATE = {
     # All stores of an executor share this much memory, however many partitions and keys there are.
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every store reserves megabytes of disk, even one that holds a few keys.
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
 }
 
 _LOCATOR = ["file", "row"]
