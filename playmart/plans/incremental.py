@@ -1,6 +1,6 @@
 """Bring an existing star up to date with new files, without rebuilding it.
 
-An update first notes in `star_inputs` which staging loads it takes in, then writes the five star tables under
+An update first notes which staging loads it takes in, then writes the five star tables under
 one load id, `time` last. A note whose id `time` lacks is a job that was stopped; the next update finishes it.
 """
 

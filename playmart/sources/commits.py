@@ -27,7 +27,7 @@ class Commits:
     """What a table's markers add up to: its finished `loads` in order, its present `pieces`, and its `properties`."""
 
     def __init__(self, spark: SparkSession, table_folder: str):
-        self._spark, self.folder = spark, table_folder
+        self.folder, self._markers = table_folder, StoredPath(spark, f"{table_folder}/_commits")
         self._start_over(None)
 
     def _start_over(self, first_marker: bytes | None) -> None:
@@ -39,7 +39,7 @@ class Commits:
         self.properties: dict[str, object] = {}
 
     def _marker(self, number: int) -> StoredPath:
-        return StoredPath(self._spark, f"{self.folder}/_commits/{number:010}.json")
+        return self._markers / f"{number:010}.json"
 
     @property
     def version(self) -> str:
@@ -61,10 +61,7 @@ class Commits:
         replaced: Collection[Piece] = (),
         properties: Mapping[str, object] | None = None,
     ) -> None:
-        """Commit `folders`, one per section, in place of some pieces. Without an id, they hold those pieces' loads.
-
-        Of two jobs that commit to a table at once, the second fails.
-        """
+        """Commit `folders`, one per section, in place of some pieces. Without an id, they hold those pieces' loads."""
         identity = {} if self.count else {"table_id": uuid.uuid4().hex}
         change = {
             "load_id": load_id,

@@ -261,7 +261,9 @@ class Warehouse:
     @contextmanager
     def _opened(self, table: Table) -> Iterator[Commits]:
         with self._locks.setdefault(table.name, threading.RLock()):
-            commits = self._commits.setdefault(table.name, Commits(self.spark, f"{self.location}/{table.name}"))
+            if table.name not in self._commits:
+                self._commits[table.name] = Commits(self.spark, f"{self.location}/{table.name}")
+            commits = self._commits[table.name]
             commits.catch_up()
             if commits.count and self._mirrored.get(table.name) != commits.version:
                 # Another job has been at work, so the partitions that this one knew may be gone or numbered anew.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterable
 
@@ -9,13 +10,17 @@ from pyspark.sql import SparkSession
 
 
 class StoredPath:
-    """A path, opened through the session's Hadoop file systems."""
+    """A path, opened through the session's Hadoop file systems. `path / name` is a path inside it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> StoredPath:
+        inner = copy.copy(self)
+        inner._path = self._path.suffix(f"/{name}")
+        return inner
+
     def __str__(self) -> str:
         return self._file_system.makeQualified(self._path).toString()
 
@@ -44,7 +49,7 @@ class StoredPath:
 
     def write_new(self, content: bytes) -> None:
         """Create the file. It appears whole or not at all."""
-        draft = StoredPath(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+        draft = self / f"../.draft-{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._path, False)
         try:
             stream.write(content)
@@ -65,7 +70,7 @@ class OwnFolder:
     """A folder that this object makes, under a name never used before, and that therefore it alone may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self._spark, self.path = spark, f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._made = StoredPath(spark, self.path)
         self._made._file_system.mkdirs(self._made._path)
 
@@ -73,6 +78,6 @@ class OwnFolder:
         """Remove the folder; or, if some of the paths to `keep` lie in it, those of its entries that hold none."""
         inside = f"{self.path}/"
         kept = {path.removeprefix(inside).partition("/")[0] for path in keep if path.startswith(inside)}
-        entries = (StoredPath(self._spark, inside + name) for name in self._made.names() if name not in kept)
-        for entry in entries if kept else [self._made]:
+        entries = [self._made / name for name in self._made.names() if name not in kept] if kept else [self._made]
+        for entry in entries:
             entry._file_system.delete(entry._path, True)
