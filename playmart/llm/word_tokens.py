@@ -6,8 +6,9 @@ and remembered, which is many times faster than handing it every text.
 
 from __future__ import annotations
 
+import re
+import struct
 from functools import lru_cache
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,12 +28,13 @@ ID_TYPE = np.dtype("<u4")
 
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 
-# New words are tokenized as one text with this rare word between them, which is faster than a list of words.
-_SEPARATOR = "¦"
+# What most words are made of: Latin, Greek or Cyrillic letters, and perhaps some closing signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_CLOSING_SIGNS = ".,!?;:"
 
 _SLICE_BYTES = 2**22
-_WORDS_PER_CALL = 2000
 _REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_LENGTH = 40
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFrame:
@@ -53,35 +55,50 @@ def tokenize(docs: DataFrame, tokenizer_file: str | Path, end_id: int) -> DataFr
 
 
 class _WordEncoder:
-    """A tokenizer with a bounded memory of words. When it is full, the later half goes: common words come early."""
+    """A tokenizer with a bounded memory of words. When it is full, the later half goes: common words come early.
+
+    Most of a tokenizer's time goes into preparing a text. So it is asked once how it spells each common letter, and
+    words of only such letters go straight to its model. All other words take the whole way.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): spelled for letter in _LETTERS if (spelled := self._spelled(letter))}
+        self._closing = "".join(sign for sign in _CLOSING_SIGNS if self._prepared(f"a{sign}") == ["a", sign])
+        self._is_plain = re.compile(f"[{''.join(map(chr, self._spelling))}]+" if self._spelling else "(?!)").fullmatch
         self._known: dict[str, bytes] = {}
 
+    def _prepared(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _spelled(self, letter: str) -> str | None:
+        """What the model sees of a letter, if that is the same at any place in a word and begins no added token."""
+        alone = "".join(self._prepared(letter))
+        initials = {token.content[0].lower() for token in self._tokenizer.get_added_tokens_decoder().values()}
+        steady = all(self._prepared(form.format(letter)) == [form.format(alone)] for form in ("a{}", "{}a", "a{}a"))
+        return alone if steady and letter.lower() not in initials else None
+
     def ids_of(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             while len(self._known) > _REMEMBERED_WORDS // 2:
                 self._known.popitem()
-        found = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            for place, ids in zip(places, self._encoded([words[place] for place in places]), strict=True):
-                found[place] = self._known[words[place]] = ids
-        return found
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        ids = self._ids(f" {_SEPARATOR} ".join(words))
-        separators = np.flatnonzero(np.isin(ids, self._ids(_SEPARATOR)))
-        if len(separators) != len(words) - 1:
-            # A word holds the separator itself, or the tokenizer has no single token for it.
-            return [self._ids(word).tobytes() for word in words]
-        data, width = ids.tobytes(), ID_TYPE.itemsize
-        return [data[start + width : end] for start, end in pairwise([-width, *(separators * width).tolist(), None])]
+        return [self._known.get(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: str) -> bytes:
+        stem = word.rstrip(self._closing)
+        if not self._is_plain(stem):
+            ids, rest = self._tokenizer.encode(word, add_special_tokens=False).ids, ""
+        else:
+            ids, rest = [token.id for token in self._model.tokenize(stem.translate(self._spelling))], word[len(stem) :]
+        packed = struct.pack(f"<{len(ids)}I", *ids) + (self._known.get(rest) or self._learn(rest) if rest else b"")
+        if len(word) <= _REMEMBERED_LENGTH:
+            self._known[word] = packed
+        return packed
 
 
 _encoder = lru_cache(maxsize=1)(_WordEncoder)

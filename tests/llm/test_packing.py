@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 from itertools import accumulate, groupby, pairwise
 
@@ -70,7 +71,7 @@ def test_cuts_prefer_documents_to_sentences_and_those_to_other_places(spark):
 
 
 def test_odd_rows_over_shards_and_stretches(spark, tokenizer_file):
-    texts = [*ODD_TEXTS, prose(1, 20_000), "no stop " * 3000, "a ¦ b¦", *(prose(seed, seed) for seed in range(150))]
+    texts = [*ODD_TEXTS, prose(1, 20_000), "no stop " * 3000, *(prose(seed, seed) for seed in range(150))]
     rows = [(None, "no id"), (-5, "twice."), (-5, "twice."), *enumerate(texts)]
 
     def packed(docs):
@@ -82,6 +83,14 @@ def test_odd_rows_over_shards_and_stretches(spark, tokenizer_file):
     assert bag(packed(documents(spark, rows[::-1]).coalesce(1))) == bag(pieces)
 
 
+def test_words_of_any_signs_get_the_ids_that_the_library_gives_them(spark, tokenizer_file):
+    draw, signs = random.Random(1), [*map(chr, range(0x600)), *"aZ.,!?;:'s 1" * 60, "<|endoftext|>"]
+    text = " ".join("".join(draw.choices(signs, k=draw.randint(1, 6))) for _ in range(30_000))
+    expected = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    found = tokenize(documents(spark, [(1, text)]), tokenizer_file, 2).first().ids
+    assert np.frombuffer(found, "<u4").tolist() == [*expected, 2]
+
+
 def test_sentence_ends_count_the_ids_before_them(spark, tokenizer_file):
     tokenized = tokenize(documents(spark, [(1, 'a cat. the "dog!" a'), (2, None)]), tokenizer_file, 2)
     assert sorted(tuples(tokenized.select("doc_id", "sentence_ends"))) == [(1, [3, 7]), (2, [])]
