@@ -9,7 +9,6 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.model import EVENTS_STAGING
 from playmart.operators.constraints import LoadRefused
 from playmart.operators.frames import labelled, union_all
 from playmart.operators.joins import lookup_join
@@ -163,13 +162,13 @@ def replay_quarantine(warehouse: Warehouse, table: Table, limits: Mapping[str, i
     held = log_entries(warehouse, LOAD_ERRORS, table)
     refused = log_entries(warehouse, LOADED_FILES, table).where("status = 'refused'").select("file_path")
     staying, bodies = (lookup_join(held, refused, ["file_path"], how) for how in ("semi", "anti"))
-    name = "events" if table.name == EVENTS_STAGING.name else "songs"
     paths = warehouse.properties(table).get(_JSON_PATHS)
-    source = RawSource(name, bodies.select("source", "file_path", "line_no", "body"), table, paths)
+    source = RawSource(table.name, bodies.select("source", "file_path", "line_no", "body"), table, paths)
     with warehouse.draft(table) as folder:
         records = _write_by_outcome(table, decode(source, numbers_first=True), folder, OnError.SKIP_RECORD)
         judged = materialize(union_all([records, staying]).select("source", "file_path", "line_no", "fault"))
-        warehouse.write_load(LOAD_ERRORS, union_all([error_rows(source, records), staying]), _entry_id(table, load_id))
+        still_faulty = union_all([records.where("outcome = 'rejected'"), staying])
+        warehouse.write_load(LOAD_ERRORS, still_faulty, _entry_id(table, load_id))
         warehouse.publish(table, f"{folder}/outcome=accepted", load_id)
 
     entries = {entry for entry in warehouse.loads(LOAD_ERRORS) if entry.startswith(_entry_id(table, ""))}

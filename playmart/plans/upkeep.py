@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from playmart.sources.warehouse import PIECE, Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# A table property: the target size of the latest compaction, and the folders that compactions wrote.
+# A table property: for each section that has been compacted, the target size and the folder of the result.
 _COMPACTED = "compacted"
 
 _REPORT = (
@@ -45,6 +46,14 @@ _PERSONAL = {
     quarantine_of(USERS): "user_id",
 }
 
+StageOf = Callable[[str], object]
+
+
+class _Size(NamedTuple):
+    rows: int = 0
+    files: int = 0
+    bytes: int = 0
+
 
 def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the small files of the seven tables across loads, keeping their rows, ids and layout.
@@ -57,7 +66,7 @@ def compact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> Data
     return literal_rows(warehouse.spark, run_together(warehouse.spark, *jobs), _REPORT)
 
 
-def _mergeable(pieces: Iterable[Piece], stage_of: Callable[[str], object]) -> dict[object, list[Piece]]:
+def _mergeable(pieces: Iterable[Piece], stage_of: StageOf) -> dict[object, list[Piece]]:
     """The pieces in groups whose loads no later update has to tell apart."""
     groups = defaultdict(list)
     for piece in pieces:
@@ -65,59 +74,62 @@ def _mergeable(pieces: Iterable[Piece], stage_of: Callable[[str], object]) -> di
     return groups
 
 
-def _measure(warehouse: Warehouse, table: Table) -> dict[Piece, tuple[int, int, int]]:
-    """The rows, data files and bytes of each piece that has rows."""
+def _measure(warehouse: Warehouse, table: Table) -> dict[Piece, _Size]:
+    """The size of each piece that has rows."""
     pieces = {piece.number: piece for piece in warehouse.pieces(table)}
     files = warehouse.read_files(table, pieces.values()).groupBy(PIECE, "_metadata.file_name", "_metadata.file_size")
     totals = files.count().groupBy(PIECE).agg(F.sum("count"), F.count("*"), F.sum("file_size"))
-    return {pieces[number]: tuple(sizes) for number, *sizes in totals.collect()}
+    return {pieces[number]: _Size(*size) for number, *size in totals.collect()}
 
 
-def _totals(sizes: Iterable[tuple[int, int, int]]) -> tuple[int, ...]:
-    return tuple(map(sum, zip((0, 0, 0), *sizes)))
+def _total(sizes: Iterable[_Size]) -> _Size:
+    return _Size(*map(sum, zip(*sizes)))
 
 
-def _compact_table(warehouse: Warehouse, table: Table, target_bytes: int, stage_of: Callable[[str], object]) -> tuple:
+def _compact_table(warehouse: Warehouse, table: Table, target_bytes: int, stage_of: StageOf) -> tuple:
     warehouse.create(table)
-    table, before = warehouse.as_recorded(table), _measure(warehouse, table)
-    small = [piece for piece, (_, files, size) in before.items() if size < files * target_bytes / 2]
-    groups = _mergeable(small, stage_of)
-    # There is one swap per table. Once the star is in use, loads that it has not taken in wait for a later run.
-    stages = [stage_of(min(piece.loads)) for piece in warehouse.pieces(table)]
-    by_section, chosen = defaultdict(list), []
-    for piece in groups.get(incremental.SETTLED if incremental.SETTLED in stages else next(iter(stages), None), []):
-        by_section[piece.section].append(piece)
-    last_target, folders = warehouse.properties(table).get(_COMPACTED, (0, []))
-    done = {folder for folder in folders if target_bytes <= last_target and any(folder in p.folder for p in before)}
-    for pieces in by_section.values():
-        _, files, size = _totals(map(before.get, pieces))
-        is_done = len(pieces) == 1 and any(folder in pieces[0].folder for folder in done)
-        if files > math.ceil(size / target_bytes) and not is_done:
-            chosen += pieces
-
-    changed = _merge(warehouse, table, chosen, _totals(map(before.get, chosen)), target_bytes, done) if chosen else 0
+    table, sizes = warehouse.as_recorded(table), _measure(warehouse, table)
+    chosen = _worth_merging(sizes, warehouse.properties(table).get(_COMPACTED, {}), target_bytes, stage_of)
+    changed = _merge(warehouse, table, chosen, _total(map(sizes.get, chosen)), target_bytes) if chosen else 0
     warehouse.release(table)
-    rows_before, files_before, _ = _totals(before.values())
-    rows_after, files_after, _ = _totals((_measure(warehouse, table) if chosen else before).values())
-    return table.name, rows_before, rows_after, changed, files_before, files_after, warehouse.leftovers(table)
+    before, after = _total(sizes.values()), _total((_measure(warehouse, table) if chosen else sizes).values())
+    return table.name, before.rows, after.rows, changed, before.files, after.files, warehouse.leftovers(table)
+
+
+def _worth_merging(
+    sizes: Mapping[Piece, _Size], compacted: Mapping[str, list], target_bytes: int, stage_of: StageOf
+) -> list[Piece]:
+    """The pieces of small files, in the sections where fewer files would do and no compaction has tried that yet.
+
+    There is one swap per table, so once the star is in use, loads that it has not taken in wait for a later run.
+    """
+    groups, by_section, chosen = _mergeable(sizes, stage_of), defaultdict(list), []
+    for piece in groups.get(incremental.SETTLED) or max(groups.values(), key=len, default=[]):
+        if sizes[piece].bytes < sizes[piece].files * target_bytes / 2:
+            by_section[piece.section].append(piece)
+    for section, pieces in by_section.items():
+        size, (last_target, last_folder) = _total(map(sizes.get, pieces)), compacted.get(section, (0, ""))
+        is_done = target_bytes <= last_target and all(last_folder in piece.folder for piece in pieces)
+        if size.files > math.ceil(size.bytes / target_bytes) and not is_done:
+            chosen += pieces
+    return chosen
 
 
-def _merge(
-    warehouse: Warehouse, table: Table, pieces: list[Piece], totals: tuple[int, ...], target_bytes: int, done: set[str]
-) -> int:
+def _merge(warehouse: Warehouse, table: Table, pieces: list[Piece], size: _Size, target_bytes: int) -> int:
     """Rewrite pieces as fewer files, and return the number of rows that differ, which is 0 unless this fails."""
-    (_, old_files, size), old = totals, warehouse.read_pieces(table, pieces)
+    old = warehouse.read_pieces(table, pieces)
     # The split that a row came from lets a range end in the middle of a hot key.
-    order = [table.section(), *filter(None, [table.sort_key]), "_split"]
-    ranges = old.withColumn("_split", F.spark_partition_id()).repartitionByRange(math.ceil(size / target_bytes), *order)
+    order, tasks = [table.section(), *filter(None, [table.sort_key]), "_split"], math.ceil(size.bytes / target_bytes)
+    ranges = old.withColumn("_split", F.spark_partition_id()).repartitionByRange(tasks, *order)
     with warehouse.draft(table) as folder:
         table.store(ranges.drop("_split"), f"{folder}/rows")
         new = warehouse.spark.read.schema(table.schema).parquet(f"{folder}/rows")
         if changed := differing_rows(old, new.select(*table.columns)):
             raise RuntimeError(f"compaction would change {changed} rows of {table.name}; the table is as it was")
-        if len(new.inputFiles()) < old_files:
-            note = {_COMPACTED: [target_bytes, [*done, folder.rpartition("/")[2]]]}
-            warehouse.publish(table, f"{folder}/rows", None, pieces, note)
+        if len(new.inputFiles()) < size.files:
+            done = {piece.section: [target_bytes, folder.rpartition("/")[2]] for piece in pieces}
+            notes = {_COMPACTED: warehouse.properties(table).get(_COMPACTED, {}) | done}
+            warehouse.publish(table, f"{folder}/rows", None, pieces, notes)
     return changed
 
 
@@ -147,7 +159,7 @@ def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(possibly_matching(rows, keys), keys, keys.columns, "semi")
 
 
-def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, stage_of: Callable[[str], object]) -> None:
+def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, stage_of: StageOf) -> None:
     """Rewrite, without the rows that have one of the keys, just the pieces that hold any."""
     pieces = warehouse.pieces(table)
     found = _matching(warehouse.read_files(table, pieces).select(PIECE, *keys.columns), keys)

@@ -20,6 +20,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +62,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"not a database name: {database!r}")
-        if spark.catalog.databaseExists(database):
-            location = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())["Location"]
-        location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
-        self.spark, self.database, self.location = spark, database, str(StoredPath(spark, location))
+        self.spark, self.database = spark, database
+        default = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+        self._location, self._is_in_catalog = str(StoredPath(spark, location or default)), False
         self._locks: dict[str, threading.RLock] = {}
         self._commits: dict[str, Commits] = {}
         self._mirrored: dict[str, str] = {}
@@ -76,6 +76,14 @@ class Warehouse:
         """A new, empty database in the shared scratch folder."""
         return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
 
+    @property
+    def location(self) -> str:
+        """The database's folder. Once the catalog has the database, whoever created it, its word counts."""
+        if not self._is_in_catalog and self.spark.catalog.databaseExists(self.database):
+            uri = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())["Location"]
+            self._location, self._is_in_catalog = str(StoredPath(self.spark, unquote(uri))), True
+        return self._location
+
     def qualified(self, table: Table, suffix: str = "") -> str:
         return f"`{self.database}`.`{table.name}{suffix}`"
 
@@ -86,7 +94,8 @@ class Warehouse:
             return commits.count > 0
 
     def create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
+        if not self._is_in_catalog:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
 
     def create(self, table: Table) -> None:
         """Create a table with its types, required columns, length limits and layout, unless it exists."""
@@ -261,9 +270,9 @@ class Warehouse:
     @contextmanager
     def _opened(self, table: Table) -> Iterator[Commits]:
         with self._locks.setdefault(table.name, threading.RLock()):
-            if table.name not in self._commits:
-                self._commits[table.name] = Commits(self.spark, f"{self.location}/{table.name}")
-            commits = self._commits[table.name]
+            if (folder := f"{self.location}/{table.name}") not in self._commits:
+                self._commits[folder] = Commits(self.spark, folder)
+            commits = self._commits[folder]
             commits.catch_up()
             if commits.count and self._mirrored.get(table.name) != commits.version:
                 # Another job has been at work, so the partitions that this one knew may be gone or numbered anew.
