@@ -32,7 +32,8 @@ _DISK_BACKED_STATE = {
 }
 
 _LOCATOR = ["file", "row"]
-_LEDGER = "doc_id long, file string, row long, digest binary, anchor_id long, collided binary"
+_DOCUMENT = "doc_id long, file string, row long"
+_LEDGER = f"{_DOCUMENT}, digest binary, anchor struct<{_DOCUMENT}>, collided binary"
 
 # A fetch from up to so many files names them, so that the scan skips all others.
 _MAX_NAMED_FILES = 10_000
@@ -84,12 +85,11 @@ class DedupStream:
         Of equal texts, exactly one row is kept: that of the greatest doc_id, a null id being the least. If that row
         is repeated, its last copy is kept. No documents give no rows.
         """
-        # The flag tells an empty text that collided from the texts that did not collide.
-        variant = F.struct(F.col("collided").isNull().alias("plain"), bytes_or_empty("collided").alias("text"))
-        members = self.ledger().withColumn("variant", variant)
-        itself = F.struct("doc_id", *_LOCATOR)
-        sizes = members.groupBy("digest", "variant").agg(F.max(itself).alias("keeper"), F.count("*").alias("size"))
-        judged = lookup_join(members, materialize(sizes.where("size > 1")), ["digest", "variant"], "left")
+        # A group is an anchor's documents, less any that collided. The flag sets apart an empty text that did.
+        group = F.struct("anchor.file", "anchor.row", F.isnull("collided").alias("plain"), bytes_or_empty("collided"))
+        members, itself = self.ledger().withColumn("group", group), F.struct("doc_id", *_LOCATOR)
+        sizes = members.groupBy("group").agg(F.max(itself).alias("keeper"), F.count("*").alias("size"))
+        judged = lookup_join(members, materialize(sizes.where("size > 1")), ["group"], "left")
         keeper = F.coalesce("keeper", itself)
         return judged.select(
             "doc_id",
@@ -117,10 +117,10 @@ class DedupStream:
             hit = materialize(batch.where("seen > 1").select("digest", "anchor").hint("rebalance"), scratch)
             arrivals = materialize(lookup_join(arrivals, hit, ["digest"], "left"), scratch)
             collisions = self._collisions(arrivals.where("anchor IS NOT NULL"), hit.select("anchor.*"), scratch)
-            anchor_id = F.when(F.col("anchor").isNull(), F.col("doc_id")).otherwise(F.col("anchor.doc_id"))
+            anchor = F.coalesce(F.col("anchor").dropFields("since"), F.struct("doc_id", *_LOCATOR))
             draft = f"{self._folder}/drafts/{uuid.uuid4().hex}"
             entered = lookup_join(arrivals, collisions, _LOCATOR, "left")
-            entered.select("doc_id", *_LOCATOR, "digest", anchor_id.alias("anchor_id"), "collided").write.parquet(draft)
+            entered.select("doc_id", *_LOCATOR, "digest", anchor.alias("anchor"), "collided").write.parquet(draft)
         StoredPath(self._spark, draft).move_to(entry)
 
     def _collisions(self, hits: DataFrame, anchors: DataFrame, scratch: str) -> DataFrame:

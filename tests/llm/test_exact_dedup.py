@@ -54,7 +54,8 @@ def test_state_outlasts_a_stop_and_holds_locators_in_place_of_texts(spark, tmp_p
 
     expected = [(1, 5, 2, False), (5, 5, 2, True), (6, 9, 2, False), (9, 9, 2, True), (2, 2, 1, True)]
     assert verdicts(stream) == bag(expected)
-    assert bag(stream.ledger().select("doc_id", "anchor_id")) == bag([(5, 5), (1, 5), (6, 6), (9, 6), (2, 2)])
+    anchors = stream.ledger().selectExpr("doc_id", "anchor.doc_id AS anchor_id")
+    assert bag(anchors) == bag([(5, 5), (1, 5), (6, 6), (9, 6), (2, 2)])
     state = spark.read.format("statestore").load(stream.checkpoint).select("value.*")
     assert sorted((row[0].doc_id, row[1]) for row in state.collect()) == [(2, 1), (5, 2), (6, 2)]
     assert state.schema[0].dataType.names == ["since", "doc_id", "file", "row"]
