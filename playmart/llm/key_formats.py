@@ -41,6 +41,14 @@ def key_kind(data: bytes) -> str | None:
     return next(kinds, None)
 
 
+def claimed_size(head: bytes) -> int | None:
+    """How many bytes a DER key that begins so must have in all; None if it does not begin like one."""
+    if len(head) < 2 or head[0] != _SEQUENCE:
+        return None
+    digits = max(head[1] - _LONG_FORM, 0)
+    return 2 + digits + (int.from_bytes(head[2 : 2 + digits]) if digits else head[1])
+
+
 def is_signed_token(header: bytes, signature: bytes) -> bool:
     """Whether the header is a JSON object that names an algorithm, and the signature has a length that fits it."""
     try:

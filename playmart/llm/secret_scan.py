@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.expressions import text_or_empty
-from playmart.llm.key_formats import is_signed_token, key_kind
+from playmart.llm.key_formats import claimed_size, is_signed_token, key_kind
 from playmart.operators.sizing import across_cores
 from playmart.tasks import ship_package
 
@@ -100,18 +100,18 @@ def _bare_keys(text: str) -> Iterator[Finding]:
     for candidate in _LINES.finditer(text):
         lines = [line for line in _LINE.finditer(text, max(candidate.start() - 1, 0), candidate.end()) if line[1]]
         for first in (place for place, line in enumerate(lines) if _KEY_START.match(line[1])):
-            digits = ""
+            decode, bits = (_from_hex, 4) if re.fullmatch("[0-9a-fA-F]+", lines[first][1]) else (_from_base64, 6)
+            size, digits = claimed_size(decode(lines[first][1][:16])), ""
             for last in range(first, len(lines)):
-                digits += lines[last][1]
+                digits += lines[last][1].rstrip("=")
                 if len(digits) > _MAX_KEY_DIGITS:
                     break
-                if kind := _encoded_key_kind(digits):
+                if size in (None, len(digits) * bits // 8) and (kind := _decoded_key_kind(decode(digits))):
                     yield kind, lines[first].start(), lines[last].end()
                     break
 
 
-def _encoded_key_kind(digits: str) -> str | None:
-    data = bytes.fromhex(digits) if re.fullmatch("(?:[0-9a-fA-F]{2})++", digits) else _from_base64(digits)
+def _decoded_key_kind(data: bytes) -> str | None:
     # Configuration files often carry a whole armoured key, encoded once more.
     return key_kind(data) or next((kind for kind, _, _ in _armoured_keys(data.decode("latin-1"))), None)
 
@@ -122,6 +122,10 @@ def _signed_tokens(text: str) -> Iterator[Finding]:
             yield "signed_token", *token.span()
 
 
+def _from_hex(digits: str) -> bytes:
+    return bytes.fromhex(digits) if re.fullmatch("(?:[0-9a-fA-F]{2})++", digits) else b""
+
+
 def _from_base64(digits: str) -> bytes:
     """Either alphabet, padded or not; no bytes if it is not base64."""
     try:
