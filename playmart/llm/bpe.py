@@ -8,7 +8,6 @@ which for words that hardly repeat costs less than a join. No text and no token
 from __future__ import annotations
 
 import base64
-from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import offsets_of, slices
+from playmart.llm.arrays import binary_array, flat_bytes, slices
 from playmart.llm.expressions import constant, let, text_or_empty
 from playmart.operators.sizing import across_cores
 from playmart.session import materialize, scratch_folder
@@ -32,8 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Longer words stay out of the lexicon, so an entry takes 170 bytes at the very most, and about 30 as a rule.
 _LEXICON_WORD_BYTES = 32
 
-_HELD_COUNTS = 500_000
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 12 * 2**20
 
 # While a word is folded, each of its pieces is one number: its id in the low bits, and above them the rank that it has
 # together with the next piece. The least number of a word thus shows which pair to join.
@@ -53,6 +51,7 @@ class Vocabulary:
     """Byte strings with their ranks, which are also their ids, and the pattern that splits a text into words.
 
     The ranks have to be in the order of the merges, after those of the single bytes, as BPE training leaves them.
+    Under the pattern, a space beside a visible character has to begin a word, as it does in all usual ones.
     """
 
     ranks: dict[bytes, int]
@@ -215,34 +214,45 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Ta
         return common.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow().combine_chunks()
 
 
-def _count_words(batches: Batches, pattern: str) -> Batches:
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.record_batch(columns, names=["word", "uses"])
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, which of them each word in turn is, and where each text's words start.
+
+    The texts are first cut at the spaces that are sure to begin a word, so the pattern only sees distinct chunks.
+    """
+    data, offsets = flat_bytes(texts)
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+
+    find_words = regex.compile(pattern).findall
+    found, counts = [], [0]
+    for chunk in chunks.dictionary.to_numpy(False):
+        found += find_words(chunk, concurrent=False)
+        counts.append(len(found))
+    words = pa.array(found, pa.string()).dictionary_encode()
+    in_turn = pa.ListArray.from_arrays(counts, words.indices).take(chunks.indices)
+    return words.dictionary, in_turn.values.to_numpy(), in_turn.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
-    split, counts = regex.compile(pattern).findall, Counter()
+
+def _count_words(batches: Batches, pattern: str) -> Batches:
     for batch in slices(batches, _SLICE_BYTES):
-        for text in batch["text"].to_pylist():
-            counts.update(split(text, concurrent=False))
-        if len(counts) > _HELD_COUNTS:
-            yield as_batch(counts)
-            counts.clear()
-    yield as_batch(counts)
+        distinct, words, _ = _split(batch["text"], pattern)
+        yield pa.record_batch({"word": distinct, "uses": np.bincount(words)})
 
 
 def _look_up(batches: Batches, pattern: str, lexicon: Broadcast) -> Batches:
     """Per text, the words that the lexicon lacks, and the ids of the `known` stretches before and after each."""
-    split = regex.compile(pattern).findall
     listed, listed_ids = (lexicon.value[name].combine_chunks() for name in ("word", "ids"))
     for batch in slices(batches, _SLICE_BYTES):
-        per_text = [pa.array(split(text, concurrent=False), pa.string()) for text in batch["text"].to_pylist()]
-        words, text_starts = pa.concat_arrays(per_text), offsets_of([len(words) for words in per_text])
+        distinct, words, text_starts = _split(batch["text"], pattern)
         # Hashing the few distinct words at hand and probing with the lexicon is cheaper than the reverse.
-        distinct = words.dictionary_encode()
-        place = pc.index_in(listed, distinct.dictionary).fill_null(-1).to_numpy()
-        entry = np.full(len(distinct.dictionary), -1)
+        place = pc.index_in(listed, distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1, np.int32)
         entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        entry = entry[distinct.indices.to_numpy()]
+        entry = entry[words]
 
         ids, rare = listed_ids.take(pa.array(entry, mask=entry < 0)), np.flatnonzero(entry < 0)
         stretches = pa.ListArray.from_arrays(ids.offsets.take(np.sort(np.append(text_starts, rare))), ids.values)
@@ -251,6 +261,6 @@ def _look_up(batches: Batches, pattern: str, lexicon: Broadcast) -> Batches:
             {
                 "doc_id": batch["doc_id"],
                 "known": pa.ListArray.from_arrays(rare_before + np.arange(len(text_starts)), stretches),
-                "rare": pa.ListArray.from_arrays(rare_before, words.take(rare)),
+                "rare": pa.ListArray.from_arrays(rare_before, distinct.take(words[rare])),
             }
         )

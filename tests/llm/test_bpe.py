@@ -26,7 +26,8 @@ def library_ids(vocabulary):
 @pytest.mark.parametrize("lexicon_words", [0, 50, 1_000_000])
 def test_odd_rows_encode_as_the_library_does_and_decode_again(spark, vocabulary, library_ids, lexicon_words):
     draw = random.Random(1)
-    runs = ["".join(draw.choices(signs, k=300)) for signs in ("ae", ".-", " \n", "01", "哈嗯", "ha's ", "o.!é1 \t")]
+    alphabets = ("ae", ".-", " \n", "01", "哈嗯", "ha's ", "o.!é1 \t", "a é \xa0\u3000\n\x1c")
+    runs = ["".join(draw.choices(signs, k=length)) for signs in alphabets for length in (1, 2, 61, 62, 63, 600)]
     texts = [*ODD_TEXTS, *runs, "a" * 100_001, "." * 999, prose(1, 5000), prose(2, 300).replace(" ", "")]
     rows = [*enumerate(texts), (None, "no id"), (99, "twice"), (99, "twice")]
     encoded = bpe.encode(documents(spark, rows), vocabulary, lexicon_words)
