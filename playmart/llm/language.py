@@ -74,11 +74,16 @@ def fit(labelled: DataFrame, centroids: int = 4, texts_per_language: int = 1000)
     with scratch_folder(spark, "languages") as scratch:
         draws = labelled.groupBy("lang", F.xxhash64("text").alias("draw")).count()
         draws = materialize(draws, scratch)
-        texts, languages = draws.agg(F.sum("count"), F.count_distinct("lang")).first()
+        sizes = draws.groupBy("lang").agg(F.sum("count").alias("texts"), F.count("*").alias("draws"))
+        sizes = materialize(sizes, scratch)
+        texts, languages = sizes.agg(F.sum("texts"), F.count("*")).first()
         if languages > MAX_LANGUAGES:
             raise ValueError(f"`lang` has {languages} values; a model holds at most {MAX_LANGUAGES}")
         idf = _inverse_frequencies(labelled, texts or 0)
 
+        # Hashes are spread evenly, so a draw's value tells its rank closely enough to drop most before the ranking.
+        likely_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("draws")
+        draws = lookup_join(draws, sizes, ["lang"]).where(likely_rank < 1.2 * texts_per_language + 50)
         chosen = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
         last_draws = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")), scratch)
         drawn = lookup_join(labelled.withColumn("draw", F.xxhash64("text")), last_draws, ["lang"])
