@@ -50,6 +50,7 @@ def spread_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array without nulls, not copied, and the offsets of its values in them."""
+    values = values.cast(pa.binary())
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
     data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return data, (offsets - offsets[0]).astype(np.int64)
