@@ -34,12 +34,11 @@ _GRAMS = (16, 32)
 
 # Text that is cut at once, fragments that are held before they are combined, and suffixes that are sorted at once.
 _CUT_BYTES = 2**17
-_HELD_BYTES = 24 * 2**20
+_HELD_BYTES = 20 * 2**20
 _SORTED_SUFFIXES = 2**15
+_SHARDS_PER_TASK = 4
 
-# Crowded anchors are spotted in one document of so many, and at most so many are listed (32 MB). Both only
-# steer the balance of the shards: every window of every document is sorted in any case.
-_PROBE_STRIDE = 32
+# At most so many crowded anchors are listed (32 MB). The list steers the balance of the shards, never a result.
 _MAX_CROWDED = 2**22
 
 _SPANS = "doc_id long, start long, end long"
@@ -51,7 +50,7 @@ _PARCEL_SCHEMA = pa.schema([("shard", pa.int64()), *((name, pa.binary()) for nam
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 4 * 2**20) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 2**21) -> DataFrame:
     """Cut from each `text` every byte under a string of `window` bytes that a smaller `doc_id` also holds.
 
     Returns one row per input row: doc_id, n_bytes, `spans` (the maximal removed runs, as start and exclusive end)
@@ -70,7 +69,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 4 * 2**
     return map_batches(across_cores(texts).join(found, "doc_id", "left"), _cut_out, schema)
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, shard_bytes: int = 4 * 2**20) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 50, shard_bytes: int = 2**21) -> DataFrame:
     """Byte spans (doc_id, start, end), which may overlap, that cover just the windows an earlier document holds.
 
     A shard sorts the suffixes of about `shard_bytes` of text, and needs some twenty times that much memory.
@@ -79,10 +78,13 @@ def repeated_spans(docs: DataFrame, window: int = 50, shard_bytes: int = 4 * 2**
         raise ValueError("a window has at least two bytes")
     texts = id_and_bytes(docs).where(F.col("doc_id").isNotNull())
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(text_bytes(texts) / shard_bytes), 4 * cores)
-    crowded = _crowded_anchors(texts, window, shard_bytes // 4)
-    parcels = map_batches(across_cores(texts), _send, _PARCELS, window=window, shards=shards, crowded=crowded)
-    by_shard = parcels.repartition(shards // 4, "shard").sortWithinPartitions("shard")
+    tasks = max(math.ceil(text_bytes(texts) / shard_bytes / _SHARDS_PER_TASK), cores)
+    shards = tasks * _SHARDS_PER_TASK
+    crowded = _crowded_anchors(across_cores(texts), window, shard_bytes // 2)
+    # In a fixed order, a task that is run again sends each shard the very same parcels.
+    ordered = across_cores(texts).sortWithinPartitions("doc_id", "text")
+    parcels = map_batches(ordered, _send, _PARCELS, window=window, shards=shards, crowded=crowded)
+    by_shard = parcels.repartitionById(tasks, F.col("shard").cast("int")).sortWithinPartitions("shard")
     return map_batches(by_shard, _sort_shards, _SPANS, window=window)
 
 
@@ -136,19 +138,24 @@ def _combined_cuts(texts: Batches, window: int, gram: int) -> Iterator[tuple[pa.
 
 
 def _crowded_anchors(texts: DataFrame, window: int, most_windows: int) -> np.ndarray:
-    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_PROBE_STRIDE)) == 0)
-    loads = map_batches(probed, _anchor_loads, "anchor long, windows long", window=window)
-    loads = loads.groupBy("anchor").agg((F.sum("windows") * _PROBE_STRIDE).alias("windows"))
+    loads = map_batches(texts, _anchor_loads, "anchor long, windows long", window=window)
+    loads = loads.groupBy("anchor").agg(F.sum("windows").alias("windows"))
     crowded = loads.where(F.col("windows") > most_windows).orderBy(F.desc("windows"), "anchor").limit(_MAX_CROWDED)
     return crowded.toArrow()["anchor"].to_numpy()
 
 
 def _anchor_loads(batches: Batches, window: int) -> Batches:
-    for batch in batches:
-        for gram in _gram_lengths(window)[:-1]:
-            for distinct, _ in _combined_cuts(_portions([batch], window), window, gram):
-                windows = pc.binary_length(distinct["text"]).to_numpy().astype(np.int64) - window + 1
-                yield pa.record_batch({"anchor": distinct["anchor"], "windows": windows})
+    """The windows that each batch would send under an anchor, where they are more than one fragment usually has."""
+
+    def loads(texts: Batches, gram: int, *longer_grams: int) -> Batches:
+        for distinct, _ in _combined_cuts(texts, window, gram) if longer_grams else ():
+            anchors, of_fragment = np.unique(distinct["anchor"].to_numpy(), return_inverse=True)
+            windows = np.bincount(of_fragment, pc.binary_length(distinct["text"]).to_numpy() - window + 1)
+            recurs = windows > window
+            yield pa.record_batch({"anchor": anchors[recurs], "windows": windows[recurs].astype(np.int64)})
+            yield from loads(slices([distinct.filter(recurs[of_fragment])], _CUT_BYTES), *longer_grams)
+
+    return loads(_portions(batches, window), *_gram_lengths(window))
 
 
 def _send(batches: Batches, window: int, shards: int, crowded: np.ndarray) -> Batches:
