@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Longer words stay out of the lexicon, so an entry takes 170 bytes at the very most, and about 30 as a rule.
 _LEXICON_WORD_BYTES = 32
+_LEXICON = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
-_SLICE_BYTES = 12 * 2**20
+_SLICE_BYTES = 9 * 2**20
 
 # While a word is folded, each of its pieces is one number: its id in the low bits, and above them the rank that it has
 # together with the next piece. The least number of a word thus shows which pair to join.
@@ -196,8 +198,8 @@ class _Fold:
         return F.when(F.size(pieces) > _LONG_WORD, runs).otherwise(pieces)
 
 
-def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Table:
-    """The commonest distinct words with their ids: all that reach some count, which is set by `most_words`."""
+def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> list[bytes]:
+    """The commonest distinct words with their ids, compressed: all that reach a count set by `most_words`."""
     spark = texts.sparkSession
     partial_counts = map_batches(texts, _count_words, "word string, uses long", pattern=vocabulary.pattern)
     short = partial_counts.where(F.octet_length("word") <= _LEXICON_WORD_BYTES)
@@ -211,7 +213,13 @@ def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most_words: int) -> pa.Ta
             if room >= 0:
                 admitted.append(tier)
         common = tiers.where(F.col("tier").isin(admitted)).repartition(spark.sparkContext.defaultParallelism)
-        return common.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow().combine_chunks()
+        encoded = common.select("word", encode_word(F.col("word"), vocabulary).alias("ids"))
+        return [bytes(row.part) for row in map_batches(encoded, _compress, "part binary").collect()]
+
+
+def _compress(batches: Batches) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"part": [zstandard.compress(batch.cast(_LEXICON).serialize())]})
 
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -245,7 +253,8 @@ def _count_words(batches: Batches, pattern: str) -> Batches:
 
 def _look_up(batches: Batches, pattern: str, lexicon: Broadcast) -> Batches:
     """Per text, the words that the lexicon lacks, and the ids of the `known` stretches before and after each."""
-    listed, listed_ids = (lexicon.value[name].combine_chunks() for name in ("word", "ids"))
+    parts = (pa.ipc.read_record_batch(zstandard.decompress(part), _LEXICON) for part in lexicon.value)
+    listed, listed_ids = (column.combine_chunks() for column in pa.Table.from_batches(parts, _LEXICON).columns)
     for batch in slices(batches, _SLICE_BYTES):
         distinct, words, text_starts = _split(batch["text"], pattern)
         # Hashing the few distinct words at hand and probing with the lexicon is cheaper than the reverse.
