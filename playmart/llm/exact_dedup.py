@@ -115,13 +115,18 @@ class DedupStream:
             batch = self._spark.read.schema(batch.schema).parquet(f"{scratch}/batch")
             arrivals = batch.where("seen IS NULL").select("doc_id", *_LOCATOR, "digest")
             hit = materialize(batch.where("seen > 1").select("digest", "anchor").hint("rebalance"), scratch)
-            arrivals = materialize(lookup_join(arrivals, hit, ["digest"], "left"), scratch)
-            collisions = self._collisions(arrivals.where("anchor IS NOT NULL"), hit.select("anchor.*"), scratch)
             anchor = F.coalesce(F.col("anchor").dropFields("since"), F.struct("doc_id", *_LOCATOR))
-            draft = f"{self._folder}/drafts/{uuid.uuid4().hex}"
-            entered = lookup_join(arrivals, collisions, _LOCATOR, "left")
-            entered.select("doc_id", *_LOCATOR, "digest", anchor.alias("anchor"), "collided").write.parquet(draft)
-        StoredPath(self._spark, draft).move_to(entry)
+            placed = lookup_join(arrivals, hit, ["digest"], "left")
+            draft, entered = self._draft(placed.withColumns({"is_hit": F.isnotnull("anchor"), "anchor": anchor}))
+            collisions = self._collisions(entered.where("is_hit"), hit.select("anchor.*"), scratch)
+            if collisions.count():
+                draft, _ = self._draft(entered.join(collisions, _LOCATOR, "left"))
+        draft.move_to(entry)
+
+    def _draft(self, entries: DataFrame) -> tuple[StoredPath, DataFrame]:
+        folder = f"{self._folder}/drafts/{uuid.uuid4().hex}"
+        entries.write.parquet(folder)
+        return StoredPath(self._spark, folder), self._spark.read.schema(entries.schema).parquet(folder)
 
     def _collisions(self, hits: DataFrame, anchors: DataFrame, scratch: str) -> DataFrame:
         """The locator and the `collided` bytes of each hit whose text is not its anchor's."""
@@ -131,7 +136,7 @@ class DedupStream:
         texts = materialize(texts.select(*_LOCATOR, "content.text", digest), scratch)
         expected = texts.join(anchors, _LOCATOR, "semi").select("digest", F.col("text").alias("expected"))
         differing = lookup_join(texts, expected, ["digest"]).where("text != expected")
-        return materialize(differing.select(*_LOCATOR, F.col("text").alias("collided")), scratch)
+        return differing.select(*_LOCATOR, F.col("text").alias("collided"))
 
     def _fetch(
         self, locators: DataFrame, columns: Callable[[DataFrame], list[Column]], scratch: str | None = None
