@@ -34,12 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask, and correct `n_chars`. Documents without secrets are left as they are."""
-    found = unused_name(docs, "secrets")
-    changed = F.size(found) > 0
-    masked = secret_scan.scan(docs, found).withColumn("text", secret_scan.redacted(F.col("text"), F.col(found)))
+    changed = unused_name(docs, "redacted")
+    masked = secret_scan.redact(docs, changed).withColumn("text", F.coalesce(changed, "text"))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return masked.drop(found)
+        masked = masked.withColumn("n_chars", F.coalesce(F.length(changed), "n_chars"))
+    return masked.drop(changed)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.expressions import text_or_empty
@@ -62,19 +62,28 @@ def scan(docs: DataFrame, output: str = "secrets") -> DataFrame:
     return across_cores(docs).withColumn(output, findings(text_or_empty()))
 
 
-def redacted(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
-    """The text with each run of overlapping findings replaced by one mask. Without findings it is unchanged."""
+def redact(docs: DataFrame, output: str = "redacted", mask: str = "[SECRET]") -> DataFrame:
+    """Add a column `output` with each `text` in which `scan` finds something, overlapping findings under one mask.
 
-    def skip(done: Column, finding: Column) -> Column:
-        before = text.substr(done["reached"] + 1, finding["start"].cast("int") - done["reached"])
-        masked = F.when(finding["start"] >= done["reached"], F.concat(done["text"], before, F.lit(mask)))
-        reached = F.greatest(done["reached"], finding["end"].cast("int"))
-        return F.struct(masked.otherwise(done["text"]).alias("text"), reached.alias("reached"))
+    It is null for every other text, null and empty ones included. The time taken is linear in a text's length, however
+    many findings it has. Repeated rows, no rows and other columns are treated as by `scan`.
+    """
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array([_masked(text.as_py(), mask) for text in texts], texts.type)
+
+    return across_cores(docs).withColumn(output, masked(text_or_empty()))
 
-    def with_rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["reached"] + 1))
 
-    return F.aggregate(findings, F.struct(F.lit("").alias("text"), F.lit(0).alias("reached")), skip, with_rest)
+def _masked(text: str, mask: str) -> str | None:
+    clean, reached = [], 0
+    for _, start, end in _findings(text):
+        if start >= reached:
+            clean.append(text[reached:start])
+        reached = max(reached, end)
+    return mask.join([*clean, text[reached:]]) if clean else None
 
 
 def _findings(text: str) -> list[Finding]:

@@ -111,13 +111,20 @@ def test_lookalikes_are_not_reported(spark):
 
 def test_redaction_masks_overlapping_findings_once(spark):
     texts = [None, "clean", f"é token={'a' * 30}, {'b' * 24}", "password=abcdefg end"]
-    scanned = secret_scan.scan(documents(spark, [*enumerate(texts), (1, "clean")]))
-    masked = scanned.select(secret_scan.redacted(F.col("text"), F.col("secrets"), "#").alias("masked"))
+    redacted = secret_scan.redact(documents(spark, [*enumerate(texts), (1, "clean")]), mask="#")
+    masked = redacted.select(F.coalesce("redacted", "text"))
     assert bag(masked) == bag([(None,), ("clean",), ("clean",), ("é #, #",), ("# end",)])
+    assert bag(redacted.where("redacted IS NOT NULL").select("doc_id")) == bag([(2,), (3,)])
+
+
+def test_redaction_of_a_long_text_full_of_secrets(spark):
+    docs = documents(spark, [(1, "é token=abcdef\n")]).withColumn("text", F.repeat("text", 200_000))
+    assert secret_scan.redact(docs, mask="#").select("redacted").first()[0] == "é #\n" * 200_000
 
 
 def test_no_rows(spark):
     assert findings(spark, []) == []
+    assert secret_scan.redact(documents(spark, [])).collect() == []
 
 
 def test_query_on_the_documents(spark, small_dir):
