@@ -33,6 +33,9 @@ _FEATURES = 2**_FEATURE_BITS
 _LONGEST_GRAM = 4
 _SPACE = ord(" ")
 
+# The n-grams of a longer text are counted slice by slice, so that they are never all held or sorted.
+_POINTS_AT_ONCE = 2**16
+
 # 2^32 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -134,10 +137,21 @@ def _gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     if not is_letter.any():
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     points = points[np.append(True, is_letter[1:] | is_letter[:-1])]
+    if len(points) <= _POINTS_AT_ONCE:
+        return np.unique(_features_from(points, 0), return_counts=True)
+    counts = np.zeros(_FEATURES, np.int64)
+    for first in range(0, len(points), _POINTS_AT_ONCE):
+        counts += np.bincount(_features_from(points, first), minlength=_FEATURES)
+    return np.flatnonzero(counts).astype(np.uint32), counts[counts > 0]
+
+
+def _features_from(points: np.ndarray, first: int) -> np.ndarray:
+    """The feature of every n-gram that starts in one slice of a text."""
+    points = points[first : first + _POINTS_AT_ONCE + _LONGEST_GRAM - 1]
     grams = [points * _MULTIPLIER]
     for length in range(1, _LONGEST_GRAM):
         grams.append((grams[-1][:-1] ^ points[length:]) * _MULTIPLIER)
-    return np.unique(np.concatenate(grams) >> (32 - _FEATURE_BITS), return_counts=True)
+    return np.concatenate([of_length[:_POINTS_AT_ONCE] for of_length in grams]) >> (32 - _FEATURE_BITS)
 
 
 def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

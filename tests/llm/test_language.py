@@ -42,6 +42,14 @@ def test_unseen_texts_of_any_length_get_their_language(spark, model, words):
     assert [(lang, rejected) for lang, _, rejected in found] == [(lang, False) for lang, _ in SCRIPTS]
 
 
+@pytest.mark.parametrize("points", [1, 2, 3, 4, 50])
+def test_counting_in_slices_changes_no_prediction(model, monkeypatch, points):
+    texts = ["a", "ab", *(prose(7, 40, syllables) for _, syllables in SCRIPTS)]
+    whole = [model.predict(text, 0.9) for text in texts]
+    monkeypatch.setattr(language, "_POINTS_AT_ONCE", points)
+    assert [model.predict(text, 0.9) for text in texts] == whole
+
+
 def test_each_script_of_a_language_has_a_centroid_of_its_own(spark, model):
     assert all(score > 0.85 for _, score, _ in verdicts(spark, model, [prose(99, 500, s) for _, s in SCRIPTS]))
 
