@@ -6,11 +6,14 @@ Adding the rows of the earlier files turns that place into a number, and the row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally
 
+# The starts of so few files, as in most micro-batches, are put into the plan, which spares a scan and a join.
+MAX_INLINED_FILES = 32
+
 # One entry per file takes about 120 bytes, so this bounds the broadcast at some 120 MB.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -24,25 +27,36 @@ def with_file_position(stored: DataFrame) -> DataFrame:
     `stored` has to be a scan of whole Parquet files that Spark wrote into one folder.
     """
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
-    files = tally(placed, ["_file"], "_rows").withColumn("_shelf", F.left("_file", F.lit(_SHELF_WIDTH)))
+    files = tally(placed, ["_file"], "_rows")
+    if len(stored._jdf.inputFiles()) <= MAX_INLINED_FILES:
+        start, _ = _starts_by(files, "_file")
+        placed = placed.withColumns({"file_no": start[0].cast("int"), "_first": start[1]})
+    else:
+        placed = placed.join(_file_starts(files), "_file")
+    return placed.select(*stored.columns, "file_no", "row_no", (F.col("_first") + F.col("row_no")).alias("position"))
+
+
+def _starts_by(files: DataFrame, key: str) -> tuple[Column, int]:
+    """For a key of few values, a lookup of the files and rows before each value; and the number of all files."""
+    # The dummy entry gives the map its type when there are no files.
+    starts, file_count, row_count = [F.lit(""), F.expr("array(0L, 0L)")], 0, 0
+    for value, its_files, its_rows in sorted(files.groupBy(key).agg(F.count("*"), F.sum("_rows")).collect()):
+        starts += [F.lit(value), F.expr(f"array({file_count}L, {row_count}L)")]
+        file_count, row_count = file_count + its_files, row_count + its_rows
+    return F.create_map(*starts)[F.col(key)], file_count
 
-    # The files and rows before each shelf. The dummy entry gives the map its type when there are no files.
-    shelf_starts, file_count, row_count = [F.lit(""), F.array(F.lit(0), F.lit(0))], 0, 0
-    for shelf, shelf_files, shelf_rows in sorted(files.groupBy("_shelf").agg(F.count("*"), F.sum("_rows")).collect()):
-        shelf_starts += [F.lit(shelf), F.array(F.lit(file_count), F.lit(row_count))]
-        file_count, row_count = file_count + shelf_files, row_count + shelf_rows
 
-    shelf_start = F.create_map(*shelf_starts)[F.col("_shelf")]
+def _file_starts(files: DataFrame) -> DataFrame:
+    """Each file's number and first position. Only the totals of the shelves are collected."""
+    files = files.withColumn("_shelf", F.left("_file", F.lit(_SHELF_WIDTH)))
+    shelf_start, file_count = _starts_by(files, "_shelf")
     on_shelf = Window.partitionBy("_shelf").orderBy("_file")
     starts = files.select(
         "_file",
         (shelf_start[0] + F.row_number().over(on_shelf) - 1).cast("int").alias("file_no"),
         (shelf_start[1] + F.sum("_rows").over(on_shelf) - F.col("_rows")).alias("_first"),
     )
-    if file_count <= MAX_BROADCAST_FILES:
-        starts = F.broadcast(starts)
-    position = (F.col("_first") + F.col("row_no")).alias("position")
-    return placed.join(starts, "_file").select(*stored.columns, "file_no", "row_no", position)
+    return F.broadcast(starts) if file_count <= MAX_BROADCAST_FILES else starts
 
 
 def with_identity(stored: DataFrame, name: str, seed: int = 0, step: int = 1) -> DataFrame:

@@ -68,8 +68,9 @@ def test_unseen_takes_nulls_as_equal(spark):
     assert bag(unseen(rows, stored)) == bag([(2, None), (None, "")])
 
 
-@pytest.mark.parametrize("broadcast_files", [0, identity.MAX_BROADCAST_FILES])
-def test_identity_is_gapless_over_many_files_of_equal_rows(spark, monkeypatch, broadcast_files):
+@pytest.mark.parametrize(("inlined_files", "broadcast_files"), [(0, 0), (0, identity.MAX_BROADCAST_FILES), (120, 0)])
+def test_identity_is_gapless_over_many_files_of_equal_rows(spark, monkeypatch, inlined_files, broadcast_files):
+    monkeypatch.setattr(identity, "MAX_INLINED_FILES", inlined_files)
     monkeypatch.setattr(identity, "MAX_BROADCAST_FILES", broadcast_files)
     uneven = spark.range(0, 1000, numPartitions=120).where("id % 50 > 20")
     stored = materialize(uneven.select(F.lit("same").alias("value")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playmart.cli import dataset_queries
-from playmart.operators.identity import with_identity
+from playmart.operators.identity import MAX_INLINED_FILES, with_identity
 from playmart.operators.sizing import across_cores
 from playmart.plans import etl, incremental
 from playmart.session import materialize
@@ -97,11 +97,16 @@ def test_filtering_records_does_not_parse_them_again(spark, odd_dir, plan_of):
 
 
 def test_numbering_shuffles_only_file_sizes(spark, no_broadcast, plan_of):
-    plan = plan_of(with_identity(materialize(spark.range(10)), "number"))
+    plan = plan_of(with_identity(materialize(spark.range(100, numPartitions=MAX_INLINED_FILES + 1)), "number"))
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"_file", "_shelf"}
     assert "BroadcastHashJoin [_file" in plan
 
 
+def test_numbering_a_few_files_is_one_scan(spark, no_broadcast, plan_of):
+    plan = plan_of(with_identity(materialize(spark.range(10)), "number"))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["plays_with_songs", "plays_with_artists", "wide_plays_export"])
 def test_joined_plays_are_pruned_filtered_and_matched_once(no_broadcast, plans_of_query, name):
     plan = plans_of_query(name)
