@@ -77,7 +77,7 @@ def _screen(table: Table, rows: DataFrame, folder: str) -> tuple[DataFrame, Data
     outcome = F.when(F.coalesce(*faults).isNull(), "accepted").otherwise("rejected")
     checked = quarantine_of(table).conform(rows.withColumns(faults)).withColumn("outcome", outcome)
     layout = replace(table, hash_key=None, section_by=None, sort_key=None) if table.identity else table
-    layout.store(checked, folder, "outcome")
+    layout.store_by_outcome(checked, folder)
     written = rows.sparkSession.read.schema(checked.schema).parquet(folder)
     return written.where("outcome = 'accepted'"), written.where("outcome = 'rejected'")
 

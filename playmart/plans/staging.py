@@ -100,9 +100,9 @@ def _write_by_outcome(table: Table, decoded: DataFrame, folder: str, on_error: O
     records = decoded.withColumns({"outcome": outcome, "body": F.when(faulty, F.col("body"))})
     if on_error == OnError.SKIP_FILE:
         with scratch_folder(spark, "decoded") as scratch:
-            table.store(_withhold_spoiled_files(materialize(records, scratch), scratch), folder, "outcome")
+            table.store_by_outcome(_withhold_spoiled_files(materialize(records, scratch), scratch), folder)
     else:
-        table.store(records, folder, "outcome")
+        table.store_by_outcome(records, folder)
     return spark.read.schema(records.schema).parquet(folder)
 
 

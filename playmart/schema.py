@@ -105,11 +105,18 @@ class Table:
         """The sections that rows touch. There are as many as buckets or dates at most."""
         return {section for (section,) in rows.select(self.section()).distinct().collect()}
 
-    def store(self, rows: DataFrame, folder: str, *outer: str) -> None:
-        """Write rows to a folder in the table's layout, without a shuffle, in subfolders by `outer` columns."""
-        order = [*outer, SECTION, *filter(None, [self.sort_key])]
-        if order == [SECTION] and not self.hash_key and not self.section_by:
-            rows.write.parquet(f"{folder}/{SECTION}=all")
+    def store(self, rows: DataFrame, folder: str) -> None:
+        """Write rows to a folder in the table's layout, without a shuffle."""
+        if self.hash_key or self.section_by or self.sort_key:
+            self._write_sections(rows.withColumn(SECTION, self.section()), folder)
         else:
-            ordered = rows.withColumn(SECTION, self.section()).sortWithinPartitions(*order)
-            ordered.write.parquet(folder, mode="append", partitionBy=[*outer, SECTION])
+            rows.write.parquet(f"{folder}/{SECTION}=all")
+
+    def store_by_outcome(self, rows: DataFrame, folder: str) -> None:
+        """`store` in one subfolder per `outcome`. Rows that are not accepted share a section, to make few files."""
+        section = F.when(F.col("outcome") == "accepted", self.section()).otherwise("all")
+        self._write_sections(rows.withColumn(SECTION, section), folder, "outcome")
+
+    def _write_sections(self, rows: DataFrame, folder: str, *outer: str) -> None:
+        ordered = rows.sortWithinPartitions(*outer, SECTION, *filter(None, [self.sort_key]))
+        ordered.write.parquet(folder, mode="append", partitionBy=[*outer, SECTION])
