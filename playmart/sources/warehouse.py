@@ -101,8 +101,7 @@ class Warehouse:
         """Create a table with its types, required columns, length limits and layout, unless it exists."""
         with self._opened(table) as commits:
             if not commits.count:
-                self._attach(table, commits)
-                self._commit(table, commits, properties=table.rules)
+                self._commit(table, commits)
 
     def drop(self, table: Table) -> None:
         """Drop a table with its data. A missing table is no error."""
@@ -116,7 +115,6 @@ class Warehouse:
             return dict(commits.properties)
 
     def set_properties(self, table: Table, properties: Mapping[str, object]) -> None:
-        self.create(table)
         with self._opened(table) as commits:
             self._commit(table, commits, properties=properties)
 
@@ -209,13 +207,17 @@ class Warehouse:
 
     @contextmanager
     def draft(self, table: Table) -> Iterator[str]:
-        """Make a folder inside the table's own. On leaving, what is in it and was not published is removed again."""
-        self.create(table)
+        """Make a folder inside the table's own. On leaving, what is in it and was not published is removed again.
+
+        Afterwards the table exists, whether or not anything was published.
+        """
+        self.create_database()
         made = OwnFolder(self.spark, f"{self.location}/{table.name}", "write")
         try:
             yield made.path
         finally:
             made.remove(keep=[piece.folder for piece in self.pieces(table)])
+            self.create(table)
 
     def publish(
         self,
@@ -308,6 +310,9 @@ class Warehouse:
         replaced: Collection[Piece] = (),
         properties: Mapping[str, object] | None = None,
     ) -> None:
+        if not commits.count:
+            self._attach(table, commits)
+            properties = {**table.rules, **(properties or {})}
         first_new = commits.next_piece
         commits.add(load_id, folders, replaced, properties)
         added = [commits.pieces[number] for number in range(first_new, commits.next_piece)]
