@@ -2,12 +2,13 @@
 
 A text is a unit-length TF-IDF vector of its hashed character n-grams. Each language has several centroids, found by
 spherical k-means, so that it may span scripts or genres. A text takes the language of the centroid with the greatest
-cosine, and is rejected if even that one is too far away.
+cosine, and is rejected if it lies much further from that one than the language's own texts of its size do.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -39,37 +40,58 @@ _POINTS_AT_ONCE = 2**16
 # 2^32 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
+# Beginnings of so many characters show how far off a language's short texts lie, even if all labelled ones are long.
+_OPENINGS = [2**power for power in range(2, 12)]
+
+# A cutoff rests on at least so many distances, and on a quantile of them that a few wrong labels do not move.
+_LEAST_DISTANCES = 40
+_QUANTILE = 0.95
+
+# A text needs this share of the closeness, 1 minus the distance, at that quantile. It leaves room for names and junk.
+_LEAST_CLOSENESS = 0.35
+
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weight of each feature, the unit centroids as columns, and the language of each centroid."""
+    """The weight of each feature, the unit centroids as columns, and the language of each centroid.
+
+    `cutoffs` has each language's greatest accepted distance, by the bit length of a text's number of distinct features.
+    """
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    cutoffs: dict[str, list[float]]
 
     @cached_property
     def _reach(self) -> np.ndarray:
         """In row n - 1, the greatest cosine that any text of n distinct features can have with each centroid."""
         return np.sqrt(np.cumsum(np.square(np.sort(self.centroids, axis=0)[::-1]), axis=0))
 
-    def predict(self, text: str | None, max_distance: float) -> tuple[str, float, bool]:
+    def predict(self, text: str | None, max_distance: float | None = None) -> tuple[str, float, bool]:
         features, counts = _gram_counts(text)
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
-        cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
+        lang, score, distance = self.nearest(features, _unit_weights(features, counts, self.idf))
+        if max_distance is None:
+            max_distance = self.cutoffs[lang][len(features).bit_length()]
+        return lang, score, distance > max_distance
+
+    def nearest(self, features: np.ndarray, weights: np.ndarray) -> tuple[str, float, float]:
+        """The language of the centroid nearest to a sparse unit vector, their cosine and their distance."""
+        cosines = weights @ self.centroids.take(features, axis=0)
         nearest = int(cosines.argmax())
         distance = 1 - cosines[nearest] / self._reach[len(features) - 1, nearest]
-        return self.languages[nearest], min(float(cosines[nearest]), 1.0), bool(distance > max_distance)
+        return self.languages[nearest], min(float(cosines[nearest]), 1.0), float(distance)
 
 
 def fit(labelled: DataFrame, centroids: int = 4, texts_per_language: int = 1000) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter teach nothing.
 
     Document frequencies are counted over all labelled rows. A language's centroids are clustered from at most
-    `texts_per_language` of its distinct texts, taken whole and chosen by their hash.
+    `texts_per_language` of its distinct texts, taken whole and chosen by their hash. The same texts give its cutoffs.
     """
     spark = labelled.sparkSession
     labelled = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
@@ -90,23 +112,29 @@ def fit(labelled: DataFrame, centroids: int = 4, texts_per_language: int = 1000)
         chosen = top_per_group(draws, ["lang"], ["draw"], texts_per_language)
         last_draws = materialize(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")), scratch)
         drawn = lookup_join(labelled.withColumn("draw", F.xxhash64("text")), last_draws, ["lang"])
-        schema = "lang string, draw long, features binary, weights binary"
+        schema = "lang string, draw long, features binary, weights binary, opening string"
         vectors = map_batches(drawn.where("draw <= last_draw"), _vectors, schema, idf=idf).distinct()
 
         def cluster(of_language: pa.Table) -> pa.Table:
-            return _cluster(of_language.sort_by("draw"), centroids)
+            ordered = of_language.sort_by("draw")
+            clusters = _cluster(ordered, centroids)
+            return clusters.append_column("cutoffs", pa.array([_cutoffs(ordered, centroids, idf)] * len(clusters)))
 
-        found = vectors.groupBy("lang").applyInArrow(cluster, "lang string, centroid binary").collect()
+        schema = "lang string, centroid binary, cutoffs array<double>"
+        found = vectors.groupBy("lang").applyInArrow(cluster, schema).collect()
     found.sort()
-    matrix = np.array([np.frombuffer(row.centroid, np.float32) for row in found], np.float32).reshape(-1, _FEATURES)
-    return LanguageModel(idf, np.ascontiguousarray(matrix.T), [row.lang for row in found])
+    cutoffs = {row.lang: row.cutoffs for row in found}
+    return LanguageModel(idf, _as_columns([row.centroid for row in found]), [row.lang for row in found], cutoffs)
 
 
-def identify(docs: DataFrame, model: LanguageModel, max_distance: float = 0.9, output: str = "language") -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, max_distance: float | None = None, output: str = "language"
+) -> DataFrame:
     """Add a struct column `output` with the lang_pred, score and `rejected` of each whole `text`.
 
     The score is the cosine with the nearest centroid. A short text cannot come near any centroid, so its distance
-    is 1 minus its score as a share of the best score possible at its size; beyond `max_distance` it is rejected.
+    is 1 minus its score as a share of the best score possible at its size. It is rejected beyond the model's cutoff
+    for that language and size, or beyond `max_distance` if one is given.
 
     A null text, or one without a letter, is `und` with score 0, and rejected. A model that has learned nothing calls
     all texts `und` and rejects no others. Each row is judged alone, so repeated rows agree and no rows give no rows.
@@ -177,7 +205,7 @@ def _count_texts(batches: Batches) -> Batches:
 
 
 def _vectors(batches: Batches, idf: np.ndarray) -> Batches:
-    """The sparse unit vector of each distinct text. However long a text is, its vector has a bounded size."""
+    """The sparse unit vector and the opening of each distinct text. Both have a bounded size, however long it is."""
     seen = set()
     for batch in batches:
         rows = []
@@ -186,11 +214,45 @@ def _vectors(batches: Batches, idf: np.ndarray) -> Batches:
                 seen.add((lang, draw))
                 features, counts = _gram_counts(text.as_py())
                 weights = _unit_weights(features, counts, idf)
-                rows.append({"lang": lang, "draw": draw, "features": features.tobytes(), "weights": weights.tobytes()})
+                vector = {"features": features.tobytes(), "weights": weights.tobytes()}
+                rows.append({"lang": lang, "draw": draw, **vector, "opening": text.as_py()[: _OPENINGS[-1]]})
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
 
+def _as_columns(centroids: list[bytes]) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(b"".join(centroids), np.float32).reshape(-1, _FEATURES).T)
+
+
+def _cutoffs(texts: pa.Table, most: int, idf: np.ndarray) -> list[float]:
+    """One language's cutoff at each size. A size with too few distances borrows those of the sizes next to it."""
+    sizes, distances = map(np.array, zip(*_own_distances(texts, most, idf)))
+    cutoffs = []
+    for size in range(_FEATURES.bit_length() + 1):
+        gaps = np.abs(sizes - size)
+        alike = distances[gaps <= np.sort(gaps)[:_LEAST_DISTANCES][-1]]
+        cutoffs.append(1 - _LEAST_CLOSENESS * (1 - float(np.quantile(alike, _QUANTILE))))
+    return cutoffs
+
+
+def _own_distances(texts: pa.Table, most: int, idf: np.ndarray) -> Iterator[tuple[int, float]]:
+    """The size and distance of one language's texts and of their beginnings.
+
+    A text lies too near a centroid that it has helped to form, so each half is measured against the other's centroids.
+    Only a lone text is measured against itself.
+    """
+    halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+    for taught, unseen in [halves, halves[::-1]] if len(texts) > 1 else [(texts, texts)]:
+        clusters = _cluster(taught, most).to_pydict()
+        model = LanguageModel(idf, _as_columns(clusters["centroid"]), clusters["lang"], {})
+        for text in unseen.to_pylist():
+            openings = (_gram_counts(text["opening"][:length]) for length in _OPENINGS if length < len(text["opening"]))
+            vectors = [(grams, _unit_weights(grams, counts, idf)) for grams, counts in openings if len(grams)]
+            vectors.append((np.frombuffer(text["features"], np.uint32), np.frombuffer(text["weights"], np.float32)))
+            for features, weights in vectors:
+                yield len(features).bit_length(), model.nearest(features, weights)[2]
+
+
 def _cluster(texts: pa.Table, most: int) -> pa.Table:
     """Spherical k-means over one language's vectors, from an even deal until the fit stops improving."""
     features = [np.frombuffer(value, np.uint32) for value in texts["features"].to_pylist()]

@@ -59,6 +59,23 @@ def test_an_unknown_language_is_rejected(spark, model):
     assert lang in model.languages and 0 <= score < 0.1 and rejected
 
 
+@pytest.mark.parametrize("unlearned", ["en", "de"])
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark, small_dir, unlearned):
+    docs = queries.read_table(spark, small_dir)
+    model = language.fit(docs.withColumn("lang", F.nullif("lang", F.lit(unlearned))))
+    judged = language.identify(docs, model).groupBy(F.col("lang") == unlearned)
+    rejected = dict(judged.agg(F.avg(F.col("language.rejected").cast("int"))).collect())
+    assert rejected[True] > 0.95 and rejected[False] < 0.01
+    # Random letters, made up for the test.
+    assert model.predict(prose(1, 20_000, " ".join("abcdefghijklmnopqrstuvwxyz")))[2]
+
+
+def test_a_few_long_labelled_texts_are_enough_to_keep_short_ones(spark, small_dir):
+    texts = [text for lang, text in stored_rows(small_dir, "documents", "lang", "text") if lang == "en"]
+    model = fitted(spark, [("en", text) for text in texts if len(text) > 2000][:4])
+    assert np.mean([model.predict(text[:length])[2] for text in texts for length in (30, 300, None)]) < 0.02
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     assert verdicts(spark, model, [None, "", " 12 ½ !? 🙂"]) == [("und", 0.0, True)] * 3
 
