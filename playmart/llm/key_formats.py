@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 
 _SEQUENCE, _CONSTRUCTED, _LONG_FORM = 0x30, 0x20, 0x80
 _MAX_NESTING = 16
@@ -29,7 +30,7 @@ _SIGNATURE_BYTES = {"HS256": 32, "HS384": 48, "HS512": 64, "ES256": 64, "ES384":
 def key_kind(data: bytes) -> str | None:
     """Which encoding of a private key the bytes are, if any. Public keys and certificates are none."""
     if data.startswith(_OPENSSH_MAGIC):
-        return "openssh_key" if _is_openssh_body(data[len(_OPENSSH_MAGIC) :]) else None
+        return "openssh_key" if _openssh_size(lambda at, size: data[at : at + size]) == len(data) else None
     outer = _der_fields(data)
     if not outer or len(outer) > 1 or outer[0][0] != _SEQUENCE:
         return None
@@ -41,11 +42,16 @@ def key_kind(data: bytes) -> str | None:
     return next(kinds, None)
 
 
-def claimed_size(head: bytes) -> int | None:
-    """How many bytes a DER key that begins so must have in all; None if it does not begin like one."""
+def claimed_size(read: Callable[[int, int], bytes]) -> int | None:
+    """How many bytes a key must have in all, given a way to `read(at, size)`; None if it does not begin like one."""
+    head = read(0, len(_OPENSSH_MAGIC))
+    if head == _OPENSSH_MAGIC:
+        return _openssh_size(read)
     if len(head) < 2 or head[0] != _SEQUENCE:
         return None
     digits = max(head[1] - _LONG_FORM, 0)
+    if not head.startswith((b"\x02", b"\x30"), 2 + digits):
+        return None
     return 2 + digits + (int.from_bytes(head[2 : 2 + digits]) if digits else head[1])
 
 
@@ -78,11 +84,11 @@ def _der_fields(data: bytes, nesting: int = 0) -> list[tuple[int, bytes]] | None
     return fields if at == len(data) else None
 
 
-def _is_openssh_body(body: bytes) -> bool:
+def _openssh_size(read: Callable[[int, int], bytes]) -> int | None:
     """Three strings on the cipher, a count of 1, the public and the private key; each string after its length."""
 
     def after_string(at: int) -> int:
-        return at + 4 + int.from_bytes(body[at : at + 4])
+        return at + 4 + int.from_bytes(read(at, 4))
 
-    count_at = after_string(after_string(after_string(0)))
-    return int.from_bytes(body[count_at : count_at + 4]) == 1 and after_string(after_string(count_at + 4)) == len(body)
+    count_at = after_string(after_string(after_string(len(_OPENSSH_MAGIC))))
+    return after_string(after_string(count_at + 4)) if int.from_bytes(read(count_at, 4)) == 1 else None

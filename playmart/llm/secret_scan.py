@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,15 +35,20 @@ PLAIN_KINDS = tuple(_PLAIN)
 _DIGIT = "[A-Za-z0-9+/_-]"
 _BREAK = r"(?:\s|\\[rn])++"
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-_LINES = re.compile(rf"{_DIGIT}{{40,}}+(?:{_BREAK}{_DIGIT}{{40,}}+)*+(?:{_BREAK}{_DIGIT}++)?={{0,2}}")
 _LINE = re.compile(rf"\\[rn]|({_DIGIT}++={{0,2}})")
 _TOKEN = re.compile(rf"(e(?<!{_DIGIT}e)[wy][\w-]{{8,}}+)\.[\w-]*+\.([\w-]++)", re.ASCII)
 
 # How a key begins as base64 or hex: with a DER sequence, OpenSSH's magic word, or the dashes of an encoded armour.
-_KEY_START = re.compile("M[A-I]|b3BlbnNzaC|LS0tLS|30|(?i:6f70656e737368|2d2d2d2d2d)")
+_BASE64_STARTS = [*(f"M{second}" for second in "ABCDEFGHI"), "b3BlbnNzaC", "LS0tLS"]
+_HEX_STARTS = ["30", "6f70656e737368", "2d2d2d2d2d"]
+_BASE64_START, _HEX_START = ("|".join(map(f"(?:{_BREAK})?".join, starts)) for starts in (_BASE64_STARTS, _HEX_STARTS))
+_KEY_START = re.compile(f"{_BASE64_START}|(?P<hex>(?i:{_HEX_START}))")
 
-# A 16,384-bit RSA key in hex has about 19,000 digits. No key is longer than this.
-_MAX_KEY_DIGITS = 2**15
+# From a line that begins like a key, all lines of digits that follow, of whatever width.
+_LINES = re.compile(
+    rf"(?=[{''.join(start[0] for start in _BASE64_STARTS + _HEX_STARTS)}])(?:(?<!{_DIGIT})|(?<=\\[rn]))"
+    rf"(?={_KEY_START.pattern}){_DIGIT}++(?:{_BREAK}{_DIGIT}++)*+={{0,2}}"
+)
 
 _FINDINGS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -105,24 +114,69 @@ def _armoured_keys(text: str) -> Iterator[Finding]:
 
 
 def _bare_keys(text: str) -> Iterator[Finding]:
-    """Keys made of one or more whole lines of a candidate. Only the structure can tell which line is the last."""
     for candidate in _LINES.finditer(text):
-        lines = [line for line in _LINE.finditer(text, max(candidate.start() - 1, 0), candidate.end()) if line[1]]
-        for first in (place for place, line in enumerate(lines) if _KEY_START.match(line[1])):
-            decode, bits = (_from_hex, 4) if re.fullmatch("[0-9a-fA-F]+", lines[first][1]) else (_from_base64, 6)
-            size, digits = claimed_size(decode(lines[first][1][:16])), ""
-            for last in range(first, len(lines)):
-                digits += lines[last][1].rstrip("=")
-                if len(digits) > _MAX_KEY_DIGITS:
-                    break
-                if size in (None, len(digits) * bits // 8) and (kind := _decoded_key_kind(decode(digits))):
-                    yield kind, lines[first].start(), lines[last].end()
-                    break
-
-
-def _decoded_key_kind(data: bytes) -> str | None:
-    # Configuration files often carry a whole armoured key, encoded once more.
-    return key_kind(data) or next((kind for kind, _, _ in _armoured_keys(data.decode("latin-1"))), None)
+        yield from dict.fromkeys(_Candidate(text, *candidate.span()).keys())
+
+
+class _Candidate:
+    """Lines of digits, joined. A digit has 4 `bits` in hex and 6 in base64."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self._digits = re.sub(_BREAK, "", text[start:end]).rstrip("=")
+        self._starts, self._ends, self._borders = array("q"), array("q"), array("q", [0])
+        for line in _LINE.finditer(text, start, end):
+            if line[1]:
+                self._starts.append(line.start())
+                self._ends.append(line.end())
+                self._borders.append(self._borders[-1] + len(line[1].rstrip("=")))
+
+    def keys(self) -> Iterator[Finding]:
+        """Keys made of one or more whole lines. Only the structure can tell which line is the last."""
+        armours = defaultdict(list)
+        for first in self._borders:
+            if not (start := _KEY_START.match(self._digits, first)):
+                continue
+            bits = 4 if start["hex"] else 6
+            read = partial(self._read, first, bits)
+            if read(0, 4) == b"----":
+                armours[bits, first * bits % 8].append(first)
+            elif size := claimed_size(read):
+                end = first + _digits_for(size, bits)
+                if self._borders[bisect_right(self._borders, end) - 1] == end and (kind := key_kind(read(0, size))):
+                    yield kind, *self._span(first, end)
+        for (bits, _), firsts in armours.items():
+            yield from self._encoded_armours(firsts, bits)
+
+    def _encoded_armours(self, firsts: list[int], bits: int) -> Iterator[Finding]:
+        """Configuration files often carry an armoured key, or a bundle with certificates, encoded once more.
+
+        The lines at `firsts` begin with an armour and lie whole bytes apart, so one decoding serves them all.
+        """
+        reached = origin = firsts[0]
+        digits = self._digits[origin:]
+        digits = digits[: _digits_for(len(digits) * bits // 8, bits)]
+        # Words between or after the armours are part of the candidate, and need not be hex.
+        decoded = _from_hex(re.sub("[^0-9a-fA-F]", "0", digits)) if bits == 4 else _from_base64(digits)
+        for kind, start, end in _armoured_keys(decoded.decode("latin-1")):
+            first = origin + start * 8 // bits
+            bundle = firsts[bisect_right(firsts, first) - 1]
+            first, reached = bundle if bundle >= reached else first, origin + _digits_for(end, bits)
+            yield kind, *self._span(first, reached)
+
+    def _read(self, first: int, bits: int, at: int, size: int) -> bytes:
+        """Up to `size` bytes, from byte `at` of what the digits from `first` on encode."""
+        # Three bytes are a whole number of digits in both encodings.
+        skipped, end = at % 3, min(at + size, (len(self._digits) - first) * bits // 8)
+        digits = self._digits[first + _digits_for(at - skipped, bits) : first + _digits_for(end, bits)]
+        return (_from_hex if bits == 4 else _from_base64)(digits)[skipped:]
+
+    def _span(self, first: int, end: int) -> tuple[int, int]:
+        """Where the lines that hold these digits lie in the text."""
+        return self._starts[bisect_right(self._borders, first) - 1], self._ends[bisect_left(self._borders, end) - 1]
+
+
+def _digits_for(size: int, bits: int) -> int:
+    return -(-size * 8 // bits)
 
 
 def _signed_tokens(text: str) -> Iterator[Finding]:

@@ -100,6 +100,30 @@ def test_keys_are_confirmed_in_every_encoding(spark):
     assert confirmed(spark, texts) == [[(kind, 3, 3 + len(secret))] for kind, secret in cases]
 
 
+def test_keys_are_confirmed_at_any_line_width(spark):
+    forms = [(kind, data) for kind, key in KEYS.items() for data in (key, armoured(key).encode())]
+    encoded = [(kind, digits) for kind, data in forms for digits in (b64(data).rstrip("="), data.hex().upper())]
+    layouts = [(1, "\n"), (2, " "), (7, "\\n"), (32, "\n"), (39, "\r\n  ")]
+    cases = [(kind, gap.join(textwrap.wrap(digits, width))) for kind, digits in encoded for width, gap in layouts]
+    texts = [f"MAY 30 {secret} and more" for _, secret in cases]
+    assert confirmed(spark, texts) == [[(kind, 7, 7 + len(secret))] for kind, secret in cases]
+
+
+def test_every_key_of_a_large_encoded_bundle_is_found_and_masked(spark):
+    certificates = [armoured(noise(900 + n)).replace("PRIVATE KEY", "CERTIFICATE") for n in range(40)]
+    bundle = b64("\n".join([*certificates, armoured(KEYS["rsa_key"]), armoured(KEYS["ec_key"])]).encode())
+    wrapped = "\n".join(textwrap.wrap(bundle, 76))
+    on_one_line, (first, second) = confirmed(spark, [f"tls: {bundle} end", f"{wrapped} end"])
+    assert on_one_line == [("rsa_key", 5, 5 + len(bundle)), ("ec_key", 5, 5 + len(bundle))]
+    assert (first[0], second[0], second[2]) == ("rsa_key", "ec_key", len(wrapped)) and second[1] <= first[2] + 1
+    assert secret_scan.redact(documents(spark, [(1, f"tls: {bundle} end")]), mask="#").first().redacted == "tls: # end"
+
+
+def test_a_bare_key_may_have_any_size(spark):
+    secret = b64(der(0x30, der(2, b"\0"), *(der(2, noise(4000)) for _ in range(8))))
+    assert confirmed(spark, [secret]) == [[("rsa_key", 0, len(secret))]]
+
+
 def test_lookalikes_are_not_reported(spark):
     public_key = der(0x30, der(0x30, der(6, b"+ep")), der(3, noise(33)))
     wrong_inner_length = KEYS["ec_key"][:-9] + b"\x07" + KEYS["ec_key"][-8:]
