@@ -16,10 +16,13 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 # A backlog is worked off in batches of at most this many bytes of input.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# By default Spark passes over a new file dated a week before the newest one seen. A million years rules that out.
+_MAX_FILE_AGE = "365000000d"
+
 
 def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
-    """A reader that picks up new files, oldest first. Every batch takes at least one file."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    """A reader that picks up new files of any date, oldest first. Every batch takes at least one file."""
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _MAX_FILE_AGE)
 
 
 @dataclass(frozen=True)

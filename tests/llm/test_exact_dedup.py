@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -20,6 +23,17 @@ def verdicts(stream):
     return bag(stream.groups().select("doc_id", "keep_id", "group_size", "kept"))
 
 
+def test_a_resumed_stream_takes_in_backdated_files(spark, tmp_path):
+    source, state = deliver(spark, tmp_path, [(1, "a")]), str(tmp_path / "state")
+    DedupStream(spark, source, state).catch_up()
+    seen = set(Path(source).iterdir())
+    deliver(spark, tmp_path, [(2, "a"), (3, "b")])
+    for file in set(Path(source).iterdir()) - seen:
+        os.utime(file, (1, 1))
+    resumed = DedupStream(spark, source, state).catch_up()
+    assert verdicts(resumed) == bag([(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)])
+
+
 def test_odd_rows(spark, tmp_path, no_broadcast):
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, "a"), (4, "A"), (5, "a "), (6, long_text), (7, long_text), (None, "a")]
