@@ -6,13 +6,13 @@ from the charts of their own artists, so no step scores all listeners against al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.learning.tastes import fan_charts, favourite_artists
 from playmart.operators.frames import tally, union_all
 from playmart.operators.joins import lookup_join
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_sequence_number
 from playmart.plans.events import without_guests
 from playmart.plans.star import weighted_plays
@@ -22,14 +22,18 @@ from playmart.sources.dataset import History
 # Equally popular songs are ordered by this many bits of their hash, so that the long tail is ranked in parallel.
 _TIE_BITS = 6
 
+# Weights and shares have seven decimals.
+_SMALLEST_SHARE = 1e-7
+
 
 def recommend_songs(
     history: History, cutoff_ms: int, limit: int = 10, artists: int = 10, chart_length: int = 60
 ) -> DataFrame:
     """For each listener before the cutoff, `limit` songs that others had played by then and they had not.
 
-    A taste is made of so many `artists`, each with a chart of `chart_length` songs. `score` estimates the share of
+    A taste is made of so many `artists`, each with a chart of all that their fans play. `score` estimates the share of
     like-minded listeners who play the song. Popular songs, with score 0, only fill up a list that is too short.
+    The search begins with the first `chart_length` songs of each chart; that changes the cost, never the result.
     """
     known = history._replace(events=history.events.where(F.col("ts") < cutoff_ms))
     plays = without_guests(weighted_plays(known, "user_id", "song_id", "artist_id"))
@@ -37,9 +41,12 @@ def recommend_songs(
         heard = materialize(plays.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")), scratch)
         likes = materialize(tally(heard, ["user_id", "artist_id"], "songs"), scratch)
         favourites = materialize(favourite_artists(likes, artists), scratch)
-        charts = materialize(fan_charts(heard, favourites, artists, chart_length), scratch)
+        charts = materialize(fan_charts(heard, favourites, artists), scratch)
 
-        offers = lookup_join(favourites, charts, ["artist_id"]).select("user_id", "weight", F.inline("chart"))
+        floors = materialize(_score_floors(heard, favourites, charts, chart_length, limit, scratch), scratch)
+        contenders = materialize(_contenders(favourites, charts, floors, artists), scratch)
+        asked = lookup_join(contenders, favourites, ["user_id"])
+        offers = lookup_join(asked, charts, ["artist_id", "song_id"])
         by_taste = offers.select("user_id", "song_id", (F.col("weight") * F.col("share")).alias("score"))
         own = heard.select("user_id", "song_id", F.lit(True).alias("heard"))
         songs = union_all([by_taste, _popular_unheard(heard, limit, scratch), own]).groupBy("user_id", "song_id")
@@ -49,6 +56,38 @@ def recommend_songs(
         return materialize(best.select("user_id", "rank", "song_id", "score"))
 
 
+def _score_floors(
+    heard: DataFrame, favourites: DataFrame, charts: DataFrame, length: int, limit: int, scratch: str
+) -> DataFrame:
+    """Per listener, the score `floor` that `limit` unheard songs reach from the charts' tops alone, if any."""
+    top = top_per_group(charts, ["artist_id"], most_first("share", "song_id"), length)
+    tops = materialize(top.groupBy("artist_id").agg(F.collect_list(F.struct("song_id", "share")).alias("top")), scratch)
+    offers = lookup_join(favourites, tops, ["artist_id"]).select("user_id", "weight", F.inline("top"))
+    scores = offers.groupBy("user_id", "song_id").agg(F.sum(F.col("weight") * F.col("share")).alias("floor"))
+    unheard = scores.join(heard, ["user_id", "song_id"], "anti")
+    best = top_per_group(unheard, ["user_id"], most_first("floor", "song_id"), limit)
+    return best.where(F.col("rank") == limit).select("user_id", F.col("floor").cast("double"))
+
+
+def _contenders(favourites: DataFrame, charts: DataFrame, floors: DataFrame, artists: int) -> DataFrame:
+    """All pairs of user_id and song_id whose score could reach the listener's floor.
+
+    A score is a weighted mean of shares, so one of those has to reach the floor. Charts are joined by bands of shares,
+    which keeps a listener from meeting their long tails.
+    """
+    # The rounded weights can add up to slightly more than 1.
+    floor = F.coalesce("floor", F.lit(0.0)) / (1 + artists * _SMALLEST_SHARE)
+    wanted = favourites.join(floors, "user_id", "left").select("user_id", "artist_id", floor.alias("floor"))
+    wanted = wanted.withColumn("band", F.explode(F.sequence(F.lit(0), _band("floor"))))
+    offers = lookup_join(wanted, charts.withColumn("band", _band("share")), ["artist_id", "band"])
+    return offers.where("share >= floor").select("user_id", "song_id").distinct()
+
+
+def _band(share: str) -> Column:
+    """How often 1 can be halved without falling below the share."""
+    return F.floor(-F.log2(F.greatest(F.col(share).cast("double"), F.lit(_SMALLEST_SHARE))))
+
+
 def _popular_unheard(heard: DataFrame, limit: int, scratch: str) -> DataFrame:
     """Each listener's first unheard songs on the chart of all songs, with their `place` there.
 

@@ -29,13 +29,10 @@ def favourite_artists(likes: DataFrame, artists: int) -> DataFrame:
     return chosen.select("user_id", "artist_id", share.cast("decimal(8,7)").alias("weight"))
 
 
-def fan_charts(heard: DataFrame, favourites: DataFrame, artists: int, length: int) -> DataFrame:
-    """Per artist_id, a `chart` of the songs that most of their fans play, each with the `share` of fans who do."""
+def fan_charts(heard: DataFrame, favourites: DataFrame, artists: int) -> DataFrame:
+    """Per artist_id, every song_id that their fans play, with the `share` of fans who do."""
     voted = lookup_join(heard.select("user_id", "song_id"), favourites, ["user_id"])
     votes = voted.groupBy("artist_id", "song_id").agg(F.sum("weight").alias("votes"))
-    top = top_per_group(votes, ["artist_id"], most_first("votes", "song_id"), length)
-    charts = top.groupBy("artist_id").agg(F.collect_list(F.struct("song_id", "votes")).alias("chart"))
     voters = favourites.groupBy("artist_id").agg((F.sum("weight") + _HALF_TRUST / artists).alias("voters"))
-    shares = F.transform("chart", lambda song: F.struct(song["song_id"], (song["votes"] / F.col("voters"))))
-    chart = shares.cast("array<struct<song_id: string, share: decimal(8,7)>>").alias("chart")
-    return charts.join(voters, "artist_id").select("artist_id", chart)
+    share = (F.col("votes") / F.col("voters")).cast("decimal(8,7)").alias("share")
+    return lookup_join(votes, voters, ["artist_id"], profile=favourites).select("artist_id", "song_id", share)

@@ -135,6 +135,19 @@ def test_two_tastes_among_twenty_listeners_get_different_songs(spark):
     assert all((pick.song_id[0] == kinds[pick.user_id]) == (pick.rank <= 3) == (pick.score > 0) for pick in picks)
 
 
+def test_a_listener_who_knows_the_top_of_a_chart_is_offered_what_lies_below(spark):
+    songs = [made_up.song(song_id=f"s{n:02}", title=f"s{n:02}", artist_id="a") for n in range(75)]
+    events = [made_up.event(userid=str(heard), song=f"s{n:02}") for heard in (65, 75) for n in range(heard)]
+    picks = recommendations.recommend_songs(made_up.history(spark, events, songs), MODEL_CUTOFF_MS)
+    assert sorted(tuples(picks.drop("rank"))) == [("65", f"s{n}", pytest.approx(1 / 3)) for n in range(65, 75)]
+
+
+def test_recommendations_are_those_of_the_whole_charts(spark, small_dir):
+    history = read_history(spark, small_dir)
+    short, whole = (recommendations.recommend_songs(history, MODEL_CUTOFF_MS, chart_length=n) for n in (12, 10**6))
+    assert sorted(tuples(short)) == sorted(tuples(whole))
+
+
 @pytest.mark.parametrize("days", [7, 10, 40])
 def test_steady_traffic_is_forecast_at_its_level_however_short_the_log(spark, days):
     events = [made_up.event(ts=FORECAST_CUTOFF_MS - hours * HOUR_MS) for hours in range(1, 24 * days + 1)]
