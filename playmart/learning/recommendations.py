@@ -2,18 +2,32 @@
 
 The model grows with the data, by one chart per artist, and is the same at every size. A listener's candidates come
 from the charts of their own artists, so no step scores all listeners against all songs.
+
+The best songs are found exactly, in the three phases of Cao and Wang ("Efficient top-k query calculation in
+distributed networks", 2004): the charts' tops give a floor, their parts above a cutoff bound every score, and only the
+few songs that can still be listed are scored in full. Songs travel between tasks as lists of numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.learning.tastes import fan_charts, favourite_artists
+from playmart.learning.tastes import (
+    UNITS,
+    by_slice,
+    fan_charts,
+    favourite_artists,
+    in_units,
+    share_of,
+    song_of,
+    with_fan_totals,
+)
 from playmart.operators.frames import tally, union_all
 from playmart.operators.joins import lookup_join
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_sequence_number
+from playmart.operators.sizing import spread_by, task_count
 from playmart.plans.events import without_guests
 from playmart.plans.star import weighted_plays
 from playmart.session import materialize, scratch_folder
@@ -22,8 +36,14 @@ from playmart.sources.dataset import History
 # Equally popular songs are ordered by this many bits of their hash, so that the long tail is ranked in parallel.
 _TIE_BITS = 6
 
-# Weights and shares have seven decimals.
-_SMALLEST_SHARE = 1e-7
+# Charts are read down to this part of a listener's floor. The lower it is, the fewer songs remain to be scored in full.
+_CUTOFF = 0.75
+
+# A stored row of what was heard turns into about ten entries of charts, so a task takes only this much of them.
+_TASK_BYTES = 2**20
+
+# What a listener has heard is kept in lists of about so many songs at most.
+_LIST_LENGTH = 4096
 
 
 def recommend_songs(
@@ -39,71 +59,116 @@ def recommend_songs(
     plays = without_guests(weighted_plays(known, "user_id", "song_id", "artist_id"))
     with scratch_folder(plays.sparkSession, "recommendations") as scratch:
         heard = materialize(plays.groupBy("user_id", "song_id").agg(F.min("artist_id").alias("artist_id")), scratch)
+        tasks = task_count(heard, _TASK_BYTES)
         likes = materialize(tally(heard, ["user_id", "artist_id"], "songs"), scratch)
         favourites = materialize(favourite_artists(likes, artists), scratch)
-        charts = materialize(fan_charts(heard, favourites, artists), scratch)
+        favourites = materialize(with_fan_totals(favourites, artists), scratch)
+
+        # A song's place on the chart of all songs also serves as its number.
+        places = materialize(_places(materialize(tally(heard, ["song_id"], "listeners"), scratch)), scratch)
+        placed = lookup_join(heard.select("user_id", "song_id"), places, ["song_id"])
+        placed = materialize(placed.select("user_id", "place"), scratch)
+        listeners = materialize(tally(placed, ["user_id"], "total"), scratch)
+        lists = materialize(_heard_lists(placed, listeners), scratch)
+        entries = fan_charts(lists, favourites, tasks).withColumn("band", _band(share_of(F.col("entry"))))
+        bands = entries.groupBy("artist_id", "slice", "band").agg(F.collect_list("entry").alias("entries"))
+        charts = materialize(bands.withColumn("entries", F.sort_array("entries", asc=False)), scratch)
+
+        tastes = favourites.select("user_id", "artist_id", "slices", in_units(F.col("weight")).alias("weight"))
+        floors = materialize(_score_floors(lists, tastes, charts, chart_length, limit, tasks), scratch)
+        contenders = materialize(_contenders(lists, tastes, charts, floors, artists, limit, tasks), scratch)
+        scores = union_all([_full_scores(contenders, tastes, charts, tasks), _popular_unheard(lists, limit)])
+        songs = scores.groupBy("user_id", "place").agg(F.sum("score").alias("score"), F.min("filler").alias("filler"))
+        order = [F.desc("score"), F.asc_nulls_last("filler")]
+        ranked = songs.fillna(0, ["score"]).withColumn("tier", F.rank().over(_per_listener(*order)))
+        finalists = materialize(ranked.where(F.col("tier") <= limit).drop("tier"), scratch)
+        best = top_per_group(lookup_join(finalists, places, ["place"]), ["user_id"], [*order, "song_id"], limit)
+        return materialize(best.select("user_id", "rank", "song_id", (F.col("score") / UNITS**2).alias("score")))
+
+
+def _per_listener(*order: Column) -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy(*order)
+
+
+def _places(songs: DataFrame) -> DataFrame:
+    """Each song_id's `place`, from 1, by falling number of `listeners`."""
+    block = F.struct(-F.col("listeners"), F.shiftright(F.xxhash64("song_id"), 64 - _TIE_BITS))
+    return with_sequence_number(songs, [], block, ["song_id"], "place").drop("listeners")
+
+
+def _heard_lists(placed: DataFrame, listeners: DataFrame) -> DataFrame:
+    """The places of each listener's `songs`, in as many rows as keep the lists short, with their `total` number."""
+    part = F.col("place") % F.ceil(F.col("total") / _LIST_LENGTH)
+    parts = spread_by(lookup_join(placed, listeners, ["user_id"]).withColumn("part", part), "user_id", "part")
+    return parts.groupBy("user_id", "part", "total").agg(F.collect_list("place").alias("songs")).drop("part")
 
-        floors = materialize(_score_floors(heard, favourites, charts, chart_length, limit, scratch), scratch)
-        contenders = materialize(_contenders(favourites, charts, floors, artists), scratch)
-        asked = lookup_join(contenders, favourites, ["user_id"])
-        offers = lookup_join(asked, charts, ["artist_id", "song_id"])
-        by_taste = offers.select("user_id", "song_id", (F.col("weight") * F.col("share")).alias("score"))
-        own = heard.select("user_id", "song_id", F.lit(True).alias("heard"))
-        songs = union_all([by_taste, _popular_unheard(heard, limit, scratch), own]).groupBy("user_id", "song_id")
-        score = F.coalesce(F.sum("score").cast("double"), F.lit(0.0)).alias("score")
-        unheard = songs.agg(score, F.min("place").alias("place"), F.max("heard").alias("heard")).where("heard IS NULL")
-        best = top_per_group(unheard, ["user_id"], [F.desc("score"), F.asc_nulls_last("place"), "song_id"], limit)
-        return materialize(best.select("user_id", "rank", "song_id", "score"))
+
+def _partial_scores(offers: DataFrame, heard: DataFrame, tasks: int, *others: Column) -> DataFrame:
+    """Per user_id and unheard `place`, the `score` that the offered `entries` add up to, and other aggregates."""
+    own = heard.select("user_id", F.col("songs").alias("entries"))
+    entries = union_all([offers, own]).repartition(tasks, "user_id").withColumn("entry", F.explode_outer("entries"))
+    songs = entries.groupBy("user_id", song_of(F.col("entry")).alias("place"))
+    score = F.sum(F.col("weight") * share_of(F.col("entry"))).alias("score")
+    return songs.agg(score, F.max(F.isnull("weight")).alias("heard"), *others).where("NOT heard").drop("heard")
 
 
 def _score_floors(
-    heard: DataFrame, favourites: DataFrame, charts: DataFrame, length: int, limit: int, scratch: str
+    heard: DataFrame, tastes: DataFrame, charts: DataFrame, length: int, limit: int, tasks: int
 ) -> DataFrame:
     """Per listener, the score `floor` that `limit` unheard songs reach from the charts' tops alone, if any."""
-    top = top_per_group(charts, ["artist_id"], most_first("share", "song_id"), length)
-    tops = materialize(top.groupBy("artist_id").agg(F.collect_list(F.struct("song_id", "share")).alias("top")), scratch)
-    offers = lookup_join(favourites, tops, ["artist_id"]).select("user_id", "weight", F.inline("top"))
-    scores = offers.groupBy("user_id", "song_id").agg(F.sum(F.col("weight") * F.col("share")).alias("floor"))
-    unheard = scores.join(heard, ["user_id", "song_id"], "anti")
-    best = top_per_group(unheard, ["user_id"], most_first("floor", "song_id"), limit)
-    return best.where(F.col("rank") == limit).select("user_id", F.col("floor").cast("double"))
+    leading = F.sort_array(F.flatten(F.collect_list(F.slice("entries", 1, length))), asc=False)
+    tops = charts.groupBy("artist_id").agg(F.slice(leading, 1, length).alias("entries"))
+    scores = _partial_scores(lookup_join(tastes, tops, ["artist_id"]), heard, tasks)
+    best = top_per_group(scores.select("user_id", "score"), ["user_id"], [F.desc("score")], limit)
+    return best.where(F.col("rank") == limit).select("user_id", F.col("score").alias("floor"))
 
 
-def _contenders(favourites: DataFrame, charts: DataFrame, floors: DataFrame, artists: int) -> DataFrame:
-    """All pairs of user_id and song_id whose score could reach the listener's floor.
+def _contenders(
+    heard: DataFrame, tastes: DataFrame, charts: DataFrame, floors: DataFrame, artists: int, limit: int, tasks: int
+) -> DataFrame:
+    """Per user_id, all the unheard `songs` that could be among their best `limit`, ties included.
 
     A score is a weighted mean of shares, so one of those has to reach the floor. Charts are joined by bands of shares,
-    which keeps a listener from meeting their long tails.
+    which keeps a listener from meeting their long tails. A share that was not met lies below the cutoff, and that
+    gives each song a `ceiling`.
     """
+    wanted = tastes.drop("slices").join(floors, "user_id", "left").fillna(0, ["floor"])
+    wanted = wanted.withColumn("cutoff", F.floor(F.col("floor") / UNITS * _CUTOFF))
+    wanted = wanted.withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("cutoff")))))
+    above = F.filter("entries", lambda entry: share_of(entry) >= F.col("cutoff"))
+    offers = lookup_join(wanted, charts, ["artist_id", "band"]).withColumn("entries", above)
+    totals = [F.sum("weight").alias("met"), F.max("cutoff").alias("cutoff"), F.max("floor").alias("floor")]
     # The rounded weights can add up to slightly more than 1.
-    floor = F.coalesce("floor", F.lit(0.0)) / (1 + artists * _SMALLEST_SHARE)
-    wanted = favourites.join(floors, "user_id", "left").select("user_id", "artist_id", floor.alias("floor"))
-    wanted = wanted.withColumn("band", F.explode(F.sequence(F.lit(0), _band("floor"))))
-    offers = lookup_join(wanted, charts.withColumn("band", _band("share")), ["artist_id", "band"])
-    return offers.where("share >= floor").select("user_id", "song_id").distinct()
+    ceiling = F.col("score") + (UNITS + artists - F.col("met")) * F.col("cutoff")
+    hopeful = _partial_scores(offers, heard, tasks, *totals).withColumn("ceiling", ceiling).where("ceiling >= floor")
+    everything = _per_listener(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    raised = hopeful.withColumn("floor", F.coalesce(F.nth_value("score", limit).over(everything), F.lit(0)))
+    return raised.where("ceiling >= floor").groupBy("user_id").agg(F.collect_list("place").alias("songs"))
+
 
+def _full_scores(contenders: DataFrame, tastes: DataFrame, charts: DataFrame, tasks: int) -> DataFrame:
+    """Rows (user_id, place, score) with what each of the listener's whole charts gives to a contender."""
+    asked = by_slice(contenders.join(tastes, "user_id")).withColumnRenamed("songs", "entries")
+    together = union_all([asked, charts]).repartition(tasks, "artist_id", "slice")
+    entries = together.withColumn("entry", F.explode_outer("entries")).withColumn("place", song_of(F.col("entry")))
+    share = share_of(F.max("entry").over(Window.partitionBy("place", "artist_id", "slice")))
+    return entries.select("user_id", "place", (F.col("weight") * share).alias("score")).where("score IS NOT NULL")
 
-def _band(share: str) -> Column:
-    """How often 1 can be halved without falling below the share."""
-    return F.floor(-F.log2(F.greatest(F.col(share).cast("double"), F.lit(_SMALLEST_SHARE))))
 
+def _band(share: Column) -> Column:
+    """How often 1 can be halved without falling below the share, which is given in `UNITS`."""
+    return F.floor(F.log2(UNITS / F.greatest(share, F.lit(1))))
 
-def _popular_unheard(heard: DataFrame, limit: int, scratch: str) -> DataFrame:
-    """Each listener's first unheard songs on the chart of all songs, with their `place` there.
+
+def _popular_unheard(heard: DataFrame, limit: int) -> DataFrame:
+    """The `place` of each listener's first unheard songs on the chart of all songs, in the order of `filler`.
 
     Those lie within `limit` places after the top of the chart or after a heard song, and no deeper than the
     songs heard plus `limit`. So the work follows what a listener has heard, not the length of the chart.
     """
-    block = F.struct(-F.col("listeners"), F.shiftright(F.xxhash64("song_id"), 64 - _TIE_BITS))
-    songs = materialize(tally(heard, ["song_id"], "listeners"), scratch)
-    chart = materialize(with_sequence_number(songs, [], block, ["song_id"], "place").drop("listeners"), scratch)
-    listeners = materialize(tally(heard, ["user_id"], "songs"), scratch)
-
-    placed = lookup_join(heard.select("user_id", "song_id"), listeners, ["user_id"])
-    placed = lookup_join(placed, chart, ["song_id"], profile=heard).where(F.col("place") <= F.col("songs") + limit)
-    anchors = placed.select("user_id", "place").union(listeners.select("user_id", F.lit(0)))
+    placed = heard.withColumn("place", F.explode(F.array_prepend("songs", F.lit(0).cast("long"))))
+    anchors = placed.where(F.col("place") <= F.col("total") + limit)
     following = F.posexplode(F.sequence("place", F.col("place") + limit))
     nearby = anchors.select("user_id", following.alias("after", "place"))
     free = nearby.groupBy("user_id", "place").agg(F.min("after").alias("after")).where("after > 0").drop("after")
-    first_free = materialize(top_per_group(free, ["user_id"], ["place"], limit).drop("rank"), scratch)
-    return lookup_join(first_free, chart, ["place"])
+    return top_per_group(free, ["user_id"], ["place"], limit).withColumnRenamed("rank", "filler")

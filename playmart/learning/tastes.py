@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import tally
@@ -12,6 +12,15 @@ from playmart.operators.ranking import most_first, top_per_group
 # Evidence from so many listeners counts half. It steadies the artists whom few have heard.
 _HALF_TRUST = 10
 
+# Weights and shares have seven decimals. Charts and scores count them in whole units of the last one.
+UNITS = 10**7
+
+# An entry of a chart is one long: the share's 24 bits above the song's number. So entries sort by share.
+_SONG_BITS = 39
+
+# An artist's chart is cut into one slice of the songs for so many fans, and each slice is worked on by itself.
+_FANS_PER_SLICE = 2048
+
 
 def favourite_artists(likes: DataFrame, artists: int) -> DataFrame:
     """Each listener's most telling artists, with weights that add up to 1.
@@ -29,10 +38,45 @@ def favourite_artists(likes: DataFrame, artists: int) -> DataFrame:
     return chosen.select("user_id", "artist_id", share.cast("decimal(8,7)").alias("weight"))
 
 
-def fan_charts(heard: DataFrame, favourites: DataFrame, artists: int) -> DataFrame:
-    """Per artist_id, every song_id that their fans play, with the `share` of fans who do."""
-    voted = lookup_join(heard.select("user_id", "song_id"), favourites, ["user_id"])
-    votes = voted.groupBy("artist_id", "song_id").agg(F.sum("weight").alias("votes"))
-    voters = favourites.groupBy("artist_id").agg((F.sum("weight") + _HALF_TRUST / artists).alias("voters"))
-    share = (F.col("votes") / F.col("voters")).cast("decimal(8,7)").alias("share")
-    return lookup_join(votes, voters, ["artist_id"], profile=favourites).select("artist_id", "song_id", share)
+def in_units(fraction: Column) -> Column:
+    return (fraction.cast("decimal(8,7)") * UNITS).cast("long")
+
+
+def share_of(entry: Column) -> Column:
+    """The share in a chart's entry, in `UNITS`. A bare song number is an entry with share 0."""
+    return F.shiftright(entry, _SONG_BITS)
+
+
+def song_of(entry: Column) -> Column:
+    return entry.bitwiseAND(2**_SONG_BITS - 1)
+
+
+def with_fan_totals(favourites: DataFrame, artists: int) -> DataFrame:
+    """Add the weight of all the artist's `voters`, and the number of `slices` that their chart is cut into."""
+    totals = favourites.groupBy("artist_id").agg(
+        (F.sum("weight") + _HALF_TRUST / artists).alias("voters"),
+        F.ceil(F.count("*") / _FANS_PER_SLICE).alias("slices"),
+    )
+    return lookup_join(favourites, totals, ["artist_id"])
+
+
+def by_slice(lists: DataFrame) -> DataFrame:
+    """Cut each list of `songs` into one row for each `slice` of the artist's chart that it touches."""
+    slices, is_whole = F.col("slices"), F.col("slices") == 1
+    touched = F.array_distinct(F.transform("songs", lambda song: song % slices))
+    sliced = lists.withColumn("slice", F.explode_outer(F.when(is_whole, F.array(slices - 1)).otherwise(touched)))
+    inside = F.filter("songs", lambda song: song % slices == F.col("slice"))
+    return sliced.withColumn("songs", F.when(is_whole, F.col("songs")).otherwise(inside))
+
+
+def fan_charts(heard: DataFrame, favourites: DataFrame, tasks: int) -> DataFrame:
+    """Per artist_id and `slice`, an `entry` for every song that their fans play, with the share of fans who do.
+
+    `heard` lists the numbers of each user_id's `songs`, in one row or several; `favourites` come `with_fan_totals`.
+    The lists travel whole, and are taken apart only in the task that counts them.
+    """
+    voted = by_slice(heard.join(favourites, "user_id")).select("artist_id", "slice", "voters", "weight", "songs")
+    ballots = voted.repartition(tasks, "artist_id", "slice").withColumn("song", F.explode_outer("songs"))
+    votes = ballots.groupBy("artist_id", "slice", "song").agg((F.sum("weight") / F.max("voters")).alias("share"))
+    entry = F.shiftleft(in_units(F.col("share")), _SONG_BITS) + F.col("song")
+    return votes.select("artist_id", "slice", entry.alias("entry"))

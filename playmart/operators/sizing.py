@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playmart.session import materialize
 
@@ -12,6 +12,12 @@ _SMALLEST_SPLIT = 4 * 2**20
 # The least input that pays for a task of its own where rows are costly to process.
 _SMALLEST_TASK = 2**17
 
+# So much Parquet becomes some 100 MB in a sort or a hash table.
+TASK_BYTES = 8 * 2**20
+
+# What Spark reports for a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -40,3 +46,20 @@ def across_cores(rows: DataFrame) -> DataFrame:
     size = estimated_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
     return rows.repartition(tasks) if tasks > size // min(_SMALLEST_SPLIT, split_bytes(rows.sparkSession)) + 1 else rows
+
+
+def task_count(rows: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """Enough tasks to occupy the cores, and for each to get at most `task_bytes` of the sources that the rows read."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK), size // task_bytes + 1)
+
+
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows by some keys into a number of tasks that follows the input, so that a task's memory does not.
+
+    An aggregation or a window whose keys include these then needs no shuffle, and no hash table over a whole split.
+    """
+    return rows.repartition(task_count(rows), *keys)
