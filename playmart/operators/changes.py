@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A Bloom filter has at most so many rows, of 16 bytes. That suits some ten million keys, and only filters less beyond.
 _FILTER_WORDS = 2**21
 
+# Two versions of a table are compared in so many buckets of rows.
+_COMPARED_BUCKETS = 1024
+
 
 def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All rows that equal a row of `keys` in its columns, nulls equal, and few others. The rows are not shuffled.
@@ -40,9 +43,22 @@ def unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def differing_rows(before: DataFrame, after: DataFrame) -> int:
-    """The number of rows lost or gained, compared on all columns, nulls equal and repeats counted."""
-    both = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1)))
-    gains = both.groupBy(*before.columns).agg(F.sum("_sign").alias("_gain"))
+    """The number of rows lost or gained, compared on all columns, nulls equal and repeats counted.
+
+    Every row of both versions is read and hashed into a bucket. A bucket counts as unchanged if its number of rows and
+    the exact sums of two 64-bit hashes of them agree. Only the rows of the other buckets are shuffled and matched.
+    """
+    # A hash passes over nulls, so it has to be told where they are.
+    values = [*before.columns, *map(F.isnull, before.columns)]
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *values) for seed in range(2)}
+    both = before.withColumn("_sign", F.lit(-1)).union(after.withColumn("_sign", F.lit(1))).withColumns(hashes)
+    both = both.withColumn("_bucket", F.pmod("_hash_0", F.lit(_COMPARED_BUCKETS)))
+    halves = [F.shiftright(name, shift).bitwiseAND(2**32 - 1) - 2**31 for name in hashes for shift in (0, 32)]
+    sums = F.array(F.sum("_sign"), *(F.sum(half * F.col("_sign")) for half in halves))
+    uneven = both.groupBy("_bucket").agg(sums.alias("_sums")).where(F.exists("_sums", lambda total: total != 0))
+    if not (buckets := [bucket for (bucket,) in uneven.select("_bucket").collect()]):
+        return 0
+    gains = both.where(F.col("_bucket").isin(buckets)).groupBy(*before.columns).agg(F.sum("_sign").alias("_gain"))
     return gains.agg(F.sum(F.abs("_gain"))).first()[0] or 0
 
 

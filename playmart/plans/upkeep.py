@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,13 +23,18 @@ from playmart.operators.frames import literal_rows
 from playmart.operators.joins import lookup_join
 from playmart.plans import incremental
 from playmart.plans.inserts import quarantine_of
-from playmart.schema import Table
+from playmart.schema import SECTION, Table
 from playmart.session import materialize, run_together, scratch_folder
 from playmart.sources.commits import Piece
 from playmart.sources.warehouse import PIECE, Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Tasks get uneven shares of a section. A file may outgrow the target by this factor rather than leave a small rest.
+_OVERSIZE = 1.25
+
+_SECTIONS_AT_ONCE = 16
+
 # A table property: for each section that has been compacted, the target size and the folder of the result.
 _COMPACTED = "compacted"
 
@@ -90,7 +96,7 @@ def _compact_table(warehouse: Warehouse, table: Table, target_bytes: int, stage_
     warehouse.create(table)
     table, sizes = warehouse.as_recorded(table), _measure(warehouse, table)
     chosen = _worth_merging(sizes, warehouse.properties(table).get(_COMPACTED, {}), target_bytes, stage_of)
-    changed = _merge(warehouse, table, chosen, _total(map(sizes.get, chosen)), target_bytes) if chosen else 0
+    changed = _merge(warehouse, table, {piece: sizes[piece] for piece in chosen}, target_bytes) if chosen else 0
     warehouse.release(table)
     before, after = _total(sizes.values()), _total((_measure(warehouse, table) if chosen else sizes).values())
     return table.name, before.rows, after.rows, changed, before.files, after.files, warehouse.leftovers(table)
@@ -115,14 +121,27 @@ def _worth_merging(
     return chosen
 
 
-def _merge(warehouse: Warehouse, table: Table, pieces: list[Piece], size: _Size, target_bytes: int) -> int:
+def _merge_section(rows: DataFrame, table: Table, size: _Size, target_bytes: int, folder: str) -> None:
+    """Write one section's rows as sorted files of about the target size. They lie together, so none is shuffled."""
+    merged = rows.coalesce(math.ceil(size.bytes / target_bytes))
+    ordered = merged.sortWithinPartitions(table.sort_key) if table.sort_key else merged
+    most_rows = math.ceil(size.rows * min(_OVERSIZE * target_bytes / size.bytes, 1))
+    ordered.write.option("maxRecordsPerFile", most_rows).parquet(folder)
+
+
+def _merge(warehouse: Warehouse, table: Table, sizes: Mapping[Piece, _Size], target_bytes: int) -> int:
     """Rewrite pieces as fewer files, and return the number of rows that differ, which is 0 unless this fails."""
+    pieces, size = list(sizes), _total(sizes.values())
     old = warehouse.read_pieces(table, pieces)
-    # The split that a row came from lets a range end in the middle of a hot key.
-    order, tasks = [table.section(), *filter(None, [table.sort_key]), "_split"], math.ceil(size.bytes / target_bytes)
-    ranges = old.withColumn("_split", F.spark_partition_id()).repartitionByRange(tasks, *order)
     with warehouse.draft(table) as folder:
-        table.store(ranges.drop("_split"), f"{folder}/rows")
+
+        def merge(section: str) -> None:
+            inside = [piece for piece in pieces if piece.section == section]
+            rows, its_size = warehouse.read_pieces(table, inside), _total(map(sizes.get, inside))
+            _merge_section(rows, table, its_size, target_bytes, f"{folder}/rows/{SECTION}={section}")
+
+        for sections in batched(sorted({piece.section for piece in pieces}), _SECTIONS_AT_ONCE):
+            run_together(warehouse.spark, *(partial(merge, section) for section in sections))
         new = warehouse.spark.read.schema(table.schema).parquet(f"{folder}/rows")
         if changed := differing_rows(old, new.select(*table.columns)):
             raise RuntimeError(f"compaction would change {changed} rows of {table.name}; the table is as it was")
