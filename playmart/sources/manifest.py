@@ -51,7 +51,7 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
 
     Folders are opened level by level until there is one for every core; each task then walks its own to the bottom.
     """
-    roots = [(re.sub(r"\Afile:/+", "/", path),) for path in StoredPath(spark, prefix).matches()]
+    roots = [(plain_name(path),) for path in StoredPath(spark, prefix).matches()]
     if not roots:
         raise FileNotFoundError(prefix)
     cores, levels = spark.sparkContext.defaultParallelism, []
@@ -66,6 +66,11 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     return union_all(levels)
 
 
+def plain_name(uri: str) -> str:
+    """A qualified path, spelled as a manifest spells it."""
+    return re.sub(r"\Afile:/+", "/", uri)
+
+
 def listed_name(uri: Column) -> Column:
     """A path as Spark's `_metadata` gives it, spelled as a manifest spells it."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\Afile:/+", "/")
@@ -107,7 +112,8 @@ def _file_system(origin: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/")
 
 
-def _locate(file_path: str) -> tuple[fs.FileSystem, str]:
+def locate(file_path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path of a manifest, and its own name for that path."""
     origin = re.match(r"(?:[\w+.-]+://[^/]*)?", file_path)[0]
     file_system, root = _file_system(origin)
     return file_system, root + file_path.removeprefix(origin)
@@ -119,7 +125,7 @@ def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
 
 def _list_folders(batches: Batches, to_the_bottom: bool) -> Batches:
     def entries(name: str) -> Iterator[tuple]:
-        file_system, path = _locate(name)
+        file_system, path = locate(name)
         itself = file_system.get_file_info(path)
         inside = fs.FileSelector(path, recursive=to_the_bottom)
         for entry in [itself] if itself.is_file else file_system.get_file_info(inside):
@@ -144,7 +150,7 @@ def _read_splits(batches: Batches, by_line: bool) -> Batches:
 
 def _bodies(split: dict, by_line: bool) -> Iterator[bytes]:
     """A whole file, or the lines that begin within a split of it."""
-    file_system, path = _locate(split["file_path"])
+    file_system, path = locate(split["file_path"])
     start, length = split["start"], split["length"]
     is_whole = length >= split["size"]
     opened = file_system.open_input_stream(path) if is_whole else file_system.open_input_file(path)
