@@ -59,7 +59,12 @@ class _Salting:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    profile: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join in which `rows` may be skewed.
 
@@ -69,14 +74,18 @@ def lookup_join(
     before the join: Spark moves no later filter past the salt.
 
     Finding the hot keys takes a pass over the key columns. Where `rows` are costly to compute, give as
-    `profile` a cheaper DataFrame with about the same keys. It affects the balance, never the result.
+    `profile` a cheaper DataFrame with about the same keys. It affects the balance, never the result. Neither does
+    `tasks`, which fixes the number of partitions of a shuffled join; use it only if no key is hot in the lookup.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the lookup")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salting = _Salting(rows, keys, profile)
-    return salting.scatter(rows).join(salting.repeat(lookup), [*keys, _SALT], how).drop(_SALT)
+    scattered, repeated = salting.scatter(rows), salting.repeat(lookup)
+    if tasks:
+        scattered, repeated = (side.repartition(tasks, *keys, _SALT) for side in (scattered, repeated))
+    return scattered.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from playmart.functions.dates import TUESDAY_TO_SATURDAY, calendar_parts, to_sec
 from playmart.model import DIMENSION_KEYS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.operators.frames import filled, project, tally
 from playmart.operators.joins import lookup_join
-from playmart.operators.sizing import fits_broadcast, measured
+from playmart.operators.sizing import fits_broadcast, measured, spread_by, task_count
 from playmart.schema import Table
 from playmart.sources.dataset import History
 from playmart.sources.warehouse import Warehouse
@@ -212,6 +212,10 @@ class StoredStar:
         """The fact, with all its keys, where each row stands for `plays` plays."""
         return self._warehouse.read(SONGPLAYS).withColumn("plays", F.lit(1))
 
+    def plays_of(self, key: str) -> DataFrame:
+        """One of the fact's keys, where each row stands for `plays` plays."""
+        return self.plays().select(key, "plays")
+
     def with_year(self, plays: DataFrame) -> DataFrame:
         """Join plays to every `time` row of their second. A run without a reset repeats those rows too."""
         calendar = self.dimension(TIME).select("start_time", "year")
@@ -229,12 +233,21 @@ class DerivedStar:
         self._history = history
 
     def dimension(self, table: Table) -> DataFrame:
-        rows = time_rows(self.plays()) if table is TIME else dimension_candidates(self._history, table)
-        return filled(rows, *table.required_columns)
+        if table is TIME:
+            return time_rows(spread_by(self.plays_of("start_time"), "start_time"))
+        return filled(dimension_candidates(self._history, table), *table.required_columns)
 
     def plays(self) -> DataFrame:
         return weighted_plays(self._history, *DIMENSION_KEYS.values())
 
+    def plays_of(self, key: str) -> DataFrame:
+        """As for a stored star. The side that lacks the key is counted per title first, so no pair is ever made."""
+        if key in _IDS:
+            return self.count_plays(key, [], lambda events: events)
+        events = playable_events(self._history.events).select("title", key)
+        songs = catalog_weights(self._history.catalog, "title")
+        return lookup_join(events, songs, ["title"], tasks=task_count(events)).select(key, "plays")
+
     def with_year(self, plays: DataFrame) -> DataFrame:
         """One build has one `time` row per second, so computing the year equals looking it up."""
         return plays.withColumn("year", F.year(utc_date(F.col("start_time"))).cast("smallint"))

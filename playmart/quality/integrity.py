@@ -7,8 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.model import ARTISTS, DIMENSION_KEYS, SONGPLAYS, SONGS, USERS
+from playmart.model import ARTISTS, DIMENSION_KEYS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.operators.frames import labelled, literal_rows, per_column, tally, union_all
+from playmart.operators.sizing import spread_by
 from playmart.plans.star import Star, dimension_candidates, song_events, total_plays
 from playmart.schema import Table
 from playmart.sources.dataset import History
@@ -48,17 +49,18 @@ def _key_text(key: str) -> Column:
 def _key_usage(star: Star, dimensions: Collection[Table]) -> DataFrame:
     """Per dimension and `key_value`, its `dimension_rows` and the `plays` that refer to it.
 
-    One pass over the fact and one aggregation replace a join per dimension.
+    An aggregation per dimension replaces a join. Plays repeat their ids, so those are added up before the shuffle. But
+    they have about a second each, which would only fill a hash table with the whole split.
     """
-    keys = {table: _key_text(DIMENSION_KEYS[table]) for table in dimensions}
-    links = F.array(*(F.struct(F.lit(table.name).alias("table_name"), key) for table, key in keys.items()))
-    used = star.plays().select(F.inline(links), F.lit(0).alias("dimension_rows"), "plays")
-    defined = labelled("table_name", {table.name: star.dimension(table).select(key) for table, key in keys.items()})
-    return (
-        used.unionByName(defined.withColumns({"dimension_rows": F.lit(1), "plays": F.lit(0)}))
-        .groupBy("table_name", "key_value")
-        .agg(F.sum("dimension_rows").alias("dimension_rows"), total_plays())
-    )
+    usage = {}
+    for table in dimensions:
+        key = DIMENSION_KEYS[table]
+        used = star.plays_of(key).select(key, F.lit(0).alias("dimension_rows"), "plays")
+        both = used.union(star.dimension(table).select(key, F.lit(1), F.lit(0)))
+        grouped = (spread_by(both, key) if table is TIME else both).groupBy(key)
+        totals = grouped.agg(F.sum("dimension_rows").alias("dimension_rows"), total_plays())
+        usage[table.name] = totals.select(_key_text(key), "dimension_rows", "plays")
+    return labelled("table_name", usage)
 
 
 def key_conflicts(star: Star) -> DataFrame:
