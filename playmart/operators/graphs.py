@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.identity import with_identity
 from playmart.operators.joins import lookup_join, repeated_lookups
 from playmart.session import materialize, scratch_folder
 
@@ -59,12 +60,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         edges = materialize(edges, scratch)
         ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
         nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")), scratch)
+        # Nodes go by numbers during the iterations, which are cheaper to move and to compare than names.
+        nodes = materialize(with_identity(nodes, "number"), scratch)
+        names = nodes.select("number", F.col("source").alias("node"))
+        leaving = lookup_join(edges, nodes, ["source"]).selectExpr("number", "target", "weight / outgoing AS share")
+        shares = lookup_join(leaving, names.toDF("reached", "target"), ["target"], profile=edges)
         # A weightless edge from each node to itself keeps nodes without inflow in every iteration.
-        shares = lookup_join(edges, nodes, ["source"]).select("source", "target", F.col("weight") / F.col("outgoing"))
-        shares = materialize(nodes.selectExpr("source", "source AS target", "0d AS share").union(shares), scratch)
+        loops = nodes.selectExpr("number AS source", "number AS target", "0d AS share")
+        shares = materialize(loops.union(shares.select("number", "reached", "share")), scratch)
 
         even = 1 / max(nodes.count(), 1)
-        scores = nodes.select("source", F.lit(even).alias("score"))
+        scores = loops.select("source", F.lit(even).alias("score"))
         with repeated_lookups(shares, ["source"]) as along_edges:
             for _ in range(iterations):
                 flow = F.sum(F.col("score") * F.col("share")) * damping
@@ -72,4 +78,4 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
                 # Scores add up to 1, so whatever did not travel along an edge is what all nodes share evenly.
                 remainder = 1 - inflows.agg(F.sum("inflow")).scalar()
                 scores = inflows.select("target", F.col("inflow") + remainder * even).toDF("source", "score")
-        return materialize(scores.toDF("node", "score"))
+        return materialize(names.join(scores.toDF("number", "score"), "number").select("node", "score"))

@@ -8,13 +8,16 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import estimated_bytes, fits_broadcast
 
 _SALT = "_salt"
 
 # Slices land on partitions by hash. They have to be much smaller than a partition for that to even out.
 _SLICES_PER_PARTITION = 16
 
+# A broadcast is collected in one process first. A loop pays that on every pass, so it does so only for tiny lookups.
+_REPEATED_BROADCAST_BYTES = 2**18
+
 
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -92,7 +95,7 @@ def lookup_join(
 def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `lookup_join` for a loop that joins the same stored rows to a new lookup each time.
 
-    If a lookup is too large to broadcast, the rows are salted, shuffled and sorted once and stay cached that way,
+    Unless a lookup is tiny, the rows are salted, shuffled and sorted once and stay cached that way,
     so that only the lookups travel. A lost executor's share is rebuilt from the stored rows.
     """
     salting = _Salting(rows, keys)
@@ -101,9 +104,9 @@ def repeated_lookups(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[
     placed = placed.sortWithinPartitions(*keys, _SALT).persist()
 
     def join(lookup: DataFrame) -> DataFrame:
-        if fits_broadcast(lookup):
+        if estimated_bytes(lookup) <= _REPEATED_BROADCAST_BYTES and fits_broadcast(lookup):
             return rows.join(F.broadcast(lookup), list(keys))
-        return placed.join(salting.repeat(lookup), [*keys, _SALT]).drop(_SALT)
+        return placed.join(salting.repeat(lookup).hint("merge"), [*keys, _SALT]).drop(_SALT)
 
     try:
         yield join
