@@ -3,22 +3,31 @@
 Songs start at random points. Each stretch of a session then takes the direction of its songs, and each song
 that of its stretches, a few times over (after Rychalska et al., "Cleora: a simple, strong and scalable graph
 embedding scheme", 2021). A pass is linear in the plays, and unlike word2vec no machine holds all the vectors.
+
+Stretches are dealt to blocks of bounded size. A pass sends a song's vector once to each block that plays it, and gets
+one sum back, so no vector travels per play and those of the stretches never leave their task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS, period_number
-from playmart.operators.joins import repeated_lookups
+from playmart.operators.sizing import spread_by, task_count
 from playmart.plans.events import SESSION
 from playmart.plans.star import weighted_plays
 from playmart.session import materialize, scratch_folder
 from playmart.sources.dataset import History
+from playmart.tasks import ship_package
 
 STRETCH_MS = 2 * HOUR_MS
 
+# A block holds at most about so much of the stored pairs of song and stretch: one or two million.
+_BLOCK_BYTES = 32 * 2**20
+
 
 def song_embeddings(history: History, dimensions: int = 32, passes: int = 3) -> DataFrame:
     """Each played `song_id` with an `embedding` of length 1, so that a dot product is a cosine similarity.
@@ -30,13 +39,13 @@ def song_embeddings(history: History, dimensions: int = 32, passes: int = 3) ->
     axes = [f"axis_{number}" for number in range(dimensions)]
     with scratch_folder(plays.sparkSession, "embeddings") as scratch:
         heard = materialize(plays.select("song_id", stretch.alias("stretch")).distinct(), scratch)
-        starts = [f"double(xxhash64(song_id, '{axis}')) AS {axis}" for axis in axes]
-        with repeated_lookups(heard, ["song_id"]) as by_song, repeated_lookups(heard, ["stretch"]) as by_stretch:
-            songs = None
-            for _ in range(passes):
-                placed = heard.selectExpr("stretch", *starts) if songs is None else by_song(songs)
-                stretches = materialize(_direction(placed, "stretch", axes), scratch)
-                songs = materialize(_direction(by_stretch(stretches), "song_id", axes), scratch)
+        blocks = task_count(heard, _BLOCK_BYTES)
+        dealt = heard.withColumn("block", F.pmod("stretch", F.lit(blocks)).cast("int"))
+        grouped = spread_by(dealt, "song_id", "block").groupBy("song_id", "block")
+        routes = materialize(grouped.agg(F.collect_list("stretch").alias("stretches")), scratch)
+        songs = None
+        for _ in range(passes):
+            songs = materialize(_next_directions(routes, songs, blocks, axes), scratch)
 
         # The hits pull all vectors the same way. Most of that common part is taken out; leaving a little keeps
         # a direction even for a song that sits exactly at the centre.
@@ -45,8 +54,31 @@ def song_embeddings(history: History, dimensions: int = 32, passes: int = 3) ->
         return materialize(centred.select("song_id", F.array(*axes).alias("embedding")))
 
 
-def _direction(vectors: DataFrame, key: str, axes: list[str]) -> DataFrame:
-    return _unit_length(vectors.groupBy(key).sum(*axes).toDF(key, *axes), key, axes)
+def _next_directions(routes: DataFrame, songs: DataFrame | None, blocks: int, axes: list[str]) -> DataFrame:
+    """One pass over `routes`, the `stretches` per song_id and block. Without `songs` it starts from random points."""
+    ship_package(routes.sparkSession)
+    if songs is None:
+        start = F.array(*(F.xxhash64("song_id", F.lit(axis)).cast("double") for axis in axes))
+        placed = routes.repartitionById(blocks, "block").withColumn("vector", start)
+    else:
+        vectors = songs.select("song_id", F.array(*axes).alias("vector"))
+        placed = routes.join(vectors, "song_id").repartitionById(blocks, "block")
+    pulls = placed.groupBy("block").applyInArrow(_pulls_in_block, "song_id string, pull array<double>")
+    by_song = pulls.repartition(task_count(routes), "song_id").groupBy("song_id")
+    sums = by_song.agg(*(F.sum(F.col("pull")[number]).alias(axis) for number, axis in enumerate(axes)))
+    return _unit_length(sums, "song_id", axes)
+
+
+def _pulls_in_block(block: pa.Table) -> pa.Table:
+    """Per song, the sum of the directions of its stretches in this block, each of which is that of its songs."""
+    lists = block["stretches"].combine_chunks()
+    song, stretch = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+    vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+    sums = np.array([np.bincount(stretch, axis[song]) for axis in vectors.T])
+    directions = (sums / np.linalg.norm(sums, axis=0)).astype(np.float32)
+    pulls = np.column_stack([np.bincount(song, axis[stretch]) for axis in directions])
+    offsets = np.arange(0, pulls.size + 1, len(directions), dtype=np.int32)
+    return pa.table({"song_id": block["song_id"], "pull": pa.ListArray.from_arrays(offsets, pulls.ravel())})
 
 
 def _unit_length(vectors: DataFrame, key: str, axes: list[str]) -> DataFrame:
