@@ -18,6 +18,7 @@ from playmart.operators.joins import lookup_join
 from playmart.operators.overlaps import best_in_baskets
 from playmart.operators.ranking import most_first, top_per_group
 from playmart.operators.sequences import with_sequence_number
+from playmart.operators.sizing import spread_by, task_count
 from playmart.session import materialize, scratch_folder
 
 NARROW_BASKET = 256
@@ -25,6 +26,9 @@ NARROW_BASKET = 256
 # Partners are recognized as interchangeable by up to this many of their widest baskets.
 _COMPARED_BASKETS = 16
 
+# A stored membership turns into several pairs, so a task that counts them takes only this much of the memberships.
+_TASK_BYTES = 2**20
+
 # Two items, each with the number of baskets that it is in.
 _PAIR = ("item", "size", "other_item", "other_size")
 
@@ -37,11 +41,16 @@ def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow
     """
     basket = [name for name in memberships.columns if name != "item"]
     with scratch_folder(memberships.sparkSession, "similarity") as scratch:
-        members = materialize(memberships.distinct(), scratch)
+        named = materialize(memberships.distinct(), scratch)
+        sizes = tally(named, ["item"], "size").where(F.col("size") >= min_shared)
+        # Items go by numbers from here on. Those follow the items' own order, so ties fall the same way.
+        names = materialize(with_identity(materialize(sizes.orderBy("item"), scratch), "_number"), scratch)
+        sized = lookup_join(named, names, ["item"]).select(F.col("_number").alias("item"), "size", *basket)
+        sized = materialize(sized, scratch)
+        members, items = sized.drop("size"), names.select(F.col("_number").alias("item"), "size")
         wide_baskets = materialize(tally(members, basket, "width").where(F.col("width") > narrow), scratch)
         in_narrow = lookup_join(members, wide_baskets, basket, "anti")
-        items = materialize(tally(members, ["item"], "size").where(F.col("size") >= min_shared), scratch)
-        pairs = _pairs(lookup_join(in_narrow, items, ["item"], profile=members), basket, min_shared)
+        pairs = _pairs(lookup_join(sized, wide_baskets, basket, "anti"), basket, min_shared)
         best = _ranked(pairs, limit)
         if not wide_baskets.isEmpty():
             numbered = materialize(with_identity(wide_baskets, "basket_no"), scratch)
@@ -61,7 +70,10 @@ def most_similar(memberships: DataFrame, limit: int, min_shared: int = 2, narrow
             counted = union_all([best, _with_wide_overlap(hopeful, lists), found])
             pairs = counted.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
             best = _ranked(pairs.where(F.col("shared") >= min_shared), limit)
-        return materialize(best.select("item", "rank", F.col("other_item").alias("partner"), "shared", "similarity"))
+        best = best.select("item", "rank", "other_item", "shared", "similarity")
+        best = materialize(best.withColumnsRenamed({"item": "_number", "other_item": "_other"}), scratch)
+        partners = lookup_join(best, names.select("_number", "item").toDF("_other", "partner"), ["_other"])
+        return materialize(partners.join(names, "_number").select("item", "rank", "partner", "shared", "similarity"))
 
 
 def _jaccard(shared: Column) -> Column:
@@ -74,14 +86,22 @@ def _ranked(pairs: DataFrame, limit: int) -> DataFrame:
 
 
 def _pairs(members: DataFrame, basket: list[str], min_shared: int) -> DataFrame:
-    """Expand narrow baskets, and count per ordered pair those `shared`. The partner's columns start with other_."""
-    carried = ["item", *(name for name in members.columns if name not in ("item", *basket))]
+    """Expand narrow baskets, and count per ordered pair those `shared`. The partner's columns start with other_.
+
+    A pair is counted by the task of its rarer item, which gets the partners of each basket as one list. So single
+    pairs are never shuffled, and an item that is in most baskets has the fewest partners to count.
+    """
+    carried = ["size", "item", *(name for name in members.columns if name not in ("size", "item", *basket))]
     others = [f"other_{name}" for name in carried]
     expanded = (
-        members.groupBy(*basket)
+        spread_by(members, *basket)
+        .groupBy(*basket)
         .agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("members"))
         .select("members", F.posexplode("members").alias("place", "one"))
-        .select("one.*", F.inline(F.slice("members", F.col("place") + 2, F.size("members"))).alias(*others))
+        .where(F.col("place") + 1 < F.size("members"))
+        .select("one.*", F.slice("members", F.col("place") + 2, F.size("members")).alias("partners"))
+        .repartition(task_count(members, _TASK_BYTES), "item")
+        .select(*carried, F.inline("partners").alias(*others))
     )
     counted = tally(expanded, expanded.columns, "shared").where(F.col("shared") >= min_shared)
     both_ways = F.stack(F.lit(2), *carried, *others, *others, *carried)
