@@ -94,7 +94,7 @@ def _extend_star(warehouse: Warehouse, old_loads: set[str], new_loads: set[str],
             rows = _added_pairs(warehouse, old_loads, new_loads, rules)
         else:
             offered = star.dimension_candidates(etl.staged_history(warehouse, new_loads), table)
-            rows = unseen(offered, warehouse.read(table))
+            rows = unseen(offered, warehouse.read(table)) if warehouse.pieces(table) else offered
         insert(warehouse, table, rows, load_id, rules.strict)
 
     jobs = [partial(extend, table) for table in (SONGPLAYS, USERS, SONGS, ARTISTS)]

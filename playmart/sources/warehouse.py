@@ -161,7 +161,10 @@ class Warehouse:
         return self.read_pieces(table, self.pieces(table, loads, sections))
 
     def read_pieces(self, table: Table, pieces: Iterable[Piece]) -> DataFrame:
-        return self.spark.sql(self._selection(table, pieces))
+        """The rows of some pieces. Without any, Spark is told so, and drops the joins that the rows would enter."""
+        pieces = list(pieces)
+        rows = self.spark.sql(self._selection(table, pieces))
+        return rows if pieces else rows.limit(0)
 
     def read_files(self, table: Table, pieces: Iterable[Piece]) -> DataFrame:
         """The rows as they lie in their files, each with its `piece`, `section` and Spark's `_metadata`."""
