@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import to_instant
 from playmart.operators.frames import filled, tally
 from playmart.operators.ranking import most_first, top_per_group
-from playmart.operators.sequences import with_next_time, with_previous
+from playmart.operators.sequences import time_block, with_next_time, with_previous
+from playmart.operators.sizing import spread_by
 from playmart.plans.events import SESSION, in_sessions
 
 
+def _once_each(events: DataFrame) -> DataFrame:
+    """The distinct events of sessions. Copies meet in tasks of bounded size, which hold whole hours of sessions."""
+    blocked = in_sessions(events).withColumn("_block", time_block("ts"))
+    return spread_by(blocked, *SESSION, "_block").distinct().drop("_block")
+
+
 def session_summaries(events: DataFrame) -> DataFrame:
     """One row per session: its span, songs and errors, and its first and last page. Resent events count once."""
     place = F.struct("ts", "iteminsession", "page")
     return (
-        in_sessions(events)
-        .distinct()
+        _once_each(events)
         .groupBy(*SESSION)
         .agg(
             to_instant(F.min("ts")).alias("started_at"),
