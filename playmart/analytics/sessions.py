@@ -42,7 +42,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
 
     Resent events count once. A session's last song says nothing either way and is not counted as a start.
     """
-    steps = in_sessions(events).distinct().select(*SESSION, "ts", "artist", "song", "length")
+    steps = _once_each(events).select(*SESSION, "ts", "artist", "song", "length")
     starts = filled(with_next_time(steps, SESSION, "ts", "next_ts"), "song", "next_ts").where("length > 0")
     skipped = F.try_subtract("next_ts", "ts") < F.col("length") * 500
     songs = starts.groupBy("artist", "song").agg(F.count("*").alias("starts"), F.count_if(skipped).alias("skips"))

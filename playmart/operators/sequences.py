@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import HOUR_MS, period_number
+from playmart.operators.sizing import spread_by
 
 
 def time_block(time: str) -> Column:
@@ -34,7 +35,7 @@ def _look_back(
     """
     block = Window.partitionBy(*keys, "_block").orderBy(*order)
     history = Window.partitionBy(*keys).orderBy(*order)
-    searched = rows.withColumn("_block", time_block(time)).select(
+    searched = spread_by(rows.withColumn("_block", time_block(time)), *keys, "_block").select(
         *rows.columns, find(block).alias("_found"), F.lead(time).over(block).isNull().alias("_closes")
     )
     inner = searched.where("_found IS NOT NULL").select(*rows.columns, F.col("_found").alias(name))

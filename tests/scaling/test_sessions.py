@@ -19,3 +19,8 @@ def _tasks_by_block(plan):
 def test_a_longer_log_is_summarised_by_more_tasks_not_larger_ones(spark):
     [few], [many] = (_tasks_by_block(_plan(spark, sessions.session_summaries, events)) for events in (10**8, 10**9))
     assert many > 9 * few
+
+
+def test_skips_in_a_longer_log_are_found_by_more_tasks_not_larger_ones(spark):
+    [few], [many] = (_tasks_by_block(_plan(spark, sessions.skip_rates, events)) for events in (10**8, 10**9))
+    assert many > 9 * few
