@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from playmart.llm import exact_dedup, language, packing, secret_scan, simhash
 from playmart.llm.expressions import unused_name
 from playmart.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, read_table, tokenizer_file
-from playmart.session import materialize, scratch_folder
+from playmart.session import configured, materialize, scratch_folder
+from playmart.tasks import small_batches
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's rows are computed after it has returned, so one that is called alone leaves this setting in place."""
+    for key, value in small_batches(spark).items():
+        spark.conf.set(key, value)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and drop the documents that are far from all of them."""
+    _use_small_batches(spark)
     verdict = unused_name(docs, "language")
     return language.identify(docs, language.fit(docs), output=verdict).where(~F.col(verdict)["rejected"]).drop(verdict)
 
@@ -29,11 +37,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the one with the least id."""
+    _use_small_batches(spark)
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mask, and correct `n_chars`. Documents without secrets are left as they are."""
+    _use_small_batches(spark)
     changed = unused_name(docs, "redacted")
     masked = secret_scan.redact(docs, changed).withColumn("text", F.coalesce(changed, "text"))
     if "n_chars" in docs.columns:
@@ -43,6 +53,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into sequences of 4096: one row per piece, with its ids and their checksum."""
+    _use_small_batches(spark)
     pieces = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, packing.Windows(4096))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -60,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir)
     *cleaning, (_, last) = STAGES
-    with scratch_folder(spark, "corpus") as scratch:
+    with configured(spark, small_batches(spark)), scratch_folder(spark, "corpus") as scratch:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -17,6 +19,8 @@ from playmart.storage import StoredPath
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parent
 _shipping = threading.Lock()
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -38,7 +42,27 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_contexts.add(context)
 
 
+def small_batches(spark: SparkSession) -> dict[str, str]:
+    """The setting that hands Python tasks their rows 2 MB at a time, unless the session has a limit of its own.
+
+    Spark's usual 10,000 rows are tens of megabytes of documents, of which both sides keep copies outside the heap.
+    """
+    return {BATCH_BYTES_SETTING: spark.conf.get(BATCH_BYTES_SETTING, None) or str(2**21)}
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: str, **arguments) -> DataFrame:
     """Run `work(batches, **arguments)` over each partition."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches, **arguments), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches, **arguments)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
