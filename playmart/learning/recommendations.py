@@ -136,7 +136,8 @@ def _contenders(
     wanted = wanted.withColumn("cutoff", F.floor(F.col("floor") / UNITS * _CUTOFF))
     wanted = wanted.withColumn("band", F.explode(F.sequence(F.lit(0), _band(F.col("cutoff")))))
     above = F.filter("entries", lambda entry: share_of(entry) >= F.col("cutoff"))
-    offers = lookup_join(wanted, charts, ["artist_id", "band"]).withColumn("entries", above)
+    offers = lookup_join(wanted, charts, ["artist_id", "band"])
+    offers = offers.where(share_of(F.col("entries")[0]) >= F.col("cutoff")).withColumn("entries", above)
     totals = [F.sum("weight").alias("met"), F.max("cutoff").alias("cutoff"), F.max("floor").alias("floor")]
     # The rounded weights can add up to slightly more than 1.
     ceiling = F.col("score") + (UNITS + artists - F.col("met")) * F.col("cutoff")
@@ -152,7 +153,7 @@ def _full_scores(contenders: DataFrame, tastes: DataFrame, charts: DataFrame, ta
     together = union_all([asked, charts]).repartition(tasks, "artist_id", "slice")
     entries = together.withColumn("entry", F.explode_outer("entries")).withColumn("place", song_of(F.col("entry")))
     share = share_of(F.max("entry").over(Window.partitionBy("place", "artist_id", "slice")))
-    return entries.select("user_id", "place", (F.col("weight") * share).alias("score")).where("score IS NOT NULL")
+    return entries.select("user_id", "place", (F.col("weight") * share).alias("score")).where("score > 0")
 
 
 def _band(share: Column) -> Column:
