@@ -15,6 +15,9 @@ _SMALLEST_TASK = 2**17
 # So much Parquet becomes some 100 MB in a sort or a hash table.
 TASK_BYTES = 8 * 2**20
 
+# Given one partition, Spark forgets the keys of a shuffle and keeps the later steps in that one task as well.
+_FEWEST_TASKS = 2
+
 # What Spark reports for a source without statistics.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -54,7 +57,8 @@ def task_count(rows: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     size = sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
     if size >= _UNKNOWN_BYTES:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK), size // task_bytes + 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_TASK)
+    return max(_FEWEST_TASKS, busy_cores, size // task_bytes + 1)
 
 
 def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
