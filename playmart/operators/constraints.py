@@ -25,7 +25,10 @@ def first_missing(table: Table) -> Column:
 
 def first_too_long(table: Table) -> Column:
     """The name of the first text column that exceeds its limit, or null if all fit."""
-    too_long = [F.when(F.length(name) > limit, name) for name, limit in table.limits.items()]
+    # Counting code points walks the text, which is needless where even its bytes are within the limit.
+    too_long = [
+        F.when((F.octet_length(name) > limit) & (F.length(name) > limit), name) for name, limit in table.limits.items()
+    ]
     return F.coalesce(*too_long, F.lit(None).cast("string"))
 
 

@@ -24,7 +24,7 @@ _SHELF_WIDTH = len("part-000")
 def with_file_position(stored: DataFrame) -> DataFrame:
     """Add `file_no`, `row_no` within the file and `position` overall, all from 0 and without gaps.
 
-    `stored` has to be a scan of whole Parquet files that Spark wrote into one folder.
+    `stored` has to be a scan of Parquet files that Spark wrote into one folder. It may leave out only their last rows.
     """
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
     files = tally(placed, ["_file"], "_rows")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +11,13 @@ from playmart.schema import Field, Table
 from playmart.session import run_together
 from playmart.sources.warehouse import Warehouse, new_load_id
 from playmart.storage import StoredPath
+from playmart.writing import write_files
 
 # A table property: the first id of the latest numbered load, and the first piece that can hold it or a higher one.
 _BOOKMARK = "numbering"
 
+_ACCEPTED = "missing_column IS NULL AND overlong_column IS NULL"
+
 
 def quarantine_of(table: Table) -> Table:
     """The table that takes another one's rejected rows, uncut, with the first column that is null or too long."""
@@ -44,8 +45,12 @@ def insert(
     if warehouse.has_load(table, load_id) or not (table.required_columns or table.limits or table.identity):
         return warehouse.append(table, rows, load_id)
     with warehouse.draft(table) as folder:
-        accepted, rejected = _screen(table, rows, folder)
-        any_rejected = StoredPath(warehouse.spark, f"{folder}/outcome=rejected").exists()
+        if table.identity:
+            accepted, rejected = _line_up(table, _with_faults(table, rows), f"{folder}/unnumbered")
+            any_rejected = not rejected.isEmpty()
+        else:
+            rejected = _screen(table, _with_faults(table, rows), folder)
+            any_rejected = StoredPath(warehouse.spark, f"{folder}/outcome=rejected").exists()
         if strict and any_rejected:
             missing, overlong = rejected.select("missing_column", "overlong_column").first()
             raise LoadRefused(table.name, "null_value" if missing else "too_long", missing or overlong)
@@ -68,18 +73,28 @@ def insert(
     return warehouse.read(table, [load_id])
 
 
-def _screen(table: Table, rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Compute the rows once, into a folder of accepted and one of rejected rows, and return both.
+def _with_faults(table: Table, rows: DataFrame) -> DataFrame:
+    faults = {"missing_column": first_missing(table), "overlong_column": first_too_long(table)}
+    return quarantine_of(table).conform(rows.withColumns(faults))
+
+
+def _screen(table: Table, checked: DataFrame, folder: str) -> DataFrame:
+    """Compute the rows once, into a folder of accepted and one of rejected rows, and return the rejected."""
+    judged = checked.withColumn("outcome", F.when(F.expr(_ACCEPTED), "accepted").otherwise("rejected"))
+    table.store_by_outcome(judged, folder)
+    return judged.sparkSession.read.schema(judged.schema).parquet(folder).where("outcome = 'rejected'")
+
 
-    Rows that are to be numbered only have their places fixed here. They get their layout with their ids.
+def _line_up(table: Table, checked: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Compute the rows once, fix the places that they are numbered by, and return the accepted and the rejected.
+
+    Rejected rows come last in each file, so they leave no gaps. That is cheaper than a folder per outcome, since a
+    sort by one flag compares no rows. The accepted get their layout with their ids.
     """
-    faults = {"missing_column": first_missing(table), "overlong_column": first_too_long(table)}
-    outcome = F.when(F.coalesce(*faults).isNull(), "accepted").otherwise("rejected")
-    checked = quarantine_of(table).conform(rows.withColumns(faults)).withColumn("outcome", outcome)
-    layout = replace(table, hash_key=None, section_by=None, sort_key=None) if table.identity else table
-    layout.store_by_outcome(checked, folder)
-    written = rows.sparkSession.read.schema(checked.schema).parquet(folder)
-    return written.where("outcome = 'accepted'"), written.where("outcome = 'rejected'")
+    accepted = F.expr(_ACCEPTED)
+    write_files(checked.sortWithinPartitions(~accepted), folder)
+    written = checked.sparkSession.read.schema(checked.schema).parquet(folder)
+    return written.where(accepted), written.where(~accepted)
 
 
 def _first_free_id(warehouse: Warehouse, table: Table) -> tuple[int, int]:

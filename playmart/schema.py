@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.writing import write_files
+
 SECTION = "section"
 
 
@@ -95,10 +97,13 @@ class Table:
         casts = [f"CAST(`{field.name}` AS {field.data_type}) AS `{field.name}`" for field in self.fields]
         return rows.selectExpr(*casts)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.hash_key), F.lit(self.buckets))
+
     def section(self) -> Column:
         """The name of the section that a row belongs in."""
         if self.hash_key:
-            return F.pmod(F.hash(self.hash_key), F.lit(self.buckets)).cast("string")
+            return self._bucket().cast("string")
         return F.coalesce(self.section_by().cast("string"), F.lit("none")) if self.section_by else F.lit("all")
 
     def sections_of(self, rows: DataFrame) -> set[str]:
@@ -108,9 +113,11 @@ class Table:
     def store(self, rows: DataFrame, folder: str) -> None:
         """Write rows to a folder in the table's layout, without a shuffle."""
         if self.hash_key or self.section_by or self.sort_key:
-            self._write_sections(rows.withColumn(SECTION, self.section()), folder)
+            # A bucket's number gives the same folder as its name, and is cheaper to sort by.
+            section = self._bucket() if self.hash_key else self.section()
+            self._write_sections(rows.select(section.alias(SECTION), "*"), folder)
         else:
-            rows.write.parquet(f"{folder}/{SECTION}=all")
+            write_files(rows, f"{folder}/{SECTION}=all")
 
     def store_by_outcome(self, rows: DataFrame, folder: str) -> None:
         """`store` in one subfolder per `outcome`. Rows that are not accepted share a section, to make few files."""
@@ -119,4 +126,4 @@ class Table:
 
     def _write_sections(self, rows: DataFrame, folder: str, *outer: str) -> None:
         ordered = rows.sortWithinPartitions(*outer, SECTION, *filter(None, [self.sort_key]))
-        ordered.write.parquet(folder, mode="append", partitionBy=[*outer, SECTION])
+        write_files(ordered, folder, [*outer, SECTION])
